@@ -1,0 +1,45 @@
+"""Writing independent tables side by side, and naming the step that fails."""
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+CONCURRENT_WRITES = 8
+
+
+class StepFailedError(RuntimeError):
+    """A step of a job failed. `step` is its name, and the cause is chained."""
+
+    def __init__(self, step: str, cause: Exception):
+        super().__init__(f"Step {step!r} failed: {cause}")
+        self.step = step
+
+
+@contextmanager
+def step(name: str) -> Iterator[None]:
+    """Report any error in the block as a failure of the step `name`."""
+    try:
+        yield
+    except Exception as error:
+        raise StepFailedError(name, error) from error
+
+
+def publish_together(
+    spark: SparkSession, tables: Iterable[str], publish: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Call `publish` for all `tables` at once, so that small writes fill the gaps of large ones."""
+
+    def publish_as_step(table: str) -> DataFrame:
+        with step(table):
+            return publish(table)
+
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        # Each write gets its own copy of the caller's job group and other local properties.
+        writes = {
+            table: pool.submit(inheritable_thread_target(spark)(publish_as_step), table)
+            for table in tables
+        }
+    return {table: write.result() for table, write in writes.items()}
