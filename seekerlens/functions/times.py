@@ -1,5 +1,7 @@
 """Parsing of client times and the UTC calendar. Nothing here depends on the session's zone."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,11 @@ def parse_time(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     has_seconds = text.substr(_THROUGH_MINUTES + 1, 1) == ":"
-    wall_clock = F.left(text, F.when(has_seconds, _THROUGH_SECONDS).otherwise(_THROUGH_MINUTES))
+    wall_clock = (
+        F.when(F.octet_length(text) == _THROUGH_SECONDS, text)
+        .when(has_seconds, text.substr(1, _THROUGH_SECONDS))
+        .otherwise(text.substr(1, _THROUGH_MINUTES))
+    )
     seconds = F.unix_timestamp(wall_clock.try_cast("timestamp_ntz")) - _zone_offset(text)
     return F.timestamp_seconds(F.when(text.rlike(_READABLE_SHAPE), seconds))
 
@@ -39,6 +45,11 @@ def _zone_offset(text: Column) -> Column:
     return F.when(too_short, 0).when(sign == "+", size).when(sign == "-", -size).otherwise(0)
 
 
+def instant_of(moment: datetime) -> Column:
+    """A fixed moment, which is in UTC if it has no zone."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from `start` to `end`."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekerlens.operators.staging import dedupe_events, stage_events
+from seekerlens.plans.lineage import materialize
 from seekerlens.sources import schemas
 from seekerlens.sources.batched import KeyedTable
 from seekerlens.sources.warehouse import Warehouse
@@ -67,10 +68,11 @@ class AppendedEvents:
     def merge(self, deliveries: DataFrame) -> None:
         """Add the first delivery of each new id. Batches must come in order of receipt."""
         stored = self.read()
+        arrived = materialize(_one_per_event(stage_events(deliveries), F.min_by))
         # A correction can move an event to another month, so all months are searched for its id.
-        # Counting first collapses the copies of a much-repeated id ahead of the shuffle.
-        seen = stored.groupBy("event_id").count().where(F.col("count") > 0)
-        unseen = _one_per_event(stage_events(deliveries), F.min_by).join(seen, "event_id", "anti")
+        # If the batch is small enough to broadcast, Spark does that without shuffling the table.
+        seen = stored.select("event_id").distinct().join(arrived, "event_id", "left_semi")
+        unseen = arrived.join(seen, "event_id", "left_anti")
         self.warehouse.append(self.TABLE, unseen.select(*stored.columns), ["event_month"])
 
     def read(self) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import first_match
-from seekerlens.operators.staging import latest_time, stage_events
+from seekerlens.operators.staging import stage_events
 from seekerlens.operators.users import (
     activity_measures,
     summarize_activity,
     user_activity,
     user_summary,
 )
+from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import merged, smallest
 from seekerlens.rules import DEFAULT_RULES, Rules
 from seekerlens.sources.batched import BatchFolders
@@ -36,11 +37,13 @@ class IncrementalUserSummary:
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Count `deliveries` as further events, unless the number `batch` was merged before."""
-        stored, events = self.read(), stage_events(deliveries)
-        arrived = user_activity(events).withColumn("change_type", F.lit("new"))
+        if self.versions.has(batch):
+            return
+        stored = self.read()
+        arrived = user_activity(stage_events(deliveries)).withColumn("change_type", F.lit("new"))
         kind = F.col("change_type")
         unmixed = [(F.bool_and(kind == name), name) for name in ("carried", "new")]
-        activity = (
+        activity = materialize(
             stored.select(*arrived.columns)
             .unionByName(arrived)
             .groupBy("user_id")
@@ -49,9 +52,7 @@ class IncrementalUserSummary:
                 first_match(unmixed, "updated").alias("change_type"),
             )
         )
-        now = F.greatest(stored.agg(F.max("last_active_at")).scalar(), latest_time(events))
-        summary = summarize_activity(activity, now, self.rules)
-        self.versions.write(batch, summary.select(*stored.columns))
+        self.versions.write(batch, summarize_activity(activity, self.rules).select(*stored.columns))
 
     def read(self) -> DataFrame:
         return self.versions.latest()

@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from seekerlens.jobs.publishing import publish_together
+from seekerlens.jobs.steps import step
 from seekerlens.operators import funnel, ghosting, kpis, retention, trend, users, value
 from seekerlens.operators.conversion_time import time_to_convert
 from seekerlens.operators.dropouts import dropout_profiles
 from seekerlens.operators.staging import stage_events
+from seekerlens.plans.concurrency import concurrently
 from seekerlens.rules import DEFAULT_RULES, Rules
 from seekerlens.sources import schemas
 from seekerlens.sources.warehouse import Warehouse
@@ -98,18 +99,19 @@ def write_marts(
 
     def publish(table: str) -> DataFrame:
         mart = marts[table]
-        if resume_key and warehouse.is_stamped(table, resume_key):
-            return warehouse.read(table, mart.schema)
-        rows = mart.build(*(ready[name] for name in mart.inputs))
-        published = warehouse.publish(table, rows, mart.partition_by)
-        if resume_key:
-            warehouse.stamp(table, resume_key)
-        return published
+        with step(table):
+            if resume_key and warehouse.is_stamped(table, resume_key):
+                return warehouse.read(table, mart.schema)
+            rows = mart.build(*(ready[name] for name in mart.inputs))
+            published = warehouse.publish(table, rows, mart.partition_by)
+            if resume_key:
+                warehouse.stamp(table, resume_key)
+            return published
 
     waiting = _with_ancestors(tables, marts, given)
     while waiting:
         buildable = [table for table in sorted(waiting) if waiting.isdisjoint(marts[table].inputs)]
-        ready.update(publish_together(warehouse.spark, buildable, publish))
+        ready.update(concurrently(warehouse.spark, publish, buildable))
         waiting.difference_update(buildable)
     return ready
 

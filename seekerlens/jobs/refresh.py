@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from seekerlens.jobs.load import Load, already_loaded, load_exports
 from seekerlens.jobs.marts import ALL_TABLES, write_marts
-from seekerlens.jobs.publishing import StepFailedError, step
+from seekerlens.jobs.steps import StepFailedError, step
 from seekerlens.rules import DEFAULT_RULES, Rules
 from seekerlens.sources.csv_exports import CsvExports
 from seekerlens.sources.run_log import log_run

@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seekerlens.jobs.publishing import publish_together
 from seekerlens.operators import conversion_time, funnel, ghosting, kpis, retention, trend, value
 from seekerlens.operators.dropouts import dropout_by_dimension
+from seekerlens.plans.concurrency import concurrently
 from seekerlens.sources.warehouse import Warehouse
 
 HEADLINE = "headline"
@@ -33,11 +33,11 @@ class Report(NamedTuple):
     def deliver(self, warehouse: Warehouse) -> Sections:
         """Write every section to ``reports/<name>/<section>`` and return them as read back."""
         sections = self.sections(warehouse)
-        return publish_together(
-            warehouse.spark,
-            sections,
-            lambda section: warehouse.publish(f"reports/{self.name}/{section}", sections[section]),
-        )
+
+        def publish(section: str) -> DataFrame:
+            return warehouse.publish(f"reports/{self.name}/{section}", sections[section])
+
+        return concurrently(warehouse.spark, publish, sections)
 
 
 def _overview(

@@ -1,11 +1,12 @@
 """Which recently active users will stay silent for the next 30 days."""
 
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekerlens.functions.times import DAY, add_seconds, seconds_between
+from seekerlens.functions.times import DAY, add_seconds, instant_of, seconds_between
 from seekerlens.models.features import counts_by_type, damped, present
 from seekerlens.models.training import Model, feature_array, fit, is_holdout, predict_probability
 from seekerlens.operators.staging import latest_time, timed
@@ -30,9 +31,9 @@ def train_churn_model(events: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def score_churn(events: DataFrame, model_path: str) -> DataFrame:
-    """Apply a saved model to the users who were active in the last 30 days of the log."""
-    users = _recently_active(events, latest_time(events))
+def score_churn(events: DataFrame, model_path: str, as_of: datetime | None = None) -> DataFrame:
+    """Apply a saved model to the users active in the 30 days up to `as_of` or the log's end."""
+    users = _recently_active(events, instant_of(as_of) if as_of else latest_time(events))
     scored = predict_probability(Model.load(model_path), users, "churn_probability")
     return scored.select("user_id", "churn_probability")
 

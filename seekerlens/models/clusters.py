@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seekerlens import vocabulary as v
 from seekerlens.functions.labels import is_type
+from seekerlens.plans.concurrency import concurrently
 from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import event_count, per_user
 
@@ -19,31 +20,30 @@ COUNTED_TYPES = {
     "invites": v.INTERVIEW_INVITE,
 }
 
+Centres = list[list[float]]
+
 
 def train_clusters(
     events: DataFrame, model_path: str, clusters: int = 3, attempts: int = 3
 ) -> DataFrame:
-    """Cluster users by ln(1 + count), save the centres, and give each user a `cluster_id` from 1.
+    """Cluster users by ln(1 + count), save the centres, and give each user their `cluster_id`.
 
-    Most users share their counts with many others, so k-means runs over the distinct points with
-    weights. Of several differently seeded `attempts`, the tightest is kept.
+    Clusters are numbered from 1 by rising activity.
     """
     users = materialize(_activity_counts(events))
-    points = materialize(
-        users.groupBy(*COUNTED_TYPES).count().select(_point(), F.col("count").cast("double"))
+    centres = sorted(_find_centres(users, clusters, attempts), key=sum)
+    listed = events.sparkSession.range(1).select(
+        F.posexplode(F.lit(centres)).alias("place", "centre")
     )
-    if points.isEmpty():
-        return users.withColumn("cluster_id", F.lit(1))
-    kmeans = KMeans(k=clusters, weightCol="count", maxIter=100, tol=1e-3)
-    fits = (kmeans.setSeed(seed).fit(points) for seed in range(attempts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    best.write().overwrite().save(model_path)
-    return _assign(best, users)
+    saved = listed.select((F.col("place") + 1).alias("cluster_id"), "centre")
+    saved.write.mode("overwrite").parquet(model_path)
+    return _assign(users, centres)
 
 
 def assign_clusters(events: DataFrame, model_path: str) -> DataFrame:
     """Give each user in `events` the `cluster_id` of the nearest saved centre."""
-    return _assign(KMeansModel.load(model_path), _activity_counts(events))
+    saved = sorted(events.sparkSession.read.parquet(model_path).collect())
+    return _assign(_activity_counts(events), [row.centre for row in saved])
 
 
 def _activity_counts(events: DataFrame) -> DataFrame:
@@ -51,10 +51,30 @@ def _activity_counts(events: DataFrame) -> DataFrame:
     return per_user(events, counts)
 
 
-def _point() -> Column:
-    return array_to_vector(F.array(*map(F.log1p, COUNTED_TYPES))).alias("features")
+def _coordinates() -> list[Column]:
+    return [F.log1p(name) for name in COUNTED_TYPES]
+
+
+def _find_centres(users: DataFrame, clusters: int, attempts: int) -> Centres:
+    """The tightest of several k-means fits to the distinct points, weighted by their users."""
+    point = array_to_vector(F.array(*_coordinates())).alias("features")
+    points = materialize(users.groupBy(*COUNTED_TYPES).count().select(point, "count"))
+    first_points = [row.features.toArray().tolist() for row in points.take(clusters + 1)]
+    if len(first_points) <= clusters:
+        return first_points or [[0.0] * len(COUNTED_TYPES)]
+
+    def attempt(seed: int) -> KMeansModel:
+        # The default start favours remote points, and would give automated accounts a cluster.
+        kmeans = KMeans(k=clusters, weightCol="count", initMode="random", maxIter=100, tol=1e-3)
+        return kmeans.setSeed(seed).fit(points)
+
+    fits = concurrently(users.sparkSession, attempt, range(attempts)).values()
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _assign(model: KMeansModel, users: DataFrame) -> DataFrame:
-    nearest = model.transform(users.select("*", _point()))
-    return nearest.select(*users.columns, (F.col("prediction") + 1).alias("cluster_id"))
+def _assign(users: DataFrame, centres: Centres) -> DataFrame:
+    point = _coordinates()
+    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances))
+    return users.withColumn("cluster_id", nearest.cast("int"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seekerlens.functions.labels import is_type
 from seekerlens.functions.times import seconds_between
 from seekerlens.operators.staging import timed
+from seekerlens.operators.users import latest_activity
 from seekerlens.plans.joins import salted_join
 from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import (
@@ -31,7 +32,7 @@ def since_first(events: DataFrame, anchor: Column | None = None) -> DataFrame:
     events = timed(events).select("user_id", "created_at", "event_type", "device", "source")
     anchor_at = first_time("anchor_at", F.lit(True) if anchor is None else anchor)
     users = materialize(per_user(events, [anchor_at, LAST_ACTIVE, event_count("rows")]))
-    end_of_log = users.agg(F.max("last_active_at")).scalar()
+    end_of_log = latest_activity(users)
     anchors = users.where(F.col("anchor_at").isNotNull()).select(
         "user_id", "rows", "anchor_at", seconds_between("anchor_at", end_of_log).alias("observed")
     )

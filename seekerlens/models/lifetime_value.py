@@ -18,7 +18,9 @@ HORIZON = 12 * WEEK
 _VALUED_TYPES = (INTERVIEW_INVITE, JOB_APPLY, PROFILE_COMPLETE)
 
 
-def train_value_model(events: DataFrame, model_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def train_value_model(
+    events: DataFrame, model_path: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Learn from the users whose twelve weeks are over, save the model, and score them.
 
     The model predicts the growth of ln(1 + value), so that a few huge accounts do not decide it.
@@ -45,7 +47,7 @@ def _forecast(model: Model | None, users: DataFrame) -> DataFrame:
 
 def _first_weeks(events: DataFrame, rules: Rules) -> DataFrame:
     age = F.col("age")
-    early = age < FIRST_WEEK
+    early, in_time = age < FIRST_WEEK, age < HORIZON
     counts = [*counts_by_type(early), event_count("n_after_first_day", early & (age >= DAY))]
     seen_via = channels(early)
     users = per_user(
@@ -53,12 +55,13 @@ def _first_weeks(events: DataFrame, rules: Rules) -> DataFrame:
         [
             *counts,
             *seen_via,
-            *(event_count(f"all_{kind}", (age < HORIZON) & is_type(kind)) for kind in _VALUED_TYPES),
+            *(event_count(f"all_{kind}", in_time & is_type(kind)) for kind in _VALUED_TYPES),
             Measure("days_stayed", F.max, F.when(early, age / DAY)),
             Measure("observed", F.max, "observed"),
         ],
     ).withColumns({"ltv_7d": _value("n", rules.prices), "ltv_84d": _value("all", rules.prices)})
-    features = [F.log1p("ltv_7d"), F.col("days_stayed"), *damped(counts), *present(counts + seen_via)]
+    activity = [*damped(counts), *present([*counts, *seen_via])]
+    features = [F.log1p("ltv_7d"), F.col("days_stayed"), *activity]
     return users.select("user_id", "observed", "ltv_7d", "ltv_84d", feature_array(features))
 
 

@@ -35,8 +35,9 @@ def ghosting_churn_odds(
     totals = cells.agg(F.sum("users").alias("users"), F.sum("churned").alias("churned")).where(
         F.col("churned").between(1, F.col("users") - 1)
     )
-    coefficients = np.zeros(len(terms)) if totals.isEmpty() else _maximize(cells, list(terms), ridge)
-    ratios = F.map_from_arrays(F.lit(list(terms)), F.lit(np.exp(coefficients).tolist()))
+    names = list(terms)
+    coefficients = np.zeros(len(names)) if totals.isEmpty() else _maximize(cells, names, ridge)
+    ratios = F.map_from_arrays(F.lit(names), F.lit(np.exp(coefficients).tolist()))
     return totals.select(F.explode(ratios).alias("term", "odds_ratio"), "users")
 
 

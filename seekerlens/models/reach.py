@@ -20,7 +20,7 @@ _SQUARINGS = 64
 def invite_reach_probability(
     events: DataFrame, goal: str = INTERVIEW_INVITE, max_common_types: int = 200
 ) -> DataFrame:
-    """Per event type, its `occurrences` in journeys up to the goal, and the chance of getting there.
+    """Per event type, its `occurrences` in journeys up to the goal, and the chance to get there.
 
     Journeys circle among a few common types, whose equations are solved at once in a small matrix.
     Types are free text, so there may be any number of rarer ones. Their chances are passed along

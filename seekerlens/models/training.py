@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 Model = GeneralizedLinearRegressionModel
 
-# A slight ridge penalty, which keeps a fit finite when features overlap or separate the labels.
-RIDGE = 1e-3
+# The ridge penalty weighs as much as this many users. It keeps a fit on a small log cautious and
+# fades on a large one, down to a floor that still resolves overlapping features.
+PRIOR_USERS = 30
+_MIN_RIDGE = 1e-6
 
 # How close to certainty a predicted probability may come.
 _MIN_DOUBT = 1e-4
@@ -32,9 +34,11 @@ def fit(examples: DataFrame, label: Column, family: str, path: str | None = None
     Reweighted least squares needs a handful of passes over the users, where a gradient method
     would need dozens.
     """
-    if examples.isEmpty():
+    users = examples.count()
+    if not users:
         return None
-    estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3)
+    ridge = max(PRIOR_USERS / users, _MIN_RIDGE)
+    estimator = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-2)
     vectors = examples.select(array_to_vector("inputs").alias("features"), label.alias("label"))
     model = estimator.fit(vectors)
     if path:

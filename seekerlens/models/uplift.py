@@ -6,7 +6,7 @@ applicants are compared on nothing but what they had done by then. The estimate
 observational: it assumes that recruiters do not choose by something that the log does not show.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import is_set, is_type
@@ -18,34 +18,43 @@ from seekerlens.plans.rollup import Measure, any_event, per_user
 from seekerlens.rules import DEFAULT_RULES, Rules
 from seekerlens.vocabulary import INTERVIEW_INVITE, JOB_APPLY
 
+# The ridge penalty shrinks an input the less, the larger its scale. So the overall effect of an
+# answer is taken as the data shows it, and differences between applicants only on good evidence.
+_OVERALL_SCALE = 10.0
+_INDIVIDUAL_SCALE = 0.2
+
 
 def ghosting_reply_uplift(
     events: DataFrame, users: DataFrame, answer_days: int = 14, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per ghosted applicant, the chance of churning without and with an answer, and the `uplift`.
 
-    One model learns from the tenured applicants who were answered within `answer_days` and one
-    from the others. Newer applicants are scored as of the day they will be old enough to churn.
-    The estimates are null if either kind of applicant is missing.
+    The model learns from tenured applicants, answered within `answer_days` or not. Newer ones are
+    scored as of the day they will be old enough to churn. The estimates are null unless there are
+    answered and unanswered applicants to compare.
     """
     applicants = materialize(_applicants(events, users, answer_days, rules))
     tenured = applicants.where(rules.churn.old_enough() & F.col("answered").isNotNull())
-    arms = {"churn_if_ghosted": ~is_set("answered"), "churn_if_answered": is_set("answered")}
-    models = {
-        name: fit(tenured.where(arm), F.col("is_churned"), "binomial") for name, arm in arms.items()
-    }
     scored = applicants.where(is_set("is_ghosted"))
-    for name, model in models.items():
-        if all(models.values()):
-            scored = predict_probability(model, scored, name)
-        else:
-            scored = scored.withColumn(name, F.lit(None).cast("double"))
+    cases = {"churn_if_ghosted": F.lit(0), "churn_if_answered": F.lit(1)}
+    if tenured.select("answered").distinct().count() == len(cases):
+        model = fit(_with_inputs(tenured, F.col("answered")), F.col("is_churned"), "binomial")
+        for name, answered in cases.items():
+            scored = predict_probability(model, _with_inputs(scored, answered), name)
+    else:
+        scored = scored.withColumns(dict.fromkeys(cases, F.lit(None).cast("double")))
     uplift = F.col("churn_if_ghosted") - F.col("churn_if_answered")
-    return scored.select("user_id", "is_churned", *arms, uplift.alias("uplift"))
+    return scored.select("user_id", "is_churned", *cases, uplift.alias("uplift"))
+
+
+def _with_inputs(applicants: DataFrame, answered: Column) -> DataFrame:
+    overall = F.array(answered * _OVERALL_SCALE)
+    individual = F.transform("traits", lambda trait: trait * answered * _INDIVIDUAL_SCALE)
+    return applicants.withColumn("inputs", F.concat("traits", overall, individual))
 
 
 def _applicants(events: DataFrame, users: DataFrame, answer_days: int, rules: Rules) -> DataFrame:
-    """All applicants with their model inputs; `answered` is null if no application has a time."""
+    """All applicants with their `traits`; `answered` is null if no application has a time."""
     age = F.col("age")
     before = age <= 0
     counts, seen_via = counts_by_type(age < 0), channels(before)
@@ -65,6 +74,6 @@ def _applicants(events: DataFrame, users: DataFrame, answer_days: int, rules: Ru
             "is_ghosted",
             "is_churned",
             "answered",
-            feature_array(features),
+            feature_array(features).alias("traits"),
         )
     )

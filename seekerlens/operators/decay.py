@@ -11,7 +11,7 @@ from seekerlens.functions.rounding import pct
 from seekerlens.functions.times import DAY, seconds_between
 from seekerlens.operators.retention import MAX_WEEK, daily_measures
 from seekerlens.operators.staging import timed
-from seekerlens.operators.users import behavior_group
+from seekerlens.operators.users import behavior_group, latest_activity
 from seekerlens.plans.rollup import event_count
 
 # A user counts as retained if they are active in this week, that is on their days 28 to 34.
@@ -81,13 +81,13 @@ def retention_curve_fit(decay: DataFrame, forecast_week: int = 26, min_weeks: in
     )
 
 
-def churn_survival(users: DataFrame, now: Column) -> DataFrame:
+def churn_survival(users: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of each behaviour group, at every tenure at which somebody churned.
 
-    A churned user lasted until their last event. Any other has lasted until `now` so far, and is
-    at risk up to that tenure without counting as lost.
+    A churned user lasted until their last event. Any other has lasted until now so far, and is at
+    risk up to that tenure without counting as lost.
     """
-    end = F.when(is_set("is_churned"), F.col("last_active_at")).otherwise(now)
+    end = F.when(is_set("is_churned"), F.col("last_active_at")).otherwise(latest_activity(users))
     tenure = F.floor(seconds_between("first_seen_at", end) / DAY).cast("int")
     in_order = Window.partitionBy("behavior_group").orderBy("tenure_day")
     from_the_longest = Window.partitionBy("behavior_group").orderBy(F.desc("tenure_day"))
@@ -110,7 +110,7 @@ def activation_threshold_scan(
 ) -> DataFrame:
     """Week-4 retention of users who did, and did not, do something n times in their first week.
 
-    There is a row for each type and each n up to `max_count`. Users count once their week 4 is over.
+    There is a row for each type and n up to `max_count`. Users count once their week 4 is over.
     """
     week = F.col("week_number")
     counts = [event_count(f"count_{n}", is_type(kind)) for n, kind in enumerate(event_types)]

@@ -28,6 +28,8 @@ WATERFALL_FLOORS = {"high": 40, "medium": 20}
 
 def step_times(steps: Sequence[str] = FUNNEL_STEPS) -> list[Measure]:
     """The measures ``ts_<step>``: when a user first did each step."""
+    if not steps or len(set(steps)) < len(steps):
+        raise ValueError(f"A funnel needs one or more steps that all differ, not {list(steps)}.")
     return [first_time(f"ts_{step}", is_type(step)) for step in steps]
 
 

@@ -9,6 +9,7 @@ from seekerlens.functions.times import DAY, add_seconds, monday_of, utc_date
 from seekerlens.operators.kpis import HEALTH_INPUTS, health_score, kpi_contributions, kpi_rates
 from seekerlens.operators.staging import latest_time, timed
 from seekerlens.operators.users import activity_measures, outcome_flags, user_scores
+from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import event_count, measured, per_user
 from seekerlens.rules import DEFAULT_RULES, ChurnRule, Rules
 
@@ -22,11 +23,15 @@ def weekly_health_history(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     Instead of summarising all users once per week, each user reports only the weeks in which their
     share of a total changes, and the changes are summed up along the calendar.
     """
-    events = timed(events).withColumn("week_start", monday_of("event_date"))
-    changes = _changes(_standings(events), rules.churn)
+    user_weeks = materialize(
+        timed(events)
+        .groupBy("user_id", monday_of("event_date").alias("week_start"))
+        .agg(*measured(activity_measures()))
+    )
+    changes = _changes(_standings(user_weeks), rules.churn)
     totals = [name for name in changes.columns if name != "effective_at"]
     # One row per calendar week: four-digit years allow half a million at the very most.
-    clocks = F.broadcast(events.groupBy("week_start").agg(F.max("created_at").alias("now")))
+    clocks = F.broadcast(user_weeks.groupBy("week_start").agg(F.max("last_active_at").alias("now")))
 
     # A week is reported as of its last event. Whatever comes due after that counts from the next.
     delay = 7 * (1 - flag(F.col("effective_at") <= F.col("now")))
@@ -59,17 +64,11 @@ def segment_migration(events: DataFrame, days: int = 28, rules: Rules = DEFAULT_
     )
 
 
-def _standings(events: DataFrame) -> DataFrame:
+def _standings(user_weeks: DataFrame) -> DataFrame:
     """Each user's activity, outcomes and scores as of the end of every week they were active in."""
-    measures = activity_measures()
     so_far = Window.partitionBy("user_id").orderBy("week_start")
-    return (
-        events.groupBy("user_id", "week_start")
-        .agg(*measured(measures))
-        .withColumns({name: combine(name).over(so_far) for name, combine, _ in measures})
-        .withColumns(outcome_flags())
-        .transform(user_scores)
-    )
+    to_date = {name: combine(name).over(so_far) for name, combine, _ in activity_measures()}
+    return user_scores(user_weeks.withColumns(to_date).withColumns(outcome_flags()))
 
 
 def _changes(standings: DataFrame, churn: ChurnRule) -> DataFrame:

@@ -4,7 +4,7 @@ An automated account can hold a third of the log, so no window here spans a user
 are reduced to distinct seconds, ordered within a day, and the days are then stitched together.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seekerlens import vocabulary as v
@@ -80,12 +80,11 @@ def user_moves(events: DataFrame, ending_at: str | None = None) -> DataFrame:
     The end of a journey is a move to null. With `ending_at`, a journey ends at its first entry of
     that type.
     """
-    ends = F.lit(False) if ending_at is None else F.col("from_type") == ending_at
     in_day = Window.partitionBy("user_id", "event_date").orderBy("created_at", "from_type")
     daily = (
         journey_entries(events)
         .withColumnRenamed("event_type", "from_type")
-        .transform(_up_to_first, ends, in_day)
+        .transform(_up_to_first, ending_at, in_day)
         .withColumns(
             {
                 "to_type": F.lead("from_type").over(in_day),
@@ -98,7 +97,7 @@ def user_moves(events: DataFrame, ending_at: str | None = None) -> DataFrame:
     # A day is now one row per kind of move. Its closing move sorts last and leads to the next day.
     across_days = Window.partitionBy("user_id").orderBy("event_date", F.col("to_type").isNull())
     return (
-        daily.transform(_up_to_first, ends, across_days)
+        daily.transform(_up_to_first, ending_at, across_days)
         .withColumn("to_type", F.coalesce("to_type", F.lead("opening_type").over(across_days)))
         .groupBy("user_id", "from_type", "to_type")
         .agg(F.sum("moves").alias("moves"))
@@ -141,7 +140,10 @@ def churn_exit_paths(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _up_to_first(rows: DataFrame, ends: Column, order: WindowSpec) -> DataFrame:
-    """Drop the rows that follow the first one of their partition for which `ends` holds."""
-    ended = F.count_if(ends).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.withColumn("ended", ended).where(F.col("ended") == 0).drop("ended")
+def _up_to_first(moves: DataFrame, from_type: str | None, order: WindowSpec) -> DataFrame:
+    """Drop what follows a partition's first move from `from_type`, if one is given."""
+    if from_type is None:
+        return moves
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.count_if(F.col("from_type") == from_type).over(earlier) > 0
+    return moves.withColumn("ended", ended).where(~F.col("ended")).drop("ended")

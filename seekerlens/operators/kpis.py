@@ -11,7 +11,12 @@ from seekerlens.functions.rounding import mean_of_rounded, pct, ratio, to_units
 from seekerlens.rules import DEFAULT_RULES, Rules
 
 SEGMENTS = ("high", "medium", "low")
-HEALTH_INPUTS = ("activation_rate_pct", "ghosting_rate_pct", "churn_rate_pct", "avg_relevance_score")
+HEALTH_INPUTS = (
+    "activation_rate_pct",
+    "ghosting_rate_pct",
+    "churn_rate_pct",
+    "avg_relevance_score",
+)
 
 # The scores from which each label applies; anything lower is poor.
 HEALTH_FLOORS = {"good": 65, "fair": 45}

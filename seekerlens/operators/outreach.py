@@ -10,6 +10,7 @@ from seekerlens.operators.journeys import journey_entries
 from seekerlens.operators.staging import latest_time
 from seekerlens.operators.users import activity_measures, outcome_flags, user_recency
 from seekerlens.operators.value import VALUE, with_value
+from seekerlens.plans.lineage import materialize
 from seekerlens.plans.ordering import MIN, with_position, with_running
 from seekerlens.plans.rollup import any_event, per_user
 from seekerlens.rules import DEFAULT_RULES, Rules
@@ -48,7 +49,7 @@ def application_followups(events: DataFrame) -> DataFrame:
 
 
 def first_week_nudge_list(events: DataFrame, days: int = 7) -> DataFrame:
-    """Users who joined less than `days` ago and are not activated, with their first missing step."""
+    """Users who joined under `days` ago and are not activated, with their first missing step."""
     extra = [
         any_event("did_signup", is_type(v.SIGNUP)),
         any_event("did_search", is_type(v.JOB_SEARCH)),
@@ -60,9 +61,9 @@ def first_week_nudge_list(events: DataFrame, days: int = 7) -> DataFrame:
         v.JOB_APPLY: "did_apply",
     }
     next_step = first_match((~is_set(done), step) for step, done in path.items())
-    activity = per_user(events, [*activity_measures(), *extra], v.DIMENSIONS)
+    activity = materialize(per_user(events, [*activity_measures(), *extra], v.DIMENSIONS))
     return (
-        user_recency(activity, latest_time(events))
+        user_recency(activity)
         .withColumns(outcome_flags())
         .where((F.col("days_since_signup") < days) & ~is_set("is_activated"))
         .select("user_id", *v.DIMENSIONS, "days_since_signup", next_step.alias("next_step"))

@@ -9,9 +9,9 @@ from seekerlens.operators.decay import RETENTION_WEEK, has_completed
 from seekerlens.operators.funnel import step_times, strict_columns, with_progress
 from seekerlens.operators.kpis import kpi_rates, kpi_totals
 from seekerlens.operators.retention import daily_measures
-from seekerlens.operators.staging import latest_time
-from seekerlens.operators.users import activity_measures, summarize_activity
+from seekerlens.operators.users import activity_measures, latest_activity, summarize_activity
 from seekerlens.operators.value import value_to_cost, with_value
+from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import merged, smallest
 from seekerlens.rules import DEFAULT_RULES, Rules
 
@@ -23,15 +23,19 @@ def source_scorecard(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """
     measures = [*activity_measures(), *step_times()]
     retained = F.bool_or(F.col("week_number") == RETENTION_WEEK).alias("retained")
-    activity = (
+    activity = materialize(
         daily_measures(events, measures, ["source"])
         .groupBy("user_id", "cohort_date")
         .agg(*merged([*smallest(["source"]), *measures]), retained)
-        .withColumn("now", latest_time(events))
     )
-    users = with_value(with_progress(summarize_activity(activity, F.col("now"), rules)), rules)
+    users = (
+        summarize_activity(activity, rules)
+        .transform(with_progress)
+        .transform(with_value, rules)
+        .withColumn("today", utc_date(latest_activity(activity)))
+    )
     entered, *_, finished = strict_columns()
-    observed = has_completed(RETENTION_WEEK, "cohort_date", utc_date("now"))
+    observed = has_completed(RETENTION_WEEK, "cohort_date", "today")
     retention = pct(F.count_if(observed & F.col("retained")), F.count_if(observed))
     sources = users.groupBy("source").agg(
         *kpi_totals(rules),

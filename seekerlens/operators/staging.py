@@ -1,6 +1,6 @@
 """From the raw text log to typed events, and checks on what that step kept and dropped."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ REQUIRED_COLUMNS = ("event_id", "user_id", "event_type", "created_at")
 _SURVIVOR_ORDER = ("created_at", "user_id", "event_type", "device", "city", "source")
 
 
+@cache
 def is_complete() -> Column:
     """Whether a raw row has all required fields. Empty text counts as present."""
     return reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_COLUMNS))
@@ -29,14 +30,12 @@ def stage_events(raw: DataFrame) -> DataFrame:
     time. Further input columns pass through. `raw` may be a stream.
     """
     _check_columns(raw)
-    return with_calendar(_typed(raw.where(is_complete())))
+    return with_calendar(raw.where(is_complete()).withColumns(_cleaned()))
 
 
 def with_calendar(events: DataFrame) -> DataFrame:
     """Add `event_date`, `event_week` and `event_month`, in UTC."""
-    return events.withColumn("event_date", utc_date("created_at")).withColumns(
-        {"event_week": week_label("event_date"), "event_month": month_label("event_date")}
-    )
+    return events.withColumn("event_date", utc_date("created_at")).withColumns(_period_labels())
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def timed(events: DataFrame) -> DataFrame:
 
 
 def latest_time(events: DataFrame) -> Column:
-    """The time of the log's last event, which stands for "now" so that reruns agree."""
+    """The time of the log's last event."""
     return events.agg(F.max("created_at")).scalar()
 
 
@@ -63,7 +62,8 @@ def load_audit(raw: DataFrame) -> DataFrame:
     _check_columns(raw)
     staged = F.col("staged")
     per_id = (
-        _typed(raw.withColumn("staged", is_complete()))
+        raw.withColumn("staged", is_complete())
+        .withColumns(_cleaned())
         .groupBy("event_id")
         .agg(
             F.count("*").alias("events_loaded"),
@@ -100,15 +100,20 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return rows.select(*EVENT_COLUMNS, "event_date", "event_week", "event_month", "copies")
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    return raw.withColumns(
-        {
-            "event_type": clean_label("event_type", KNOWN_EVENT_TYPES),
-            "created_at": parse_time("created_at"),
-            "device": clean_label("device", USUAL_DEVICES),
-            "source": clean_label("source", USUAL_SOURCES),
-        }
-    )
+@cache
+def _cleaned() -> dict[str, Column]:
+    """Built once, as every job and every micro-batch starts with these long expressions."""
+    return {
+        "event_type": clean_label("event_type", KNOWN_EVENT_TYPES),
+        "created_at": parse_time("created_at"),
+        "device": clean_label("device", USUAL_DEVICES),
+        "source": clean_label("source", USUAL_SOURCES),
+    }
+
+
+@cache
+def _period_labels() -> dict[str, Column]:
+    return {"event_week": week_label("event_date"), "event_month": month_label("event_date")}
 
 
 def _check_columns(raw: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """One row per user: activity, recency, lifecycle status, scores and engagement."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from seekerlens import vocabulary as v
 from seekerlens.functions.labels import first_match, flag, is_set, is_type
 from seekerlens.functions.rounding import ratio
-from seekerlens.functions.times import DAY, seconds_between
-from seekerlens.operators.staging import latest_time, timed
+from seekerlens.functions.times import DAY, instant_of, seconds_between
+from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import (
     FIRST_SEEN,
     LAST_ACTIVE,
@@ -55,10 +55,18 @@ def user_activity(events: DataFrame, dimensions: Sequence[str] = v.DIMENSIONS) -
     return per_user(events, activity_measures(), dimensions)
 
 
-def user_recency(activity: DataFrame, now: Column) -> DataFrame:
-    """Add the days, to one decimal, from the user's last and first event to `now`."""
+def latest_activity(activity: DataFrame) -> Column:
+    """The time of anybody's last event, which stands for "now" so that reruns agree."""
+    return activity.agg(F.max("last_active_at")).scalar()
+
+
+def user_recency(activity: DataFrame, now: Column | None = None) -> DataFrame:
+    """Add the days, to one decimal, from the user's last and first event to `now`.
+
+    By default that is `latest_activity`, for which `activity` is read a second time.
+    """
     return (
-        activity.withColumn("_now", now)
+        activity.withColumn("_now", latest_activity(activity) if now is None else now)
         .withColumns(
             {
                 "days_since_active": ratio(seconds_between("last_active_at", "_now"), DAY, 1),
@@ -103,10 +111,10 @@ def engagement_segments(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return activity.withColumn("engagement_segment", rules.engagement.segment("total_events"))
 
 
-def summarize_activity(activity: DataFrame, now: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def summarize_activity(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add recency, lifecycle, scores and segment to the columns of `activity`."""
     return (
-        user_recency(activity, now)
+        user_recency(activity)
         .transform(user_lifecycle, rules)
         .transform(user_scores)
         .transform(engagement_segments, rules)
@@ -119,17 +127,18 @@ def user_summary(
 ) -> DataFrame:
     """Everything known of each user at the time of the log's last event.
 
-    Analyses that need neither device nor source save a shuffle by passing no `dimensions`.
+    The events are read once, right away. Analyses that need neither device nor source save a
+    shuffle by passing no `dimensions`.
     """
-    return summarize_activity(user_activity(events, dimensions), latest_time(events), rules)
+    return summarize_activity(materialize(user_activity(events, dimensions)), rules)
 
 
 def user_lifecycle_as_of(
     events: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Recency and lifecycle flags as they stood at `as_of`, which is in UTC if it has no zone."""
-    moment = F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc))
-    activity = user_activity(timed(events).where(F.col("created_at") <= moment), dimensions=())
+    moment = instant_of(as_of)
+    activity = user_activity(events.where(F.col("created_at") <= moment), dimensions=())
     return user_lifecycle(user_recency(activity, moment), rules).select(
         "user_id",
         "days_since_signup",

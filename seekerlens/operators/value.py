@@ -71,7 +71,7 @@ def ltv_cac_summary(
 
 
 def ltv_at_risk(ltv: DataFrame) -> DataFrame:
-    """One row: total and mean value, and the overlapping parts held by ghosted and churned users."""
+    """One row: total and mean value, and what ghosted and churned users hold (they overlap)."""
     return ltv.agg(
         _dollars(VALUE).alias("total_ltv"),
         mean_of_rounded(VALUE, 2).alias("avg_ltv"),

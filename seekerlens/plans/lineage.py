@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into the shared folder, for plans that read it several times."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for the actions in a block. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seekerlens.operators import decay, retention, users, value
-from seekerlens.operators.staging import latest_time
 from seekerlens.queries import inputs
 
 
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each user to the day, week and month of their first event."""
-    events = inputs.events(spark, data_dir)
-    return retention.user_cohorts(users.user_activity(events, dimensions=()))
+    return retention.user_cohorts(inputs.activity(spark, data_dir))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +70,4 @@ def activation_threshold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long the users of each behaviour group stay."""
-    events = inputs.events(spark, data_dir)
-    return decay.churn_survival(users.user_summary(events, dimensions=()), latest_time(events))
+    return decay.churn_survival(inputs.users(spark, data_dir))

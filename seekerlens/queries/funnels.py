@@ -34,7 +34,10 @@ def funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_filtered(
-    spark: SparkSession, data_dir: str, device: str | None = "mobile", source: str | None = "paid_ad"
+    spark: SparkSession,
+    data_dir: str,
+    device: str | None = "mobile",
+    source: str | None = "paid_ad",
 ) -> DataFrame:
     """Compute the funnel of one device and source, by default mobile users from paid ads."""
     return funnel.funnel_filtered(inputs.events(spark, data_dir), device, source)

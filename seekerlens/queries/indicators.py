@@ -13,7 +13,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how users divide into high, medium and low engagement."""
-    return kpis.engagement_distribution(kpi_summary(spark, data_dir))
+    return kpis.engagement_distribution(kpis.kpi_summary(inputs.lazy_users(spark, data_dir)))
 
 
 def platform_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often recruiters answer the applicants of each engagement segment."""
-    return kpis.most_engaged_first(kpis.segment_response_rate(inputs.users(spark, data_dir)))
+    return kpis.most_engaged_first(kpis.segment_response_rate(inputs.lazy_users(spark, data_dir)))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def user_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_cac_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pairs of segment and source by lifetime value against acquisition cost."""
-    return value.ltv_cac_summary(user_ltv(spark, data_dir))
+    return value.ltv_cac_summary(value.user_ltv(inputs.lazy_users(spark, data_dir, ["source"])))
 
 
 def ltv_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +113,4 @@ def ltv_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot statistics of lifetime value for each engagement segment."""
-    return value.ltv_distribution(user_ltv(spark, data_dir))
+    return value.ltv_distribution(value.user_ltv(inputs.lazy_users(spark, data_dir, ["source"])))

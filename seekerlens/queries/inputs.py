@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seekerlens.operators.funnel import funnel_first_touch
 from seekerlens.operators.staging import stage_events
-from seekerlens.operators.users import user_summary
+from seekerlens.operators.users import summarize_activity, user_activity, user_summary
 from seekerlens.plans.lineage import new_work_folder
 from seekerlens.sources.csv_exports import CsvExports, exports_from_lines
 from seekerlens.sources.warehouse import Warehouse
@@ -38,11 +38,21 @@ def first_touch(spark: SparkSession, data_dir: str, dimensions: Sequence[str] =
     return funnel_first_touch(events(spark, data_dir), dimensions=dimensions)
 
 
+def activity(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ()) -> DataFrame:
+    """The users' activity, with only the dimensions asked for."""
+    return user_activity(events(spark, data_dir), dimensions)
+
+
 def users(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ()) -> DataFrame:
     """The user summary, with only the dimensions asked for."""
     return user_summary(events(spark, data_dir), dimensions=dimensions)
 
 
+def lazy_users(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ()) -> DataFrame:
+    """`users` as a plan. If only counts and flags are read from it, no time is ever parsed."""
+    return summarize_activity(activity(spark, data_dir, dimensions))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the cluster's shared folder."""
     return Warehouse(spark, new_work_folder(spark, "warehouse"))

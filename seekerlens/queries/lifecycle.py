@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from seekerlens.operators import journeys, outreach, users
-from seekerlens.operators.staging import latest_time
+from seekerlens.plans.lineage import materialize
 from seekerlens.queries import inputs
 from seekerlens.vocabulary import DIMENSIONS
 
@@ -19,8 +19,7 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to each user's activity the days since their first and last event."""
-    events = inputs.events(spark, data_dir)
-    return users.user_recency(users.user_activity(events), latest_time(events))
+    return users.user_recency(materialize(user_activity(spark, data_dir)))
 
 
 def user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def user_lifecycle_as_of(
 
 def behavior_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users by whether they applied, activated and got an answer."""
-    return users.behavior_groups(users.user_activity(inputs.events(spark, data_dir), dimensions=()))
+    return users.behavior_groups(inputs.activity(spark, data_dir))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

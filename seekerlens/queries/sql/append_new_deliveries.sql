@@ -4,6 +4,7 @@ SELECT event_month, count(*) - count(delivery_id) AS rows_before, count(delivery
 FROM (
     FROM stage_events
     QUALIFY delivery_id IS NULL
-        OR row_number() OVER (PARTITION BY event_id ORDER BY received_at NULLS FIRST, delivery_id) = 1
+        OR row_number() OVER (PARTITION BY event_id ORDER BY received_at NULLS FIRST,
+        delivery_id) = 1
 )
 GROUP BY event_month

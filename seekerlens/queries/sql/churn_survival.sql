@@ -11,7 +11,8 @@ WITH durations AS (
     GROUP BY ALL
 )
 SELECT behavior_group, tenure_day, count(*) AS at_risk, churned,
-    product(1 - churned / at_risk) OVER (PARTITION BY behavior_group ORDER BY tenure_day) AS survival
+    product(1 - churned / at_risk) OVER (PARTITION BY behavior_group ORDER BY tenure_day)
+        AS survival
 FROM losses JOIN durations USING (behavior_group)
 WHERE days >= tenure_day
 GROUP BY behavior_group, tenure_day, churned

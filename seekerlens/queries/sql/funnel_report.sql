@@ -3,7 +3,8 @@ WITH funnels AS (
     SELECT device_filter, source_filter, step_num, step_name, sum(here)::BIGINT AS users_reached,
         sum(one_before)::BIGINT AS users_at_prev_step,
         round(1e3 * users_reached / nullif(users_at_prev_step, 0)) / 10 AS conversion_rate_pct,
-        round(1e3 * sum(one_before - here) / nullif(users_at_prev_step, 0)) / 10 AS drop_off_rate_pct,
+        round(1e3 * sum(one_before - here) / nullif(users_at_prev_step, 0)) / 10
+            AS drop_off_rate_pct,
         users_at_prev_step - users_reached AS users_dropped
     FROM (
         SELECT *, unnest([source, 'All']) AS source_filter
@@ -14,7 +15,8 @@ WITH funnels AS (
 )
 SELECT * EXCLUDE (rate, later_rate),
     ['low', 'medium', 'high', 'high', 'total'][1 + floor(rate / 25)::INT] AS severity,
-    ['low', 'medium', 'high'][1 + (later_rate >= 20)::INT + (later_rate >= 40)::INT] AS waterfall_band,
+    ['low', 'medium', 'high'][1 + (later_rate >= 20)::INT + (later_rate >= 40)::INT]
+        AS waterfall_band,
     later_rate IS NOT NULL AND 1 = row_number() OVER (
         PARTITION BY device_filter, source_filter ORDER BY later_rate DESC NULLS LAST, step_num
     ) AS is_worst_step

@@ -6,7 +6,8 @@ FROM (
         count(*) - count(created_at) AS bad_timestamps,
         count(*) - count(DISTINCT event_id) AS repeated_ids,
         count(*) FILTER (event_type NOT IN (
-            'session_start', 'signup', 'profile_complete', 'resume_upload', 'job_search', 'job_view',
+            'session_start', 'signup', 'profile_complete', 'resume_upload', 'job_search',
+            'job_view',
             'job_apply', 'interview_invite', 'irrelevant_job_shown', 'ghosted_by_recruiter'
         )) AS unknown_types
     FROM stage_events

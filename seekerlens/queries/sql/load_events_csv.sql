@@ -14,7 +14,8 @@ FROM (
         FOR name IN wanted
     ] AS picked
     FROM (
-        SELECT *, string_split('event_id user_id event_type created_at device city source', ' ') AS wanted
+        SELECT *, string_split('event_id user_id event_type created_at device city source', ' ')
+            AS wanted
         FROM split
         WHERE line_no = 1
     ) AS head

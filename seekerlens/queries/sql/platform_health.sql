@@ -4,7 +4,8 @@ SELECT round(round(
         + 1e4 * avg_relevance_score + 55000
     ) / 100) / 10 AS health_score,
     COLUMNS('_rate_pct$|^avg_'),
-    ['poor', 'fair', 'good'][1 + (health_score >= 45)::INT + (health_score >= 65)::INT] AS health_band,
-    ['poor', 'fair', 'good'][1 + (avg_relevance_score >= 0.3)::INT + (avg_relevance_score >= 0.6)::INT]
-        AS relevance_band
+    ['poor', 'fair', 'good'][1 + (health_score >= 45)::INT + (health_score >= 65)::INT]
+        AS health_band,
+    ['poor', 'fair', 'good']
+        [1 + (avg_relevance_score >= 0.3)::INT + (avg_relevance_score >= 0.6)::INT] AS relevance_band
 FROM kpi_summary

@@ -1,3 +1,4 @@
 -- uses: time_to_convert
-SELECT round(avg(nullif(greatest(round(10 * COLUMNS('^(?:mins|days)_(.*)')), 0), 0))) / 10 AS "avg_\1"
+SELECT round(avg(nullif(greatest(round(10 * COLUMNS('^(?:mins|days)_(.*)')), 0), 0))) / 10
+    AS "avg_\1"
 FROM time_to_convert

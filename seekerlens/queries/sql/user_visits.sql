@@ -8,7 +8,8 @@ WITH pauses AS (
 SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS event_count,
     count(*) FILTER (event_type = 'job_apply') AS job_applies
 FROM (
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY created_at) AS visit
+    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY created_at)
+        AS visit
     FROM pauses
 )
 GROUP BY user_id, visit

@@ -1,6 +1,7 @@
 -- uses: stage_events
 SELECT event_week,
-    if(event_week IS NULL, 0, searchers + applicants - total_weekly_users) AS weekly_active_applicants,
+    if(event_week IS NULL, 0, searchers + applicants - total_weekly_users)
+        AS weekly_active_applicants,
     searchers, applicants, total_weekly_users
 FROM (
     SELECT event_week, count(DISTINCT user_id) AS total_weekly_users,

@@ -11,7 +11,8 @@ SELECT week_start, count(is_new) AS active_users, count(*) FILTER (is_new) AS ne
     active_users - new_users - retained_users AS returning_users,
     count(was_active) FILTER (is_new IS NULL) AS lapsed_users
 FROM (
-    SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE
+        AS week_start
     FROM active
 )
 LEFT JOIN compared USING (week_start)

@@ -7,7 +7,8 @@ WITH standings AS (
         round(epoch(moment - min(created_at)) / 8640) >= 900 AS eligible,
         round(epoch(moment - max(created_at)) / 8640) > 300 AS idle,
         round(1e3 * count(*) FILTER (event_type = 'job_apply') / nullif(
-            count(*) FILTER (event_type = 'job_view') + bool_or(event_type = 'irrelevant_job_shown')::INT,
+            count(*) FILTER (event_type = 'job_view')
+                + bool_or(event_type = 'irrelevant_job_shown')::INT,
             0
         )) AS relevance
     FROM (SELECT week_start, max(created_at) AS moment FROM timed_events GROUP BY ALL) AS weeks

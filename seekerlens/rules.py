@@ -5,7 +5,7 @@ definition everywhere: ``Rules(churn=ChurnRule(idle_days=45))``.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,5 +87,12 @@ class Rules:
     health: HealthWeights = field(default_factory=HealthWeights)
     prices: Prices = field(default_factory=Prices)
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Mapping[str, object]]) -> "Rules":
+        """The defaults with some values changed, as in ``{"churn": {"idle_days": 45}}``."""
+        defaults = cls()
+        parts = {name: replace(getattr(defaults, name), **part) for name, part in settings.items()}
+        return cls(**parts)
+
 
 DEFAULT_RULES = Rules()

@@ -1,26 +1,38 @@
-"""A Spark session with the settings that these jobs run best under."""
+"""A Spark session with the settings that these jobs run best under. No result depends on them."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    # No result depends on the session's zone; UTC only makes printed times match the log's.
+STARTUP_SETTINGS = {
+    # Lets Spark drop a materialised intermediate result once no plan uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster's configuration says nothing.
+FALLBACK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this encoding has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep a row per user, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. `settings` take precedence over the defaults."""
-    conf = SparkConf().setAppName("seekerlens")
-    conf.setAll([*DEFAULT_SETTINGS.items(), *(settings or {}).items()])
+    """Start a session, or return the running one. `settings` take precedence over all others."""
+    builder = SparkSession.builder.appName("seekerlens")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in FALLBACK_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -23,12 +23,16 @@ _BATCH = "batch"
 
 
 class BatchFolders:
-    """One frame per batch number, such as successive snapshots of a table."""
+    """One frame per batch number, such as successive snapshots of a table.
+
+    There is one writer at a time, so an object that has written need not list the folders again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._written: list[int] = []
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/{_BATCH}={batch}"
@@ -38,8 +42,10 @@ class BatchFolders:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, optionally only those below `before`."""
-        names = folders.finished_subfolders(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix(f"{_BATCH}=")) for name in names)
+        numbers = self._written or sorted(
+            int(name.removeprefix(f"{_BATCH}="))
+            for name in folders.finished_subfolders(self.spark, self.path)
+        )
         return [number for number in numbers if before is None or number < before]
 
     def write(self, batch: int, rows: DataFrame) -> None:
@@ -50,7 +56,7 @@ class BatchFolders:
         if finished and batch < finished[-1]:
             raise ValueError(f"Batch {batch} cannot follow batch {finished[-1]} in {self.path}.")
         folders.parquet_writer(rows).mode("overwrite").save(self.folder(batch))
-        self._schema = rows.schema
+        self._schema, self._written = rows.schema, [*finished, batch]
 
     def read(self, batch: int) -> DataFrame:
         return self.read_numbered([batch]).drop(_BATCH)

@@ -8,10 +8,14 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def parquet_writer(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that leaves a marker once all files are in place, whatever the cluster's default."""
+    """A writer that overwrites tables whole and leaves a marker once all files are in place.
+
+    Both are Spark's defaults, but clusters often change them.
+    """
     return (
         frame.write.format("parquet")
         .partitionBy(*partition_by)
+        .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 

@@ -67,6 +67,7 @@ class DailyUniqueEvents(StreamJob):
         return self.counts.read()
 
     def _count(self, events: DataFrame, batch: int) -> None:
+        # One value per calendar day: about a week of them in a live feed.
         days = [row.event_date for row in events.select("event_date").distinct().collect()]
         unseen = events.distinct()
         if self.warehouse.has(self._SEEN):

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from seekerlens.functions.labels import is_type
 from seekerlens.functions.times import MINUTE, seconds_between
 from seekerlens.operators.staging import stage_events, timed
-from seekerlens.plans.lineage import materialize
+from seekerlens.plans.lineage import cached
 from seekerlens.plans.rollup import Measure, event_count, measured
 from seekerlens.sources import schemas
 from seekerlens.sources.batched import DELETED, KeyedTable
@@ -41,13 +41,12 @@ class UserVisits(StreamJob):
     def _merge(self, actions: DataFrame, batch: int) -> None:
         stretch = F.floor(F.unix_seconds("created_at") / self.max_pause_seconds).alias("stretch")
         arrived = actions.groupBy("user_id", stretch).agg(*measured(_measures())).drop("stretch")
-        pieces = arrived.withColumn("is_stored", F.lit(False))
         stored = self.visits.read(before=batch)
-        if stored is not None:
-            pieces = materialize(pieces)
-            known = stored.join(pieces, "user_id", "left_semi")
-            pieces = pieces.unionByName(known.withColumn("is_stored", F.lit(True)))
-        self.visits.upsert(batch, _changed_visits(pieces, self.max_pause_seconds))
+        with cached(arrived.withColumn("is_stored", F.lit(False))) as pieces:
+            if stored is not None:
+                known = stored.join(pieces, "user_id", "left_semi")
+                pieces = pieces.unionByName(known.withColumn("is_stored", F.lit(True)))
+            self.visits.upsert(batch, _changed_visits(pieces, self.max_pause_seconds))
 
 
 def _measures() -> list[Measure]:

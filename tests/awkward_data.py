@@ -141,9 +141,10 @@ def _deliveries(chance, log, unseen):
     ]
     events = [*unseen, *resent, *after_the_log]
     delays = (*PAUSES[:14], 0.5, HOUR, HOUR + 0.5, 7 * DAY + 0.5)
+    receipts = [END + timedelta(seconds=delay) for delay in delays]
     return [
-        {"delivery_id": number, "received_at": END + timedelta(seconds=chance.choice(delays)), **row}
-        for number, row in zip(chance.sample(range(10**6), len(events)), events)
+        {"delivery_id": number, "received_at": chance.choice(receipts), **record}
+        for number, record in zip(chance.sample(range(10**6), len(events)), events)
     ]
 
 

@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from seekerlens.operators.staging import stage_events
 from seekerlens.queries.catalog import sql_definition
@@ -66,13 +68,12 @@ def only(frame):
     return record
 
 
-def by_sql(data_dir, definition, query="FROM definition"):
+def by_sql(data_dir, definition):
     """What DuckDB makes of a SQL definition over the tables in `data_dir`."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
-        database.sql(sql_definition(definition)).create_view("definition")
-        return pa.table(database.sql(query))
+        return pa.table(database.sql(sql_definition(definition)))
 
 
 def assert_same(actual, expected):
@@ -84,6 +85,30 @@ def assert_same(actual, expected):
         assert all(map(_same_value, found, wanted)), f"{found} is not {wanted}"
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    previous = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+def data_files(root):
+    """The Parquet files below a folder, relative to it. Rewriting one changes its name."""
+    return {path.relative_to(root) for path in Path(root).rglob("*.parquet")}
+
+
+def leave_unfinished(frame, folder):
+    """Put a data file where a killed write would have left it, without a success marker."""
+    Path(folder).mkdir(parents=True)
+    pq.write_table(frame.toArrow(), Path(folder) / "part-0.parquet")
+
+
 def _plain(frame):
     table = frame if isinstance(frame, pa.Table) else frame.toArrow()
     fields = [
