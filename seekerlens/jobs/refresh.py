@@ -26,7 +26,8 @@ def full_refresh(
     Returns the row count of each table. The first step that fails ends the run, which is then
     logged as failed, with a `StepFailedError` that names the step.
     """
-    return row_counts(_refresh(lambda: load_exports(exports, warehouse), warehouse, rules))
+    tables = _refresh(lambda: load_exports(exports, warehouse), warehouse, rules)
+    return row_counts(warehouse.spark, tables)
 
 
 def rebuild_marts(
@@ -43,7 +44,7 @@ def rebuild_marts(
     their inputs, logs nothing and raises `RefreshStopped`.
     """
     tables = _refresh(lambda: already_loaded(raw_events), warehouse, rules, resume_key, stop_after)
-    return row_counts({name: tables[name] for name in ALL_TABLES})
+    return row_counts(warehouse.spark, {name: tables[name] for name in ALL_TABLES})
 
 
 def log_load(warehouse: Warehouse, load: Load | None, started: float, status: str) -> None:

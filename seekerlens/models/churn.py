@@ -10,8 +10,12 @@ from seekerlens.functions.times import DAY, add_seconds, instant_of, seconds_bet
 from seekerlens.models.features import counts_by_type, damped, present
 from seekerlens.models.training import Model, feature_array, fit, is_holdout, predict_probability
 from seekerlens.operators.staging import latest_time, timed
+from seekerlens.operators.users import latest_activity
+from seekerlens.operators.value import VALUE, with_value
 from seekerlens.plans.lineage import materialize
+from seekerlens.plans.ordering import with_position
 from seekerlens.plans.rollup import Measure, any_event, event_count, per_user
+from seekerlens.rules import DEFAULT_RULES, Rules
 
 HORIZON = 30 * DAY
 
@@ -24,7 +28,7 @@ def train_churn_model(events: DataFrame, model_path: str) -> DataFrame:
 
     Later events only tell who `went_silent`. Held-out users show how well the model does.
     """
-    examples = materialize(_recently_active(events, add_seconds(latest_time(events), -HORIZON)))
+    examples = _examples(events, latest_time(events))
     model = fit(examples.where(~is_holdout()), F.col("went_silent"), "binomial", model_path)
     return predict_probability(model, examples, "churn_probability").select(
         "user_id", is_holdout(), "went_silent", "churn_probability"
@@ -38,6 +42,23 @@ def score_churn(events: DataFrame, model_path: str, as_of: datetime | None = Non
     return scored.select("user_id", "churn_probability")
 
 
+def churn_risk_list(events: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rank those active in the last 30 days by their chance of going silent times their value."""
+    now = latest_activity(users)
+    model = fit(_examples(events, now), F.col("went_silent"), "binomial")
+    at_risk = F.round(F.col("churn_probability") * F.col(VALUE), 2).alias("value_at_risk")
+    risks = (
+        predict_probability(model, _recently_active(events, now), "churn_probability")
+        .join(with_value(users, rules), "user_id")
+        .select("user_id", "is_ghosted", "churn_probability", VALUE, at_risk)
+    )
+    return with_position(risks, "priority", order=[F.desc("value_at_risk"), "user_id"])
+
+
+def _examples(events: DataFrame, now: Column) -> DataFrame:
+    return materialize(_recently_active(events, add_seconds(now, -HORIZON)))
+
+
 def _recently_active(events: DataFrame, cutoff: Column) -> DataFrame:
     ago = F.col("seconds_ago")
     known = ago >= 0

@@ -1,26 +1,13 @@
 """How fast users are lost, judged only on time that they have actually had."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seekerlens import vocabulary as v
-from seekerlens.functions.labels import ColumnOrName, is_set, is_type
+from seekerlens.functions.labels import is_set
 from seekerlens.functions.rounding import pct
 from seekerlens.functions.times import DAY, seconds_between
-from seekerlens.operators.retention import MAX_WEEK, daily_measures
-from seekerlens.operators.staging import timed
+from seekerlens.operators.retention import MAX_WEEK, has_completed
 from seekerlens.operators.users import behavior_group, latest_activity
-from seekerlens.plans.rollup import event_count
-
-# A user counts as retained if they are active in this week, that is on their days 28 to 34.
-RETENTION_WEEK = 4
-
-
-def has_completed(week: Column | int, first_day: ColumnOrName, today: ColumnOrName) -> Column:
-    """Whether the last day of that week, counted from `first_day`, has come by `today`."""
-    return F.datediff(today, first_day) >= 7 * week + 6
 
 
 def cohort_decay(activity: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
@@ -101,56 +88,3 @@ def churn_survival(users: DataFrame) -> DataFrame:
         .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(in_order))
         .select("behavior_group", "tenure_day", "at_risk", "churned", "survival")
     )
-
-
-def activation_threshold_scan(
-    events: DataFrame,
-    event_types: Sequence[str] = (v.JOB_SEARCH, v.JOB_VIEW, v.JOB_APPLY),
-    max_count: int = 5,
-) -> DataFrame:
-    """Week-4 retention of users who did, and did not, do something n times in their first week.
-
-    There is a row for each type and n up to `max_count`. Users count once their week 4 is over.
-    """
-    week = F.col("week_number")
-    counts = [event_count(f"count_{n}", is_type(kind)) for n, kind in enumerate(event_types)]
-    first_week = (
-        F.least(F.sum(F.when(week == 0, F.col(count.name))), F.lit(max_count)) for count in counts
-    )
-    users = (
-        daily_measures(timed(events), counts)
-        .groupBy("user_id", "cohort_date")
-        .agg(
-            F.array(*first_week).alias("counts"),
-            F.bool_or(week == RETENTION_WEEK).alias("retained"),
-            F.max("active_date").alias("last_day"),
-        )
-    )
-    # A few rows per calendar day remain, among which the log's last day can be found cheaply.
-    cells = (
-        users.select("*", F.explode(F.map_from_arrays(F.lit(list(event_types)), "counts")))
-        .groupBy("cohort_date", "key", "value", "retained")
-        .agg(F.count("*").alias("users"), F.max("last_day").alias("last_day"))
-        .withColumn("today", F.max("last_day").over(Window.partitionBy()))
-        .where(has_completed(RETENTION_WEEK, "cohort_date", "today"))
-        .select("key", "value", "retained", "users")
-    )
-    nobody = events.sparkSession.range(1).select(
-        F.explode(F.lit(list(event_types))), F.lit(0), F.lit(False), F.lit(0)
-    )
-    meets, retained = F.col("value") >= F.col("min_count"), F.col("retained")
-
-    def size(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("users")).otherwise(0))
-
-    return (
-        cells.union(nobody)
-        .withColumn("min_count", F.explode(F.sequence(F.lit(1), F.lit(max_count))))
-        .groupBy(F.col("key").alias("event_type"), "min_count")
-        .agg(
-            size(meets).alias("users_meeting"),
-            size(~meets).alias("users_below"),
-            pct(size(meets & retained), size(meets)).alias("retention_meeting_pct"),
-            pct(size(~meets & retained), size(~meets)).alias("retention_below_pct"),
-        )
-    )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seekerlens.functions.labels import band
+from seekerlens.functions.labels import ColumnOrName, band
 from seekerlens.functions.rounding import difference, mean_of_rounded, pct
 from seekerlens.functions.times import month_label, utc_date, week_label, weeks_between
 from seekerlens.operators.staging import timed
@@ -17,6 +17,9 @@ from seekerlens.plans.rollup import Measure, measured
 
 MAX_WEEK = 11
 
+# A single user counts as retained if they are active in this week, on their days 28 to 34.
+RETENTION_WEEK = 4
+
 # The week-4 retention from which each label applies, and the labels below them and for no rate.
 HEALTH_FLOORS = {"Strong": 40, "Moderate": 20, "Weak": 10}
 LOWEST_HEALTH = "Critical"
@@ -26,6 +29,11 @@ UNKNOWN_HEALTH = "Insufficient Data"
 HEALTH_WEEKS = (1, 2, 4, 8)
 
 
+def has_completed(week: Column | int, first_day: ColumnOrName, today: ColumnOrName) -> Column:
+    """Whether the last day of that week, counted from `first_day`, has come by `today`."""
+    return F.datediff(today, first_day) >= 7 * week + 6
+
+
 def user_cohorts(activity: DataFrame) -> DataFrame:
     """The day, week and month of each user's `first_seen_at`; null without a readable time."""
     return activity.select("user_id", utc_date("first_seen_at").alias("cohort_date")).withColumns(

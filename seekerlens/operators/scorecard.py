@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from seekerlens.functions.rounding import pct
 from seekerlens.functions.times import utc_date
-from seekerlens.operators.decay import RETENTION_WEEK, has_completed
 from seekerlens.operators.funnel import step_times, strict_columns, with_progress
 from seekerlens.operators.kpis import kpi_rates, kpi_totals
-from seekerlens.operators.retention import daily_measures
+from seekerlens.operators.retention import RETENTION_WEEK, daily_measures, has_completed
 from seekerlens.operators.users import activity_measures, latest_activity, summarize_activity
 from seekerlens.operators.value import value_to_cost, with_value
 from seekerlens.plans.lineage import materialize

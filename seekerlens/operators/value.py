@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seekerlens import vocabulary as v
 from seekerlens.functions.labels import ColumnOrName, band, flag, is_set, is_type
-from seekerlens.functions.rounding import mean_of_rounded, ratio, to_units
+from seekerlens.functions.rounding import mean_of_rounded, pct_within, ratio, to_units
 from seekerlens.operators.retention import MAX_WEEK, daily_measures
 from seekerlens.plans.ordering import with_position
 from seekerlens.plans.rollup import any_event, event_count
@@ -109,6 +109,29 @@ def ltv_distribution(ltv: DataFrame, by: Sequence[str] = ("engagement_segment",)
     )
 
 
+def automated_account_impact(
+    users: DataFrame, min_share: float = 0.005, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Set the accounts with at least `min_share` of all events against everybody else.
+
+    Value grows with every application, so a few scripts can hold much of the reported total.
+    """
+    all_events = users.agg(F.sum("total_events")).scalar()
+    return (
+        with_value(users, rules)
+        .withColumn("is_automated", F.col("total_events") / all_events >= min_share)
+        .groupBy("is_automated")
+        .agg(
+            F.count("*").alias("users"),
+            F.sum("total_events").alias("events"),
+            ratio(F.sum("job_applies"), F.count("*"), 1).alias("avg_applies"),
+            mean_of_rounded(VALUE, 2).alias("avg_ltv"),
+            _dollars(VALUE).alias("total_ltv"),
+        )
+        .withColumn("ltv_share_pct", pct_within("total_ltv"))
+    )
+
+
 def cohort_ltv_payback(
     events: DataFrame, rules: Rules = DEFAULT_RULES, max_week: int = MAX_WEEK
 ) -> DataFrame:

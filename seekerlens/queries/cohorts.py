@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seekerlens.operators import decay, retention, users, value
+from seekerlens.operators import decay, first_week, retention, users, value
 from seekerlens.queries import inputs
 
 
@@ -65,7 +65,12 @@ def cohort_ltv_payback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activation_threshold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many first-week searches, views or applications mark the users who stay."""
-    return decay.activation_threshold_scan(inputs.events(spark, data_dir))
+    return first_week.activation_threshold_scan(inputs.events(spark, data_dir))
+
+
+def irrelevant_exposure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare applying and staying by how many of a user's first jobs were irrelevant."""
+    return first_week.irrelevant_exposure_impact(inputs.events(spark, data_dir))
 
 
 def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,12 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.train_churn_model(inputs.events(spark, data_dir), model_path)
 
 
+def churn_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the presently active users by the value that is likely to leave with them."""
+    events = inputs.events(spark, data_dir)
+    return churn.churn_risk_list(events, user_summary(events, dimensions=["source"]))
+
+
 def activation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from a user's first day who will still activate within four weeks."""
     model_path = new_work_folder(spark, "activation-model")

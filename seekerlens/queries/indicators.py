@@ -114,3 +114,8 @@ def ltv_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def ltv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot statistics of lifetime value for each engagement segment."""
     return value.ltv_distribution(value.user_ltv(inputs.lazy_users(spark, data_dir, ["source"])))
+
+
+def automated_account_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the applications and the lifetime value automated accounts hold."""
+    return value.automated_account_impact(inputs.users(spark, data_dir, ["source"]))

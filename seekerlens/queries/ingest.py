@@ -3,6 +3,7 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seekerlens.jobs import load, marts, refresh
 from seekerlens.operators import staging
@@ -21,6 +22,12 @@ def load_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_exports(exports, inputs.new_warehouse(spark)).raw_events
 
 
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every CSV export's header and count its records, ahead of loading anything."""
+    files = csv_exports.inspect_files(inputs.exports(spark, data_dir)).drop("positions")
+    return files.withColumn("missing_columns", F.array_join("missing_columns", ", "))
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and type the raw log, publish it by month and read it back."""
     given = {"raw_events": inputs.raw_events(spark, data_dir)}

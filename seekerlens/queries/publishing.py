@@ -23,7 +23,7 @@ def write_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all twenty derived tables from the loaded log and count their rows."""
     given = {"raw_events": inputs.raw_events(spark, data_dir)}
     published = marts.write_marts(inputs.new_warehouse(spark), given)
-    return row_counts({table: published[table] for table in marts.ALL_TABLES})
+    return row_counts(spark, {table: published[table] for table in marts.ALL_TABLES})
 
 
 def rebuild_marts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,11 @@
-WITH split AS (
-    SELECT file_id, line_no, [
-        if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-    ] AS fields
-    FROM export_lines
-    WHERE line_text <> ''
-)
+-- uses: export_fields
 SELECT picked[1] AS event_id, picked[2] AS user_id, picked[3] AS event_type,
     picked[4] AS created_at, picked[5] AS device, picked[6] AS city, picked[7] AS source
 FROM (
     SELECT [
         record.fields[len(head.fields) + 1 - list_position(list_reverse(head.fields), name)]
-        FOR name IN wanted
+        FOR name IN head.wanted
     ] AS picked
-    FROM (
-        SELECT *, string_split('event_id user_id event_type created_at device city source', ' ')
-            AS wanted
-        FROM split
-        WHERE line_no = 1
-    ) AS head
-    JOIN split AS record ON record.file_id = head.file_id AND record.line_no <> 1
-    WHERE list_has_all(head.fields, wanted)
+    FROM export_fields AS head JOIN export_fields AS record USING (file_id)
+    WHERE head.line_no = 1 AND record.line_no <> 1 AND list_has_all(head.fields, head.wanted)
 )

@@ -7,5 +7,6 @@ SELECT round(round(
     ['poor', 'fair', 'good'][1 + (health_score >= 45)::INT + (health_score >= 65)::INT]
         AS health_band,
     ['poor', 'fair', 'good']
-        [1 + (avg_relevance_score >= 0.3)::INT + (avg_relevance_score >= 0.6)::INT] AS relevance_band
+        [1 + (avg_relevance_score >= 0.3)::INT + (avg_relevance_score >= 0.6)::INT]
+        AS relevance_band
 FROM kpi_summary

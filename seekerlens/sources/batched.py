@@ -136,6 +136,12 @@ class KeyedTable:
         went = self._by_key(earlier, self._changes.read(batch), "left_semi")
         return came.unionByName(went.withColumn(SIGN, F.lit(-1)))
 
+    def superseded(self) -> list[str]:
+        """Folders that may be expired: neither reads nor a replay of the last batch use them."""
+        *older, base = self._snapshots.batches(before=self.next_batch() - 1) or [-1]
+        folded = self._changes.batches(before=base + 1)
+        return [*map(self._snapshots.folder, older), *map(self._changes.folder, folded)]
+
     def _unfolded(self, before: int | None = None) -> list[int]:
         folded = max(self._snapshots.batches(before), default=-1)
         return [batch for batch in self._changes.batches(before) if batch > folded]

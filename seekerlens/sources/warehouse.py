@@ -2,13 +2,13 @@
 
 import secrets
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seekerlens.plans.concurrency import concurrently
 from seekerlens.sources import folders
 
 
@@ -74,18 +74,12 @@ class Warehouse:
         return folders.has_marker(self.spark, self.path(table), _stamp_file(label))
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of `table_name` and `row_count` per table, empty ones included, in a single job."""
-    spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(1).select(
-        F.explode(F.lit(list(tables))).alias("table_name"), F.lit(0).alias("rows")
-    )
-    ones = (frame.select(F.lit(name), F.lit(1)) for name, frame in tables.items())
-    return (
-        reduce(DataFrame.union, ones, zeros)
-        .groupBy("table_name")
-        .agg(F.sum("rows").alias("row_count"))
-    )
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of `table_name` and `row_count` per table."""
+    counts = concurrently(spark, lambda name: tables[name].count(), tables)
+    sizes = F.lit(list(counts.values())).cast("array<long>")
+    by_name = F.map_from_arrays(F.lit(list(counts)), sizes)
+    return spark.range(1).select(F.explode(by_name).alias("table_name", "row_count"))
 
 
 def _stamp_file(label: str) -> str:

@@ -69,6 +69,18 @@ def test_churn_prediction(events, large_sample_dir, model_path):
     assert_same_predictions(scored, earlier, "churn_probability")
 
 
+def test_the_risk_list_foretells_who_goes_silent(events, large_sample_dir):
+    past = without_last_days(events, 30)
+    listed = churn.churn_risk_list(past, user_summary(past)).toPandas().sort_values("priority")
+    assert list(listed.priority) == list(range(1, len(listed) + 1))
+    assert listed.value_at_risk.is_monotonic_decreasing
+    expected = listed.churn_probability * listed.estimated_ltv_usd
+    assert np.allclose(listed.value_at_risk, expected, atol=0.005)
+    outcomes = listed.merge(by_sql(large_sample_dir, "silence_labels").to_pandas())
+    silent = outcomes.groupby(outcomes.churn_probability > 0.5).went_silent.mean()
+    assert silent[True] > 2 * silent[False]
+
+
 def test_activation_propensity(events, large_sample_dir, model_path):
     scored = activation.train_activation_model(events, model_path)
     labels = scored.drop("activation_probability")

@@ -8,7 +8,7 @@ import pytest
 
 from seekerlens.jobs.marts import write_marts
 from seekerlens.operators import funnel, growth, journeys, outreach, retention, trend, value
-from seekerlens.operators.decay import activation_threshold_scan
+from seekerlens.operators.first_week import activation_threshold_scan
 from seekerlens.operators.staging import dedupe_events
 from seekerlens.operators.users import user_activity, user_summary
 from seekerlens.queries import inputs

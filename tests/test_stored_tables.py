@@ -31,6 +31,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
         found = rows(table.read(before=batch))
         assert (len(found), dict(found)) == (len(state), state)
     assert dict(rows(table.read())) == states[-1]
+    expired = [folder.removeprefix(f"{tmp_path}/") for folder in table.superseded()]
+    assert expired == ["snapshots/batch=2", *(f"changes/batch={batch}" for batch in range(6))]
 
 
 def test_the_change_feed_pairs_new_rows_with_those_they_replace(spark, tmp_path):
