@@ -8,10 +8,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seekerlens.incremental.events import AppendedEvents, CorrectedEvents
+from seekerlens.incremental.retention import RestatedRetention
+from seekerlens.incremental.summary import IncrementalUserSummary
 from seekerlens.jobs.load import audit_load
 from seekerlens.jobs.refresh import full_refresh, rebuild_marts
 from seekerlens.jobs.reports import REPORTS
 from seekerlens.jobs.steps import StepFailedError
+from seekerlens.models import activation, churn, clusters, lifetime_value
 from seekerlens.operators.funnel import funnel_filtered
 from seekerlens.queries.catalog import all_queries
 from seekerlens.rules import DEFAULT_RULES, Rules
@@ -23,6 +27,21 @@ from seekerlens.sources.warehouse import MissingTableError, Warehouse
 from seekerlens.streaming import alerts, feed, metrics, visits
 from seekerlens.streaming.job import wait_for
 
+INCREMENTAL_TABLES = {
+    "corrected-events": CorrectedEvents,
+    "appended-events": AppendedEvents,
+    "user-summary": IncrementalUserSummary,
+    "cohort-retention": RestatedRetention,
+}
+
+# For each model, the function that trains it and the one that applies it.
+MODELS = {
+    "churn": (churn.train_churn_model, churn.score_churn),
+    "activation": (activation.train_activation_model, activation.score_activation),
+    "value": (lifetime_value.train_value_model, lifetime_value.score_value),
+    "clusters": (clusters.train_clusters, clusters.assign_clusters),
+}
+
 STREAMS = {
     "stage-events": feed.StageEvents,
     "daily-unique-events": feed.DailyUniqueEvents,
@@ -78,8 +97,28 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def funnel(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute the funnel of a device and a source from the staged events."""
-    events = Warehouse(spark, options.warehouse).read("stg_events", schemas.STAGED_EVENTS)
-    _show(funnel_filtered(events, options.device, options.source), options)
+    _show(funnel_filtered(_events(spark, options), options.device, options.source), options)
+
+
+def merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a batch of deliveries into an incremental table, which starts from the raw table."""
+    warehouse = Warehouse(spark, options.warehouse)
+    table = INCREMENTAL_TABLES[options.name](warehouse)
+    table.start_from(warehouse.read("raw_events"))
+    table.merge(options.batch, spark.read.parquet(options.deliveries))
+
+
+def train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train a model on the staged events and save it to a new folder."""
+    fit, _ = MODELS[options.name]
+    _show(fit(_events(spark, options), options.model), options)
+
+
+def score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a saved model to the staged events and publish scores/<name>."""
+    _, apply = MODELS[options.name]
+    scores = apply(_events(spark, options), options.model)
+    _show(Warehouse(spark, options.warehouse).publish(f"scores/{options.name}", scores), options)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,6 +136,10 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(result, options)
 
 
+def _events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Warehouse(spark, options.warehouse).read("stg_events", schemas.STAGED_EVENTS)
+
+
 def _show(result: DataFrame, options: argparse.Namespace) -> None:
     result.show(options.rows, truncate=False)
 
@@ -133,6 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     funnel_parser.add_argument("--device")
     funnel_parser.add_argument("--source")
 
+    merge_parser = add(merge, "warehouse", "deliveries")
+    merge_parser.add_argument("name", choices=INCREMENTAL_TABLES)
+    merge_parser.add_argument("--batch", type=int, required=True, help="a number that rises from 0")
+
+    for command in (train, score):
+        add(command, "warehouse", "model").add_argument("name", choices=MODELS)
+
     stream_parser = add(stream, "landing", "output")
     stream_parser.add_argument("name", choices=STREAMS)
     stream_parser.add_argument("--interval", help="such as '1 minute'; by default catch up and end")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.staging import dedupe_events, stage_events
 from seekerlens.plans.lineage import materialize
 from seekerlens.sources import schemas
@@ -15,7 +16,7 @@ from seekerlens.sources.warehouse import Warehouse
 _RECEIPT = ("received_at", "delivery_id")
 
 
-class CorrectedEvents:
+class CorrectedEvents(IncrementalTable):
     """Staged events keyed by id, in which a later delivery replaces the stored row whole.
 
     Each row remembers its delivery, so the order in which batches come makes no difference.
@@ -33,7 +34,7 @@ class CorrectedEvents:
         events = dedupe_events(stage_events(raw_events)).drop("copies")
         self.table.create(events.withColumns(undelivered))
 
-    def merge(self, deliveries: DataFrame) -> None:
+    def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Insert or replace the events for which `deliveries` holds the latest version so far."""
         stored = self.table.read()
         receipts = stored.where(F.col("delivery_id").isNotNull()).select(
@@ -44,14 +45,14 @@ class CorrectedEvents:
             .join(receipts, "event_id", "left")
             .where(F.col("stored").isNull() | (F.struct(*_RECEIPT) > F.col("stored")))
         )
-        self.table.upsert(self.table.next_batch(), winners.select(*stored.columns))
+        self.table.upsert(batch, winners.select(*stored.columns))
 
     def read(self) -> DataFrame:
         """The staged columns and the winning `delivery_id`, null where the log's row stands."""
         return self.table.read().drop("received_at")
 
 
-class AppendedEvents:
+class AppendedEvents(IncrementalTable):
     """The monthly staged table, to which only events with an unseen id are added.
 
     Existing files are never rewritten: a late event adds a file to the month it happened in.
@@ -63,10 +64,14 @@ class AppendedEvents:
         self.warehouse = warehouse
 
     def start_from(self, raw_events: DataFrame) -> None:
-        self.warehouse.publish(self.TABLE, stage_events(raw_events), ["event_month"])
+        if not self.warehouse.has(self.TABLE):
+            self.warehouse.publish(self.TABLE, stage_events(raw_events), ["event_month"])
 
-    def merge(self, deliveries: DataFrame) -> None:
+    def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Add the first delivery of each new id. Batches must come in order of receipt."""
+        label = f"batch-{batch}"
+        if self.warehouse.is_stamped(self.TABLE, label):
+            return
         stored = self.read()
         arrived = materialize(_one_per_event(stage_events(deliveries), F.min_by))
         # A correction can move an event to another month, so all months are searched for its id.
@@ -74,6 +79,7 @@ class AppendedEvents:
         seen = stored.select("event_id").distinct().join(arrived, "event_id", "left_semi")
         unseen = arrived.join(seen, "event_id", "left_anti")
         self.warehouse.append(self.TABLE, unseen.select(*stored.columns), ["event_month"])
+        self.warehouse.stamp(self.TABLE, label)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.TABLE, schemas.STAGED_EVENTS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.retention import (
     active_days,
     cohort_retention,
@@ -24,7 +25,7 @@ _VALUES = {
 }
 
 
-class RestatedRetention:
+class RestatedRetention(IncrementalTable):
     """`cohort_retention` over the log and all deliveries.
 
     A late event can move a user to an earlier cohort and shift all their weeks. So each user's
@@ -39,10 +40,10 @@ class RestatedRetention:
 
     def start_from(self, raw_events: DataFrame) -> None:
         self.days.create(active_days(stage_events(raw_events)))
-        self.cells.create(cohort_retention(with_cohort(self.days.read(before=0))))
+        self.cells.create(cohort_retention(with_cohort(self.days.read())))
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
-        """Insert, update and delete the cells that `deliveries` change, once per `batch` number."""
+        """Insert, update and delete the cells that `deliveries` change."""
         self.days.upsert(batch, active_days(stage_events(deliveries)))
         arrived = self.days.upserted(batch)
         known = self.days.read(before=batch).join(arrived, "user_id", "left_semi")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import first_match
+from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.staging import stage_events
 from seekerlens.operators.users import (
     activity_measures,
@@ -14,12 +15,12 @@ from seekerlens.operators.users import (
 from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import merged, smallest
 from seekerlens.rules import DEFAULT_RULES, Rules
-from seekerlens.sources.batched import BatchFolders
+from seekerlens.sources.batched import STARTING_BATCH, BatchFolders
 from seekerlens.sources.warehouse import Warehouse
 from seekerlens.vocabulary import DIMENSIONS
 
 
-class IncrementalUserSummary:
+class IncrementalUserSummary(IncrementalTable):
     """`user_summary` over the log and all deliveries, with a `change_type` per user.
 
     That is ``carried`` for a user seen only in the log, ``new`` for one seen only in deliveries,
@@ -32,11 +33,12 @@ class IncrementalUserSummary:
         self.rules = rules
 
     def start_from(self, raw_events: DataFrame) -> None:
-        summary = user_summary(stage_events(raw_events), self.rules)
-        self.versions.write(-1, summary.withColumn("change_type", F.lit("carried")))
+        if not self.versions.batches():
+            summary = user_summary(stage_events(raw_events), self.rules)
+            self.versions.write(STARTING_BATCH, summary.withColumn("change_type", F.lit("carried")))
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
-        """Count `deliveries` as further events, unless the number `batch` was merged before."""
+        """Count all `deliveries` as further events, as repeats count in the log."""
         if self.versions.has(batch):
             return
         stored = self.read()

@@ -35,8 +35,7 @@ def train_clusters(
     listed = events.sparkSession.range(1).select(
         F.posexplode(F.lit(centres)).alias("place", "centre")
     )
-    saved = listed.select((F.col("place") + 1).alias("cluster_id"), "centre")
-    saved.write.mode("overwrite").parquet(model_path)
+    listed.select((F.col("place") + 1).alias("cluster_id"), "centre").write.parquet(model_path)
     return _assign(users, centres)
 
 

@@ -29,7 +29,7 @@ def feature_array(features: Sequence[Column]) -> Column:
 
 
 def fit(examples: DataFrame, label: Column, family: str, path: str | None = None) -> Model | None:
-    """Fit a ``binomial`` or ``gaussian`` model and save it to `path`; None without examples.
+    """Fit a ``binomial`` or ``gaussian`` model and save it to a new `path`; None without examples.
 
     Reweighted least squares needs a handful of passes over the users, where a gradient method
     would need dozens.
@@ -42,7 +42,7 @@ def fit(examples: DataFrame, label: Column, family: str, path: str | None = None
     vectors = examples.select(array_to_vector("inputs").alias("features"), label.alias("label"))
     model = estimator.fit(vectors)
     if path:
-        model.write().overwrite().save(path)
+        model.save(path)
     return model
 
 

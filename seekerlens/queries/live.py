@@ -25,37 +25,29 @@ STREAM_BATCHES = 3
 def upsert_event_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, re-sent and corrected events from the feed into a table keyed by event id."""
     table = CorrectedEvents(inputs.new_warehouse(spark))
-    table.start_from(inputs.raw_events(spark, data_dir))
-    for batch in _feed(spark, data_dir, MERGE_BATCHES):
-        table.merge(batch)
-    return table.read()
+    return table.backfill(inputs.raw_events(spark, data_dir), _feed(spark, data_dir, MERGE_BATCHES))
 
 
 def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's unseen events to the monthly staged table and show how each month grew."""
-    table = AppendedEvents(inputs.new_warehouse(spark))
-    table.start_from(inputs.raw_events(spark, data_dir))
+    table, log = AppendedEvents(inputs.new_warehouse(spark)), inputs.raw_events(spark, data_dir)
+    table.start_from(log)
     sizes_before = materialize(monthly_sizes(table.read()))
-    for batch in _feed(spark, data_dir, MERGE_BATCHES):
-        table.merge(batch)
-    return monthly_growth(sizes_before, monthly_sizes(table.read()))
+    sizes_after = monthly_sizes(table.backfill(log, _feed(spark, data_dir, MERGE_BATCHES)))
+    return monthly_growth(sizes_before, sizes_after)
 
 
 def incremental_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored user summary up to date from the feed alone."""
-    summary = IncrementalUserSummary(inputs.new_warehouse(spark))
-    summary.start_from(inputs.raw_events(spark, data_dir))
-    for number, batch in enumerate(_feed(spark, data_dir, MERGE_BATCHES)):
-        summary.merge(number, batch)
-    return summary.read()
+    table = IncrementalUserSummary(inputs.new_warehouse(spark))
+    return table.backfill(inputs.raw_events(spark, data_dir), _feed(spark, data_dir, MERGE_BATCHES))
 
 
 def restate_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update published retention from the feed and list every cell that changed."""
-    retention = RestatedRetention(inputs.new_warehouse(spark))
-    retention.start_from(inputs.raw_events(spark, data_dir))
-    retention.merge(0, inputs.deliveries(spark, data_dir))
-    return retention.changes_since(0)
+    table = RestatedRetention(inputs.new_warehouse(spark))
+    table.backfill(inputs.raw_events(spark, data_dir), [inputs.deliveries(spark, data_dir)])
+    return table.changes_since(0)
 
 
 def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ DELETED = "_deleted"
 # In a change feed, 1 on a row that came and -1 on one that went.
 SIGN = "_sign"
 
+# The number under which a table keeps the rows that it has ahead of batch 0.
+STARTING_BATCH = -1
+
 _BATCH = "batch"
 
 
@@ -38,7 +41,7 @@ class BatchFolders:
         return f"{self.path}/{_BATCH}={batch}"
 
     def has(self, batch: int) -> bool:
-        return folders.has_marker(self.spark, self.folder(batch))
+        return batch in self.batches()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, optionally only those below `before`."""
@@ -88,15 +91,13 @@ class KeyedTable:
         self._changes = BatchFolders(spark, f"{path}/changes")
 
     def create(self, rows: DataFrame) -> None:
-        """Store the rows that the table has ahead of batch 0, unless it has them already."""
-        self._snapshots.write(-1, rows)
+        """Store the rows that the table starts with, unless it exists already."""
+        if not (self._snapshots.batches() or self._changes.batches()):
+            self._snapshots.write(STARTING_BATCH, rows)
 
     def has(self, batch: int) -> bool:
         return self._changes.has(batch)
 
-    def next_batch(self) -> int:
-        return max(self._changes.batches(), default=-1) + 1
-
     def upsert(self, batch: int, changes: DataFrame) -> None:
         """Apply `changes`, at most one row per key, unless `batch` has been applied already."""
         if DELETED not in changes.columns:
@@ -138,12 +139,13 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders that may be expired: neither reads nor a replay of the last batch use them."""
-        *older, base = self._snapshots.batches(before=self.next_batch() - 1) or [-1]
+        last = max(self._changes.batches(), default=STARTING_BATCH)
+        *older, base = self._snapshots.batches(before=last) or [STARTING_BATCH]
         folded = self._changes.batches(before=base + 1)
         return [*map(self._snapshots.folder, older), *map(self._changes.folder, folded)]
 
     def _unfolded(self, before: int | None = None) -> list[int]:
-        folded = max(self._snapshots.batches(before), default=-1)
+        folded = max(self._snapshots.batches(before), default=STARTING_BATCH)
         return [batch for batch in self._changes.batches(before) if batch > folded]
 
     def _latest_per_key(self, changes: DataFrame) -> DataFrame:

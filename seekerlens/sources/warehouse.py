@@ -83,4 +83,4 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
 
 
 def _stamp_file(label: str) -> str:
-    return f"_BUILT_FOR_{quote(label, safe='')}"
+    return f"_STAMP_{quote(label, safe='')}"

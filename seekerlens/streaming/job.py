@@ -1,12 +1,18 @@
 """What all streaming jobs share: the landing folder, saved progress, and backfilling."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seekerlens.sources.batched import KeyedTable
+from seekerlens.sources.warehouse import Warehouse
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_partitions_lock = Lock()
 
 
 class StreamJob(ABC):
@@ -27,34 +33,43 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def start(
-        self, landing: str, interval: str | None = None, max_files: int | None = None
+        self,
+        landing: str,
+        interval: str | None = None,
+        max_files: int | None = None,
+        max_partitions: int | None = None,
     ) -> list[StreamingQuery]:
         """Resume from the saved progress, with at most `max_files` files in a batch.
 
         With an `interval` such as ``"1 minute"`` the queries run until stopped. Without, they end
-        when they have read all that has landed.
+        when they have read all that has landed. Spark does not fit a stream's partitions to its
+        data, but keeps the session's number from the first start on; `max_partitions` lowers it.
         """
         reader = self.spark.readStream.schema(self.input_schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        sinks = self.sinks(reader.parquet(landing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            sink.option("checkpointLocation", f"{self.root}/progress/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, sink in self.sinks(reader.parquet(landing)).items()
-        ]
+        with _partitions_limited(self.spark, max_partitions):
+            return [
+                sink.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
+                for name, sink in sinks.items()
+            ]
 
     def catch_up(self, landing: str, max_files: int | None = None) -> None:
         """Process all that has landed since the last run, and return."""
         wait_for(self.start(landing, max_files=max_files))
 
     def backfill(self, batches: Iterable[DataFrame]) -> DataFrame:
-        """Land recorded batches one by one, resuming the stream for each, and return the result."""
-        landing = f"{self.root}/landing"
+        """Land recorded batches one by one, resuming the stream for each, and return the result.
+
+        The state gets no more partitions than the first batch has files.
+        """
+        inbox = Warehouse(self.spark, self.root)
         for batch in batches:
-            batch.write.mode("append").parquet(landing)
-            self.catch_up(landing)
+            inbox.append("landing", batch)
+            files = len(inbox.read("landing").inputFiles())
+            wait_for(self.start(inbox.path("landing"), max_partitions=files))
         return self.result()
 
 
@@ -99,3 +114,15 @@ def wait_for(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _partitions_limited(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions while starting queries, which copy its settings."""
+    with _partitions_lock:
+        usual = int(spark.conf.get(_PARTITIONS_SETTING))
+        spark.conf.set(_PARTITIONS_SETTING, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)

@@ -9,7 +9,7 @@ from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = get_session(
         "local[*]",
         {
@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and with daylight saving, to expose any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

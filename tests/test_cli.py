@@ -1,8 +1,9 @@
 import pytest
 
 from seekerlens import cli
+from seekerlens.queries import inputs
 from seekerlens.streaming.metrics import UserActivity
-from tests.support import event, raw, rows
+from tests.support import delivery, event, feed, raw, rows
 
 EXPORT = """event_id,user_id,event_type,created_at,device,city,source
 1,u,session_start,2024-01-01 09:00:00,mobile,Oslo,email
@@ -40,6 +41,24 @@ def test_a_report_without_tables_says_what_to_do(run, tmp_path):
         run("report", "segments", "--warehouse", tmp_path)
 
 
+def test_batches_are_merged_across_runs(spark, run, tmp_path, warehouse):
+    warehouse.publish("raw_events", raw(spark, [event("u", "signup", "2024-01-01")]))
+    for batch, user in enumerate("vw"):
+        folder = str(tmp_path / user)
+        arrival = delivery(batch, "2024-05-01", event(user, "signup", "2024-04-30"))
+        feed(spark, [arrival]).write.parquet(folder)
+        places = ("--warehouse", warehouse.root, "--deliveries", folder)
+        run("merge", "appended-events", *places, "--batch", batch)
+    assert rows(warehouse.read("stg_events"), "user_id") == [("u",), ("v",), ("w",)]
+
+
+def test_a_trained_model_scores_later(spark, run, tmp_path, warehouse, awkward_dir):
+    warehouse.publish("stg_events", inputs.events(spark, awkward_dir))
+    for command in ("train", "score"):
+        run(command, "churn", "--warehouse", warehouse.root, "--model", tmp_path / "model")
+    assert not warehouse.read("scores/churn").isEmpty()
+
+
 def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
     raw(spark, [event("u", "signup", "2024-01-01")]).write.parquet(landing)

@@ -31,9 +31,9 @@ def test_replay_batches_are_whole_and_in_order(spark, sample_dir):
 
 def test_corrections_do_not_depend_on_order_or_replays(warehouse, awkward_dir, log, batches):
     CorrectedEvents(warehouse).start_from(log)
-    for number in (2, 0, 1, 2):
+    for number, part in enumerate((2, 0, 1, 2)):
         events = CorrectedEvents(warehouse)
-        events.merge(batches[number])
+        events.merge(number, batches[part])
     assert events.table.upserted(3).isEmpty()
     assert_same(events.read(), by_sql(awkward_dir, "upsert_event_deliveries"))
 
@@ -51,8 +51,8 @@ def test_appending_touches_only_months_with_unseen_events(spark, warehouse):
     table = AppendedEvents(warehouse)
     table.start_from(raw(spark, [known, known]))
     at_the_start = data_files(warehouse.root)
-    for _ in range(2):
-        table.merge(batch)
+    for number in (0, 0, 1):
+        table.merge(number, batch)
     changed = data_files(warehouse.root) ^ at_the_start
     assert [path.parent.name for path in changed] == ["event_month=2024-02"]
     assert rows(table.read(), "event_month") == [("2024-01",), ("2024-01",), ("2024-02",)]

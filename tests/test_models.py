@@ -119,8 +119,8 @@ def test_labels_at_their_boundaries(spark, awkward_dir, query, labels):
 def test_held_out_users_do_not_shape_the_model(spark, awkward_dir, model_path):
     events = inputs.events(spark, awkward_dir)
     everybody = churn.train_churn_model(events, model_path).where("NOT is_holdout")
-    others = churn.train_churn_model(events.where("user_id NOT RLIKE '[05]$'"), model_path)
-    assert_same(others, everybody)
+    without_them = events.where("user_id NOT RLIKE '[05]$'")
+    assert_same(churn.train_churn_model(without_them, f"{model_path}-2"), everybody)
 
 
 def test_clusters_are_settled_and_tighter_than_the_tiers(events, large_sample_dir, model_path):

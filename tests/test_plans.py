@@ -1,6 +1,8 @@
 """The skew-safe plan shapes give what the plain window or join would."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -63,10 +65,21 @@ def test_salted_join_spreads_even_identical_rows(spark):
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = (new_work_folder(spark, "trial") for _ in range(2))
     assert first != second
-    assert first.startswith(spark.conf.get(CHECKPOINT_SETTING))
+    assert first.startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master, conf):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=conf, sparkContext=context)
+
+
+def test_checkpoints_go_to_the_folder_that_the_cluster_names():
+    cluster = session_on("yarn", {CHECKPOINT_SETTING: "/shared"})
+    assert shared_folder(cluster) == "/shared"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("/shared")
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_on("yarn", {}))

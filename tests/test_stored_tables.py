@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from seekerlens.sources.batched import DELETED, BatchFolders, KeyedTable
+from seekerlens.sources.batched import DELETED, STARTING_BATCH, BatchFolders, KeyedTable
 from tests.support import leave_unfinished, rows, settings
 
 CHANGE = pa.schema({"key": pa.string(), "value": pa.int64(), DELETED: pa.bool_()})
@@ -32,7 +32,10 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
         assert (len(found), dict(found)) == (len(state), state)
     assert dict(rows(table.read())) == states[-1]
     expired = [folder.removeprefix(f"{tmp_path}/") for folder in table.superseded()]
-    assert expired == ["snapshots/batch=2", *(f"changes/batch={batch}" for batch in range(6))]
+    assert expired == [
+        *(f"snapshots/batch={batch}" for batch in (STARTING_BATCH, 2)),
+        *(f"changes/batch={batch}" for batch in range(6)),
+    ]
 
 
 def test_the_change_feed_pairs_new_rows_with_those_they_replace(spark, tmp_path):
