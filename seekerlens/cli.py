@@ -57,8 +57,10 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = get_session(options.master)
+    spark.sparkContext.setLogLevel(options.log_level)
     try:
-        options.command(get_session(options.master), options)
+        options.command(spark, options)
     except (MissingTableError, StepFailedError) as error:
         raise SystemExit(str(error)) from error
 
@@ -151,6 +153,7 @@ def _read_rules(path: str) -> Rules:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seekerlens")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--log-level", default="ERROR", help="the level of Spark's own log")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a table to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -15,6 +15,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to expose any reliance on the session's zone.
