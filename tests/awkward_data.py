@@ -79,9 +79,7 @@ def _log(chance, users, first_user=0):
     journeys[""] = _journey(chance, 5)
     journeys["timeless"] = [(None, kind) for kind in FUNNEL_STEPS]
     journeys["early"] = [(START - timedelta(weeks=4), "job_view")]
-    for nudge in (-1, 0, 1):
-        joined, left = (END - timedelta(days=days, seconds=nudge) for days in (89.95, 30.05))
-        journeys[f"edge{nudge}"] = [(joined, "job_apply"), (left, "job_view")]
+    journeys.update((f"edge{n}", journey) for n, journey in enumerate(_journeys_on_limits()))
     journeys["last"] = [(END - timedelta(hours=72), "job_apply"), (END, "job_view")]
 
     log = []
@@ -113,6 +111,18 @@ def _journey(chance, length, pauses=PAUSES):
     return journey
 
 
+def _journeys_on_limits():
+    """Journeys that meet a limit in days exactly, or miss it by a second either way."""
+    for nudge in (timedelta(seconds=seconds) for seconds in (-1, 0, 1)):
+        now = END + nudge
+        yield [(now - timedelta(89.95), "job_apply"), (now - timedelta(30.05), "job_view")]
+        for days_ago in (6.95, 28, 30, 60, 84):
+            yield [(now - timedelta(days_ago), "job_view")]
+        for days_later in (1, 7, 28, 84):
+            applied = START + timedelta(days_later) + nudge
+            yield [(START, "profile_complete"), (applied, "job_apply")]
+
+
 def _spell(chance, moment):
     if moment is None:
         return chance.choice(UNREADABLE)
