@@ -192,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     stream_parser.add_argument("--max-files", type=int, help="the most files to read in one batch")
 
     query_parser = add(query, "data")
-    query_parser.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_parser.epilog = "\n".join(f"{name:34}{q.__doc__}" for name, q in all_queries().items())
+    query_parser.add_argument("name", choices=all_queries(), metavar="name", help="listed below")
     query_parser.add_argument("--output", metavar="FOLDER", help="store the result as Parquet")
     return parser

@@ -6,7 +6,7 @@ events serves many funnels and no event is copied per funnel.
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,11 +80,9 @@ def _strict_depths(events: DataFrame, funnels: Funnels) -> DataFrame:
 
     def depth(types: list[str]) -> Column:
         times = [F.col(columns[event_type]) for event_type in types]
-        breaks = [
-            (time.isNull() | (time <= times[taken - 1]) if taken else time.isNull(), taken)
-            for taken, time in enumerate(times)
-        ]
-        return first_match(breaks, len(types))
+        missed = [times[0].isNull()]
+        missed += [later.isNull() | (later <= earlier) for earlier, later in pairwise(times)]
+        return first_match(((miss, taken) for taken, miss in enumerate(missed)), len(types))
 
     return _as_rows(users, {name: depth(types) for name, types in funnels.items()})
 
@@ -93,6 +91,7 @@ def _windowed_depths(events: DataFrame, window_seconds: int, funnels: Funnels) -
     """Extend chains one step at a time, keeping at each event the latest start that leads to it.
 
     The latest start leaves the most time for the steps to come, so no pairs of events are tried.
+    For the n-th funnel, ``start_<n>`` holds it and ``depth_<n>`` the longest chain's length.
     """
     columns = _column_per_type(funnels)
     second = F.col("second")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,11 @@ _DERIVED_COLUMNS = (
 )
 
 
-def activity_measures() -> list[Measure]:
+@cache
+def activity_measures() -> tuple[Measure, ...]:
     """What is measured of every user. Repeated events and those without a time count too."""
     applied = is_type(v.JOB_APPLY)
-    return [
+    return (
         any_event("did_profile", is_type(v.PROFILE_COMPLETE)),
         any_event("did_apply", applied),
         any_event("got_invite", is_type(v.INTERVIEW_INVITE)),
@@ -47,7 +49,7 @@ def activity_measures() -> list[Measure]:
         event_count("total_events"),
         FIRST_SEEN,
         LAST_ACTIVE,
-    ]
+    )
 
 
 def user_activity(events: DataFrame, dimensions: Sequence[str] = v.DIMENSIONS) -> DataFrame:
