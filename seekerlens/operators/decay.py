@@ -1,4 +1,4 @@
-"""How fast users are lost, judged only on time that they have actually had."""
+"""How fast users are lost, measured only over time that they have actually had."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

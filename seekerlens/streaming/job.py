@@ -1,7 +1,7 @@
 """What all streaming jobs share: the landing folder, saved progress, and backfilling."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -30,7 +30,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table as it is stored now."""
+        """The job's main table as it is stored now. It exists from the first batch on."""
 
     def start(
         self,
@@ -60,16 +60,17 @@ class StreamJob(ABC):
         """Process all that has landed since the last run, and return."""
         wait_for(self.start(landing, max_files=max_files))
 
-    def backfill(self, batches: Iterable[DataFrame]) -> DataFrame:
+    def backfill(self, batches: Sequence[DataFrame]) -> DataFrame:
         """Land recorded batches one by one, resuming the stream for each, and return the result.
 
-        The state gets no more partitions than the first batch has files.
+        The stream gets a partition per core or, if those are more, per split of the recording.
         """
+        splits = (batch.rdd.getNumPartitions() for batch in batches)
+        partitions = max(self.spark.sparkContext.defaultParallelism, *splits)
         inbox = Warehouse(self.spark, self.root)
         for batch in batches:
             inbox.append("landing", batch)
-            files = len(inbox.read("landing").inputFiles())
-            wait_for(self.start(inbox.path("landing"), max_partitions=files))
+            wait_for(self.start(inbox.path("landing"), max_partitions=partitions))
         return self.result()
 
 

@@ -36,7 +36,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Ten times `sample_dir`: enough users to judge a model on those held out."""
+    """Ten times `sample_dir`: enough users to measure a model on those held out."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

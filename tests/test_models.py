@@ -1,4 +1,4 @@
-"""Models are judged on held-out users, against exact solutions, or on a planted effect."""
+"""Models are measured on held-out users, against exact solutions, or on a planted effect."""
 
 import random
 from collections import Counter
