@@ -22,17 +22,17 @@ def events(request, spark, awkward_dir):
     def draw(salt, below):
         return F.pmod(F.xxhash64(number, F.lit(salt)), F.lit(below))
 
-    # One account has a third of the events, one exactly 0.5% and one just under 0.4%.
+    # The empty id has a third of the events, one account exactly 0.5% and one just under 0.4%.
     user = (
-        F.when(number < 2000, -3)
-        .when(number < 3599, -2)
-        .when(number % 3 == 0, -1)
-        .otherwise(draw("user", 150_000))
+        F.when(number < 2000, "on the limit")
+        .when(number < 3599, "below the limit")
+        .when(number % 3 == 0, "")
+        .otherwise(draw("user", 150_000).cast("string"))
     )
     start = (date(2024, 1, 1) - date(1970, 1, 1)).total_seconds()
     return with_calendar(
         spark.range(400_000).select(
-            user.cast("string").alias("user_id"),
+            user.alias("user_id"),
             F.when(draw("type", 3) == 0, "job_apply").otherwise("job_search").alias("event_type"),
             F.timestamp_seconds(start + draw("time", 14 * 86400)).alias("created_at"),
         )
