@@ -53,7 +53,11 @@ class Mart(NamedTuple):
 
 
 def lineage(rules: Rules = DEFAULT_RULES) -> dict[str, Mart]:
-    """The definition of every derived table."""
+    """The definition of every derived table.
+
+    Where an input is a mere projection of another table, that other one is read, so that fewer
+    writes wait for each other.
+    """
 
     def ruled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return partial(operator, rules=rules)
@@ -71,7 +75,7 @@ def lineage(rules: Rules = DEFAULT_RULES) -> dict[str, Mart]:
         "ghosting_churn_matrix": Mart(["user_summary"], ruled(ghosting.ghosting_churn_matrix)),
         "north_star_metric": Mart(["stg_events"], _north_star),
         "ltv_proxy": Mart(["user_summary"], ruled(value.user_ltv)),
-        "ltv_cac_summary": Mart(["ltv_proxy"], value.ltv_cac_summary),
+        "ltv_cac_summary": Mart(["user_summary"], ruled(_value_against_cost)),
         "aarrr_summary": Mart(["user_summary"], ruled(kpis.aarrr_summary)),
         "platform_health_score": Mart(["kpi_summary"], ruled(kpis.platform_health)),
         "user_cohorts": Mart(["user_summary"], retention.user_cohorts),
@@ -134,6 +138,10 @@ def _funnel_metrics(first_touch: DataFrame) -> DataFrame:
     return funnel.funnel_metrics(_funnel_strict(first_touch))
 
 
+def _value_against_cost(summary: DataFrame, rules: Rules) -> DataFrame:
+    return value.ltv_cac_summary(value.user_ltv(summary, rules))
+
+
 def _north_star(events: DataFrame) -> DataFrame:
     return trend.north_star_trend(trend.weekly_active_applicants(events))
 

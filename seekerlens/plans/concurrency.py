@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     # Lets Spark drop a materialised intermediate result once no plan uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates more classes than the default of 100 holds, so they would be recompiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
