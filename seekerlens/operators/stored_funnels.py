@@ -62,7 +62,7 @@ def _evaluate(definitions: DataFrame, depths_of: Callable[[Funnels], DataFrame])
 
 
 def _in_passes(definitions: DataFrame) -> Iterator[Funnels]:
-    rows = definitions.orderBy("funnel_name", "step_num").toLocalIterator()
+    rows = definitions.coalesce(1).sortWithinPartitions("funnel_name", "step_num").toLocalIterator()
     funnels = (
         (name, [step.event_type for step in steps])
         for name, steps in groupby(rows, key=lambda row: row.funnel_name)

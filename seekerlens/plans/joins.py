@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARE = 500_000
+ROWS_PER_SHARE = 100_000
+
+# More shares than a stage has tasks would spread a key no further.
+MAX_SHARES = 200_000
 
 # The bound on the broadcast. A key outside the busiest 100,000 has under 0.001% of the rows,
 # and is joined whole.
@@ -22,7 +25,8 @@ def salted_join(
     A key with more than `rows_per_share` facts is split into shares, each of which meets its own
     copy of the lookup row. Spark still broadcasts a `lookup` that it finds to be small.
     """
-    shares = F.greatest(F.ceil(F.col(row_count) / rows_per_share), F.lit(1))
+    needed = F.ceil(F.col(row_count) / rows_per_share)
+    shares = F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_SHARES))
     busiest = (
         lookup.where(F.col(row_count) > rows_per_share)
         .orderBy(F.desc(row_count), key)
