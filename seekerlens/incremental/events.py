@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.staging import dedupe_events, stage_events
+from seekerlens.plans.joins import not_yet_in
 from seekerlens.plans.lineage import materialize
 from seekerlens.sources import schemas
 from seekerlens.sources.batched import KeyedTable
@@ -36,15 +37,17 @@ class CorrectedEvents(IncrementalTable):
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Insert or replace the events for which `deliveries` holds the latest version so far."""
+        if self.table.has(batch):
+            return
         stored = self.table.read()
-        receipts = stored.where(F.col("delivery_id").isNotNull()).select(
-            "event_id", F.struct(*_RECEIPT).alias("stored")
-        )
-        winners = (
-            _one_per_event(stage_events(deliveries), F.max_by)
-            .join(receipts, "event_id", "left")
-            .where(F.col("stored").isNull() | (F.struct(*_RECEIPT) > F.col("stored")))
+        arrived = materialize(_one_per_event(stage_events(deliveries), F.max_by))
+        receipts = (
+            stored.where(F.col("delivery_id").isNotNull())
+            .join(arrived, "event_id", "left_semi")
+            .select("event_id", F.struct(*_RECEIPT).alias("stored"))
         )
+        is_newer = F.col("stored").isNull() | (F.struct(*_RECEIPT) > F.col("stored"))
+        winners = arrived.join(receipts, "event_id", "left").where(is_newer)
         self.table.upsert(batch, winners.select(*stored.columns))
 
     def read(self) -> DataFrame:
@@ -75,9 +78,7 @@ class AppendedEvents(IncrementalTable):
         stored = self.read()
         arrived = materialize(_one_per_event(stage_events(deliveries), F.min_by))
         # A correction can move an event to another month, so all months are searched for its id.
-        # If the batch is small enough to broadcast, Spark does that without shuffling the table.
-        seen = stored.select("event_id").distinct().join(arrived, "event_id", "left_semi")
-        unseen = arrived.join(seen, "event_id", "left_anti")
+        unseen = not_yet_in(stored, arrived, ["event_id"])
         self.warehouse.append(self.TABLE, unseen.select(*stored.columns), ["event_month"])
         self.warehouse.stamp(self.TABLE, label)
 

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from seekerlens.functions.labels import first_match
 from seekerlens.functions.times import DAY, HOUR, add_seconds, parse_time
 from seekerlens.operators.staging import is_complete, rejected_rows, stage_events, timed
+from seekerlens.plans.joins import not_yet_in
+from seekerlens.plans.lineage import materialize
 from seekerlens.sources import schemas
 from seekerlens.sources.batched import KeyedTable
 from seekerlens.sources.warehouse import Warehouse
@@ -67,11 +69,11 @@ class DailyUniqueEvents(StreamJob):
         return self.counts.read()
 
     def _count(self, events: DataFrame, batch: int) -> None:
+        unseen = materialize(events.distinct())
         # One value per calendar day: about a week of them in a live feed.
-        days = [row.event_date for row in events.select("event_date").distinct().collect()]
-        unseen = events.distinct()
+        days = [row.event_date for row in unseen.select("event_date").distinct().collect()]
         if self.warehouse.has(self._SEEN):
-            unseen = unseen.join(self._seen_on(days), events.columns, "left_anti")
+            unseen = not_yet_in(self._seen_on(days), unseen, events.columns)
         self.warehouse.append(self._SEEN, unseen, ["event_date"])
         counts = self._seen_on(days).groupBy(*self.counts.keys).count()
         self.counts.upsert(batch, counts.withColumnRenamed("count", "unique_events"))

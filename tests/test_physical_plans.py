@@ -11,7 +11,9 @@ from seekerlens.operators import funnel, growth, journeys, outreach, retention,
 from seekerlens.operators.first_week import activation_threshold_scan
 from seekerlens.operators.staging import dedupe_events
 from seekerlens.operators.users import user_activity, user_summary
+from seekerlens.plans.joins import not_yet_in
 from seekerlens.queries import inputs
+from tests.support import settings
 
 SINGLE_SCAN = [
     dedupe_events,
@@ -84,3 +86,11 @@ def test_exit_paths_keep_three_rows_per_user_ahead_of_the_shuffle(events):
 def test_the_reengagement_list_is_not_numbered_in_one_task(spark, events, warehouse):
     users = warehouse.publish("user_summary", user_summary(events))
     assert "SinglePartition" not in plan_of(outreach.reengagement_list(users))
+
+
+def test_a_small_batch_narrows_the_stored_table_ahead_of_any_shuffle(spark, events):
+    batch = spark.range(3).selectExpr("string(id) AS event_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        plan = plan_of(not_yet_in(events, batch, ["event_id"]))
+    next_to_the_scan = plan.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", next_to_the_scan)

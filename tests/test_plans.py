@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seekerlens.plans import joins
-from seekerlens.plans.lineage import CHECKPOINT_SETTING, new_work_folder, shared_folder
+from seekerlens.plans.lineage import CHECKPOINT_SETTING, materialize, new_work_folder, shared_folder
 from seekerlens.plans.ordering import MIN, SUM, with_position, with_running
 from tests.support import assert_same, only, settings
 
@@ -62,6 +62,16 @@ def test_salted_join_spreads_even_identical_rows(spark):
         assert only(tasks.agg(F.max("count").alias("rows")))["rows"] <= 6400 / 3
 
 
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, skewed):
+    numbered = with_position(materialize(skewed.distinct()), "n", ["value", "id"])
+    before = sorted(numbered.collect())
+    runtime = spark._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    for cached_rdd in spark._jsc.getPersistentRDDs():
+        runtime.blockManager().master().removeRdd(cached_rdd, True)
+    assert sorted(numbered.collect()) == before
+
+
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = (new_work_folder(spark, "trial") for _ in range(2))
     assert first != second
