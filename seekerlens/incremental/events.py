@@ -39,12 +39,10 @@ class CorrectedEvents(IncrementalTable):
         """Insert or replace the events for which `deliveries` holds the latest version so far."""
         if self.table.has(batch):
             return
-        stored = self.table.read()
         arrived = materialize(_one_per_event(stage_events(deliveries), F.max_by))
-        receipts = (
-            stored.where(F.col("delivery_id").isNotNull())
-            .join(arrived, "event_id", "left_semi")
-            .select("event_id", F.struct(*_RECEIPT).alias("stored"))
+        stored = self.table.read(matching=arrived.select("event_id"))
+        receipts = stored.where(F.col("delivery_id").isNotNull()).select(
+            "event_id", F.struct(*_RECEIPT).alias("stored")
         )
         is_newer = F.col("stored").isNull() | (F.struct(*_RECEIPT) > F.col("stored"))
         winners = arrived.join(receipts, "event_id", "left").where(is_newer)

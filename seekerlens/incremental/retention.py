@@ -46,7 +46,7 @@ class RestatedRetention(IncrementalTable):
         """Insert, update and delete the cells that `deliveries` change."""
         self.days.upsert(batch, active_days(stage_events(deliveries)))
         arrived = self.days.upserted(batch)
-        known = self.days.read(before=batch).join(arrived, "user_id", "left_semi")
+        known = self.days.read(before=batch, matching=arrived.select("user_id"))
         put_in = weekly_cells(with_cohort(known.unionByName(arrived)))
         taken_out = weekly_cells(with_cohort(known)).withColumn(
             "active_users", -F.col("active_users")

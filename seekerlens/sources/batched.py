@@ -111,18 +111,28 @@ class KeyedTable:
         if unfolded := self._unfolded():
             self._snapshots.write(unfolded[-1], self.read())
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table now or ahead of the batch `before`; None if nothing was stored by then."""
-        snapshot = self._snapshots.latest(before)
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None
+    ) -> DataFrame | None:
+        """The table now or ahead of the batch `before`; None if nothing was stored by then.
+
+        `matching` holds some or all key columns, and selects the rows with those values. It is
+        applied first, so that looking up a small batch does not shuffle the table.
+        """
+
+        def selected(rows: DataFrame | None) -> DataFrame | None:
+            return rows if rows is None or matching is None else _by_key(rows, matching, "semi")
+
+        snapshot = selected(self._snapshots.latest(before))
         unfolded = self._unfolded(before)
         if not unfolded:
             return snapshot
-        changes = self._changes.read_numbered(unfolded)
+        changes = selected(self._changes.read_numbered(unfolded))
         latest = changes if len(unfolded) == 1 else self._latest_per_key(changes)
         upserted = latest.where(~F.col(DELETED)).drop(DELETED, _BATCH)
         if snapshot is None:
             return upserted
-        return self._by_key(snapshot, changes, "left_anti").unionByName(upserted)
+        return _by_key(snapshot, changes.select(*self.keys), "anti").unionByName(upserted)
 
     def upserted(self, batch: int) -> DataFrame:
         """The rows that `batch` inserted or updated."""
@@ -131,11 +141,8 @@ class KeyedTable:
     def change_feed(self, batch: int) -> DataFrame:
         """The rows that `batch` brought and those it replaced or deleted, told apart by `SIGN`."""
         came = self.upserted(batch).withColumn(SIGN, F.lit(1))
-        earlier = self.read(before=batch)
-        if earlier is None:
-            return came
-        went = self._by_key(earlier, self._changes.read(batch), "left_semi")
-        return came.unionByName(went.withColumn(SIGN, F.lit(-1)))
+        went = self.read(before=batch, matching=self._changes.read(batch).select(*self.keys))
+        return came if went is None else came.unionByName(went.withColumn(SIGN, F.lit(-1)))
 
     def superseded(self) -> list[str]:
         """Folders that may be expired: neither reads nor a replay of the last batch use them."""
@@ -153,15 +160,15 @@ class KeyedTable:
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age")
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Filter `rows` by a semi or anti join on the keys, where null is a key like any other."""
-        keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
-        return rows.join(keys, same, how)
-
 
 def add_up(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The totals in `stored`, if any, plus the signed amounts in the like columns of `changes`."""
     rows = changes if stored is None else changes.unionByName(stored.select(*changes.columns))
     amounts = [name for name in changes.columns if name not in keys]
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Filter `rows` by a semi or anti join on all columns of `keys`, where null equals null."""
+    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_other_{name}" for name in keys.columns)), same, how)

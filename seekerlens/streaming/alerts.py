@@ -1,6 +1,6 @@
 """Alerts about applicants who have waited too long for a first answer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import is_type
@@ -44,7 +44,7 @@ class GhostingAlerts(AggregateJob):
         earlier = self.table.read(before=batch)
         if earlier is not None:
             clock_before = self.clock.latest(before=batch)
-            waiting = _marks(earlier).where(F.col("due_at") > clock_before.scalar())
+            waiting = _marks_after(earlier, clock_before.scalar())
             marks = marks.unionByName(waiting.join(changed, "user_id", "left_anti"))
             times = times.unionByName(clock_before)
         self.clock.write(batch, times.agg(F.max("last_active_at").alias("last_active_at")))
@@ -64,3 +64,10 @@ def _marks(applicants: DataFrame) -> DataFrame:
     return applicants.withColumn("mark_hours", hours).select(
         "user_id", "mark_hours", "first_applied_at", due_at.alias("due_at"), "invited_at"
     )
+
+
+def _marks_after(applicants: DataFrame, moment: Column) -> DataFrame:
+    """The marks not yet due at `moment`. Only recent applicants have any, so only they are read."""
+    longest_wait = max(FOLLOW_UP_HOURS.values()) * HOUR
+    recent = applicants.where(F.col("first_applied_at") > add_seconds(moment, -longest_wait))
+    return _marks(recent).where(F.col("due_at") > moment)

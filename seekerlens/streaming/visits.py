@@ -41,10 +41,9 @@ class UserVisits(StreamJob):
     def _merge(self, actions: DataFrame, batch: int) -> None:
         stretch = F.floor(F.unix_seconds("created_at") / self.max_pause_seconds).alias("stretch")
         arrived = actions.groupBy("user_id", stretch).agg(*measured(_measures())).drop("stretch")
-        stored = self.visits.read(before=batch)
         with cached(arrived.withColumn("is_stored", F.lit(False))) as pieces:
-            if stored is not None:
-                known = stored.join(pieces, "user_id", "left_semi")
+            known = self.visits.read(before=batch, matching=pieces.select("user_id"))
+            if known is not None:
                 pieces = pieces.unionByName(known.withColumn("is_stored", F.lit(True)))
             self.visits.upsert(batch, _changed_visits(pieces, self.max_pause_seconds))
 
