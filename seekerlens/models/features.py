@@ -41,9 +41,13 @@ def since_first(events: DataFrame, anchor: Column | None = None) -> DataFrame:
     )
 
 
-def counts_by_type(within: Column) -> list[Measure]:
-    """The measures ``n_<type>``: how many events of each known type meet `within`."""
-    return [event_count(f"n_{kind}", within & is_type(kind)) for kind in KNOWN_EVENT_TYPES]
+def counts_by_type(within: Column, without: str | None = None) -> list[Measure]:
+    """The measures ``n_<type>``: how many events of each known type meet `within`.
+
+    Name in `without` a type that never can, as a constant input keeps a fit from converging.
+    """
+    kinds = (kind for kind in KNOWN_EVENT_TYPES if kind != without)
+    return [event_count(f"n_{kind}", within & is_type(kind)) for kind in kinds]
 
 
 def channels(within: Column) -> list[Measure]:

@@ -56,8 +56,7 @@ def _with_inputs(applicants: DataFrame, answered: Column) -> DataFrame:
 def _applicants(events: DataFrame, users: DataFrame, answer_days: int, rules: Rules) -> DataFrame:
     """All applicants with their `traits`; `answered` is null if no application has a time."""
     age = F.col("age")
-    before = age <= 0
-    counts, seen_via = counts_by_type(age < 0), channels(before)
+    counts, seen_via = counts_by_type(age < 0, without=JOB_APPLY), channels(age <= 0)
     hesitation = Measure("days_to_apply", F.max, -age / DAY)
     answered = any_event("answered", is_type(INTERVIEW_INVITE) & age.between(0, answer_days * DAY))
     described = [*counts, *seen_via, hesitation]
