@@ -3,7 +3,8 @@
 import csv
 import io
 import random
-from datetime import date, datetime
+import re
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
@@ -69,6 +70,36 @@ def test_any_other_text_is_a_null_time(spark):
     assert evaluate(spark, UNREADABLE, parse_time("x")) == [None] * len(UNREADABLE)
 
 
+def read_by_hand(text):
+    """The rule for times, from the text's digit pattern and Python's calendar."""
+    pattern = re.sub("[0-9]", "9", text)
+    if not re.fullmatch(r"9999-99-99([ T]99:99(:99(\.9+)?)?(Z|[+-]99:99)?)?", pattern):
+        return None
+    offset = timedelta()
+    if pattern[-6:] in ("+99:99", "-99:99"):
+        text, sign, hours, minutes = text[:-6], text[-6], int(text[-5:-3]), int(text[-2:])
+        if hours > 14 or minutes > 59:
+            return None
+        offset = int(f"{sign}1") * timedelta(hours=hours, minutes=minutes)
+    try:
+        return datetime(*map(int, re.findall("[0-9]+", text)[:6])) - offset
+    except ValueError:
+        return None
+
+
+def test_times_with_random_typos(spark):
+    chance, texts = random.Random(2), []
+    for text in chance.choices(list(READABLE), k=30_000):
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text) + 1)
+            typo = chance.choice(("", *"01234569", *"01234569 T:.-+Z\t"))
+            text = text[:place] + typo + text[place + chance.choice((0, 1, 1, 3)) :]
+        texts.append(text)
+    expected = [read_by_hand(text) for text in texts]
+    assert 1000 < expected.count(None) < 29_000
+    assert evaluate(spark, texts, parse_time("x")) == expected
+
+
 def test_calendar_labels_over_four_decades(spark):
     day = F.date_add(F.lit(date(2000, 1, 1)), F.col("id").cast("int"))
     labels = spark.range(15_000).select(day, week_label(day), month_label(day), monday_of(day))
