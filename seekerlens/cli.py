@@ -108,6 +108,8 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     table = INCREMENTAL_TABLES[options.name](warehouse)
     table.start_from(warehouse.read("raw_events"))
     table.merge(options.batch, spark.read.parquet(options.deliveries))
+    if options.publish:
+        warehouse.publish(f"current/{options.name}", table.read())
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,6 +129,8 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that land in a folder."""
     job = STREAMS[options.name](spark, options.output)
     wait_for(job.start(options.landing, options.interval, options.max_files))
+    if (result := job.result()) is not None:
+        _show(result, options)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -182,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     merge_parser = add(merge, "warehouse", "deliveries")
     merge_parser.add_argument("name", choices=INCREMENTAL_TABLES)
     merge_parser.add_argument("--batch", type=int, required=True, help="a number that rises from 0")
+    merge_parser.add_argument(
+        "--publish", action="store_true", help="also write it whole to current/<name>"
+    )
 
     for command in (train, score):
         add(command, "warehouse", "model").add_argument("name", choices=MODELS)

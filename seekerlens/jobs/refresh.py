@@ -39,7 +39,7 @@ def rebuild_marts(
 ) -> DataFrame:
     """Replace all derived tables from a raw table that is already loaded, and log the run.
 
-    `resume_key` names the input, say by its date. An attempt keeps the tables that an earlier
+    `resume_key` stands for the input and the rules. An attempt keeps the tables that an earlier
     one with the same key finished. With `stop_after`, the attempt publishes only those tables and
     their inputs, logs nothing and raises `RefreshStopped`.
     """

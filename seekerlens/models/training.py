@@ -1,5 +1,6 @@
 """Fitting, saving and applying the generalised linear models behind the forecasts."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,8 @@ _MIN_RIDGE = 1e-6
 # How close to certainty a predicted probability may come.
 _MIN_DOUBT = 1e-4
 
+_logger = logging.getLogger(__name__)
+
 
 def is_holdout() -> Column:
     """Whether a user is kept out of training: the fifth whose id ends in 0 or 5."""
@@ -36,6 +39,7 @@ def fit(examples: DataFrame, label: Column, family: str, path: str | None = None
     """
     users = examples.count()
     if not users:
+        _logger.warning("There are no users to learn from, so no model was fitted or saved.")
         return None
     ridge = max(PRIOR_USERS / users, _MIN_RIDGE)
     estimator = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-2)

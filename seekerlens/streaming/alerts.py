@@ -54,7 +54,7 @@ class GhostingAlerts(AggregateJob):
         passed = marks.where(F.col("due_at") <= self.clock.read(batch).scalar())
         self.alerts.upsert(batch, passed.withColumn(DELETED, answered))
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.alerts.read()
 
 

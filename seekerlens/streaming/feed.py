@@ -65,7 +65,7 @@ class DailyUniqueEvents(StreamJob):
         events = accepted.select("event_id", "created_at", "event_type", "event_date")
         return {"counts": events.writeStream.foreachBatch(self._count)}
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.counts.read()
 
     def _count(self, events: DataFrame, batch: int) -> None:

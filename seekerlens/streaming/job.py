@@ -29,8 +29,8 @@ class StreamJob(ABC):
         """The job's outputs by name. Each runs as a query of its own."""
 
     @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's main table as it is stored now. It exists from the first batch on."""
+    def result(self) -> DataFrame | None:
+        """The job's main table as it is stored now, or None ahead of the first batch."""
 
     def start(
         self,
@@ -90,7 +90,7 @@ class AggregateJob(StreamJob):
     def after_batch(self, batch: int) -> None:
         """Update whatever is derived from the table. It is called again if a batch is replayed."""
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.table.read()
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

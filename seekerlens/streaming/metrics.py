@@ -53,7 +53,7 @@ class FunnelMetrics(AggregateJob):
         counts = add_up(self.funnel.latest(before=batch), step_rows(net), ["step_num", "step_name"])
         self.funnel.write(batch, with_rates(counts))
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.funnel.latest()
 
 
@@ -77,5 +77,5 @@ class WeeklyActiveApplicants(AggregateJob):
         net = self.table.change_feed(batch).select("event_week", *amounts)
         self.weeks.write(batch, add_up(self.weeks.latest(before=batch), net, ["event_week"]))
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.weeks.latest()

@@ -35,7 +35,7 @@ class UserVisits(StreamJob):
         needed = actions.select("user_id", "event_type", "created_at")
         return {"visits": needed.writeStream.foreachBatch(self._merge)}
 
-    def result(self) -> DataFrame:
+    def result(self) -> DataFrame | None:
         return self.visits.read()
 
     def _merge(self, actions: DataFrame, batch: int) -> None:

@@ -48,8 +48,9 @@ def test_batches_are_merged_across_runs(spark, run, tmp_path, warehouse):
         arrival = delivery(batch, "2024-05-01", event(user, "signup", "2024-04-30"))
         feed(spark, [arrival]).write.parquet(folder)
         places = ("--warehouse", warehouse.root, "--deliveries", folder)
-        run("merge", "appended-events", *places, "--batch", batch)
-    assert rows(warehouse.read("stg_events"), "user_id") == [("u",), ("v",), ("w",)]
+        run("merge", "appended-events", *places, "--batch", batch, "--publish")
+    for table in ("stg_events", "current/appended-events"):
+        assert rows(warehouse.read(table), "user_id") == [("u",), ("v",), ("w",)]
 
 
 def test_a_trained_model_scores_later(spark, run, tmp_path, warehouse, awkward_dir):

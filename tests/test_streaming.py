@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from seekerlens.queries import inputs
 from seekerlens.sources import schemas
@@ -49,6 +50,31 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, tmp_path, awkward_dir
     assert_same(job(spark, root).result(), by_sql(awkward_dir, DEFINITIONS[job]))
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = UserActivity(spark, str(tmp_path / "job"))
+    (query,) = job.start(str(landing), interval="100 milliseconds")
+    try:
+        assert job.result() is None
+        for landed in (1, 2):
+            raw(spark, [event("u", "signup", "")]).write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+            assert rows(job.result(), "total_events") == [(landed,)]
+    finally:
+        query.stop()
+
+
+def test_a_failing_stream_raises_and_leaves_no_query_running(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A corrupted file, made up for the test.
+    (landing / "broken.parquet").write_text("not Parquet")
+    with pytest.raises(StreamingQueryException):
+        StageEvents(spark, str(tmp_path / "job")).catch_up(str(landing))
+    assert not spark.streams.active
+
+
 def test_incomplete_deliveries_go_to_the_quarantine(spark, tmp_path):
     job = StageEvents(spark, str(tmp_path))
     unreadable, anonymous = event("u", "signup", ""), event(None, "signup", "2024-01-01")
