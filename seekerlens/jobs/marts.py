@@ -16,6 +16,7 @@ from seekerlens.rules import DEFAULT_RULES, Rules
 from seekerlens.sources import schemas
 from seekerlens.sources.warehouse import Warehouse
 
+# The names of the published tables, by subject.
 FUNNEL_TABLES = (
     "funnel_base",
     "funnel_time_to_convert",

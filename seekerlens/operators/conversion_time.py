@@ -26,6 +26,7 @@ class Transition(NamedTuple):
         return f"{self.unit}_{self.name}"
 
 
+# The five transitions of the standard funnel, in order.
 TRANSITIONS = (
     Transition("session_to_signup", v.SESSION_START, v.SIGNUP, "mins"),
     Transition("signup_to_profile", v.SIGNUP, v.PROFILE_COMPLETE, "mins"),

@@ -1,4 +1,4 @@
 -- uses: user_activity
-SELECT *, ['low', 'medium', 'high'][1 + (total_events >= 3)::INT + (total_events >= 10)::INT]
+SELECT *, if(total_events >= 10, 'high', if(total_events >= 3, 'medium', 'low'))
     AS engagement_segment
 FROM user_activity

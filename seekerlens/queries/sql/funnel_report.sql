@@ -14,9 +14,10 @@ WITH funnels AS (
     GROUP BY 1, 2, 3, 4
 )
 SELECT * EXCLUDE (rate, later_rate),
-    ['low', 'medium', 'high', 'high', 'total'][1 + floor(rate / 25)::INT] AS severity,
-    ['low', 'medium', 'high'][1 + (later_rate >= 20)::INT + (later_rate >= 40)::INT]
-        AS waterfall_band,
+    CASE WHEN rate >= 100 THEN 'total' WHEN rate >= 50 THEN 'high' WHEN rate >= 25 THEN 'medium'
+        WHEN rate < 25 THEN 'low' END AS severity,
+    CASE WHEN later_rate >= 40 THEN 'high' WHEN later_rate >= 20 THEN 'medium'
+        WHEN later_rate < 20 THEN 'low' END AS waterfall_band,
     later_rate IS NOT NULL AND 1 = row_number() OVER (
         PARTITION BY device_filter, source_filter ORDER BY later_rate DESC NULLS LAST, step_num
     ) AS is_worst_step

@@ -1,7 +1,6 @@
 -- uses: user_ltv
 SELECT *,
-    ['poor', 'fair', 'good'][1 + (ltv_cac_ratio >= 1.5)::INT + (ltv_cac_ratio >= 3)::INT]
-        AS ratio_band,
+    if(ltv_cac_ratio >= 3, 'good', if(ltv_cac_ratio >= 1.5, 'fair', 'poor')) AS ratio_band,
     row_number() OVER (ORDER BY ltv_cac_ratio DESC, engagement_segment, source NULLS FIRST)::INT
         AS position
 FROM (

@@ -1,12 +1,12 @@
 -- uses: kpi_summary
-SELECT round(round(
-        350 * activation_rate_pct - 300 * ghosting_rate_pct - 250 * churn_rate_pct
-        + 1e4 * avg_relevance_score + 55000
-    ) / 100) / 10 AS health_score,
+-- The cast removes binary noise, so that an exact half is rounded as one.
+SELECT round((
+        0.35 * activation_rate_pct + 0.30 * (100 - ghosting_rate_pct)
+        + 0.25 * (100 - churn_rate_pct) + 10 * avg_relevance_score
+    )::DECIMAL(18, 3), 1)::DOUBLE AS health_score,
     COLUMNS('_rate_pct$|^avg_'),
-    ['poor', 'fair', 'good'][1 + (health_score >= 45)::INT + (health_score >= 65)::INT]
-        AS health_band,
-    ['poor', 'fair', 'good']
-        [1 + (avg_relevance_score >= 0.3)::INT + (avg_relevance_score >= 0.6)::INT]
-        AS relevance_band
+    CASE WHEN health_score >= 65 THEN 'good' WHEN health_score >= 45 THEN 'fair'
+        WHEN health_score < 45 THEN 'poor' END AS health_band,
+    CASE WHEN avg_relevance_score >= 0.6 THEN 'good' WHEN avg_relevance_score >= 0.3 THEN 'fair'
+        WHEN avg_relevance_score < 0.3 THEN 'poor' END AS relevance_band
 FROM kpi_summary

@@ -4,7 +4,8 @@ FROM (
     SELECT segments[1] AS segment_before, segments[2] AS segment_now, count(*) AS users
     FROM (
         SELECT [
-            ['none', 'low', 'medium', 'high'][1 + (n >= 1)::INT + (n >= 3)::INT + (n >= 10)::INT]
+            CASE WHEN n >= 10 THEN 'high' WHEN n >= 3 THEN 'medium' WHEN n >= 1 THEN 'low'
+                ELSE 'none' END
             FOR n IN [count(*) FILTER (created_at <= log_end - INTERVAL 672 HOUR), count(*)]
         ] AS segments
         FROM timed_events

@@ -20,9 +20,9 @@ SELECT week_start, count(*) AS total_users,
     round(avg(1e3 * (NOT invited)::INT) FILTER (applied)) / 10 AS ghosting_rate_pct,
     round(avg(1e3 * idle::INT) FILTER (eligible)) / 10 AS churn_rate_pct,
     round(avg(relevance)) / 1e3 AS avg_relevance_score,
-    round(round(
-        350 * activation_rate_pct - 300 * ghosting_rate_pct - 250 * churn_rate_pct
-        + 1e4 * avg_relevance_score + 55000
-    ) / 100) / 10 AS health_score
+    round((
+        0.35 * activation_rate_pct + 0.30 * (100 - ghosting_rate_pct)
+        + 0.25 * (100 - churn_rate_pct) + 10 * avg_relevance_score
+    )::DECIMAL(18, 3), 1)::DOUBLE AS health_score
 FROM standings
 GROUP BY week_start

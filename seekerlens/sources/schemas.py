@@ -1,5 +1,6 @@
 """The declared schemas of the input tables and of the staged events."""
 
+# The columns of a logged event.
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "created_at", "device", "city", "source")
 
 RAW_EVENTS = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
