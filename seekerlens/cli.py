@@ -3,7 +3,8 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,21 +28,6 @@ from seekerlens.sources.warehouse import MissingTableError, Warehouse
 from seekerlens.streaming import alerts, feed, metrics, visits
 from seekerlens.streaming.job import wait_for
 
-INCREMENTAL_TABLES = {
-    "corrected-events": CorrectedEvents,
-    "appended-events": AppendedEvents,
-    "user-summary": IncrementalUserSummary,
-    "cohort-retention": RestatedRetention,
-}
-
-# For each model, the function that trains it and the one that applies it.
-MODELS = {
-    "churn": (churn.train_churn_model, churn.score_churn),
-    "activation": (activation.train_activation_model, activation.score_activation),
-    "value": (lifetime_value.train_value_model, lifetime_value.score_value),
-    "clusters": (clusters.train_clusters, clusters.assign_clusters),
-}
-
 STREAMS = {
     "stage-events": feed.StageEvents,
     "daily-unique-events": feed.DailyUniqueEvents,
@@ -54,6 +40,29 @@ STREAMS = {
 }
 
 
+def incremental_tables(rules: Rules = DEFAULT_RULES) -> dict[str, Callable]:
+    """For each incremental table, how to open it in a warehouse."""
+    return {
+        "corrected-events": CorrectedEvents,
+        "appended-events": AppendedEvents,
+        "user-summary": partial(IncrementalUserSummary, rules=rules),
+        "cohort-retention": RestatedRetention,
+    }
+
+
+def models(rules: Rules = DEFAULT_RULES) -> dict[str, tuple[Callable, Callable]]:
+    """For each model, the function that trains it and the one that applies it."""
+    return {
+        "churn": (churn.train_churn_model, churn.score_churn),
+        "activation": (activation.train_activation_model, activation.score_activation),
+        "value": (
+            partial(lifetime_value.train_value_model, rules=rules),
+            partial(lifetime_value.score_value, rules=rules),
+        ),
+        "clusters": (clusters.train_clusters, clusters.assign_clusters),
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -105,7 +114,7 @@ def funnel(spark: SparkSession, options: argparse.Namespace) -> None:
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a batch of deliveries into an incremental table, which starts from the raw table."""
     warehouse = Warehouse(spark, options.warehouse)
-    table = INCREMENTAL_TABLES[options.name](warehouse)
+    table = incremental_tables(options.rules)[options.name](warehouse)
     table.start_from(warehouse.read("raw_events"))
     table.merge(options.batch, spark.read.parquet(options.deliveries))
     if options.publish:
@@ -114,13 +123,13 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a model on the staged events and save it to a new folder."""
-    fit, _ = MODELS[options.name]
+    fit, _ = models(options.rules)[options.name]
     _show(fit(_events(spark, options), options.model), options)
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply a saved model to the staged events and publish scores/<name>."""
-    _, apply = MODELS[options.name]
+    _, apply = models(options.rules)[options.name]
     scores = apply(_events(spark, options), options.model)
     _show(Warehouse(spark, options.warehouse).publish(f"scores/{options.name}", scores), options)
 
@@ -168,11 +177,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return subparser
 
-    refresh_parser, rebuild_parser = add(refresh, "exports", "warehouse"), add(rebuild, "warehouse")
-    for subparser in (refresh_parser, rebuild_parser):
+    def add_with_rules(command, *folders: str) -> argparse.ArgumentParser:
+        subparser = add(command, *folders)
         subparser.add_argument(
             "--rules", type=_read_rules, default=DEFAULT_RULES, help="a JSON file of changed rules"
         )
+        return subparser
+
+    add_with_rules(refresh, "exports", "warehouse")
+    rebuild_parser = add_with_rules(rebuild, "warehouse")
     rebuild_parser.add_argument("--resume-key", help="keep the tables already built under this key")
 
     add(audit, "warehouse")
@@ -183,15 +196,15 @@ def _parser() -> argparse.ArgumentParser:
     funnel_parser.add_argument("--device")
     funnel_parser.add_argument("--source")
 
-    merge_parser = add(merge, "warehouse", "deliveries")
-    merge_parser.add_argument("name", choices=INCREMENTAL_TABLES)
+    merge_parser = add_with_rules(merge, "warehouse", "deliveries")
+    merge_parser.add_argument("name", choices=incremental_tables())
     merge_parser.add_argument("--batch", type=int, required=True, help="a number that rises from 0")
     merge_parser.add_argument(
         "--publish", action="store_true", help="also write it whole to current/<name>"
     )
 
     for command in (train, score):
-        add(command, "warehouse", "model").add_argument("name", choices=MODELS)
+        add_with_rules(command, "warehouse", "model").add_argument("name", choices=models())
 
     stream_parser = add(stream, "landing", "output")
     stream_parser.add_argument("name", choices=STREAMS)
