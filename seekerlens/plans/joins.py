@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARE = 100_000
+ROWS_PER_SHARE = 10_000
 
 # More shares than a stage has tasks would spread a key no further.
 MAX_SHARES = 200_000
