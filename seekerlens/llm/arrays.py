@@ -42,6 +42,16 @@ def equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
+def spaced(
+    values: np.ndarray, lengths: np.ndarray, gap: int, filler: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs with `gap` fillers before, between and after them, and where each value went."""
+    places = np.arange(len(values)) + gap * (owners_of(lengths) + 1)
+    padded = np.full(len(values) + gap * (len(lengths) + 1), filler, values.dtype)
+    padded[places] = values
+    return padded, places
+
+
 def cut_by_weight(weights: np.ndarray, max_weight: int, max_rows: int) -> Iterator[slice]:
     """Consecutive slices within both limits. A row heavier than the limit is a slice by itself."""
     before = offsets_of(weights)

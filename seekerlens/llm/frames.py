@@ -1,9 +1,11 @@
 """Plan shapes that the corpus operators share."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +23,11 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
-    """Join on `keys`, where null matches null. The result has the keys of `left`."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join on `keys`, where null matches null. The result has the keys of `left`."""
     twins = {key: f"_right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), same).drop(*twins.values())
 
 
 def with_sums_before(
@@ -72,6 +74,22 @@ def bounded_sample(rows: DataFrame, limit: int, strata: str, seed: int = 0) -> D
     return chosen.orderBy(F.desc("_size"), strata, "_place").limit(limit).select(*rows.columns)
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Fetch the rows with the highest positive ``count``: at most `limit`, and no part of a tie.
+
+    The cut is read off a histogram of about a thousand levels at most, so nothing is sorted and
+    only the chosen rows leave the cluster. `counts` is read twice.
+    """
+    level = F.floor(F.log2("count") * 16)
+    lowest, rows = math.inf, 0
+    for height, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        rows += size
+        if rows > limit:
+            break
+        lowest = height
+    return counts.where(level >= lowest).toArrow()
+
+
 def quality_labels(labels: DataFrame) -> DataFrame:
     """One row per labelled document: ``doc_id`` and ``good``.
 
