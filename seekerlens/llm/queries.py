@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekerlens.llm import bpe, language, mixing, quality_rules, quality_vote
+from seekerlens.llm import (
+    bpe,
+    jaccard,
+    language,
+    mixing,
+    neighbours,
+    pii,
+    pseudo_likelihood,
+    quality_rules,
+    quality_vote,
+)
+from seekerlens.llm.pii_examples import labelled_examples
+from seekerlens.llm.pii_tagger import fit_tagger
 from seekerlens.queries.inputs import table
 
 MIN_QUALITY_SCORE = 0.3
@@ -22,6 +34,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents and score each by its pseudo-likelihood."""
+    docs = table(spark, data_dir, "documents")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_model(docs))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by its nearest labelled ones, holding a fifth of them out."""
     docs = table(spark, data_dir, "documents")
@@ -44,6 +62,18 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings and find the five nearest to each one whose id is divisible by 50."""
+    vectors = table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, k=5)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 75% of their five-word shingles."""
+    return jaccard.similar_documents(table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a quarter of them out of the training."""
     docs = table(spark, data_dir, "documents")
@@ -54,6 +84,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document; count and digest what the patterns validated."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(validated, lambda span: span.kind == kind)).cast("long")
+
+    validated = F.filter("spans", lambda span: span.validated)
+    tagger = fit_tagger(labelled_examples(spark))
+    return pii.find_personal_data(table(spark, data_dir, "documents"), tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.PATTERNS),
+        F.sha2(listed(validated), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights of 5, 2 and 1 in turn, and give the words taken per document."""
     docs = table(spark, data_dir, "documents")
