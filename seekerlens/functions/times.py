@@ -70,6 +70,11 @@ def monday_of(date: ColumnOrName) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
+def week_index(instant: ColumnOrName) -> Column:
+    """The number of whole weeks from 1970-01-01 to an instant."""
+    return F.floor(F.unix_seconds(instant) / WEEK).cast("int")
+
+
 def weeks_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole 7-day periods from the date `start` to the date `end`."""
     return F.floor(F.datediff(end, start) / 7).cast("int")
@@ -90,5 +95,6 @@ def month_label(date: ColumnOrName) -> Column:
 
 
 def _year_and(date: ColumnOrName, number: Column) -> Column:
-    year = F.lpad(F.year(date).cast("string"), 4, "0")
+    # An offset can carry a time into the year 10000, which padding to four places would cut.
+    year = F.lpad(F.year(date).cast("string"), F.when(F.year(date) > 9999, 5).otherwise(4), "0")
     return F.concat(year, F.lit("-"), F.lpad(number.cast("string"), 2, "0"))

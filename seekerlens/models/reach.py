@@ -1,92 +1,37 @@
 """The chance that a journey leads from each kind of action to a goal, as a Markov chain."""
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import flag
+from seekerlens.models.linear_system import solve_fixed_point
 from seekerlens.operators.journeys import user_moves
 from seekerlens.plans.lineage import materialize
 from seekerlens.vocabulary import INTERVIEW_INVITE
 
-_TOLERANCE = 1e-12
-
-# Each squaring doubles the length of the journeys accounted for.
-_SQUARINGS = 64
 
-
-def invite_reach_probability(
-    events: DataFrame, goal: str = INTERVIEW_INVITE, max_common_types: int = 200
-) -> DataFrame:
+def invite_reach_probability(events: DataFrame, goal: str = INTERVIEW_INVITE) -> DataFrame:
     """Per event type, its `occurrences` in journeys up to the goal, and the chance to get there.
 
-    Journeys circle among a few common types, whose equations are solved at once in a small matrix.
-    Types are free text, so there may be any number of rarer ones. Their chances are passed along
-    the moves by joins until nothing changes.
+    A type's chance is the mean chance of what follows it. Repeats of a type only delay that, so
+    they are divided out. Types are free text, and the equations stay a table however many there
+    are. A type from which no moves lead to the goal gets exactly 0.
     """
-    edges = materialize(
+    moves = materialize(
         user_moves(events, ending_at=goal)
-        .groupBy("from_type", "to_type")
+        .groupBy(F.col("from_type").alias("row"), F.col("to_type").alias("column"))
         .agg(F.sum("moves").alias("moves"))
-        .withColumn("occurrences", F.sum("moves").over(Window.partitionBy("from_type")))
-        .withColumn("share", F.col("moves") / F.col("occurrences"))
     )
-    types = edges.select(F.col("from_type").alias("event_type"), "occurrences").distinct()
-    ranked = types.orderBy(F.desc("occurrences"), "event_type").take(max_common_types + 1)
-    common = [row.event_type for row in ranked[:max_common_types]]
-    among_common = F.col("from_type").isin(common) & F.col("to_type").isin(common)
-    visits = _expected_visits(edges.where(among_common), common)
-
-    at_goal = types.withColumn("chance", flag(F.col("event_type") == goal).cast("double"))
-    chances = _settle_common(at_goal, common, visits)
-    unsettled = len(ranked) > len(common)
-    while unsettled:
-        inflow = materialize(_pass_back(chances, edges.where(~among_common), at_goal))
-        chances, previous = _settle_common(inflow, common, visits), chances
-        unsettled = _largest_change(previous, chances) > _TOLERANCE
-    return chances.withColumnRenamed("chance", "invite_probability")
-
-
-def _expected_visits(edges: DataFrame, common: Sequence[str]) -> np.ndarray:
-    """How often a journey at one common type visits each of them before it leaves them.
-
-    Summing the powers of the move matrix, unlike inverting it, leaves impossible visits exactly 0.
-    """
-    place = {event_type: index for index, event_type in enumerate(common)}
-    moves = np.zeros((len(common), len(common)))
-    for start, end, share in edges.select("from_type", "to_type", "share").collect():
-        moves[place[start], place[end]] = share
-    visits = np.eye(len(common))
-    for _ in range(_SQUARINGS):
-        visits += visits @ moves
-        moves = moves @ moves
-    return visits
-
-
-def _settle_common(inflow: DataFrame, common: Sequence[str], visits: np.ndarray) -> DataFrame:
-    """Turn the common types' chance of success on leaving them into their whole chance."""
-    if not common:
-        return inflow
-    event_type = F.col("event_type")
-    leaving = dict(inflow.where(event_type.isin(common)).select(event_type, "chance").collect())
-    settled = visits @ np.array([leaving[name] for name in common])
-    solved = F.map_from_arrays(F.lit(list(common)), F.lit(settled.clip(max=1).tolist()))
-    return inflow.withColumn("chance", F.coalesce(solved[event_type], "chance"))
-
-
-def _pass_back(chances: DataFrame, edges: DataFrame, at_goal: DataFrame) -> DataFrame:
-    """Each type's chance of being the goal or of getting there by a first move among `edges`."""
-    onward = edges.join(chances.select(F.col("event_type").alias("to_type"), "chance"), "to_type")
-    gains = onward.select("from_type", "occurrences", F.col("share") * F.col("chance"))
-    return (
-        at_goal.union(gains)
-        .groupBy("event_type", "occurrences")
-        .agg(F.sum("chance").alias("chance"))
+    leaves = ~F.col("row").eqNullSafe(F.col("column"))
+    types = moves.groupBy("row").agg(
+        F.sum("moves").alias("occurrences"), F.sum(F.when(leaves, F.col("moves"))).alias("exits")
     )
-
-
-def _largest_change(previous: DataFrame, chances: DataFrame) -> float:
-    spread = (F.max("chance") - F.min("chance")).alias("change")
-    return previous.union(chances).groupBy("event_type").agg(spread).agg(F.max("change")).first()[0]
+    shares = (
+        moves.where(F.col("row") != F.col("column"))
+        .join(types, "row")
+        .select("row", "column", (F.col("moves") / F.col("exits")).alias("value"))
+    )
+    at_goal = flag(F.col("row") == goal).cast("double")
+    solved = solve_fixed_point(shares, types.select("row", at_goal.alias("value"))).join(types, "row")
+    chance = F.least(F.greatest("value", at_goal), F.lit(1.0)).alias("invite_probability")
+    return solved.select(F.col("row").alias("event_type"), "occurrences", chance)

@@ -108,6 +108,11 @@ def test_calendar_labels_over_four_decades(spark):
         assert (monday.weekday(), (today - monday).days) == (0, today.weekday())
 
 
+def test_the_year_10000_is_not_cut(spark):
+    day = utc_date(parse_time(F.lit("9999-12-31 23:00:00-05:00")))
+    assert rows(spark.range(1).select(month_label(day), week_label(day))) == [("10000-01", "10000-00")]
+
+
 def test_ratio_equals_decimal_rounding(spark):
     pairs = spark.range(401 * 400).select(
         (F.col("id") % 401 - 150).alias("a"), (F.floor(F.col("id") / 401) + 1).alias("b")

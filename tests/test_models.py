@@ -4,13 +4,14 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import zip_longest
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from seekerlens.functions.times import instant_of
-from seekerlens.models import activation, churn, clusters, lifetime_value
+from seekerlens.models import activation, churn, clusters, lifetime_value, linear_system
 from seekerlens.models.odds import ghosting_churn_odds
 from seekerlens.models.reach import invite_reach_probability
 from seekerlens.models.uplift import ghosting_reply_uplift
@@ -160,33 +161,62 @@ def test_odds_need_both_outcomes(spark, awkward_dir):
     assert ghosting_churn_odds(churned).isEmpty()
 
 
-@pytest.mark.parametrize("max_common_types", [200, 12])
-def test_reach_probabilities_solve_their_equations(spark, sample_dir, max_common_types):
+def assert_solved(events, journeys):
     moves = Counter()
-    for (journey,) in rows(by_sql(sample_dir, "journeys"), "journey"):
+    for journey in journeys:
         if "interview_invite" in journey:
             journey = journey[: journey.index("interview_invite") + 1]
         moves.update(zip_longest(journey, journey[1:]))
-    events = inputs.events(spark, sample_dir)
-    solved = rows(invite_reach_probability(events, max_common_types=max_common_types))
+    solved = rows(invite_reach_probability(events))
     chances = {None: 0, **{kind: chance for kind, _, chance in solved}}
-    assert len(solved) == len({start for start, _ in moves}) > 12
+    onward = {start: [] for start, _ in moves}
+    for start, end in moves.elements():
+        onward[start].append(chances[end])
+    assert len(solved) == len(onward) > 12
     for kind, occurrences, chance in solved:
-        onward = [chances[end] for start, end in moves.elements() if start == kind]
-        assert occurrences == len(onward)
-        assert chance == pytest.approx(1 if kind == "interview_invite" else np.mean(onward), 1e-9)
+        assert occurrences == len(onward[kind])
+        expected = 1 if kind == "interview_invite" else np.mean(onward[kind])
+        assert chance == pytest.approx(expected, 1e-9)
+    return chances
 
 
-def test_a_dead_end_has_no_chance_at_all(spark):
-    journeys = {"u": ["a", "a", "interview_invite", "z"], "v": ["a", "b", "c", "b", "c"]}
-    events = staged(
+def events_of(spark, journeys):
+    return staged(
         spark,
         (
-            event(user, kind, later("2024-01-01", hours=9 * place))
-            for user, kinds in journeys.items()
+            event(str(user), kind, later("2024-01-01", hours=9 * place))
+            for user, kinds in enumerate(journeys)
             for place, kind in enumerate(kinds)
         ),
     )
+
+
+def test_reach_probabilities_solve_their_equations(spark, sample_dir):
+    journeys = [journey for (journey,) in rows(by_sql(sample_dir, "journeys"), "journey")]
+    assert_solved(inputs.events(spark, sample_dir), journeys)
+
+
+def test_a_thousand_types_with_rare_loops_take_a_few_dozen_steps(spark, monkeypatch):
+    chance, kinds = random.Random(4), [f"type{number}" for number in range(1100)]
+    journeys = [[*chance.choices(kinds, k=30), *["interview_invite"][: n % 2]] for n in range(300)]
+    journeys.append(["type1", *["rare loop"] * 50, "type2"])
+    journeys.append(["type3", *["tick", "tack", "tock"] * 40, "interview_invite"])
+    journeys.append(["type4", *["dead", "end"] * 20])
+    products = Mock(wraps=linear_system.materialize)
+    monkeypatch.setattr(linear_system, "materialize", products)
+    chances = assert_solved(events_of(spark, journeys), journeys)
+    assert len(chances) > 1000 and chances["dead"] == chances["end"] == 0
+    assert products.call_count < 60
+
+
+def test_equations_without_a_solution_raise(spark):
+    matrix = spark.sql("SELECT 'a' AS row, 'a' AS column, 1D AS value")
+    with pytest.raises(linear_system.NotConvergedError):
+        linear_system.solve_fixed_point(matrix, matrix.drop("column"), max_cycles=1)
+
+
+def test_a_dead_end_has_no_chance_at_all(spark):
+    events = events_of(spark, [["a", "a", "interview_invite", "z"], ["a", "b", "c", "b", "c"]])
     assert rows(invite_reach_probability(events)) == [
         ("a", 3, pytest.approx(0.5)),
         ("b", 2, 0),
