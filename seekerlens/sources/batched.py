@@ -5,9 +5,12 @@ is rewritten in place, so a job can stop at any point, readers never see half a
 that is offered again is recognised by its number.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Sequence, Set
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +25,11 @@ SIGN = "_sign"
 # The number under which a table keeps the rows that it has ahead of batch 0.
 STARTING_BATCH = -1
 
-_BATCH = "batch"
+BUCKETS_SETTING = "spark.seekerlens.buckets"
+MIN_BUCKETS = 8
+
+_BATCH, _PART = "batch", "part"
+_SCHEMA_FILE, _BUCKETS_FILE = "_SCHEMA", "_BUCKETS_"
 
 
 class BatchFolders:
@@ -31,6 +38,8 @@ class BatchFolders:
     There is one writer at a time, so an object that has written need not list the folders again.
     """
 
+    partition_by: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -45,10 +54,8 @@ class BatchFolders:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, optionally only those below `before`."""
-        numbers = self._written or sorted(
-            int(name.removeprefix(f"{_BATCH}="))
-            for name in folders.finished_subfolders(self.spark, self.path)
-        )
+        finished = f"{_BATCH}=*/{folders.SUCCESS_MARKER}"
+        numbers = self._written or sorted(map(int, folders.matches(self.spark, self.path, finished)))
         return [number for number in numbers if before is None or number < before]
 
     def write(self, batch: int, rows: DataFrame) -> None:
@@ -58,7 +65,7 @@ class BatchFolders:
             return
         if finished and batch < finished[-1]:
             raise ValueError(f"Batch {batch} cannot follow batch {finished[-1]} in {self.path}.")
-        folders.parquet_writer(rows).mode("overwrite").save(self.folder(batch))
+        folders.parquet_writer(rows, self.partition_by).mode("overwrite").save(self.folder(batch))
         self._schema, self._written = rows.schema, [*finished, batch]
 
     def read(self, batch: int) -> DataFrame:
@@ -78,61 +85,65 @@ class BatchFolders:
 class KeyedTable:
     """A table with one row per key, which takes upserts and deletions.
 
-    A batch writes only its own changes, whatever the size of the table. Readers lay the changes
-    over the last snapshot, and every `compact_every` batches they are folded into a new one.
+    `part` gives each key a whole number, such as its day or a `hash_bucket`, and all files are
+    partitioned by it and sorted by key. A batch writes only its own changes, and a lookup opens
+    only the partitions of its keys. Readers lay the changes over each partition's last snapshot.
+    Every `compact_every` batches, the partitions that have changed get a new one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        part: Column | int = 0,
+        compact_every: int = 24,
     ):
         self.keys = list(keys)
+        self.part = F.lit(part).cast("int").alias(_PART)
         self.compact_every = compact_every
-        self._snapshots = BatchFolders(spark, f"{path}/snapshots")
-        self._changes = BatchFolders(spark, f"{path}/changes")
+        self._snapshots = _PartitionedBatches(spark, f"{path}/snapshots")
+        self._changes = _PartitionedBatches(spark, f"{path}/changes")
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it exists already."""
         if not (self._snapshots.batches() or self._changes.batches()):
-            self._snapshots.write(STARTING_BATCH, rows)
+            self._snapshots.write(STARTING_BATCH, self._arranged(rows))
 
     def has(self, batch: int) -> bool:
         return self._changes.has(batch)
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
         """Apply `changes`, at most one row per key, unless `batch` has been applied already."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        self._changes.write(batch, changes)
+        self._changes.write(batch, self._arranged(changes))
         if len(self._unfolded()) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into a snapshot, so that reading is a plain scan again."""
+        """Fold all changes into snapshots of their partitions. The others are left alone."""
         if unfolded := self._unfolded():
-            self._snapshots.write(unfolded[-1], self.read())
+            touched = {part for batch in unfolded for part in self._changes.parts(batch)}
+            # Fresh deletions are kept, so that an emptied partition still hides its last snapshot.
+            self._snapshots.write(unfolded[-1], self._arranged(self._overlaid(None, touched, None)))
 
     def read(
         self, before: int | None = None, matching: DataFrame | None = None
     ) -> DataFrame | None:
         """The table now or ahead of the batch `before`; None if nothing was stored by then.
 
-        `matching` holds some or all key columns, and selects the rows with those values. It is
-        applied first, so that looking up a small batch does not shuffle the table.
+        `matching` holds some or all key columns, enough to tell the partition, and selects the rows
+        with those values. It is read twice.
         """
-
-        def selected(rows: DataFrame | None) -> DataFrame | None:
-            return rows if rows is None or matching is None else _by_key(rows, matching, "semi")
-
-        snapshot = selected(self._snapshots.latest(before))
-        unfolded = self._unfolded(before)
-        if not unfolded:
-            return snapshot
-        changes = selected(self._changes.read_numbered(unfolded))
-        latest = changes if len(unfolded) == 1 else self._latest_per_key(changes)
-        upserted = latest.where(~F.col(DELETED)).drop(DELETED, _BATCH)
-        if snapshot is None:
-            return upserted
-        return _by_key(snapshot, changes.select(*self.keys), "anti").unionByName(upserted)
+        snapshots, unfolded = self._snapshots.batches(before), self._unfolded(before)
+        if not (snapshots or unfolded):
+            return None
+        parts = set().union(
+            *map(self._snapshots.parts, snapshots), *map(self._changes.parts, unfolded)
+        )
+        if matching is not None and parts:
+            wanted = matching.select(self.part).where(f"{_PART} IN ({','.join(map(str, parts))})")
+            parts = {part for (part,) in wanted.distinct().collect()}
+        return self._overlaid(before, parts, matching).where(~F.col(DELETED)).drop(DELETED)
 
     def upserted(self, batch: int) -> DataFrame:
         """The rows that `batch` inserted or updated."""
@@ -147,20 +158,116 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Folders that may be expired: neither reads nor a replay of the last batch use them."""
         last = max(self._changes.batches(), default=STARTING_BATCH)
-        *older, base = self._snapshots.batches(before=last) or [STARTING_BATCH]
-        folded = self._changes.batches(before=base + 1)
-        return [*map(self._snapshots.folder, older), *map(self._changes.folder, folded)]
+        snapshots, in_force = self._snapshots.batches(before=last), self._last_snapshots(last)
+        replaced = [
+            self._snapshots.part_folder(batch, part)
+            for batch in snapshots
+            for part in sorted(self._snapshots.parts(batch))
+            if batch < in_force[part]
+        ]
+        folded = self._changes.batches(before=max(snapshots, default=STARTING_BATCH) + 1)
+        return [*replaced, *map(self._changes.folder, folded)]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
+        values = [name for name in rows.columns if name != DELETED]
+        return folders.clustered(rows.select(*values, deleted, self.part), _PART, *self.keys)
 
     def _unfolded(self, before: int | None = None) -> list[int]:
         folded = max(self._snapshots.batches(before), default=STARTING_BATCH)
         return [batch for batch in self._changes.batches(before) if batch > folded]
 
+    def _last_snapshots(self, before: int | None) -> dict[int, int]:
+        snapshots = self._snapshots
+        return {part: batch for batch in snapshots.batches(before) for part in snapshots.parts(batch)}
+
+    def _overlaid(
+        self, before: int | None, parts: Set[int], matching: DataFrame | None
+    ) -> DataFrame:
+        """The last row of each selected key in `parts`; a deletion if it is not folded yet."""
+
+        def selected(store: _PartitionedBatches, pieces: list[tuple[int, int]]) -> DataFrame:
+            rows = store.read_parts([(batch, part) for batch, part in pieces if part in parts])
+            return rows if matching is None else _by_key(rows, matching, "semi")
+
+        layers, changes = [], None
+        if unfolded := self._unfolded(before):
+            changes = selected(self._changes, self._changes.pieces(unfolded))
+            layers.append(changes if len(unfolded) == 1 else self._latest_per_key(changes))
+        if self._snapshots.batches(before):
+            in_force = [(batch, part) for part, batch in self._last_snapshots(before).items()]
+            kept = selected(self._snapshots, in_force).where(~F.col(DELETED))
+            layers.append(kept if changes is None else _by_key(kept, changes[self.keys], "anti"))
+        return reduce(DataFrame.unionByName, layers).drop(_BATCH)
+
     def _latest_per_key(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age")
 
 
+class _PartitionedBatches(BatchFolders):
+    """Batches in one subfolder per partition. An empty batch has no file to tell its schema, so
+    that is kept beside them."""
+
+    partition_by = (_PART,)
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._parts: dict[int, set[int]] = {}
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        if not self.batches():
+            folders.leave_marker(self.spark, self.path, _SCHEMA_FILE, rows.schema.json())
+        super().write(batch, rows)
+
+    def part_folder(self, batch: int, part: int) -> str:
+        return f"{self.folder(batch)}/{_PART}={part}"
+
+    def parts(self, batch: int) -> set[int]:
+        if batch not in self._parts:
+            found = folders.matches(self.spark, self.folder(batch), f"{_PART}=*")
+            self._parts[batch] = set(map(int, found))
+        return self._parts[batch]
+
+    def pieces(self, batches: Sequence[int]) -> list[tuple[int, int]]:
+        return [(batch, part) for batch in batches for part in self.parts(batch)]
+
+    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
+        return self.read_parts(self.pieces(batches))
+
+    def read_parts(self, pieces: Sequence[tuple[int, int]]) -> DataFrame:
+        """The rows of some pairs of batch and partition, with the column `batch`."""
+        if not self._schema:
+            text = folders.read_marker(self.spark, self.path, _SCHEMA_FILE)
+            self._schema = StructType.fromJson(json.loads(text))
+        by_batch = defaultdict(list)
+        for batch, part in pieces:
+            by_batch[batch].append(str(part))
+        wanted = (f"{_BATCH} = {n} AND {_PART} IN ({','.join(by_batch[n])})" for n in by_batch)
+        return (
+            self.spark.read.schema(StructType(list(self._schema)).add(_BATCH, "long"))
+            .option("basePath", self.path)
+            .parquet(*map(self.folder, by_batch))
+            .where(" OR ".join(wanted) or "false")
+            .drop(_PART)
+        )
+
+
+def hash_bucket(spark: SparkSession, path: str, column: str) -> Column:
+    """A `part` for the table at `path` whose key has no time in it: a bucket of `column`.
+
+    A new table gets a bucket per core of the cluster, or as many as `BUCKETS_SETTING` says, and
+    keeps that number for good.
+    """
+    recorded = folders.matches(spark, path, f"{_BUCKETS_FILE}*")
+    if not recorded:
+        by_cores = max(spark.sparkContext.defaultParallelism, MIN_BUCKETS)
+        recorded = [spark.conf.get(BUCKETS_SETTING, str(by_cores))]
+        folders.leave_marker(spark, path, f"{_BUCKETS_FILE}{int(recorded[0])}")
+    return F.pmod(F.xxhash64(column), F.lit(int(recorded[0])))
+
+
 def add_up(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The totals in `stored`, if any, plus the signed amounts in the like columns of `changes`."""
     rows = changes if stored is None else changes.unionByName(stored.select(*changes.columns))

@@ -1,5 +1,6 @@
 """Table folders on any file system that the cluster can reach."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,23 +21,57 @@ def parquet_writer(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFr
     )
 
 
+def clustered(frame: DataFrame, partition: str, *order: str) -> DataFrame:
+    """Arrange `frame` so that each value of `partition` gets few files, each sorted by `order`.
+
+    Spark splits a value that is too large for one task.
+    """
+    return frame.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+
+
 def has_marker(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> bool:
     """Whether `folder` holds the file `marker`."""
     file_system, path = _locate(spark, f"{folder}/{marker}")
     return file_system.exists(path)
 
 
-def leave_marker(spark: SparkSession, folder: str, marker: str) -> None:
-    """Create the empty file `marker` in `folder`."""
+def leave_marker(spark: SparkSession, folder: str, marker: str, text: str = "") -> None:
+    """Write the small file `marker` in `folder`."""
     file_system, path = _locate(spark, f"{folder}/{marker}")
-    file_system.createNewFile(path)
+    stream = file_system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_marker(spark: SparkSession, folder: str, marker: str) -> str:
+    """The text of a file that `leave_marker` wrote."""
+    file_system, path = _locate(spark, f"{folder}/{marker}")
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What the one ``*`` in `pattern` stands for in the paths below `folder`."""
+    literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
+    before, after = map(re.escape, pattern.split("*"))
+    return [re.search(rf"/{before}([^/]*){after}$", path)[1] for path in paths]
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders in `folder` that were written to the end."""
-    file_system, markers = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    found = file_system.globStatus(markers) or ()
-    return [marker.getPath().getParent().getName() for marker in found]
+def files_at(spark: SparkSession, location: str) -> list[str]:
+    """The URI paths of the files that a file name, folder or glob stands for, hidden ones too."""
+    file_system, glob = _locate(spark, location)
+    found = file_system.globStatus(glob)
+    if not found:
+        raise FileNotFoundError(f"Nothing is at {location}")
+    entries = (entry for match in found for entry in file_system.listStatus(match.getPath()))
+    return [entry.getPath().toUri().getRawPath() for entry in entries if entry.isFile()]
 
 
 def _locate(spark: SparkSession, location: str):

@@ -1,8 +1,12 @@
-"""A folder of published Parquet tables, one subfolder per table."""
+"""A folder of published Parquet tables, each in numbered versions: ``<table>/v<number>``.
+
+Readers get the highest version that was written to the end. So a table stays readable while it is
+being replaced, and a failed write leaves the previous version in force.
+"""
 
 import secrets
 from collections.abc import Mapping, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,32 +15,39 @@ from pyspark.sql.types import StructType
 from seekerlens.plans.concurrency import concurrently
 from seekerlens.sources import folders
 
+_STAMP = "_STAMP_"
+
 
 class MissingTableError(LookupError):
     """A table was asked for that has not been published, or whose write did not finish."""
 
 
 class Warehouse:
-    """Publishes tables under `root` and reads them back."""
+    """Publishes tables under `root` and reads them back. A table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, StructType] = {}
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
     def has(self, table: str) -> bool:
         """Whether `table` has been published in full."""
-        return folders.has_marker(self.spark, self.path(table))
+        return bool(self._finished(table))
+
+    def version(self, table: str) -> int:
+        """The number of the version in force."""
+        finished = self._finished(table)
+        if not finished:
+            raise self._missing([table])
+        return finished[-1]
+
+    def path(self, table: str) -> str:
+        """The folder of the version in force, which any Parquet reader can open."""
+        return self._folder(table, self.version(table))
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A published table. A partitioned one needs its `schema`, as it may have no files."""
-        self.require(table)
-        known = schema or self._schemas.get(table)
-        reader = self.spark.read.schema(known) if known else self.spark.read
-        return reader.parquet(self.path(table))
+        return self._read(self.path(table), schema)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several published tables, or one error that names all that are missing."""
@@ -45,33 +56,72 @@ class Warehouse:
 
     def require(self, *tables: str) -> None:
         """Raise `MissingTableError` unless all `tables` are published."""
-        missing = [table for table in tables if not self.has(table)]
-        if missing:
-            raise MissingTableError(
-                f"Not published in {self.root}: {', '.join(missing)}. Run a refresh first."
-            )
-
-    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace `table` with `rows` and return it as read back."""
-        folders.parquet_writer(rows, partition_by).mode("overwrite").save(self.path(table))
-        self._schemas[table] = rows.schema
-        return self.read(table)
+        if missing := [table for table in tables if not self.has(table)]:
+            raise self._missing(missing)
+
+    def publish(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        labels: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace `table` with `rows`, stamped with `labels`, and return it as read back."""
+        begun = self._versions(table, "v*")
+        folder = self._folder(table, begun[-1] + 1 if begun else 0)
+        for label in labels:
+            folders.leave_marker(self.spark, folder, _stamp_file(label))
+        self._write(folder, rows, partition_by)
+        return self._read(folder)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add `rows` to `table` as new files, creating the table if it is absent."""
-        # An attempt number of its own keeps this write from committing files that a killed one
-        # left pending in the same table.
-        folders.parquet_writer(rows, partition_by).mode("append").option(
-            "mapreduce.job.application.attempt.id", secrets.randbits(31)
-        ).save(self.path(table))
-        self._schemas[table] = rows.schema
+        if self.has(table):
+            self._write(self.path(table), rows, partition_by)
+        else:
+            self.publish(table, rows, partition_by)
 
     def stamp(self, table: str, label: str) -> None:
         """Label the present contents of `table`. Publishing it again drops the label."""
         folders.leave_marker(self.spark, self.path(table), _stamp_file(label))
 
-    def is_stamped(self, table: str, label: str) -> bool:
-        return folders.has_marker(self.spark, self.path(table), _stamp_file(label))
+    def labels(self, table: str) -> set[str]:
+        """The labels of `table`; none if it is not published."""
+        if not self.has(table):
+            return set()
+        return set(map(unquote, folders.matches(self.spark, self.path(table), f"{_STAMP}*")))
+
+    def superseded(self, table: str) -> list[str]:
+        """The folders of older versions, which may be expired once their readers are done."""
+        in_force = self.version(table)
+        return [self._folder(table, n) for n in self._versions(table, "v*") if n < in_force]
+
+    def _folder(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/v{version}"
+
+    def _finished(self, table: str) -> list[int]:
+        return self._versions(table, f"v*/{folders.SUCCESS_MARKER}")
+
+    def _versions(self, table: str, pattern: str) -> list[int]:
+        found = folders.matches(self.spark, f"{self.root}/{table}", pattern)
+        return sorted(int(number) for number in found if number.isdecimal())
+
+    def _read(self, folder: str, schema: str | None = None) -> DataFrame:
+        known = schema or self._schemas.get(folder)
+        return (self.spark.read.schema(known) if known else self.spark.read).parquet(folder)
+
+    def _write(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        # An attempt number of its own keeps this write from committing files that a killed one
+        # left pending in the same folder.
+        folders.parquet_writer(rows, partition_by).mode("append").option(
+            "mapreduce.job.application.attempt.id", secrets.randbits(31)
+        ).save(folder)
+        self._schemas[folder] = rows.schema
+
+    def _missing(self, tables: Sequence[str]) -> MissingTableError:
+        return MissingTableError(
+            f"Not published in {self.root}: {', '.join(tables)}. Run a refresh first."
+        )
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,4 +133,4 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
 
 
 def _stamp_file(label: str) -> str:
-    return f"_STAMP_{quote(label, safe='')}"
+    return f"{_STAMP}{quote(label, safe='')}"

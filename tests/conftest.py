@@ -8,6 +8,13 @@ from seekerlens.sources.warehouse import Warehouse
 from tests import awkward_data
 
 
+def samples(scale):
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return str(Path(folder) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
@@ -31,13 +38,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic log of about 22,000 events, with its feed, exports and lists."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Ten times `sample_dir`: enough users to measure a model on those held out."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

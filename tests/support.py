@@ -1,8 +1,9 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from seekerlens.operators.staging import stage_events
-from seekerlens.queries.catalog import sql_definition
+from seekerlens.queries.sql import sql_definition
 from tests.awkward_data import SCHEMAS
 
 
@@ -88,14 +89,37 @@ def assert_same(actual, expected):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in values}
+    previous = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+@contextmanager
+def unreadable(files):
+    """Corrupt some files, for the test only, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    try:
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
 
 
 def data_files(root):

@@ -1,12 +1,23 @@
 """Tables that change by batches, and what a stop in mid-write does to them."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
-
-from seekerlens.sources.batched import DELETED, STARTING_BATCH, BatchFolders, KeyedTable
-from tests.support import leave_unfinished, rows, settings
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from seekerlens.sources.batched import (
+    BUCKETS_SETTING,
+    DELETED,
+    STARTING_BATCH,
+    BatchFolders,
+    KeyedTable,
+    hash_bucket,
+)
+from seekerlens.sources.warehouse import Warehouse
+from tests.support import data_files, leave_unfinished, plan_of, rows, settings
 
 CHANGE = pa.schema({"key": pa.string(), "value": pa.int64(), DELETED: pa.bool_()})
 
@@ -33,7 +44,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     assert dict(rows(table.read())) == states[-1]
     expired = [folder.removeprefix(f"{tmp_path}/") for folder in table.superseded()]
     assert expired == [
-        *(f"snapshots/batch={batch}" for batch in (STARTING_BATCH, 2)),
+        *(f"snapshots/batch={batch}/part=0" for batch in (STARTING_BATCH, 2)),
         *(f"changes/batch={batch}" for batch in range(6)),
     ]
 
@@ -64,6 +75,7 @@ def test_a_skipped_batch_cannot_be_slipped_in_later(spark, tmp_path):
 
 
 def test_an_append_does_not_commit_what_a_killed_one_left_pending(spark, warehouse):
+    warehouse.append("numbers", spark.range(0))
     pending = f"{warehouse.path('numbers')}/_temporary/0/task_20240101_0001_m_000000"
     leave_unfinished(spark.range(100, 102), pending)
     warehouse.append("numbers", spark.range(2))
@@ -75,3 +87,50 @@ def test_publishing_replaces_all_partitions_whatever_the_session_says(spark, war
         for part in ("old", "new"):
             table = warehouse.publish("parts", spark.sql(f"SELECT 1, '{part}' AS part"), ["part"])
     assert rows(table) == [(1, "new")]
+
+
+def test_a_partitioned_table_behaves_like_a_dictionary_too(spark, tmp_path):
+    chance, state = random.Random(8), {}
+    for batch in range(7):
+        keys = chance.sample(["a", "b", "cc", "ddd", ""], 2)
+        values = {key: chance.choice([batch, None]) for key in keys}
+        table = KeyedTable(spark, str(tmp_path), ["key"], F.length("key"), compact_every=2)
+        table.upsert(batch, changes(spark, values))
+        state = {key: value for key, value in {**state, **values}.items() if value is not None}
+        assert rows(table.read()) == sorted(state.items())
+
+
+def test_lookups_and_compaction_keep_to_the_partitions_of_their_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], F.length("key"))
+    table.create(changes(spark, {"k" * length: 0 for length in range(10)}))
+    found = table.read(matching=changes(spark, {"kkk": 0, "k" * 99: 0}).select("key"))
+    assert rows(found) == [("kkk", 0)]
+    assert re.search(r"PartitionFilters: .*\(part#\d+ = 3\)", plan_of(found, "formatted"))
+
+    at_the_start = data_files(tmp_path / "snapshots")
+    table.upsert(0, changes(spark, {"kk": None, "kkk": 1}))
+    table.compact()
+    changed = data_files(tmp_path / "snapshots") ^ at_the_start
+    assert {str(path.parent) for path in changed} == {"batch=0/part=2", "batch=0/part=3"}
+    assert dict(rows(table.read())) == {"k" * n: int(n == 3) for n in range(10) if n != 2}
+
+
+def test_a_table_keeps_the_buckets_it_began_with(spark, tmp_path):
+    for wanted in ("3", "50"):
+        with settings(spark, {BUCKETS_SETTING: wanted}):
+            buckets = spark.range(99).select(hash_bucket(spark, str(tmp_path), "id")).distinct()
+        assert rows(buckets) == [(0,), (1,), (2,)]
+
+
+def test_a_failed_publish_leaves_the_previous_version_in_force(spark, warehouse):
+    first = warehouse.publish("numbers", spark.range(2), labels=["first"])
+    failing = spark.range(8).where(F.assert_true(F.col("id") < 7).isNull())
+    with pytest.raises(PySparkException):
+        warehouse.publish("numbers", failing, labels=["second"])
+    reader = Warehouse(spark, warehouse.root)
+    assert (rows(reader.read("numbers")), reader.labels("numbers")) == ([(0,), (1,)], {"first"})
+
+    warehouse.publish("numbers", spark.range(1))
+    assert (rows(reader.read("numbers")), reader.labels("numbers")) == ([(0,)], set())
+    assert rows(first) == [(0,), (1,)]
+    assert [folder[-2:] for folder in reader.superseded("numbers")] == ["v0", "v1"]
