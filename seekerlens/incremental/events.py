@@ -1,21 +1,22 @@
 """Two ways to take deliveries into the staged events: the latest version wins, or the first."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.staging import dedupe_events, stage_events
-from seekerlens.plans.joins import not_yet_in
 from seekerlens.plans.lineage import materialize
-from seekerlens.sources import schemas
-from seekerlens.sources.batched import KeyedTable
+from seekerlens.sources import folders, schemas
+from seekerlens.sources.batched import STARTING_BATCH, BatchFolders, KeyedTable, hash_bucket
 from seekerlens.sources.warehouse import Warehouse
 
 # Deliveries are ordered by these columns.
 _RECEIPT = ("received_at", "delivery_id")
 
+_BATCH_LABEL = "deliveries through "
+
 
 class CorrectedEvents(IncrementalTable):
     """Staged events keyed by id, in which a later delivery replaces the stored row whole.
@@ -24,7 +25,7 @@ class CorrectedEvents(IncrementalTable):
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = KeyedTable(warehouse.spark, warehouse.path("events_by_id"), ["event_id"])
+        self.table = _by_event_id(warehouse, "events_by_id")
 
     def start_from(self, raw_events: DataFrame) -> None:
         """Store the log, one row per event id. Any delivery outranks these rows."""
@@ -56,33 +57,76 @@ class CorrectedEvents(IncrementalTable):
 class AppendedEvents(IncrementalTable):
     """The monthly staged table, to which only events with an unseen id are added.
 
-    Existing files are never rewritten: a late event adds a file to the month it happened in.
+    Existing files are never rewritten: a late event adds a file to the month it happened in. The
+    `accepted` events are also kept by batch, so that a rebuild from the raw table retains them.
     """
 
     TABLE = "stg_events"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.accepted = BatchFolders(warehouse.spark, f"{warehouse.root}/accepted_deliveries")
 
     def start_from(self, raw_events: DataFrame) -> None:
         if not self.warehouse.has(self.TABLE):
-            self.warehouse.publish(self.TABLE, stage_events(raw_events), ["event_month"])
+            self.rebuild(raw_events)
+
+    def rebuild(self, raw_events: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+        """Publish the table anew: the staged log, and the accepted events that the log lacks."""
+        events = stage_events(raw_events)
+        if batches := self.accepted.batches():
+            kept = self.accepted.read_numbered(batches).drop("batch")
+            logged = events.select("event_id").join(kept, "event_id", "left_semi").distinct()
+            events = events.unionByName(kept.join(logged, "event_id", "left_anti"), True)
+            labels = [*labels, batch_label(batches[-1])]
+        return self.warehouse.publish(self.TABLE, _by_month(events), ["event_month"], labels)
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
-        """Add the first delivery of each new id. Batches must come in order of receipt."""
-        label = f"batch-{batch}"
-        if self.warehouse.is_stamped(self.TABLE, label):
-            return
-        stored = self.read()
-        arrived = materialize(_one_per_event(stage_events(deliveries), F.min_by))
-        # A correction can move an event to another month, so all months are searched for its id.
-        unseen = not_yet_in(stored, arrived, ["event_id"])
-        self.warehouse.append(self.TABLE, unseen.select(*stored.columns), ["event_month"])
-        self.warehouse.stamp(self.TABLE, label)
+        """Add the first delivery of each new id. Batches must come in order of receipt.
+
+        A correction can move an event to another month, so ids are not sought in the table but in
+        an index by bucket, of which a batch opens only the buckets of its own ids. The first batch
+        after a rebuild makes that index.
+        """
+        ids = self.ids()
+        ids.create(self.read().select("event_id").distinct())
+        self._append_accepted(ids, resuming=True)
+        if not self.accepted.has(batch):
+            arrived = materialize(_one_per_event(stage_events(deliveries), F.min_by))
+            unseen = arrived.join(ids.read(matching=arrived[["event_id"]]), "event_id", "left_anti")
+            self.accepted.write(batch, unseen.select(self.read().columns))
+            self._append_accepted(ids, resuming=False)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.TABLE, schemas.STAGED_EVENTS)
 
+    def ids(self) -> KeyedTable:
+        """The index of the ids in the present version of the table."""
+        return _by_event_id(self.warehouse, f"event_ids/v{self.warehouse.version(self.TABLE)}")
+
+    def _append_accepted(self, ids: KeyedTable, resuming: bool) -> None:
+        """Carry accepted batches into the index and the table. An attempt that was stopped may
+        have appended a batch without stamping it, so `resuming` checks the table first."""
+        appended = last_batch_in(self.warehouse, self.TABLE)
+        for batch in (batch for batch in self.accepted.batches() if batch > appended):
+            rows = self.accepted.read(batch)
+            ids.upsert(batch, rows.select("event_id"))
+            if resuming:
+                rows = rows.join(self.read(), "event_id", "left_anti")
+            self.warehouse.append(self.TABLE, _by_month(rows), ["event_month"])
+            self.warehouse.stamp(self.TABLE, batch_label(batch))
+
+
+def batch_label(batch: int) -> str:
+    """The label of a published table that holds the accepted deliveries up to `batch`."""
+    return f"{_BATCH_LABEL}{batch}"
+
+
+def last_batch_in(warehouse: Warehouse, table: str) -> int:
+    """The last batch of accepted deliveries that a published table holds, by its labels."""
+    labels = (label for label in warehouse.labels(table) if label.startswith(_BATCH_LABEL))
+    return max((int(label.removeprefix(_BATCH_LABEL)) for label in labels), default=STARTING_BATCH)
+
 
 def monthly_sizes(events: DataFrame) -> DataFrame:
     """The `count` of staged rows in each `event_month`."""
@@ -100,6 +144,15 @@ def monthly_growth(sizes_before: DataFrame, sizes_after: DataFrame) -> DataFrame
     )
 
 
+def _by_event_id(warehouse: Warehouse, name: str) -> KeyedTable:
+    spark, path = warehouse.spark, f"{warehouse.root}/{name}"
+    return KeyedTable(spark, path, ["event_id"], hash_bucket(spark, path, "event_id"))
+
+
+def _by_month(events: DataFrame) -> DataFrame:
+    return folders.clustered(events, "event_month", "created_at")
+
+
 def _one_per_event(deliveries: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
     fields = F.struct(*(name for name in deliveries.columns if name != "event_id"))
     picked = deliveries.groupBy("event_id").agg(pick(fields, F.struct(*_RECEIPT)).alias("row"))

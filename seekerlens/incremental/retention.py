@@ -12,7 +12,7 @@ from seekerlens.operators.retention import (
     with_retention_rate,
 )
 from seekerlens.operators.staging import stage_events
-from seekerlens.sources.batched import DELETED, KeyedTable, add_up
+from seekerlens.sources.batched import DELETED, KeyedTable, add_up, hash_bucket
 from seekerlens.sources.warehouse import Warehouse
 
 _CELL = ["cohort_week", "week_number"]
@@ -34,9 +34,10 @@ class RestatedRetention(IncrementalTable):
     """
 
     def __init__(self, warehouse: Warehouse):
-        spark = warehouse.spark
-        self.days = KeyedTable(spark, warehouse.path("active_days"), ["user_id", "active_date"])
-        self.cells = KeyedTable(spark, warehouse.path("current_cohort_retention"), _CELL)
+        spark, path = warehouse.spark, f"{warehouse.root}/active_days"
+        bucket = hash_bucket(spark, path, "user_id")
+        self.days = KeyedTable(spark, path, ["user_id", "active_date"], bucket)
+        self.cells = KeyedTable(spark, f"{warehouse.root}/current_cohort_retention", _CELL)
 
     def start_from(self, raw_events: DataFrame) -> None:
         self.days.create(active_days(stage_events(raw_events)))

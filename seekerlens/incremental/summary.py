@@ -8,6 +8,7 @@ from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.staging import stage_events
 from seekerlens.operators.users import (
     activity_measures,
+    latest_activity,
     summarize_activity,
     user_activity,
     user_summary,
@@ -25,11 +26,11 @@ class IncrementalUserSummary(IncrementalTable):
 
     That is ``carried`` for a user seen only in the log, ``new`` for one seen only in deliveries,
     and ``updated`` for one seen in both. New events move the present and with it everybody's
-    recency, so each batch stores the whole table anew.
+    recency, so each batch stores the whole table anew. Only the batch's own users are aggregated.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
-        self.versions = BatchFolders(warehouse.spark, warehouse.path("current_user_summary"))
+        self.versions = BatchFolders(warehouse.spark, f"{warehouse.root}/current_user_summary")
         self.rules = rules
 
     def start_from(self, raw_events: DataFrame) -> None:
@@ -43,10 +44,12 @@ class IncrementalUserSummary(IncrementalTable):
             return
         stored = self.read()
         arrived = user_activity(stage_events(deliveries)).withColumn("change_type", F.lit("new"))
+        arrived = materialize(arrived)
+        known, users = stored.select(*arrived.columns), arrived.select("user_id")
         kind = F.col("change_type")
         unmixed = [(F.bool_and(kind == name), name) for name in ("carried", "new")]
-        activity = materialize(
-            stored.select(*arrived.columns)
+        changed = (
+            known.join(users, "user_id", "left_semi")
             .unionByName(arrived)
             .groupBy("user_id")
             .agg(
@@ -54,7 +57,9 @@ class IncrementalUserSummary(IncrementalTable):
                 first_match(unmixed, "updated").alias("change_type"),
             )
         )
-        self.versions.write(batch, summarize_activity(activity, self.rules).select(*stored.columns))
+        activity = known.join(users, "user_id", "left_anti").unionByName(changed)
+        summary = summarize_activity(activity, self.rules, latest_activity(known.union(arrived)))
+        self.versions.write(batch, summary.select(*stored.columns))
 
     def read(self) -> DataFrame:
         return self.versions.latest()

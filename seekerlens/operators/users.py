@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seekerlens import vocabulary as v
 from seekerlens.functions.labels import first_match, flag, is_set, is_type
 from seekerlens.functions.rounding import ratio
-from seekerlens.functions.times import DAY, instant_of, seconds_between
+from seekerlens.functions.times import DAY, instant_of, month_label, seconds_between, utc_date
 from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import (
     FIRST_SEEN,
@@ -113,10 +113,12 @@ def engagement_segments(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return activity.withColumn("engagement_segment", rules.engagement.segment("total_events"))
 
 
-def summarize_activity(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add recency, lifecycle, scores and segment to the columns of `activity`."""
+def summarize_activity(
+    activity: DataFrame, rules: Rules = DEFAULT_RULES, now: Column | None = None
+) -> DataFrame:
+    """Add recency as of `now`, lifecycle, scores and segment to the columns of `activity`."""
     return (
-        user_recency(activity)
+        user_recency(activity, now)
         .transform(user_lifecycle, rules)
         .transform(user_scores)
         .transform(engagement_segments, rules)
@@ -140,7 +142,9 @@ def user_lifecycle_as_of(
 ) -> DataFrame:
     """Recency and lifecycle flags as they stood at `as_of`, which is in UTC if it has no zone."""
     moment = instant_of(as_of)
-    activity = user_activity(events.where(F.col("created_at") <= moment), dimensions=())
+    # The condition on the month keeps later partitions of a published table closed.
+    in_time = (F.col("created_at") <= moment) & (F.col("event_month") <= month_label(utc_date(moment)))
+    activity = user_activity(events.where(in_time), dimensions=())
     return user_lifecycle(user_recency(activity, moment), rules).select(
         "user_id",
         "days_since_signup",

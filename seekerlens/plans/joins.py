@@ -1,6 +1,4 @@
-"""Joins for lopsided inputs: a key with a large share of the rows, or a batch against a table."""
-
-from collections.abc import Sequence
+"""A join for a key that holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +38,8 @@ def salted_join(
     salted = facts.join(F.broadcast(busiest), key, "left").withColumn(
         "_salt", F.when(F.col("_shares").isNotNull(), F.pmod(scatter, "_shares")).otherwise(0)
     )
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    last_salt = F.coalesce(F.col("_shares") - 1, F.lit(0))
+    copies = lookup.join(F.broadcast(busiest), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), last_salt))
+    )
     return salted.join(copies, [key, "_salt"]).drop("_shares", "_salt")
-
-
-def not_yet_in(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the batch `arrived`, which is read twice, whose keys the table `stored` lacks.
-
-    An anti join alone would shuffle the whole table. Narrowing it to the batch's keys first takes
-    no shuffle if Spark finds the batch small enough to broadcast. If not, the copies of a repeated
-    key collapse ahead of the shuffle.
-    """
-    known = stored.select(*keys).distinct().join(arrived, list(keys), "left_semi")
-    return arrived.join(known, list(keys), "left_anti")

@@ -12,8 +12,12 @@ from seekerlens.sources.csv_exports import CsvExports, exports_from_lines
 from seekerlens.sources.warehouse import Warehouse
 
 
+def location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(location(data_dir, name))
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

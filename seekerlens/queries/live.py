@@ -1,5 +1,8 @@
 """The incremental and streaming jobs, backfilled from the recorded log and feed."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seekerlens.incremental.events import (
@@ -15,7 +18,7 @@ from seekerlens.queries import inputs
 from seekerlens.sources.replay import in_any_order, in_order_of_receipt
 from seekerlens.streaming import feed, metrics
 from seekerlens.streaming.alerts import GhostingAlerts
-from seekerlens.streaming.job import StreamJob
+from seekerlens.streaming.job import StreamJob, partitions_for
 from seekerlens.streaming.visits import UserVisits
 
 MERGE_BATCHES = 2
@@ -95,10 +98,23 @@ def _feed(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
 
 
 def _over_feed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    batches = _feed(spark, data_dir, STREAM_BATCHES)
-    return job(spark, new_work_folder(spark, "stream")).backfill(batches)
+    return _streamed(job, spark, inputs.location(data_dir, "event_deliveries"), in_order_of_receipt)
 
 
 def _over_log(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    batches = in_any_order(inputs.raw_events(spark, data_dir), STREAM_BATCHES)
-    return job(spark, new_work_folder(spark, "stream")).backfill(batches)
+    return _streamed(job, spark, inputs.location(data_dir, "raw_events"), in_any_order)
+
+
+def _streamed(
+    job: type[StreamJob],
+    spark: SparkSession,
+    location: str,
+    cut: Callable[[DataFrame, int], list[DataFrame]],
+) -> DataFrame:
+    """Stream a table's own files; if they are too few for several batches, a copy cut into some."""
+    stream, recorded = job(spark, new_work_folder(spark, "stream")), spark.read.parquet(location)
+    files = len(recorded.inputFiles())
+    if files < STREAM_BATCHES:
+        return stream.backfill(cut(recorded, STREAM_BATCHES))
+    stream.catch_up(location, math.ceil(files / STREAM_BATCHES), partitions_for([recorded]))
+    return stream.result()

@@ -1,6 +1,6 @@
 """Alerts about applicants who have waited too long for a first answer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import is_type
@@ -9,7 +9,7 @@ from seekerlens.operators.outreach import FOLLOW_UP_HOURS
 from seekerlens.operators.staging import stage_events
 from seekerlens.plans.rollup import LAST_ACTIVE, first_time, per_user
 from seekerlens.sources import schemas
-from seekerlens.sources.batched import DELETED, BatchFolders, KeyedTable
+from seekerlens.sources.batched import DELETED, BatchFolders, KeyedTable, hash_bucket
 from seekerlens.streaming.job import AggregateJob
 from seekerlens.vocabulary import INTERVIEW_INVITE, JOB_APPLY
 
@@ -18,7 +18,8 @@ class GhostingAlerts(AggregateJob):
     """Keeps one alert per applicant and follow-up mark that passed without any invite.
 
     The clock is the latest event of anybody, so alerts are raised for silent users too. A late
-    application moves an alert, and a late invite corrects or withdraws it.
+    application moves an alert, and a late invite corrects or withdraws it. A batch reads only its
+    own users and the marks that are still ahead, which are those of the last week's applicants.
     """
 
     input_schema = schemas.RAW_EVENTS
@@ -27,7 +28,10 @@ class GhostingAlerts(AggregateJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.clock = BatchFolders(spark, f"{root}/clock")
-        self.alerts = KeyedTable(spark, f"{root}/alerts", ["user_id", "mark_hours"])
+        self.ahead = BatchFolders(spark, f"{root}/marks_ahead")
+        path = f"{root}/alerts"
+        bucket = hash_bucket(spark, path, "user_id")
+        self.alerts = KeyedTable(spark, path, ["user_id", "mark_hours"], bucket)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         applied, invited = is_type(JOB_APPLY), is_type(INTERVIEW_INVITE)
@@ -41,18 +45,17 @@ class GhostingAlerts(AggregateJob):
     def after_batch(self, batch: int) -> None:
         changed = self.table.upserted(batch)
         marks, times = _marks(changed), changed.select("last_active_at")
-        earlier = self.table.read(before=batch)
-        if earlier is not None:
-            clock_before = self.clock.latest(before=batch)
-            waiting = _marks_after(earlier, clock_before.scalar())
+        waiting = self.ahead.latest(before=batch)
+        if waiting is not None:
             marks = marks.unionByName(waiting.join(changed, "user_id", "left_anti"))
-            times = times.unionByName(clock_before)
+            times = times.unionByName(self.clock.latest(before=batch))
         self.clock.write(batch, times.agg(F.max("last_active_at").alias("last_active_at")))
 
         # Marks only move earlier and the clock only later, so nothing but an invite ends an alert.
         answered = F.coalesce(F.col("invited_at") <= F.col("due_at"), F.lit(False))
-        passed = marks.where(F.col("due_at") <= self.clock.read(batch).scalar())
-        self.alerts.upsert(batch, passed.withColumn(DELETED, answered))
+        has_passed = F.col("due_at") <= self.clock.read(batch).scalar()
+        self.ahead.write(batch, marks.where(~has_passed & ~answered).hint("rebalance"))
+        self.alerts.upsert(batch, marks.where(has_passed).withColumn(DELETED, answered))
 
     def result(self) -> DataFrame | None:
         return self.alerts.read()
@@ -64,10 +67,3 @@ def _marks(applicants: DataFrame) -> DataFrame:
     return applicants.withColumn("mark_hours", hours).select(
         "user_id", "mark_hours", "first_applied_at", due_at.alias("due_at"), "invited_at"
     )
-
-
-def _marks_after(applicants: DataFrame, moment: Column) -> DataFrame:
-    """The marks not yet due at `moment`. Only recent applicants have any, so only they are read."""
-    longest_wait = max(FOLLOW_UP_HOURS.values()) * HOUR
-    recent = applicants.where(F.col("first_applied_at") > add_seconds(moment, -longest_wait))
-    return _marks(recent).where(F.col("due_at") > moment)

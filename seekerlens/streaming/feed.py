@@ -1,19 +1,15 @@
 """Jobs on the feed of deliveries itself: staging it, counting it and watching its quality."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seekerlens.functions.labels import first_match
-from seekerlens.functions.times import DAY, HOUR, add_seconds, parse_time
+from seekerlens.functions.times import DAY, HOUR, add_seconds, parse_time, week_index
 from seekerlens.operators.staging import is_complete, rejected_rows, stage_events, timed
-from seekerlens.plans.joins import not_yet_in
 from seekerlens.plans.lineage import materialize
 from seekerlens.sources import schemas
-from seekerlens.sources.batched import KeyedTable
-from seekerlens.sources.warehouse import Warehouse
+from seekerlens.sources.batched import BatchFolders, KeyedTable, add_up
 from seekerlens.streaming.job import AggregateJob, StreamJob
 
 
@@ -45,42 +41,36 @@ class DailyUniqueEvents(StreamJob):
     """Counts events per day and type, ignoring re-sent ones and those more than a week late.
 
     The events seen so far lie in a table by day rather than in Spark's state. A batch opens only
-    the days it touches, so old days cost nothing and still no order of arrival is assumed.
+    the days it touches, so old days cost nothing and still no order of arrival is assumed. Its new
+    events are stored under its number and their counts added; nothing is counted twice.
     """
 
     input_schema = schemas.DELIVERIES
     max_delay_seconds = 7 * DAY
 
-    _SEEN = "seen_events"
-    _SEEN_SCHEMA = "event_id string, created_at timestamp, event_type string, event_date date"
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.warehouse = Warehouse(spark, root)
-        self.counts = KeyedTable(spark, f"{root}/counts", ["event_date", "event_type"])
+        identity = ["event_id", "created_at", "event_type", "event_date"]
+        self.seen = KeyedTable(spark, f"{root}/seen_events", identity, F.unix_date("event_date"))
+        self.counts = BatchFolders(spark, f"{root}/counts")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         deadline = add_seconds("created_at", self.max_delay_seconds)
         accepted = timed(stage_events(stream)).where(F.col("received_at") <= deadline)
-        events = accepted.select("event_id", "created_at", "event_type", "event_date")
-        return {"counts": events.writeStream.foreachBatch(self._count)}
+        return {"counts": accepted.select(*self.seen.keys).writeStream.foreachBatch(self._count)}
 
     def result(self) -> DataFrame | None:
-        return self.counts.read()
+        return self.counts.latest()
 
     def _count(self, events: DataFrame, batch: int) -> None:
         unseen = materialize(events.distinct())
-        # One value per calendar day: about a week of them in a live feed.
-        days = [row.event_date for row in unseen.select("event_date").distinct().collect()]
-        if self.warehouse.has(self._SEEN):
-            unseen = not_yet_in(self._seen_on(days), unseen, events.columns)
-        self.warehouse.append(self._SEEN, unseen, ["event_date"])
-        counts = self._seen_on(days).groupBy(*self.counts.keys).count()
-        self.counts.upsert(batch, counts.withColumnRenamed("count", "unique_events"))
-
-    def _seen_on(self, days: list[date]) -> DataFrame:
-        seen = self.warehouse.read(self._SEEN, self._SEEN_SCHEMA)
-        return seen.where(F.col("event_date").isin(days))
+        known = self.seen.read(before=batch, matching=unseen)
+        if known is not None:
+            unseen = unseen.join(known, self.seen.keys, "left_anti")
+        self.seen.upsert(batch, unseen)
+        cell = ["event_date", "event_type"]
+        added = self.seen.upserted(batch).select(*cell, F.lit(1).alias("unique_events"))
+        self.counts.write(batch, add_up(self.counts.latest(before=batch), added, cell))
 
 
 class FeedQuality(AggregateJob):
@@ -90,6 +80,9 @@ class FeedQuality(AggregateJob):
     keys = ("hour_start",)
     late_after_seconds = HOUR
 
+    def part(self, path: str) -> Column:
+        return week_index("hour_start")
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         happened, received = F.col("happened_at"), F.col("received_at")
         faults = {

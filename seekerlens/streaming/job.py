@@ -1,18 +1,15 @@
 """What all streaming jobs share: the landing folder, saved progress, and backfilling."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seekerlens.sources.batched import KeyedTable
+from seekerlens.sources.batched import KeyedTable, hash_bucket
 from seekerlens.sources.warehouse import Warehouse
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_partitions_lock = Lock()
 
 
 class StreamJob(ABC):
@@ -45,28 +42,25 @@ class StreamJob(ABC):
         when they have read all that has landed. Spark does not fit a stream's partitions to its
         data, but keeps the session's number from the first start on; `max_partitions` lowers it.
         """
-        reader = self.spark.readStream.schema(self.input_schema)
+        reader = _own_session(self.spark, max_partitions).readStream.schema(self.input_schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         sinks = self.sinks(reader.parquet(landing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _partitions_limited(self.spark, max_partitions):
-            return [
-                sink.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
-                for name, sink in sinks.items()
-            ]
-
-    def catch_up(self, landing: str, max_files: int | None = None) -> None:
+        return [
+            sink.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
+            for name, sink in sinks.items()
+        ]
+
+    def catch_up(
+        self, landing: str, max_files: int | None = None, max_partitions: int | None = None
+    ) -> None:
         """Process all that has landed since the last run, and return."""
-        wait_for(self.start(landing, max_files=max_files))
+        wait_for(self.start(landing, max_files=max_files, max_partitions=max_partitions))
 
     def backfill(self, batches: Sequence[DataFrame]) -> DataFrame:
-        """Land recorded batches one by one, resuming the stream for each, and return the result.
-
-        The stream gets a partition per core or, if those are more, per split of the recording.
-        """
-        splits = (batch.rdd.getNumPartitions() for batch in batches)
-        partitions = max(self.spark.sparkContext.defaultParallelism, *splits)
+        """Land recorded batches one by one, resuming the stream for each, and return the result."""
+        partitions = partitions_for(batches)
         inbox = Warehouse(self.spark, self.root)
         for batch in batches:
             inbox.append("landing", batch)
@@ -81,7 +75,12 @@ class AggregateJob(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/aggregate", self.keys)
+        path = f"{root}/aggregate"
+        self.table = KeyedTable(spark, path, self.keys, self.part(path))
+
+    def part(self, path: str) -> Column:
+        """What the table at `path` is partitioned by: unless overridden, a bucket of the user."""
+        return hash_bucket(self.spark, path, "user_id")
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -106,6 +105,12 @@ class AggregateJob(StreamJob):
         self.after_batch(batch)
 
 
+def partitions_for(recording: Sequence[DataFrame]) -> int:
+    """Partitions for a stream's state: one per core or, if those are more, per split of a frame."""
+    cores = recording[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, *(frame.rdd.getNumPartitions() for frame in recording))
+
+
 def wait_for(queries: list[StreamingQuery]) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     try:
@@ -117,13 +122,12 @@ def wait_for(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def _partitions_limited(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's shuffle partitions while starting queries, which copy its settings."""
-    with _partitions_lock:
-        usual = int(spark.conf.get(_PARTITIONS_SETTING))
-        spark.conf.set(_PARTITIONS_SETTING, min(usual, limit or usual))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)
+def _own_session(spark: SparkSession, max_partitions: int | None) -> SparkSession:
+    """A session with the settings of `spark`, so that fewer partitions affect nobody else."""
+    if not max_partitions or max_partitions >= int(spark.conf.get(_PARTITIONS_SETTING)):
+        return spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(_PARTITIONS_SETTING, max_partitions)
+    return session

@@ -4,7 +4,7 @@ Totals are not recounted after a batch. What the changed users contributed befor
 what they contribute now is put in, which also takes steps back when a late event breaks an order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seekerlens.operators.funnel import (
@@ -67,6 +67,9 @@ class WeeklyActiveApplicants(AggregateJob):
         super().__init__(spark, root)
         self.weeks = BatchFolders(spark, f"{root}/weekly_counts")
 
+    def part(self, path: str) -> Column:
+        return F.replace("event_week", F.lit("-"))
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return user_weeks(timed(stage_events(stream)))
 

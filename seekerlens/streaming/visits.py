@@ -1,14 +1,14 @@
 """Visits: stretches of a user's activity without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seekerlens.functions.labels import is_type
-from seekerlens.functions.times import MINUTE, seconds_between
+from seekerlens.functions.times import MINUTE, seconds_between, week_index
 from seekerlens.operators.staging import stage_events, timed
 from seekerlens.plans.lineage import cached
-from seekerlens.plans.rollup import Measure, event_count, measured
+from seekerlens.plans.rollup import Measure, event_count, measured, merged
 from seekerlens.sources import schemas
 from seekerlens.sources.batched import DELETED, KeyedTable
 from seekerlens.streaming.job import StreamJob
@@ -16,11 +16,14 @@ from seekerlens.vocabulary import JOB_APPLY, RECRUITER_EVENTS
 
 
 class UserVisits(StreamJob):
-    """Keeps one row per visit, open ones included, and joins visits that a late event bridges.
+    """Keeps all visits, open ones included, and joins visits that a late event bridges.
 
     Spark's session windows would need a watermark, and would sort an account's events in one task.
     Here a batch is first reduced to one piece per user and half hour, as no pause that ends a
     visit fits inside that. A user has at most 48 pieces or visits a day, however busy they are.
+
+    Visits are stored by week, so a batch opens only the weeks of its events. One that runs over
+    the end of a week is stored as two rows, which `result` joins.
     """
 
     input_schema = schemas.DELIVERIES
@@ -28,7 +31,8 @@ class UserVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.visits = KeyedTable(spark, f"{root}/visits", ["user_id", "started_at"])
+        keys = ["user_id", "week", "started_at"]
+        self.visits = KeyedTable(spark, f"{root}/visits", keys, F.col("week"))
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         actions = timed(stage_events(stream).where(~is_type(*RECRUITER_EVENTS)))
@@ -36,16 +40,45 @@ class UserVisits(StreamJob):
         return {"visits": needed.writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame | None:
-        return self.visits.read()
+        stored = self.visits.read()
+        if stored is None:
+            return None
+        numbered = self._numbered(stored, ["user_id"], F.col("started_at"))
+        return numbered.groupBy("user_id", "visit").agg(*merged(_measures())).drop("visit")
 
     def _merge(self, actions: DataFrame, batch: int) -> None:
         stretch = F.floor(F.unix_seconds("created_at") / self.max_pause_seconds).alias("stretch")
-        arrived = actions.groupBy("user_id", stretch).agg(*measured(_measures())).drop("stretch")
-        with cached(arrived.withColumn("is_stored", F.lit(False))) as pieces:
-            known = self.visits.read(before=batch, matching=pieces.select("user_id"))
+        arrived = (
+            actions.groupBy("user_id", week_index("created_at").alias("week"), stretch)
+            .agg(*measured(_measures()), F.lit(False).alias("is_stored"))
+            .drop("stretch")
+        )
+        with cached(arrived) as pieces:
+            known = self.visits.read(before=batch, matching=pieces.select("user_id", "week"))
             if known is not None:
                 pieces = pieces.unionByName(known.withColumn("is_stored", F.lit(True)))
-            self.visits.upsert(batch, _changed_visits(pieces, self.max_pause_seconds))
+            self.visits.upsert(batch, self._changed_visits(pieces))
+
+    def _changed_visits(self, pieces: DataFrame) -> DataFrame:
+        """The visits that have a new piece, and a deletion for each stored one they swallowed."""
+        is_stored, opens = F.col("is_stored"), F.col("opens")
+        visit = Window.partitionBy("user_id", "week", "visit")
+        _, *measures = _measures()
+        totals = {name: combine(name).over(visit) for name, combine, _ in measures}
+        return (
+            self._numbered(pieces, ["user_id", "week"], F.col("started_at"), is_stored.desc())
+            .withColumns({"is_changed": F.bool_or(~is_stored).over(visit), **totals})
+            .where(F.col("is_changed") & (opens | is_stored))
+            .select(*self.visits.keys, *totals, (~opens).alias(DELETED))
+        )
+
+    def _numbered(self, pieces: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+        """Add whether each piece `opens` a visit, and the number of its `visit` within `keys`."""
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        paused = seconds_between(busy_until, "started_at") > self.max_pause_seconds
+        marked = pieces.withColumn("opens", F.coalesce(paused, F.lit(True)))
+        return marked.withColumn("visit", F.count_if("opens").over(in_order))
 
 
 def _measures() -> list[Measure]:
@@ -55,25 +88,3 @@ def _measures() -> list[Measure]:
         event_count("event_count"),
         event_count("job_applies", is_type(JOB_APPLY)),
     ]
-
-
-def _changed_visits(pieces: DataFrame, max_pause_seconds: int) -> DataFrame:
-    """The visits that have a new piece, and a deletion for each stored visit that one swallowed."""
-    is_stored, opens = F.col("is_stored"), F.col("opens")
-    in_order = Window.partitionBy("user_id").orderBy("started_at", is_stored.desc())
-    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    paused = seconds_between(busy_until, "started_at") > max_pause_seconds
-    visit = Window.partitionBy("user_id", "visit")
-    _, *totals = _measures()
-    return (
-        pieces.withColumn("opens", F.coalesce(paused, F.lit(True)))
-        .withColumn("visit", F.count_if(opens).over(in_order))
-        .withColumns(
-            {
-                "is_changed": F.bool_or(~is_stored).over(visit),
-                **{name: combine(name).over(visit) for name, combine, _ in totals},
-            }
-        )
-        .where(F.col("is_changed") & (opens | is_stored))
-        .select("user_id", "started_at", *(total.name for total in totals), (~opens).alias(DELETED))
-    )

@@ -50,10 +50,10 @@ def test_appending_touches_only_months_with_unseen_events(spark, warehouse):
     )
     table = AppendedEvents(warehouse)
     table.start_from(raw(spark, [known, known]))
-    at_the_start = data_files(warehouse.root)
+    at_the_start = data_files(warehouse.path(table.TABLE))
     for number in (0, 0, 1):
         table.merge(number, batch)
-    changed = data_files(warehouse.root) ^ at_the_start
+    changed = data_files(warehouse.path(table.TABLE)) ^ at_the_start
     assert [path.parent.name for path in changed] == ["event_month=2024-02"]
     assert rows(table.read(), "event_month") == [("2024-01",), ("2024-01",), ("2024-02",)]
 
@@ -84,3 +84,26 @@ def test_a_late_event_moves_a_user_to_an_earlier_cohort(spark, warehouse):
         ("2024-01", 1, None, 1, None, 2, None, 50.0),
         ("2024-03", 0, 1, None, 1, None, 100.0, None),
     ]
+
+
+@pytest.mark.parametrize("stopped_at", ["append", "stamp"])
+def test_an_append_that_was_stopped_is_finished_once(spark, warehouse, monkeypatch, stopped_at):
+    def arrival(user):
+        return feed(spark, [delivery(1, "2024-05-01", event(user, "signup", "2024-04-30"))])
+
+    AppendedEvents(warehouse).start_from(raw(spark, [event("u", "signup", "2024-01-05")]))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(warehouse, stopped_at, None)
+        AppendedEvents(warehouse).merge(0, arrival("v"))
+    AppendedEvents(warehouse).merge(1, arrival("v").union(arrival("w")))
+    assert rows(AppendedEvents(warehouse).read(), "user_id") == [("u",), ("v",), ("w",)]
+
+
+def test_a_delivery_that_a_later_log_includes_is_not_doubled(spark, warehouse):
+    logged, first, second = (event(user, "signup", "2024-04-30") for user in "uvw")
+    table = AppendedEvents(warehouse)
+    table.start_from(raw(spark, [logged]))
+    table.merge(0, feed(spark, [delivery(1, "2024-05-01", first), delivery(2, "2024-05-01", second)]))
+    assert rows(table.rebuild(raw(spark, [first])), "user_id") == [("v",), ("w",)]
+    table.merge(1, feed(spark, [delivery(3, "2024-05-02", logged), delivery(4, "2024-05-02", first)]))
+    assert rows(table.read(), "user_id") == [("u",), ("v",), ("w",)]
