@@ -6,14 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from seekerlens.incremental.events import AppendedEvents, batch_label, last_batch_in
 from seekerlens.jobs.steps import step
-from seekerlens.operators import funnel, ghosting, kpis, retention, trend, users, value
+from seekerlens.operators import funnel, ghosting, kpis, retention, user_days, users, value
 from seekerlens.operators.conversion_time import time_to_convert
 from seekerlens.operators.dropouts import dropout_profiles
 from seekerlens.operators.staging import stage_events
-from seekerlens.plans.concurrency import concurrently
+from seekerlens.plans.concurrency import in_dependency_order
 from seekerlens.rules import DEFAULT_RULES, Rules
-from seekerlens.sources import schemas
 from seekerlens.sources.warehouse import Warehouse
 
 # The names of the published tables, by subject.
@@ -43,14 +43,15 @@ COHORT_TABLES = (
 )
 ALL_TABLES = ("stg_events", *FUNNEL_TABLES, *USER_TABLES, *COHORT_TABLES, "cohort_retention_health")
 
+# The events rolled up to users and days. It is the only table that reads the events.
+ROLLUP_TABLE = "user_days"
+
 
 class Mart(NamedTuple):
     """How a table is built: `build` is called with the tables named in `inputs`."""
 
     inputs: list[str]
     build: Callable[..., DataFrame]
-    partition_by: tuple[str, ...] = ()
-    schema: str | None = None
 
 
 def lineage(rules: Rules = DEFAULT_RULES) -> dict[str, Mart]:
@@ -64,23 +65,24 @@ def lineage(rules: Rules = DEFAULT_RULES) -> dict[str, Mart]:
         return partial(operator, rules=rules)
 
     return {
-        "stg_events": Mart(["raw_events"], stage_events, ("event_month",), schemas.STAGED_EVENTS),
-        "funnel_base": Mart(["stg_events"], funnel.funnel_first_touch),
+        "stg_events": Mart(["raw_events"], stage_events),
+        "user_days": Mart(["stg_events"], user_days.user_days),
+        "funnel_base": Mart(["user_days"], user_days.funnel_first_touch),
         "funnel_time_to_convert": Mart(["funnel_base"], time_to_convert),
         "funnel_ordered": Mart(["funnel_base"], funnel.funnel_step_order),
         "funnel_strict": Mart(["funnel_base"], _funnel_strict),
         "funnel_metrics": Mart(["funnel_base"], _funnel_metrics),
         "funnel_dropout_profiles": Mart(["funnel_base"], dropout_profiles),
-        "user_summary": Mart(["stg_events"], ruled(users.user_summary)),
+        "user_summary": Mart(["user_days"], ruled(user_days.user_summary)),
         "kpi_summary": Mart(["user_summary"], ruled(kpis.kpi_summary)),
         "ghosting_churn_matrix": Mart(["user_summary"], ruled(ghosting.ghosting_churn_matrix)),
-        "north_star_metric": Mart(["stg_events"], _north_star),
+        "north_star_metric": Mart(["user_days"], user_days.north_star_trend),
         "ltv_proxy": Mart(["user_summary"], ruled(value.user_ltv)),
         "ltv_cac_summary": Mart(["user_summary"], ruled(_value_against_cost)),
         "aarrr_summary": Mart(["user_summary"], ruled(kpis.aarrr_summary)),
         "platform_health_score": Mart(["kpi_summary"], ruled(kpis.platform_health)),
         "user_cohorts": Mart(["user_summary"], retention.user_cohorts),
-        "cohort_activity": Mart(["stg_events"], retention.cohort_activity),
+        "cohort_activity": Mart(["user_days"], user_days.cohort_activity),
         "cohort_retention": Mart(["cohort_activity"], retention.cohort_retention),
         "behavioral_cohort_retention": Mart(["cohort_activity", "user_summary"], _by_behavior),
         "cohort_retention_health": Mart(["cohort_retention"], retention.retention_health),
@@ -97,27 +99,28 @@ def write_marts(
     """Publish `tables`, and whatever lies between them and the `given` inputs. Returns all of it.
 
     `given` usually holds ``raw_events`` or ``stg_events``. Earlier versions are replaced, except
-    that a table which an attempt with the same `resume_key` finished is kept as it is.
+    that a table which an attempt with the same `resume_key` finished is kept as it is. Deliveries
+    that the warehouse has accepted are staged together with ``raw_events``.
     """
-    marts = lineage(rules)
-    ready = dict(given)
+    marts, events, ready = lineage(rules), AppendedEvents(warehouse), dict(given)
 
     def publish(table: str) -> DataFrame:
-        mart = marts[table]
+        labels = [resume_key] if resume_key else []
+        if resume_key and resume_key in warehouse.labels(table):
+            return events.read() if table == events.TABLE else warehouse.read(table)
+        inputs = [ready[name] for name in marts[table].inputs]
+        if table == events.TABLE:
+            return events.rebuild(*inputs, labels)
+        if table == ROLLUP_TABLE:
+            labels.append(batch_label(last_batch_in(warehouse, events.TABLE)))
+        return warehouse.publish(table, marts[table].build(*inputs), labels=labels)
+
+    def run(table: str) -> None:
         with step(table):
-            if resume_key and warehouse.is_stamped(table, resume_key):
-                return warehouse.read(table, mart.schema)
-            rows = mart.build(*(ready[name] for name in mart.inputs))
-            published = warehouse.publish(table, rows, mart.partition_by)
-            if resume_key:
-                warehouse.stamp(table, resume_key)
-            return published
-
-    waiting = _with_ancestors(tables, marts, given)
-    while waiting:
-        buildable = [table for table in sorted(waiting) if waiting.isdisjoint(marts[table].inputs)]
-        ready.update(concurrently(warehouse.spark, publish, buildable))
-        waiting.difference_update(buildable)
+            ready[table] = publish(table)
+
+    needs = {table: marts[table].inputs for table in sorted(_with_ancestors(tables, marts, given))}
+    in_dependency_order(warehouse.spark, run, needs)
     return ready
 
 
@@ -143,9 +146,5 @@ def _value_against_cost(summary: DataFrame, rules: Rules) -> DataFrame:
     return value.ltv_cac_summary(value.user_ltv(summary, rules))
 
 
-def _north_star(events: DataFrame) -> DataFrame:
-    return trend.north_star_trend(trend.weekly_active_applicants(events))
-
-
 def _by_behavior(activity: DataFrame, summary: DataFrame) -> DataFrame:
     return retention.behavioral_retention(activity, users.behavior_groups(summary))

@@ -19,15 +19,16 @@ class RefreshStopped(Exception):
 
 
 def full_refresh(
-    exports: CsvExports, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+    exports: CsvExports, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
     """Replace the raw table and all derived tables from CSV exports, and log the run.
 
     Returns the row count of each table. The first step that fails ends the run, which is then
-    logged as failed, with a `StepFailedError` that names the step.
+    logged as failed, with a `StepFailedError` that names the step. With `strict`, a rejected file
+    or an empty load is such a failure, and no table is replaced.
     """
-    tables = _refresh(lambda: load_exports(exports, warehouse), warehouse, rules)
-    return row_counts(warehouse.spark, tables)
+    tables = _refresh(lambda: load_exports(exports, warehouse, strict), warehouse, rules)
+    return row_counts(warehouse.spark, {name: tables[name] for name in ("raw_events", *ALL_TABLES)})
 
 
 def rebuild_marts(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seekerlens import vocabulary as v
 from seekerlens.functions.rounding import mean_of_rounded, ratio, to_units
 from seekerlens.functions.times import DAY, MINUTE, seconds_between
+from seekerlens.plans.lineage import materialize
 
 _SECONDS_PER_UNIT = {"mins": MINUTE, "days": DAY}
 
@@ -64,7 +65,7 @@ def time_to_convert_trimmed(gaps: DataFrame, quantile: float = 0.95) -> DataFram
 
     Only users who signed up after their first session count.
     """
-    minutes = _minutes(gaps)
+    minutes = materialize(_minutes(gaps))
     limits = (
         _kept_values(minutes, quantile).groupBy("transition").agg(F.max("minutes").alias("limit"))
     )

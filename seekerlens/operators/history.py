@@ -1,13 +1,15 @@
 """The indicators and segments as they stood in the past."""
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import astuple
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import flag
 from seekerlens.functions.rounding import pct_within
 from seekerlens.functions.times import DAY, add_seconds, monday_of, utc_date
 from seekerlens.operators.kpis import HEALTH_INPUTS, health_score, kpi_contributions, kpi_rates
-from seekerlens.operators.staging import latest_time, timed
+from seekerlens.operators.staging import timed
 from seekerlens.operators.users import activity_measures, outcome_flags, user_scores
 from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import event_count, measured, per_user
@@ -51,10 +53,23 @@ def weekly_health_history(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def segment_migration(events: DataFrame, days: int = 28, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Count users by their engagement segment `days` ago and now; newcomers were in ``none``."""
-    cutoff = add_seconds(latest_time(events), -days * DAY)
-    marked = timed(events).withColumn("is_early", F.col("created_at") <= cutoff)
-    users = per_user(marked, [event_count("early", F.col("is_early")), event_count("events")])
+    """Count users by their engagement segment `days` ago and now; newcomers were in ``none``.
+
+    No segment lies above the high one, so only as many of a user's first events matter as that
+    takes. Spark keeps so many per user and task ahead of the shuffle, and the same single scan
+    observes the time of the last event.
+    """
+    log = Observation()
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("created_at"))
+    firsts = materialize(
+        timed(events)
+        .select("user_id", "created_at")
+        .observe(log, F.unix_seconds(F.max("created_at")).alias("now"))
+        .withColumn("place", place)
+        .where(F.col("place") <= max(*astuple(rules.engagement), 1))
+    )
+    is_early = F.unix_seconds("created_at") <= (log.get["now"] or 0) - days * DAY
+    users = per_user(firsts, [event_count("early", is_early), event_count("events")])
     before = F.when(F.col("early") == 0, "none").otherwise(rules.engagement.segment("early"))
     now = rules.engagement.segment("events")
     return (

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from seekerlens import vocabulary as v
 from seekerlens.functions.labels import first_match, is_set, is_type
-from seekerlens.functions.times import HOUR, add_seconds
-from seekerlens.operators.journeys import journey_entries
-from seekerlens.operators.staging import latest_time
+from seekerlens.functions.times import HOUR, add_seconds, utc_date
+from seekerlens.operators.staging import extract_with_clock
 from seekerlens.operators.users import activity_measures, outcome_flags, user_recency
 from seekerlens.operators.value import VALUE, with_value
 from seekerlens.plans.lineage import materialize
@@ -24,11 +23,11 @@ def application_followups(events: DataFrame) -> DataFrame:
 
     Invites name no application, so one can answer several. One exactly at the mark is in time.
     """
-    entries = journey_entries(events.where(is_type(v.JOB_APPLY, v.INTERVIEW_INVITE)))
+    entries, now = extract_with_clock(events, [v.JOB_APPLY, v.INTERVIEW_INVITE], ["user_id"])
     is_invite = is_type(v.INTERVIEW_INVITE)
     # Walking back in time, an application precedes an invite of the same second and so misses it.
     answered = with_running(
-        entries,
+        entries.withColumn("event_date", utc_date("created_at")),
         "next_invite_at",
         MIN,
         F.when(is_invite, F.col("created_at")),
@@ -43,7 +42,7 @@ def application_followups(events: DataFrame) -> DataFrame:
         due.append(((mark <= F.col("now")) & (invite.isNull() | (invite > mark))).alias(name))
     return (
         answered.where(~is_invite)
-        .withColumn("now", latest_time(events))
+        .withColumn("now", now)
         .select("user_id", F.col("created_at").alias("applied_at"), invite, *due)
     )
 

@@ -13,7 +13,8 @@ from seekerlens.functions.labels import ColumnOrName, band
 from seekerlens.functions.rounding import difference, mean_of_rounded, pct
 from seekerlens.functions.times import month_label, utc_date, week_label, weeks_between
 from seekerlens.operators.staging import timed
-from seekerlens.plans.rollup import Measure, measured
+from seekerlens.operators.users import activity_measures, behavior_group
+from seekerlens.plans.rollup import Measure, measured, merged
 
 MAX_WEEK = 11
 
@@ -113,6 +114,19 @@ def behavioral_retention(
     return with_retention_rate(cells, "behavior_group", "group_size")
 
 
+def behavioral_retention_of_events(events: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
+    """`behavioral_retention` from one scan: groups and weeks come out of the same user-days."""
+    week = F.when(F.col("week_number") <= max_week, F.col("week_number"))
+    user_weeks = (
+        daily_measures(events, activity_measures())
+        .groupBy("user_id")
+        .agg(*merged(activity_measures()), F.collect_set(week).alias("weeks"))
+        .select(behavior_group(), F.explode_outer("weeks").alias("week_number"))
+    )
+    cells = _count_users(user_weeks, "behavior_group")
+    return with_retention_rate(cells, "behavior_group", "group_size")
+
+
 def retention_health(retention: DataFrame) -> DataFrame:
     """One row per cohort: four weeks' rates, a label by week 4, and the decay since week 1."""
     rates = (F.max(_rate_in(week)).alias(f"week{week}_retention") for week in HEALTH_WEEKS)

@@ -22,6 +22,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
 # A frequent-items sketch that tracks m users miscounts by at most this many times rows / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# The sketches of all input tasks are merged in so many groups first, so that the last merge reads
+# at most that many.
+MERGE_GROUPS = 1024
+
 
 def approx_weekly_applicants(events: DataFrame) -> DataFrame:
     """Estimate each week's searchers, applicants, and users who did both or either."""
@@ -140,11 +144,16 @@ def approx_heavy_users(
         raise ValueError("The error must be positive and less than half of the minimum share.")
     most_that_qualify = math.ceil(1 / (min_share - 2 * error))
     tracked = max(math.ceil(_FREQUENT_ITEMS_ERROR / error), most_that_qualify)
-    top = F.call_function(
-        "approx_top_k", F.col("user_id"), F.lit(most_that_qualify), F.lit(tracked)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", F.col("merged"), F.lit(most_that_qualify))
     return (
-        events.agg(top.alias("top"), F.count("*").alias("all_events"))
+        events.select("user_id", (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("merged"), F.sum("events").alias("all_events"))
+        .withColumn("top", top)
         .select(F.inline("top").alias("user_id", "estimated_events"), "all_events")
         .where(F.col("estimated_events") >= (min_share - error) * F.col("all_events"))
     )

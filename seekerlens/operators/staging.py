@@ -1,5 +1,6 @@
 """From the raw text log to typed events, and checks on what that step kept and dropped."""
 
+from collections.abc import Sequence
 from functools import cache, reduce
 from operator import and_
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import clean_label, is_type
 from seekerlens.functions.times import month_label, parse_time, utc_date, week_label
+from seekerlens.plans.lineage import materialize
 from seekerlens.sources.schemas import EVENT_COLUMNS
 from seekerlens.vocabulary import KNOWN_EVENT_TYPES, USUAL_DEVICES, USUAL_SOURCES
 
@@ -40,9 +42,10 @@ def with_calendar(events: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """The events whose time was readable."""
-    # A plain filter would be pushed below staging, where it parses every time a second time.
-    fenced = events.withColumn("created_at", F.explode(F.array("created_at")))
-    return fenced.where(F.col("created_at").isNotNull())
+    # A plain filter would be pushed below staging, where it parses every time a second time. Only
+    # this one test is fenced off by a generator, so filters on the time still reach a stored table.
+    readable = F.explode(F.array(F.col("created_at").isNotNull()))
+    return events.withColumn("_readable", readable).where("_readable").drop("_readable")
 
 
 def latest_time(events: DataFrame) -> Column:
@@ -50,6 +53,24 @@ def latest_time(events: DataFrame) -> Column:
     return events.agg(F.max("created_at")).scalar()
 
 
+def extract_with_clock(
+    events: DataFrame, types: Sequence[str], columns: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The distinct timed events of some `types`, and the `latest_time` of all, from one scan.
+
+    The extract has `event_type`, `created_at` and `columns`. All other events collapse into one
+    row, which only keeps the clock.
+    """
+    wanted = is_type(*types)
+    keys = [F.when(wanted, F.col(name)).alias(name) for name in ("event_type", *columns)]
+    reduced = materialize(
+        events.groupBy(*keys, F.when(wanted, F.col("created_at")).alias("_time"))
+        .agg(F.max("created_at").alias("created_at"))
+        .drop("_time")
+    )
+    return reduced.dropna(subset=["event_type", "created_at"]), latest_time(reduced)
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that staging drops, unchanged, with the null fields named in `missing_columns`."""
     _check_columns(raw)

@@ -35,8 +35,13 @@ def weekly_active_applicants(
     events: DataFrame, search: str = JOB_SEARCH, apply: str = JOB_APPLY
 ) -> DataFrame:
     """Per week, the distinct users who did both, who searched, who applied and who did either."""
+    return weekly_totals(user_weeks(events, search, apply))
+
+
+def weekly_totals(weeks: DataFrame) -> DataFrame:
+    """Add up the rows of `user_weeks` to each week's counts."""
     counts = (F.sum(value).alias(name) for name, value in weekly_contributions().items())
-    return user_weeks(events, search, apply).groupBy("event_week").agg(*counts)
+    return weeks.groupBy("event_week").agg(*counts)
 
 
 def north_star_trend(weekly: DataFrame, mean_weeks: int = 4) -> DataFrame:

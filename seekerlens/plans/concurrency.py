@@ -1,7 +1,8 @@
 """Running independent Spark jobs at once, so that small ones fill the gaps of large ones."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +24,22 @@ def concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: call.result() for item, call in calls.items()}
+
+
+def in_dependency_order(
+    spark: SparkSession, action: Callable[[Item], None], needs: Mapping[Item, Iterable[Item]]
+) -> None:
+    """Call `action` for each key of `needs` as soon as the keys that it needs are done.
+
+    After an error nothing more is started, and it is raised once the running calls have ended.
+    """
+    order = TopologicalSorter({item: needs.keys() & needs[item] for item in needs})
+    order.prepare()
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = {}
+        while order.is_active():
+            for item in order.get_ready():
+                running[pool.submit(inheritable_thread_target(spark)(action), item)] = item
+            for call in wait(running, return_when=FIRST_COMPLETED).done:
+                call.result()
+                order.done(running.pop(call))

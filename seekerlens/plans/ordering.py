@@ -1,12 +1,17 @@
 """Running totals and row numbers that never put all rows of one key into one task."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import ColumnOrName
+from seekerlens.plans.lineage import materialize
+
+# A monotonically increasing id holds the row within its partition in so many low bits.
+_ROW_BITS = 33
 
 
 class Fold(NamedTuple):
@@ -65,8 +70,21 @@ def with_position(
 ) -> DataFrame:
     """Number the rows of each key from 1 in `order`, which must have no ties.
 
-    The rows are cut into ranges of similar size, so a list of any length is numbered in parallel.
+    The rows are sorted in ranges of similar size and stored, right away. Only the size of each
+    range is fetched, so a list of any length is numbered in parallel.
     """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    numbered = with_running(ranges, name, SUM, F.lit(1), keys=keys, slice_by="_range", order=order)
-    return numbered.drop("_range")
+    in_ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    stored = materialize(in_ranges.withColumn(name, F.monotonically_increasing_id()))
+    in_range = F.col(name) % (1 << _ROW_BITS)
+    range_number = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(range_number).count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[range_number]
+    numbered = stored.withColumn(name, first + in_range)
+    if not keys:
+        return numbered
+    # As a struct, a null key equals itself.
+    keyed = numbered.withColumn("_key", F.struct(*keys))
+    before = keyed.groupBy("_key").agg((F.min(name) - 1).alias("_before"))
+    position = (F.col(name) - F.col("_before")).alias(name)
+    return keyed.join(before, "_key").select(*rows.columns, position)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seekerlens.operators import decay, first_week, retention, users, value
+from seekerlens.operators import decay, first_week, retention, value
 from seekerlens.queries import inputs
 
 
@@ -23,9 +23,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavioral_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare weekly retention between users who were answered, ghosted, or never applied."""
-    events = inputs.events(spark, data_dir)
-    groups = users.behavior_groups(users.user_activity(events, dimensions=()))
-    return retention.behavioral_retention(retention.cohort_activity(events), groups)
+    return retention.behavioral_retention_of_events(inputs.events(spark, data_dir))
 
 
 def retention_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 """What the operators ask of a cluster: how often they scan, what they read, and how they group."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from datetime import datetime
 
 import pytest
 
 from seekerlens.jobs.marts import write_marts
 from seekerlens.operators import funnel, growth, journeys, outreach, retention, trend, value
+from seekerlens.operators.conversion_time import time_to_convert, time_to_convert_trimmed
 from seekerlens.operators.first_week import activation_threshold_scan
-from seekerlens.operators.staging import dedupe_events
-from seekerlens.operators.users import user_activity, user_summary
-from seekerlens.plans.joins import not_yet_in
+from seekerlens.operators.history import segment_migration
+from seekerlens.operators.sketches import approx_heavy_users
+from seekerlens.operators.staging import dedupe_events, timed
+from seekerlens.operators.users import user_activity, user_lifecycle_as_of, user_summary
 from seekerlens.queries import inputs
-from tests.support import settings
+from tests.support import plan_of
 
 SINGLE_SCAN = [
     dedupe_events,
@@ -36,12 +37,6 @@ def events(spark, sample_dir):
     return write_marts(inputs.new_warehouse(spark), given, ["stg_events"])["stg_events"]
 
 
-def plan_of(frame, mode="simple"):
-    with redirect_stdout(StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("operator", SINGLE_SCAN)
 def test_one_scan_without_joins_or_python(events, operator):
     plan = plan_of(operator(events))
@@ -88,9 +83,37 @@ def test_the_reengagement_list_is_not_numbered_in_one_task(spark, events, wareho
     assert "SinglePartition" not in plan_of(outreach.reengagement_list(users))
 
 
-def test_a_small_batch_narrows_the_stored_table_ahead_of_any_shuffle(spark, events):
-    batch = spark.range(3).selectExpr("string(id) AS event_id")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        plan = plan_of(not_yet_in(events, batch, ["event_id"]))
-    next_to_the_scan = plan.partition("FileScan")[0].rpartition("Exchange")[2]
-    assert re.search("BroadcastHashJoin .* LeftSemi", next_to_the_scan)
+def test_a_time_filter_on_timed_events_reaches_the_files(events):
+    recent = timed(events).where("created_at > timestamp'2025-01-01'")
+    assert re.search(r"PushedFilters: .*GreaterThan\(created_at", plan_of(recent, "formatted"))
+
+
+def test_a_past_status_opens_no_later_month(events):
+    plan = plan_of(user_lifecycle_as_of(events, datetime(2025, 1, 15)), "formatted")
+    assert re.search(r"PartitionFilters: .*event_month#\d+ <= 2025-01", plan)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda events: time_to_convert_trimmed(time_to_convert(funnel.funnel_first_touch(events))),
+        outreach.application_followups,
+        segment_migration,
+        retention.behavioral_retention_of_events,
+    ],
+)
+def test_all_jobs_of_an_operator_together_read_each_event_once(spark, events, operator):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    operator(events.mapInArrow(counted, events.schema)).collect()
+    assert seen.value == events.count()
+
+
+def test_sketches_of_heavy_users_are_merged_in_two_levels(events):
+    plan = plan_of(approx_heavy_users(events))
+    assert re.search(r"(?s)approx_top_k_combine.*Exchange hashpartitioning\(group.*accumulate", plan)

@@ -91,10 +91,12 @@ def test_weekly_return_rates(events):
         assert rate == 100 * returned / base
 
 
-def test_heavy_users(events):
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_heavy_users(events, monkeypatch, partitions):
+    monkeypatch.setattr(sketches, "MERGE_GROUPS", 7)
     counts = Counter(record["user_id"] for record in records(events.select("user_id")))
     total = counts.total()
-    found = rows(sketches.approx_heavy_users(events))
+    found = rows(sketches.approx_heavy_users(events.repartition(partitions)))
     assert {user for user, n in counts.items() if n >= total / 200} <= {row[0] for row in found}
     for user, estimate, all_events in found:
         assert counts[user] >= 0.004 * total
