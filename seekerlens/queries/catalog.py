@@ -1,8 +1,7 @@
-"""Finding the queries by name, and the SQL that defines their results."""
+"""Finding the queries by name."""
 
 import inspect
 from collections.abc import Callable
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +9,7 @@ from seekerlens.queries import (
     cohorts,
     estimates,
     funnels,
+    hiring,
     indicators,
     ingest,
     lifecycle,
@@ -19,11 +19,7 @@ from seekerlens.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, publishing, funnels, lifecycle, indicators, cohorts, live, estimates)
-
-# A SQL file names the definitions that it reads on lines with this prefix. An entry
-# ``table=definition`` makes the entries after it read that definition in place of an input table.
-_USES = "-- uses:"
+_MODULES = (ingest, publishing, funnels, lifecycle, indicators, cohorts, hiring, live, estimates)
 
 
 def all_queries() -> dict[str, Query]:
@@ -36,22 +32,3 @@ def all_queries() -> dict[str, Query]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
-
-
-def sql_definition(name: str) -> str:
-    """One DuckDB statement over the input tables, from ``sql/<name>.sql`` and the files it uses."""
-    clauses = ",\n".join(f"{used} AS (\n{text})" for used, text in _with_inputs(name).items())
-    return f"WITH {clauses}\nSELECT * FROM {name}"
-
-
-def _with_inputs(name: str) -> dict[str, str]:
-    if "=" in name:
-        table, stand_in = name.split("=")
-        return {table: f"FROM {stand_in}"}
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    texts = {}
-    for line in text.splitlines():
-        if line.startswith(_USES):
-            for used in line.removeprefix(_USES).split():
-                texts.update(_with_inputs(used))
-    return {**texts, name: text}

@@ -1,8 +1,12 @@
 """Approximate answers from sketches and samples, and learned models."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seekerlens.jobs import summaries
 from seekerlens.models import activation, churn, clusters, lifetime_value, odds, reach, uplift
+from seekerlens.models.recommendations import recommend_jobs
 from seekerlens.operators import sketches
 from seekerlens.operators.users import user_summary
 from seekerlens.plans.lineage import new_work_folder
@@ -16,16 +20,16 @@ def approx_weekly_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and estimate daily, 7-day and 30-day active users from them."""
-    daily = sketches.daily_user_sketches(inputs.events(spark, data_dir))
-    stored = inputs.new_warehouse(spark).publish("daily_user_sketches", daily)
-    return sketches.rolling_active_users(stored)
+    warehouse = inputs.new_warehouse(spark)
+    summaries.store_daily_sketches(inputs.events(spark, data_dir), warehouse)
+    return summaries.rolling_active_users(warehouse)
 
 
 def approx_weekly_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per week and estimate from them who is back 1 to 11 weeks later."""
-    weekly = sketches.weekly_user_sketches(inputs.events(spark, data_dir))
-    stored = inputs.new_warehouse(spark).publish("weekly_user_sketches", weekly)
-    return sketches.weekly_return_rates(stored)
+    warehouse = inputs.new_warehouse(spark)
+    summaries.store_weekly_sketches(inputs.events(spark, data_dir), warehouse)
+    return summaries.weekly_return_rates(warehouse)
 
 
 def approx_time_to_convert_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +92,13 @@ def behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn three behavioural segments from users' activity."""
     model_path = new_work_folder(spark, "cluster-model")
     return clusters.train_clusters(inputs.events(spark, data_dir), model_path)
+
+
+def job_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend ten open jobs to each job seeker as of four weeks ago, which can be checked."""
+    return recommend_jobs(
+        inputs.events(spark, data_dir),
+        inputs.table(spark, data_dir, "event_jobs"),
+        inputs.table(spark, data_dir, "job_postings"),
+        before_now=timedelta(weeks=4),
+    )

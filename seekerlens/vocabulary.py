@@ -25,6 +25,9 @@ KNOWN_EVENT_TYPES = (
     GHOSTED_BY_RECRUITER,
 )
 
+# Logged too, but no part of the journey: only the recommendations give it a meaning.
+JOB_SAVE = "job_save"
+
 # The steps of the standard acquisition funnel.
 FUNNEL_STEPS = (SESSION_START, SIGNUP, PROFILE_COMPLETE, JOB_SEARCH, JOB_APPLY, INTERVIEW_INVITE)
 

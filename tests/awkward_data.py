@@ -25,6 +25,16 @@ SCHEMAS = {
     "export_lines": pa.schema({"file_id": NUMBER, "line_no": NUMBER, "line_text": TEXT}),
     "audience_members": pa.schema({"audience": TEXT, "user_id": TEXT}),
     "funnel_steps": pa.schema({"funnel_name": TEXT, "step_num": pa.int32(), "event_type": TEXT}),
+    "event_jobs": pa.schema({"event_id": TEXT, "job_id": NUMBER}),
+    "job_postings": pa.schema(
+        {
+            "job_id": NUMBER,
+            "recruiter_id": NUMBER,
+            "category": TEXT,
+            "posted_at": pa.timestamp("us", "UTC"),
+            "closes_at": pa.timestamp("us", "UTC"),
+        }
+    ),
     "run_log": pa.schema(
         {
             "run_id": NUMBER,
@@ -59,6 +69,8 @@ def write_tables(folder, users, seed):
         audience_members=_audiences(chance, log),
         funnel_steps=_funnels(chance),
         run_log=[{"run_id": number, "run_at": str(END)} for number in (3, 4, 9)],
+        event_jobs=_links(chance, log),
+        job_postings=_postings(chance),
     )
 
 
@@ -188,6 +200,31 @@ def _audiences(chance, log):
     return [*members, {"audience": "nulls"}, {"audience": "strangers", "user_id": "u1"}]
 
 
+def _links(chance, log):
+    """Each user keeps to a few jobs, so that invites often meet an application."""
+    usual = {record["user_id"]: chance.randrange(30) for record in log}
+    return [
+        {"event_id": record["event_id"], "job_id": chance.choice((job, job, job, job + 1, None))}
+        for record in log
+        for job in [usual[record["user_id"]]] * chance.choice((0, 1, 1, 1, 2))
+        if record["event_id"] is not None
+    ]
+
+
+def _postings(chance):
+    cutoff = END - timedelta(weeks=4)
+    return [
+        {
+            "job_id": job,
+            "recruiter_id": chance.choice((1, 1, 2, 3, None, job)),
+            "category": chance.choice(("retail", "Retail", "care", "All", None)),
+            "posted_at": chance.choice((START, START, START, cutoff, END, None)),
+            "closes_at": chance.choice((END, END, None, cutoff)),
+        }
+        for job in range(3, 40)
+    ]
+
+
 def _funnels(chance):
     funnels = {
         "standard": FUNNEL_STEPS,

@@ -21,6 +21,7 @@ DEFINITIONS = {
     "build_user_tables": "kpi_summary",
     "build_cohort_tables": "cohort_retention",
     "build_retention_health": "retention_health",
+    "build_application_table": "applications",
     "retention_report": "retention_matrix",
     "segment_report": "segment_kpis",
     "ghosting_report": "ghosting_churn_lift",
