@@ -1,17 +1,17 @@
 -- uses: user_summary
-SELECT unnest(['Acquisition', 'Activation', 'Retention', 'Referral', 'Revenue']) AS metric,
-    unnest([
-        count(*),
-        sum(is_activated),
-        count(*) FILTER (30 BETWEEN days_since_active AND days_since_signup),
-        count(*) FILTER (source = 'referral'),
-        sum(150 * got_invite + 70 * job_applies + 30 * is_activated)
-    ])::DOUBLE AS value,
-    unnest([
-        'Everybody who appears in the log',
-        'Have a complete profile and an application',
-        'Still around 30 or more days on',
-        'Brought in by another user',
-        'Summed lifetime value in whole dollars'
-    ]) AS description
-FROM user_summary
+WITH totals AS (
+    SELECT count(*) AS acquired,
+        sum(is_activated) AS activated,
+        count(*) FILTER (days_since_signup >= 30 AND days_since_active <= 30) AS retained,
+        count(*) FILTER (source = 'referral') AS referred,
+        sum(150 * got_invite + 70 * job_applies + 30 * is_activated) AS dollars
+    FROM user_summary
+)
+SELECT metric, value::DOUBLE AS value, description
+FROM totals, LATERAL (
+    VALUES ('Acquisition', acquired, 'Everybody who appears in the log'),
+        ('Activation', activated, 'Have a complete profile and an application'),
+        ('Retention', retained, 'Still around 30 or more days on'),
+        ('Referral', referred, 'Brought in by another user'),
+        ('Revenue', dollars, 'Summed lifetime value in whole dollars')
+) AS metrics (metric, value, description)

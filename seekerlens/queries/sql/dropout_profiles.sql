@@ -1,10 +1,16 @@
--- uses: funnel_depths
-SELECT *, round(1e3 * users / sum(users) OVER (PARTITION BY dropout_stage)) / 10 AS pct
-FROM (
+-- uses: funnel_first_touch
+WITH flags AS (
+    SELECT device, source,
+        ts_session_start IS NOT NULL AND ts_signup IS NULL AS signup_dropout,
+        ts_signup IS NOT NULL AND ts_profile_complete IS NULL AS profile_dropout,
+        ts_job_search IS NOT NULL AND ts_job_apply IS NULL AS apply_dropout
+    FROM funnel_first_touch
+), counts AS (
     SELECT dropout_stage, device, source, count(*) AS users
-    FROM funnel_depths
-    JOIN (VALUES ('signup_dropout', 2), ('profile_dropout', 3), ('apply_dropout', 5))
-        AS stages (dropout_stage, missed)
-        ON times[missed] IS NULL AND times[missed - 1] IS NOT NULL
+    FROM flags
+    UNPIVOT (dropped FOR dropout_stage IN (signup_dropout, profile_dropout, apply_dropout))
+    WHERE dropped
     GROUP BY ALL
 )
+SELECT *, round(1e3 * users / sum(users) OVER (PARTITION BY dropout_stage)) / 10 AS pct
+FROM counts

@@ -7,7 +7,8 @@ WITH pieces AS (
         ['day', 'hh', 'mm', 'ss', 'sign', 'zone_hh', 'zone_mm']
     ) AS p
     FROM raw_events
-    WHERE (event_id || user_id || event_type || created_at) IS NOT NULL
+    WHERE event_id IS NOT NULL AND user_id IS NOT NULL
+        AND event_type IS NOT NULL AND created_at IS NOT NULL
 ), typed AS (
     SELECT * EXCLUDE (p, capitals) REPLACE (
         translate(trim(event_type, ' '), capitals, lower(capitals)) AS event_type,
@@ -21,5 +22,5 @@ WITH pieces AS (
     FROM (SELECT *, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals FROM pieces)
 )
 SELECT *, created_at::DATE AS event_date, strftime(created_at, '%Y-%W') AS event_week,
-    left(event_date::VARCHAR, 7) AS event_month
+    strftime(created_at, '%Y-%m') AS event_month
 FROM typed
