@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from seekerlens.incremental.events import AppendedEvents, CorrectedEvents
 from seekerlens.incremental.retention import RestatedRetention
 from seekerlens.incremental.summary import IncrementalUserSummary
+from seekerlens.jobs import deliveries, summaries
+from seekerlens.jobs.exports import export_reengagement_list, export_reports
 from seekerlens.jobs.load import audit_load
+from seekerlens.jobs.marts import ROLLUP_TABLE, write_marts
 from seekerlens.jobs.refresh import full_refresh, rebuild_marts
 from seekerlens.jobs.reports import REPORTS
 from seekerlens.jobs.steps import StepFailedError
 from seekerlens.models import activation, churn, clusters, lifetime_value
-from seekerlens.operators.funnel import funnel_filtered
+from seekerlens.models.recommendations import recommend_jobs
+from seekerlens.operators.applications import applications, recruiter_response_scores
+from seekerlens.operators.funnel import funnel_dropoff_bands, funnel_filtered, with_worst_step
 from seekerlens.queries.catalog import all_queries
 from seekerlens.rules import DEFAULT_RULES, Rules
 from seekerlens.session import get_session
@@ -39,6 +44,11 @@ STREAMS = {
     "ghosting-alerts": alerts.GhostingAlerts,
 }
 
+ESTIMATES = {
+    "active-users": summaries.rolling_active_users,
+    "return-rates": summaries.weekly_return_rates,
+}
+
 
 def incremental_tables(rules: Rules = DEFAULT_RULES) -> dict[str, Callable]:
     """For each incremental table, how to open it in a warehouse."""
@@ -70,55 +80,92 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel(options.log_level)
     try:
         options.command(spark, options)
-    except (MissingTableError, StepFailedError) as error:
+    except (FileNotFoundError, MissingTableError, StepFailedError) as error:
         raise SystemExit(str(error)) from error
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV exports and rebuild all tables."""
-    exports = exports_from_folder(spark, options.exports)
-    _show(full_refresh(exports, Warehouse(spark, options.warehouse), options.rules), options)
+    exports, warehouse = exports_from_folder(spark, options.exports), _warehouse(spark, options)
+    _show(full_refresh(exports, warehouse, options.rules, options.strict), options)
 
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the derived tables from the raw table in the warehouse."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     raw_events = warehouse.read("raw_events")
     _show(rebuild_marts(raw_events, warehouse, options.rules, options.resume_key), options)
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reconcile the last load and quarantine its incomplete rows."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     _show(audit_load(warehouse.read("raw_events"), warehouse), options)
 
 
 def runs(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the latest refreshes."""
-    _show(latest_runs(Warehouse(spark, options.warehouse)), options)
+    _show(latest_runs(_warehouse(spark, options)), options)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write and print a report from the published tables."""
-    sections = REPORTS[options.name].deliver(Warehouse(spark, options.warehouse))
+    sections = REPORTS[options.name].deliver(_warehouse(spark, options))
     for title, section in sections.items():
         print(title)
         _show(section, options)
 
 
 def funnel(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compute the funnel of a device and a source from the staged events."""
-    _show(funnel_filtered(_events(spark, options), options.device, options.source), options)
+    """Compute and grade the funnel of a device and a source from the staged events."""
+    steps = funnel_filtered(_events(spark, options), options.device, options.source)
+    _show(with_worst_step(funnel_dropoff_bands(steps)).orderBy("step_num"), options)
+
+
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write all reports, or the re-engagement list, to a folder, replacing the previous export."""
+    warehouse = _warehouse(spark, options)
+    if options.name == "reports":
+        export_reports(warehouse, options.output, options.device, options.source)
+    else:
+        export_reengagement_list(warehouse.read("user_summary"), options.output, options.rules)
+
+
+def sketch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store sketches of each day's and week's users, for `estimate` to answer from."""
+    for store in (summaries.store_daily_sketches, summaries.store_weekly_sketches):
+        store(_events(spark, options), _warehouse(spark, options))
+
+
+def estimate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Estimate active or returning users from the stored sketches."""
+    estimates = ESTIMATES[options.name](_warehouse(spark, options))
+    _show(estimates.orderBy(estimates.columns[:2]), options)
+
+
+def hiring(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the applications, the recruiters' response scores and today's recommendations."""
+    warehouse, events = _warehouse(spark, options), _events(spark, options)
+    links, postings = spark.read.parquet(options.event_jobs), spark.read.parquet(options.postings)
+    applied = warehouse.publish("applications", applications(events, links, postings))
+    warehouse.publish("job_recommendations", recommend_jobs(events, links, postings))
+    scores = warehouse.publish("recruiter_scores", recruiter_response_scores(applied, postings))
+    _show(scores.orderBy(scores.applications.desc(), "recruiter_id"), options)
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a batch of deliveries into an incremental table, which starts from the raw table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    table = incremental_tables(options.rules)[options.name](warehouse)
-    table.start_from(warehouse.read("raw_events"))
-    table.merge(options.batch, spark.read.parquet(options.deliveries))
-    if options.publish:
-        warehouse.publish(f"current/{options.name}", table.read())
+    """Bring all published tables, and any incremental one named, up to date from deliveries."""
+    warehouse, batch = _warehouse(spark, options), spark.read.parquet(options.deliveries)
+    if not warehouse.has(ROLLUP_TABLE):
+        write_marts(warehouse, {"raw_events": warehouse.read("raw_events")}, [ROLLUP_TABLE])
+    deliveries.take_in(warehouse, options.batch, batch)
+    deliveries.catch_up(warehouse, options.rules)
+    if options.name:
+        table = incremental_tables(options.rules)[options.name](warehouse)
+        table.start_from(warehouse.read("raw_events"))
+        table.merge(options.batch, batch)
+        if options.publish:
+            warehouse.publish(f"current/{options.name}", table.read())
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,7 +178,7 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply a saved model to the staged events and publish scores/<name>."""
     _, apply = models(options.rules)[options.name]
     scores = apply(_events(spark, options), options.model)
-    _show(Warehouse(spark, options.warehouse).publish(f"scores/{options.name}", scores), options)
+    _show(_warehouse(spark, options).publish(f"scores/{options.name}", scores), options)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -151,8 +198,12 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(result, options)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse)
+
+
 def _events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return Warehouse(spark, options.warehouse).read("stg_events", schemas.STAGED_EVENTS)
+    return _warehouse(spark, options).read("stg_events", schemas.STAGED_EVENTS)
 
 
 def _show(result: DataFrame, options: argparse.Namespace) -> None:
@@ -184,7 +235,9 @@ def _parser() -> argparse.ArgumentParser:
         )
         return subparser
 
-    add_with_rules(refresh, "exports", "warehouse")
+    add_with_rules(refresh, "exports", "warehouse").add_argument(
+        "--strict", action="store_true", help="replace nothing if a file is rejected or all are empty"
+    )
     rebuild_parser = add_with_rules(rebuild, "warehouse")
     rebuild_parser.add_argument("--resume-key", help="keep the tables already built under this key")
 
@@ -192,12 +245,18 @@ def _parser() -> argparse.ArgumentParser:
     add(runs, "warehouse")
     add(report, "warehouse").add_argument("name", choices=REPORTS)
 
-    funnel_parser = add(funnel, "warehouse")
-    funnel_parser.add_argument("--device")
-    funnel_parser.add_argument("--source")
+    export_parser = add_with_rules(export, "warehouse", "output")
+    export_parser.add_argument("name", choices=("reports", "reengagement-list"))
+    for filtered in (add(funnel, "warehouse"), export_parser):
+        filtered.add_argument("--device", help="narrow the funnel to this device")
+        filtered.add_argument("--source", help="narrow the funnel to this source")
+
+    add(sketch, "warehouse")
+    add(estimate, "warehouse").add_argument("name", choices=ESTIMATES)
+    add(hiring, "warehouse", "event-jobs", "postings")
 
     merge_parser = add_with_rules(merge, "warehouse", "deliveries")
-    merge_parser.add_argument("name", choices=incremental_tables())
+    merge_parser.add_argument("name", nargs="?", choices=incremental_tables())
     merge_parser.add_argument("--batch", type=int, required=True, help="a number that rises from 0")
     merge_parser.add_argument(
         "--publish", action="store_true", help="also write it whole to current/<name>"
@@ -215,5 +274,5 @@ def _parser() -> argparse.ArgumentParser:
     query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
     query_parser.epilog = "\n".join(f"{name:34}{q.__doc__}" for name, q in all_queries().items())
     query_parser.add_argument("name", choices=all_queries(), metavar="name", help="listed below")
-    query_parser.add_argument("--output", metavar="FOLDER", help="store the result as Parquet")
+    query_parser.add_argument("--output", metavar="FOLDER", help="store the result in a new folder")
     return parser

@@ -3,20 +3,33 @@
 A report never reads events. It raises `MissingTableError` if a table it needs is not published.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seekerlens.functions.labels import ColumnOrName
 from seekerlens.operators import conversion_time, funnel, ghosting, kpis, retention, trend, value
 from seekerlens.operators.dropouts import dropout_by_dimension
 from seekerlens.plans.concurrency import concurrently
 from seekerlens.sources.warehouse import Warehouse
+from seekerlens.vocabulary import DIMENSIONS
 
 HEADLINE = "headline"
 
-Sections = dict[str, DataFrame]
+
+class Section(NamedTuple):
+    """A table of a report and its reading order, which a table of one row does not need."""
+
+    rows: DataFrame
+    order: Sequence[ColumnOrName] = ()
+
+    def sorted(self) -> DataFrame:
+        return self.rows.orderBy(*self.order) if self.order else self.rows
+
+
+Layout = dict[str, Section]
 
 
 class Report(NamedTuple):
@@ -24,77 +37,99 @@ class Report(NamedTuple):
 
     name: str
     tables: list[str]
-    compose: Callable[..., Sections]
+    compose: Callable[..., Layout]
 
-    def sections(self, warehouse: Warehouse) -> Sections:
-        """The report's sections, not yet computed."""
+    def layout(self, warehouse: Warehouse) -> Layout:
         return self.compose(*warehouse.read_all(*self.tables))
 
-    def deliver(self, warehouse: Warehouse) -> Sections:
-        """Write every section to ``reports/<name>/<section>`` and return them as read back."""
-        sections = self.sections(warehouse)
+    def sections(self, warehouse: Warehouse) -> dict[str, DataFrame]:
+        """The report's sections in reading order, not yet computed."""
+        return {name: section.sorted() for name, section in self.layout(warehouse).items()}
 
-        def publish(section: str) -> DataFrame:
-            return warehouse.publish(f"reports/{self.name}/{section}", sections[section])
+    def deliver(self, warehouse: Warehouse) -> dict[str, DataFrame]:
+        """Publish every section as ``reports/<name>/<section>``; return them read back, in order."""
+        layout = self.layout(warehouse)
 
-        return concurrently(warehouse.spark, publish, sections)
+        def publish(name: str) -> DataFrame:
+            rows, order = layout[name]
+            return Section(warehouse.publish(f"reports/{self.name}/{name}", rows), order).sorted()
+
+        return concurrently(warehouse.spark, publish, layout)
+
+
+def _place_in(values: Sequence[str], column: str) -> Column:
+    return F.array_position(F.lit(list(values)), F.col(column))
 
 
 def _overview(
     weekly: DataFrame, summary: DataFrame, health: DataFrame, growth_metrics: DataFrame
-) -> Sections:
+) -> Layout:
     cards = summary.select(F.struct("total_users", *kpis.HEALTH_INPUTS)).scalar()
     north_star = trend.north_star_headline(weekly)
     headline = north_star.withColumn("cards", cards).select(
         *north_star.columns, "cards.*", health.select("health_score").scalar().alias("health_score")
     )
     return {
-        HEADLINE: headline,
-        "weekly_trend": weekly.orderBy("event_week"),
-        "engagement_distribution": kpis.engagement_distribution(summary),
-        "growth_metrics": growth_metrics,
+        HEADLINE: Section(headline),
+        "weekly_trend": Section(weekly, ["event_week"]),
+        "engagement_distribution": _by_engagement(kpis.engagement_distribution(summary)),
+        "growth_metrics": Section(growth_metrics, [_place_in(kpis.GROWTH_METRICS, "metric")]),
     }
 
 
-def _funnel(first_touch: DataFrame, gaps: DataFrame, dropouts: DataFrame) -> Sections:
+def _funnel(first_touch: DataFrame, gaps: DataFrame, dropouts: DataFrame) -> Layout:
+    transitions = _place_in([step.column for step in conversion_time.TRANSITIONS], "transition")
+    histograms = conversion_time.time_to_convert_histogram(gaps)
+    most_first = F.desc("users")
     return {
-        HEADLINE: funnel.funnel_by_filter(first_touch),
-        "time_to_convert_means": conversion_time.time_to_convert_avg(gaps),
-        "time_to_convert_histograms": conversion_time.time_to_convert_histogram(gaps),
-        "dropouts": dropout_by_dimension(dropouts),
+        HEADLINE: Section(funnel.funnel_by_filter(first_touch), funnel.filter_order()),
+        "time_to_convert_means": Section(conversion_time.time_to_convert_avg(gaps)),
+        "time_to_convert_histograms": Section(histograms, [transitions, "bin"]),
+        "dropout_profiles": Section(dropouts, ["dropout_stage", most_first, *DIMENSIONS]),
+        "dropouts": Section(
+            dropout_by_dimension(dropouts), ["dropout_stage", "dimension", most_first, "value"]
+        ),
     }
 
 
-def _retention(cohorts: DataFrame, health: DataFrame, by_behavior: DataFrame) -> Sections:
+def _retention(cohorts: DataFrame, health: DataFrame, by_behavior: DataFrame) -> Layout:
+    cell = ["cohort_week", "week_number"]
     return {
-        HEADLINE: retention.retention_matrix(cohorts).orderBy("cohort_week"),
-        "longest_curves": retention.retention_top_cohorts(cohorts),
-        "means": retention.retention_summary(cohorts),
-        "cohort_health": health.orderBy("cohort_week"),
-        "by_behavior_group": by_behavior.orderBy("behavior_group", "week_number"),
+        HEADLINE: Section(retention.retention_matrix(cohorts), ["cohort_week"]),
+        "longest_curves": Section(retention.retention_top_cohorts(cohorts), cell),
+        "means": Section(retention.retention_summary(cohorts)),
+        "cohort_health": Section(health, ["cohort_week"]),
+        "by_behavior_group": Section(by_behavior, ["behavior_group", "week_number"]),
+        "all_cohorts": Section(cohorts, cell),
     }
 
 
-def _segments(users: DataFrame) -> Sections:
-    return {HEADLINE: kpis.most_engaged_first(kpis.segment_kpis(users))}
+def _segments(users: DataFrame) -> Layout:
+    return {HEADLINE: _by_engagement(kpis.segment_kpis(users))}
 
 
-def _ghosting(matrix: DataFrame, users: DataFrame) -> Sections:
+def _ghosting(matrix: DataFrame, users: DataFrame) -> Layout:
     return {
-        HEADLINE: ghosting.ghosting_churn_lift(matrix),
-        "applicant_pathway": ghosting.applicant_pathway(users),
-        "response_rates": kpis.most_engaged_first(kpis.segment_response_rate(users)),
+        HEADLINE: Section(ghosting.ghosting_churn_lift(matrix)),
+        "applicant_pathway": Section(
+            ghosting.applicant_pathway(users), ["source_node", "target_node"]
+        ),
+        "response_rates": _by_engagement(kpis.segment_response_rate(users)),
     }
 
 
-def _revenue(ltv: DataFrame, value_against_cost: DataFrame) -> Sections:
+def _revenue(ltv: DataFrame, value_against_cost: DataFrame) -> Layout:
     return {
-        HEADLINE: value.ltv_at_risk(ltv),
-        "value_against_cost": value_against_cost.orderBy("position"),
-        "value_distribution": kpis.most_engaged_first(value.ltv_distribution(ltv)),
+        HEADLINE: Section(value.ltv_at_risk(ltv)),
+        "value_against_cost": Section(value_against_cost, ["position"]),
+        "value_distribution": _by_engagement(value.ltv_distribution(ltv)),
     }
 
 
+def _by_engagement(segments: DataFrame) -> Section:
+    return Section(segments, [kpis.engagement_rank()])
+
+
 OVERVIEW = Report(
     "overview",
     ["north_star_metric", "kpi_summary", "platform_health_score", "aarrr_summary"],

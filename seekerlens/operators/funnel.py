@@ -145,6 +145,19 @@ def funnel_by_filter(
     return with_worst_step(funnel_dropoff_bands(metrics), by=names)
 
 
+def filter_order(dimensions: Sequence[str] = DIMENSIONS) -> list[Column]:
+    """The reading order of `funnel_by_filter`: by each filter with ``All`` first, then by step."""
+    filters = (F.nullif(F.col(f"{dimension}_filter"), F.lit(ANY_VALUE)) for dimension in dimensions)
+    return [*filters, F.col("step_num")]
+
+
+def pick_filter(by_filter: DataFrame, device: str | None, source: str | None) -> DataFrame:
+    """The one funnel of `funnel_by_filter` for this device and source; None stands for all."""
+    for name, value in (("device_filter", device), ("source_filter", source)):
+        by_filter = by_filter.where(F.col(name) == (ANY_VALUE if value is None else value))
+    return by_filter
+
+
 def audience_funnels(
     events: DataFrame, members: DataFrame, steps: Sequence[str] = FUNNEL_STEPS
 ) -> DataFrame:

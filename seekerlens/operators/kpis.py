@@ -25,6 +25,9 @@ RELEVANCE_FLOORS = {"good": 0.6, "fair": 0.3}
 # A retained user joined at least this many days ago and has been back within as many.
 RETAINED_DAYS = 30
 
+# The rows of the growth summary, in reading order.
+GROWTH_METRICS = ("Acquisition", "Activation", "Retention", "Referral", "Revenue")
+
 
 def kpi_contributions() -> dict[str, Column]:
     """What one user adds to each of the totals that do not depend on the present time."""
@@ -175,9 +178,14 @@ def segment_response_rate(users: DataFrame) -> DataFrame:
     )
 
 
+def engagement_rank() -> Column:
+    """1 for the high `engagement_segment`, 2 for the medium and 3 for the low one."""
+    return F.array_position(F.lit(list(SEGMENTS)), F.col("engagement_segment"))
+
+
 def most_engaged_first(segments: DataFrame) -> DataFrame:
     """Sort a table of engagement segments from high to low."""
-    return segments.orderBy(F.array_position(F.lit(list(SEGMENTS)), F.col("engagement_segment")))
+    return segments.orderBy(engagement_rank())
 
 
 def _size_column(segment: str) -> str:

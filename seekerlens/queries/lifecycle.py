@@ -4,8 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seekerlens.jobs.exports import export_reengagement_list
 from seekerlens.operators import journeys, outreach, users
-from seekerlens.plans.lineage import materialize
+from seekerlens.plans.lineage import materialize, new_work_folder
 from seekerlens.queries import inputs
 from seekerlens.vocabulary import DIMENSIONS
 
@@ -80,7 +81,7 @@ def first_week_nudge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.first_week_nudge_list(inputs.events(spark, data_dir))
 
 
-def reengagement_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def reengagement_list(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the ghosted users who have gone idle, ranked by the value at stake."""
-    ranked = outreach.reengagement_list(inputs.users(spark, data_dir, ["source"]))
-    return inputs.new_warehouse(spark).publish("reengagement_list", ranked)
+    summary = inputs.users(spark, data_dir, ["source"])
+    return export_reengagement_list(summary, folder or new_work_folder(spark, "export"))

@@ -5,9 +5,12 @@ from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seekerlens.jobs import marts, refresh, reports
+from seekerlens.jobs import deliveries, exports, marts, refresh, reports
+from seekerlens.plans.lineage import materialize, new_work_folder
 from seekerlens.queries import inputs
+from seekerlens.sources.replay import in_order_of_receipt
 from seekerlens.sources.run_log import import_runs
 from seekerlens.sources.warehouse import row_counts
 
@@ -36,6 +39,25 @@ def rebuild_marts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempt()
 
 
+def refresh_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, update them from the feed, rebuild them, and sum up each of the phases."""
+    warehouse = inputs.new_warehouse(spark)
+    given = {"raw_events": inputs.raw_events(spark, data_dir)}
+
+    def figures(phase: str) -> DataFrame:
+        summary = deliveries.key_figures(warehouse)
+        return materialize(summary.select(F.lit(phase).alias("phase"), "*"))
+
+    marts.write_marts(warehouse, given)
+    loaded = figures("loaded")
+    for batch, rows in enumerate(in_order_of_receipt(inputs.deliveries(spark, data_dir), 2)):
+        deliveries.take_in(warehouse, batch, rows)
+    deliveries.catch_up(warehouse)
+    merged = figures("merged")
+    marts.write_marts(warehouse, given)
+    return loaded.union(merged).union(figures("rebuilt"))
+
+
 def build_funnel_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six funnel tables and return the strict funnel."""
     return _build(spark, data_dir, marts.FUNNEL_TABLES)["funnel_metrics"]
@@ -86,6 +108,48 @@ def ltv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _headline(spark, data_dir, reports.REVENUE)
 
 
+def export_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export all six reports, and return the funnels, dropouts and retention in reading order."""
+    warehouse = inputs.new_warehouse(spark)
+    tables = {table for report in reports.REPORTS.values() for table in report.tables}
+    marts.write_marts(warehouse, {"stg_events": inputs.events(spark, data_dir)}, tables)
+    exported = exports.export_reports(warehouse, folder or new_work_folder(spark, "export"))
+
+    def section(name: str, rows: DataFrame, **columns: str) -> DataFrame:
+        renamed = (F.col(column).alias(alias) for alias, column in columns.items())
+        return rows.select(F.lit(name).alias("section"), "position", *renamed)
+
+    funnels = section(
+        "funnel",
+        exported["funnel", reports.HEADLINE],
+        device="device_filter",
+        source="source_filter",
+        label="step_name",
+        step="step_num",
+        users="users_reached",
+        base_users="users_at_prev_step",
+        pct="drop_off_rate_pct",
+        **{grade: grade for grade in ("severity", "waterfall_band", "is_worst_step")},
+    )
+    dropouts = section(
+        "dropouts",
+        exported["funnel", "dropout_profiles"],
+        label="dropout_stage",
+        **{name: name for name in ("device", "source", "users", "pct")},
+    )
+    retention = section(
+        "retention",
+        exported["retention", "all_cohorts"],
+        label="cohort_week",
+        step="week_number",
+        users="active_users",
+        base_users="cohort_size",
+        pct="retention_rate_pct",
+    )
+    stacked = funnels.unionByName(dropouts, allowMissingColumns=True)
+    return stacked.unionByName(retention, allowMissingColumns=True)
+
+
 def _build(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:
     given = {"stg_events": inputs.events(spark, data_dir)}
     return marts.write_marts(inputs.new_warehouse(spark), given, tables)

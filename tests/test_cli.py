@@ -1,9 +1,10 @@
 import pytest
 
 from seekerlens import cli
+from seekerlens.operators.users import user_summary
 from seekerlens.queries import inputs
 from seekerlens.streaming.metrics import UserActivity
-from tests.support import delivery, event, feed, raw, rows
+from tests.support import delivery, event, feed, raw, rows, staged
 
 EXPORT = """event_id,user_id,event_type,created_at,device,city,source
 1,u,session_start,2024-01-01 09:00:00,mobile,Oslo,email
@@ -70,3 +71,47 @@ def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
 def test_a_query_can_be_written_to_a_folder(spark, run, tmp_path, awkward_dir):
     run("query", "funnel_metrics", "--data", awkward_dir, "--output", tmp_path / "funnel")
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 6
+
+
+def test_a_delivered_user_is_in_the_reports_before_and_after_a_rebuild(spark, run, tmp_path):
+    export, folder = tmp_path / "log.csv", str(tmp_path / "feed")
+    export.write_text(EXPORT)
+    arrival = delivery(1, "2024-05-01", event("v", "job_apply", "2024-04-30"))
+    feed(spark, [arrival]).write.parquet(folder)
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    run("refresh", "--exports", export, *warehouse)
+    for command in (("merge", "--deliveries", folder, "--batch", 0), ("rebuild",)) * 2:
+        run(*command, *warehouse)
+        assert "|140.0|70.0|140.0|70.0|" in run("report", "revenue", *warehouse)
+
+
+def test_the_funnel_is_printed_in_order_with_bands_and_its_worst_step(spark, run, warehouse):
+    warehouse.publish("stg_events", staged(spark, [event("u", "session_start", "2024-01-01")]))
+    printed = run("funnel", "--warehouse", warehouse.root).splitlines()[3:9]
+    assert [line[1] for line in printed] == list("123456")
+    assert printed[1].endswith("|total|high|true|")
+
+
+def test_a_second_export_of_the_list_replaces_the_first(spark, run, tmp_path, warehouse):
+    for user in "uv":
+        log = [event(user, "job_apply", "2024-01-01"), event("other", "signup", "2024-06-01")]
+        warehouse.publish("user_summary", user_summary(staged(spark, log)))
+        run("export", "reengagement-list", "--warehouse", warehouse.root, "--output", tmp_path)
+    assert rows(spark.read.parquet(str(tmp_path / "reengagement_list")), "user_id") == [("v",)]
+
+
+def test_stored_sketches_answer_without_the_events(spark, run, warehouse):
+    log = [event("u", "signup", "2024-01-01"), event("u", "job_view", "2024-01-08")]
+    warehouse.publish("stg_events", staged(spark, log))
+    run("sketch", "--warehouse", warehouse.root)
+    warehouse.publish("stg_events", staged(spark, []))
+    assert "|2024-01-08|1|1|1|1|" in run("estimate", "active-users", "--warehouse", warehouse.root)
+    assert "|2024-01-01|1|1|1|100.0|" in run("estimate", "return-rates", "--warehouse", warehouse.root)
+
+
+def test_the_hiring_tables_are_published(spark, run, warehouse, awkward_dir):
+    warehouse.publish("stg_events", inputs.events(spark, awkward_dir))
+    links, postings = (inputs.location(awkward_dir, name) for name in ("event_jobs", "job_postings"))
+    run("hiring", "--warehouse", warehouse.root, "--event-jobs", links, "--postings", postings)
+    for table in warehouse.read_all("applications", "recruiter_scores", "job_recommendations"):
+        assert not table.isEmpty()

@@ -1,22 +1,39 @@
 """Loading CSV files, rebuilding the tables, recovering from stops, and the run log."""
 
+import csv
+import io
+import random
 import re
 from functools import partial
 from pathlib import Path
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from seekerlens.jobs import marts, reports
+from seekerlens.jobs.exports import export_reports
 from seekerlens.jobs.load import FILES_TABLE, load_exports
 from seekerlens.jobs.refresh import RefreshStopped, full_refresh, rebuild_marts
 from seekerlens.jobs.steps import StepFailedError
 from seekerlens.operators import retention
 from seekerlens.queries import inputs
 from seekerlens.sources import run_log
-from seekerlens.sources.csv_exports import exports_from_folder
+from seekerlens.sources.csv_exports import exports_from_folder, exports_from_lines, read_events_csv
 from seekerlens.sources.warehouse import MissingTableError, Warehouse
-from tests.support import assert_same, by_sql, data_files, event, only, raw, rows, settings
+from tests.support import (
+    assert_same,
+    by_sql,
+    data_files,
+    event,
+    input_table,
+    only,
+    raw,
+    records,
+    rows,
+    settings,
+)
 
 HEADER = "event_id,user_id,event_type,created_at,device,city,source"
 
@@ -42,6 +59,8 @@ SECTIONS = {
     "time_to_convert_means": "time_to_convert_avg",
     "time_to_convert_histograms": "time_to_convert_histogram",
     "dropouts": "dropout_by_dimension",
+    "dropout_profiles": "dropout_profiles",
+    "all_cohorts": "cohort_retention",
     "longest_curves": "retention_top_cohorts",
     "means": "retention_summary",
     "cohort_health": "retention_health",
@@ -106,6 +125,56 @@ def test_a_file_read_in_many_pieces_loses_only_its_header(spark, exports, wareho
     assert sorted(int(number) for (number,) in rows(loaded, "event_id")) == list(range(2000))
 
 
+def test_the_same_lines_give_the_same_rows_from_a_folder_and_a_table(spark, exports):
+    lines = [HEADER, "   ", "", "\t", "   ", '1,5" disk,"a,b",t', "#2,u", HEADER, ",,,,,,"]
+    numbered = ({"file_id": 1, "line_no": n, "line_text": line} for n, line in enumerate(lines, 1))
+    from_table = read_events_csv(exports_from_lines(input_table(spark, "export_lines", numbered)))
+    assert from_table.count() == 7
+    assert_same(read_events_csv(exports(log="\n".join(lines))), from_table)
+
+
+def test_empty_and_hidden_files_are_reported(exports, warehouse):
+    content = f"{HEADER}\n1,u,a,t,d,c,s"
+    load_exports(exports(**{"good 100%": content, "failed": "", "_part": content}), warehouse)
+    verdicts = rows(warehouse.read(FILES_TABLE), "file", "accepted")
+    assert [(unquote(Path(file).stem), accepted) for file, accepted in verdicts] == [
+        ("_part", False),
+        ("failed", False),
+        ("good 100%", True),
+    ]
+
+
+def test_quoted_line_breaks_are_read_across_the_pieces_of_a_file(spark, exports, warehouse):
+    chance = random.Random(2)
+    parts = ("\n", "\n", "\n\n", '"', ",", " ", "x", "\\", "y" * 40, "z\n" * 300)
+    fields = ("".join(chance.choices(parts, k=chance.randrange(4))) for _ in range(7 * 40))
+    written = list(zip(*[fields] * 7))
+    text = io.StringIO()
+    csv.writer(text).writerows([HEADER.split(","), *written, []])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        files = exports(long=text.getvalue(), plain=f"{HEADER}\n1,u,a,t,d,c,s")
+        load = load_exports(files, warehouse)
+    assert rows(load.raw_events) == sorted([*written, tuple("1uatdcs")])
+    assert load.records == len(written) + 1
+
+
+def test_a_quote_that_never_closes_swallows_no_other_record(exports):
+    files = exports(log=f'{HEADER}\n1,"New\r\nYork\rCity"\n2,"open\n3,w')
+    assert rows(read_events_csv(files), "event_id", "user_id") == [
+        ("1", "New\nYork\nCity"),
+        ("2", '"open'),
+        ("3", "w"),
+    ]
+
+
+def test_a_strict_refresh_keeps_the_tables_if_a_file_is_rejected(spark, exports, warehouse):
+    warehouse.publish("raw_events", raw(spark, [event("u", "signup", "2024-01-01")]))
+    with pytest.raises(StepFailedError, match="Rejected 1 file"):
+        full_refresh(exports(bad="x\ny"), warehouse, strict=True)
+    assert rows(warehouse.read("raw_events"), "user_id") == [("u",)]
+    assert rows(run_log.latest_runs(warehouse), "status") == [("failed",)]
+
+
 def test_a_second_refresh_gives_the_same_tables_and_one_more_run(exports, warehouse):
     files = exports(log=f"{HEADER}\n1,u,session_start,2024-01-01,,,\n2,u\n", bad="x\ny")
     first, second = (dict(rows(full_refresh(files, warehouse))) for _ in range(2))
@@ -123,13 +192,14 @@ def test_a_failing_step_is_named_and_ends_the_run(spark, warehouse, monkeypatch)
     with pytest.raises(StepFailedError, match="cohort_activity.*out of order"):
         rebuild_marts(raw(spark, [event("u", "signup", "2024-01-01")]), warehouse)
     assert warehouse.has("stg_events")
-    assert not warehouse.has("cohort_activity") and not warehouse.has("kpi_summary")
+    assert not warehouse.has("cohort_activity") and not warehouse.has("cohort_retention")
     assert rows(run_log.latest_runs(warehouse), "events_loaded", "status") == [(1, "failed")]
 
 
 def test_a_resumed_rebuild_keeps_finished_tables_and_logs_once(recovered):
     warehouse, at_the_stop = recovered
-    assert {path.parts[0] for path in at_the_stop} == {"stg_events", *marts.FUNNEL_TABLES}
+    finished = {"stg_events", marts.ROLLUP_TABLE, *marts.FUNNEL_TABLES}
+    assert {path.parts[0] for path in at_the_stop} == finished
     assert at_the_stop < data_files(warehouse.root)
     assert rows(run_log.latest_runs(warehouse), "run_id", "status") == [(1, "success")]
 
@@ -154,6 +224,42 @@ def test_a_report_names_the_tables_it_misses(warehouse, report):
         report.sections(warehouse)
 
 
+def test_only_the_rollup_reads_the_staged_events():
+    readers = [table for table, mart in marts.lineage().items() if "stg_events" in mart.inputs]
+    assert readers == [marts.ROLLUP_TABLE]
+
+
+def test_staged_events_lie_in_one_sorted_file_per_small_month(spark, warehouse, awkward_dir):
+    given = {"raw_events": inputs.raw_events(spark, awkward_dir).repartition(16)}
+    marts.write_marts(warehouse, given, ["stg_events"])
+    files = list(Path(warehouse.path("stg_events")).rglob("*.parquet"))
+    assert len(files) == len({file.parent for file in files}) > 5
+    for file in files:
+        times = pq.ParquetFile(file).read()["created_at"].drop_null().to_pylist()
+        assert times == sorted(times)
+
+
+def test_the_funnel_report_opens_with_everybody_in_step_order(recovered):
+    warehouse, _ = recovered
+    listed = records(reports.FUNNEL.deliver(warehouse)[reports.HEADLINE])
+    assert [row["step_num"] for row in listed] == [1, 2, 3, 4, 5, 6] * (len(listed) // 6)
+    assert {(row["device_filter"], row["source_filter"]) for row in listed[:6]} == {("All", "All")}
+
+
+def test_an_export_replaces_the_last_one_and_nothing_else(spark, recovered, tmp_path):
+    warehouse, _ = recovered
+    funnel_folder = tmp_path / "reports" / "funnel" / reports.HEADLINE
+    spark.range(99).write.parquet(str(funnel_folder))
+    (tmp_path / "notes.txt").write_text("Somebody else's")
+    exported = export_reports(warehouse, str(tmp_path), device="mobile")
+    assert len(exported) == len(SECTIONS) + len(reports.REPORTS)
+    funnel = spark.read.parquet(str(funnel_folder))
+    narrowed = rows(funnel, "position", "step_num", "device_filter", "source_filter")
+    assert narrowed == [(step, step, "mobile", "All") for step in range(1, 7)]
+    assert funnel.where("is_worst_step").count() == 1
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_another_resume_key_rebuilds(spark, warehouse):
     for user in ("monday", "tuesday", "monday"):
         given = {"raw_events": raw(spark, [event(user, "signup", "2024-01-01")])}
