@@ -6,7 +6,7 @@ byte is written as one printable character; decoding reverses that table. Nothin
 
 import base64
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -14,18 +14,27 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from seekerlens.llm.arrays import cut_by_weight, from_lists, offsets_of, ranges, to_lists
-from seekerlens.llm.texts import from_utf8, utf8_of, with_described
+from seekerlens.llm.texts import from_bytes, utf8_of, with_described
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # The pieces that are encoded apart: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+OUTPUTS = {
+    "ids": "array<int>",
+    "starts": "array<int>",
+    "ends": "array<int>",
+    "n_tokens": "long",
+    "packed": "binary",
+    "decoded_bytes": "binary",
+}
+
 # Bounds on a task's memory: the text or ids at work, and the words whose ids it remembers.
 ENCODE_BYTES = 2 << 20
 DECODE_TOKENS = 1 << 19
@@ -84,11 +93,25 @@ class Vocabulary:
     def token_sizes(self) -> np.ndarray:
         return np.asarray(pc.binary_length(self.token_bytes).fill_null(0))
 
+    def decoded(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null if it holds a null or unknown id."""
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.token_bytes)))
+        tokens = self.token_bytes.take(pc.if_else(known, ids, None))
+        grouped = to_lists(tokens, np.asarray(lists.value_lengths().fill_null(0)))
+        return pc.binary_join(grouped, pa.scalar(b"", tokens.type))
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("ids", "starts", "ends")
+) -> DataFrame:
+    """Add the columns `outputs`, chosen from `OUTPUTS`.
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> DataFrame:
-    """Add ``ids`` and, with `offsets`, each token's code points as ``starts`` and ``ends``.
+    ``starts`` and ``ends`` are each token's code points, end exclusive; tokens that share the bytes
+    of one character all cover that character. ``packed`` is the ids as little-endian unsigned
+    32-bit integers, the usual layout of token files. ``decoded_bytes`` is what `decode` makes of
+    the ids, without a second Python process.
 
-    Ends are exclusive. Tokens that share the bytes of one character all cover that character.
     Special tokens are ordinary text. A null or empty text has no tokens, a text of any length is
     encoded whole, and repeated rows are encoded alike.
     """
@@ -99,17 +122,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
         ids = encode_words(_words(data, sizes))
         borders = offsets_of(vocabulary.token_sizes.take(ids))
         counts = np.diff(np.searchsorted(borders, offsets_of(sizes)))
-        found = {"ids": ids}
-        if offsets:
+        found = {"ids": to_lists(ids, counts), "n_tokens": counts}
+        if "starts" in outputs or "ends" in outputs:
             begun = np.zeros(len(data) + 1, np.int32)
             np.cumsum((data & 0xC0) != 0x80, out=begun[1:])
             earlier = np.repeat(begun[offsets_of(sizes)[:-1]], counts)
-            found["starts"] = begun[1:].take(borders[:-1]) - 1 - earlier
-            found["ends"] = begun.take(borders[1:]) - earlier
-        return {name: to_lists(values, counts) for name, values in found.items()}
-
-    names = ["ids", "starts", "ends"] if offsets else ["ids"]
-    schema = ", ".join(f"{name} array<int>" for name in names)
+            found["starts"] = to_lists(begun[1:].take(borders[:-1]) - 1 - earlier, counts)
+            found["ends"] = to_lists(begun.take(borders[1:]) - earlier, counts)
+        if "packed" in outputs:
+            found["packed"] = from_bytes(ids.astype("<u4").view(np.uint8), 4 * counts)
+        if "decoded_bytes" in outputs:
+            found["decoded_bytes"] = vocabulary.decoded(found["ids"])
+        return found
+
+    schema = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
     return with_described(docs, tokenize, schema, ENCODE_BYTES)
 
 
@@ -124,12 +150,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _in_slices(batches):
-            ids = lists.flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary.token_bytes)))
-            tokens = vocabulary.token_bytes.take(pc.if_else(known, ids, None))
-            grouped = to_lists(tokens, np.asarray(lists.value_lengths().fill_null(0)))
-            yield pc.binary_join(grouped, pa.scalar(b"", tokens.type)).cast(pa.binary())
+        for lists in batches:
+            counts = np.asarray(lists.value_lengths().fill_null(0))
+            for part in cut_by_weight(counts, DECODE_TOKENS, len(lists)):
+                yield vocabulary.decoded(lists[part]).cast(pa.binary())
 
     text = F.col("decoded_bytes").cast("string")
     return rows.withColumn("decoded_bytes", joined("ids")).withColumns(
@@ -137,24 +161,6 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def packed(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the usual layout of token files."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _in_slices(batches):
-            values, counts = from_lists(lists)
-            yield from_utf8(values.astype("<u4").view(np.uint8), 4 * counts).cast(pa.binary())
-
-    return pack(ids)
-
-
-def _in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        counts = np.asarray(lists.value_lengths().fill_null(0))
-        yield from (lists[part] for part in cut_by_weight(counts, DECODE_TOKENS, len(lists)))
-
-
 def _last_merge(token: str, ranks: Mapping[str, int]) -> tuple[str, str] | None:
     """The two parts that merging by lowest rank leaves just before it forms `token`."""
     parts = list(token)
@@ -179,7 +185,7 @@ def _words(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
     cuts[offsets_of(sizes)] = True
-    return from_utf8(data, np.diff(np.flatnonzero(cuts)))
+    return from_bytes(data, np.diff(np.flatnonzero(cuts))).view(pa.large_string())
 
 
 class _WordEncoder:

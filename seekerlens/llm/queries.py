@@ -24,12 +24,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode its ids again, and give digests of both."""
-    vocabulary = bpe.Vocabulary.from_ranks()
-    encoded = bpe.encode(table(spark, data_dir, "documents"), vocabulary, offsets=False)
-    return bpe.decode(encoded, vocabulary).select(
+    docs, vocabulary = table(spark, data_dir, "documents"), bpe.Vocabulary.from_ranks()
+    return bpe.encode(docs, vocabulary, ["n_tokens", "packed", "decoded_bytes"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 

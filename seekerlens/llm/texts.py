@@ -71,10 +71,10 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
-def from_utf8(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The reverse of `utf8_of`."""
-    offsets = pa.py_buffer(offsets_of(lengths))
-    return pa.LargeStringArray.from_buffers(len(lengths), offsets, pa.py_buffer(data))
+def from_bytes(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column of the runs of `data`, which is not copied."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
 
 
 def _shape_table() -> np.ndarray:
@@ -91,7 +91,7 @@ SHAPE_OF_BYTE = _shape_table()
 def shapes_of(texts: pa.Array) -> pa.Array:
     """The texts with ``A`` for A-Z, ``9`` for digits, and ``a`` for a-z and non-ASCII bytes."""
     data, lengths = utf8_of(texts)
-    return from_utf8(SHAPE_OF_BYTE.take(data), lengths)
+    return from_bytes(SHAPE_OF_BYTE.take(data), lengths).view(pa.large_string())
 
 
 def hashes_of(strings: pa.Array) -> np.ndarray:
