@@ -46,15 +46,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and whether they decode to its text again."""
-    vocabulary = bpe.Vocabulary.from_ranks()
-    return bpe.decode(bpe.encode(docs, vocabulary, offsets=False), vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded_bytes") == whole_text().cast("binary")).alias("round_trip"),
-    )
+    encoded = bpe.encode(docs, bpe.Vocabulary.from_ranks(), ["ids", "n_tokens", "decoded_bytes"])
+    intact = F.col("decoded_bytes") == whole_text().cast("binary")
+    return encoded.select("doc_id", "lang", "source", "ids", "n_tokens", intact.alias("round_trip"))
 
 
 STAGES = [
