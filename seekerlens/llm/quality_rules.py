@@ -86,7 +86,7 @@ def apply_rules(
     labelled = described.where(~F.col("base_failed")).join(quality_labels(labels), "doc_id")
 
     normal = labelled.where("good").select("doc_id", "good", "ratios")
-    sample = bounded_sample(normal, max_examples, "good", seed).toArrow()
+    sample = bounded_sample(normal, max_examples, "good", seed).toArrow().sort_by("doc_id")
     forest = IsolationForest.grow(_matrix(sample["ratios"]), trees, rows_per_tree, seed)
 
     @F.arrow_udf("double")
