@@ -43,7 +43,9 @@ def similar_documents(
     documents, shared = shingle_sets(_one_text_per_id(docs), width, task_tokens)
     classes = settle(
         documents.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("set_id"), F.max("size").alias("size"), F.count("*").alias("copies")
+            F.min("doc_id").alias("set_id"),
+            F.max("size").alias("size"),
+            F.count("*").alias("copies"),
         )
     )
     sets = settle(
@@ -92,7 +94,7 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``group, set_id, weight, lists``: the tokens of each set's prefix that a group looks after."""
+    """``group, set_id, weight, lists``: the tokens of a set's prefix that a group looks after."""
 
     def prefix(numerator: int, denominator: int) -> Column:
         return F.size("tokens") - F.ceil(F.col("size") * numerator / denominator).cast("int") + 1

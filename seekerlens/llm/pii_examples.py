@@ -130,7 +130,7 @@ def _example(chance: random.Random) -> dict:
     plain = chance.choice([["{W1-12}"], *4 * [["{w1-12}", "{w1-12}", "{w1-5}", "{W1}{w1-10}"]]])
     text, spans = "", []
     for _ in range(chance.randint(1, 12)):
-        options = [chance.choice(private), ("", chance.choice(HARMLESS)), ("", chance.choice(plain))]
+        options = [chance.choice(private), *(("", chance.choice(f)) for f in (HARMLESS, plain))]
         ((kind, form),) = chance.choices(options, [2, 2, 7])
         piece = _filled(form, chance)
         if kind:

@@ -23,7 +23,7 @@ from seekerlens.llm.learning import Adam
 from seekerlens.llm.texts import Words, hashes_of, slices, whole_text, with_described
 from seekerlens.llm.window_network import REACH, SIDES, WindowNetwork
 
-# So many of the commonest words have an embedding, or a class, of their own. The rest share by form.
+# So many of the commonest words have an embedding, or a class, of their own. Others go by form.
 OWN_INPUTS, FORMS = 1024, 2048
 OWN_CLASSES, FORM_CLASSES = 32, 64
 TEXT_EDGE = OWN_INPUTS + FORMS
@@ -178,7 +178,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lexicon(word_counts: DataFrame, limit: int) -> Lexicon:
-    top = most_frequent(word_counts, limit).sort_by([("count", "descending"), ("word", "ascending")])
+    top = most_frequent(word_counts, limit)
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
     words, forms, counts = (np.asarray(top[name]) for name in ("word", "form", "count"))
     totals = np.ones(CLASSES)
     for form, count in word_counts.groupBy("form").sum("count").collect():

@@ -111,11 +111,11 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
         ordered = np.sort(shingles)
         starts, counts = equal_runs(ordered)
         busy = counts >= BUSY_FROM
-        tally = pa.StructArray.from_arrays([ordered[starts[busy]], counts[busy]], ["shingle", "count"])
+        tally = pa.record_batch({"shingle": ordered[starts[busy]], "count": counts[busy]})
         return {
             "size": sizes,
             "fingerprint": [row.tobytes() for row in sums],
-            "busy": to_lists(tally, len(tally) * (np.arange(len(texts)) == 0)),
+            "busy": to_lists(tally.to_struct_array(), len(tally) * (np.arange(len(texts)) == 0)),
         }
 
     schema = "size long, fingerprint binary, busy array<struct<shingle long, count long>>"

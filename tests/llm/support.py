@@ -27,8 +27,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "a",
     "a",
-    "\x00 nul\x1c\x85 no\xa0break line",
-    "ÉCOLE İstanbul ß 東京 \U0001f600\U0001f600 é",
+    "\x00 nul\x1c\x85 no\xa0break\u2028line",
+    "ÉCOLE İstanbul ß 東京 \U0001f600\U0001f600 e\u0301",
     "x" * 5000,
     "1234 5678 !!!",
     " leading and trailing  \n\n",
@@ -48,7 +48,8 @@ def words_of(text):
 
 def prose(chance, words, lang="aa"):
     return " ".join(
-        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) + chance.choice(["", "", "."])
+        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4)))
+        + chance.choice(["", "", "."])
         for _ in range(words)
     )
 
@@ -61,8 +62,12 @@ def graded_texts(count, seed):
         lambda text: text.replace(" ", "### "),
         lambda text: text.replace(" ", " | "),
     ]
-    texts = [prose(chance, chance.randint(30, 150), chance.choice(["aa", "bb"])) for _ in range(count)]
-    return [(text, 1) if n % 4 else (chance.choice(spoilers)(text), 0) for n, text in enumerate(texts)]
+    texts = [
+        prose(chance, chance.randint(30, 150), chance.choice(["aa", "bb"])) for _ in range(count)
+    ]
+    return [
+        (text, 1) if n % 4 else (chance.choice(spoilers)(text), 0) for n, text in enumerate(texts)
+    ]
 
 
 def documents(spark, texts, **columns):

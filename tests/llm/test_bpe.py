@@ -15,7 +15,7 @@ from seekerlens.queries.inputs import table
 from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, by_id, documents, with_clashes
 from tests.support import records, rows
 
-PIECES = [*"  \n\n\t\r'sdé東😀א1.\xa0　\x85\x1f​", "'ll", "the", "<|endoftext|>", "…"]
+PIECES = [*"  \n\n\t\r'sdé東😀\u05d01.\xa0\u3000\x85\x1f\u200b", "'ll", "the", "<|endoftext|>", "…"]
 
 
 @pytest.fixture(scope="module")
@@ -27,19 +27,23 @@ def vocabulary():
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_RANKS).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
 def test_ids_offsets_and_decoding_of_odd_texts(spark, vocabulary, expected_ids):
     chance = random.Random(3)
-    texts = ODD_TEXTS + ["".join(chance.choices(PIECES, k=chance.randrange(30))) for _ in range(1500)]
+    texts = ["".join(chance.choices(PIECES, k=chance.randrange(30))) for _ in range(1500)]
+    texts += ODD_TEXTS
     docs = with_clashes(documents(spark, texts), "ids", "starts", "decoded")
     found = by_id(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
     for doc_id, text in enumerate(texts):
         row = found[doc_id]
         assert row["ids"] == expected_ids(text), repr(text)
-        assert list(zip(row["starts"], row["ends"])) == vocabulary.tokenizer.encode(text or "").offsets
+        offsets = vocabulary.tokenizer.encode(text or "").offsets
+        assert list(zip(row["starts"], row["ends"])) == offsets
         assert (row["decoded"], row["intact"], row["extra"]) == (text or "", True, "in the way")
 
 
@@ -56,7 +60,7 @@ def test_split_characters_and_unknown_ids(spark, vocabulary, expected_ids):
     frame = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<int>")
     whole, head, tail, *others = rows(bpe.decode(frame, vocabulary).drop("ids"))
     assert whole[1:] == (head[1] + tail[1], "😀", True)
-    assert head[2:] == ("�", False)
+    assert head[2:] == ("\ufffd", False)
     assert [row[1:] for row in others] == [(b"", "", True)] * 2 + [(None, None, None)] * 3
 
 

@@ -24,7 +24,8 @@ def stages(spark, tmp_path_factory):
         "source": [("x", "y", None)[n % 3] for n in range(len(texts))],
         "n_chars": [len(text or "") for text in texts],
     }
-    results = {"input": with_clashes(documents(spark, texts, **columns), "score", "redacted", "row")}
+    clashing = ("score", "redacted", "row")
+    results = {"input": with_clashes(documents(spark, texts, **columns), *clashing)}
     docs = results["input"]
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(folder)).write.parquet(str(folder / name))

@@ -49,7 +49,8 @@ def test_decoding_corrects_wrong_bits_and_discounts_untrusted_ones():
 
 
 def test_short_unseen_texts_are_identified(spark, model):
-    found = rows(identify_languages(corpus(spark, 1, words=6), model), "lang", "lang_pred", "ambiguous")
+    identified = identify_languages(corpus(spark, 1, words=6), model)
+    found = rows(identified, "lang", "lang_pred", "ambiguous")
     assert all(lang == predicted and not ambiguous for lang, predicted, ambiguous in found)
 
 
@@ -84,4 +85,5 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     found = by_id(queries.document_languages(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in found.items())
     truth = rows(table(spark, sample_dir, "documents"), "doc_id", "lang")
-    assert np.mean([found[n]["lang_pred"] == lang for n, lang in truth if found[n]["held_out"]]) > 0.98
+    right = [found[n]["lang_pred"] == lang for n, lang in truth if found[n]["held_out"]]
+    assert np.mean(right) > 0.98

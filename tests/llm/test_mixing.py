@@ -25,7 +25,7 @@ def plain_targets(docs):
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
         unit = (sum(sizes.values()) - sum(capped.values())) / sum(free.values())
-        over = {source: 3 * sizes[source] for source in free if unit * free[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in free if unit * free[name] > 3 * sizes[name]}
         if not over:
             return sizes, {**capped, **{source: unit * weight for source, weight in free.items()}}
         capped.update(over)
@@ -37,7 +37,8 @@ def assert_on_target(docs, taken):
     assert len(listed) == docs.count()
     for doc in listed:
         source = doc["source"]
-        assert (doc["source_size"], doc["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert doc["source_size"] == sizes[source]
+        assert doc["target"] == pytest.approx(targets[source])
         assert 0 <= doc["taken"] <= 3 * doc["size"]
         totals[source] += doc["taken"]
     assert all(abs(totals[source] - target) <= 0.5 for source, target in targets.items())
@@ -51,7 +52,8 @@ def mix_of(docs, recipe=RECIPE):
 def docs(spark):
     chance = random.Random(0)
     texts = [*ODD_TEXTS, "long " * 3000, *("w " * chance.randrange(40) for _ in range(300))]
-    sources = chance.choices(["B", "a", "b10", "b2", "é", "", None], [1, 30, 9, 1, 9, 1, 9], k=len(texts))
+    names, shares = ["B", "a", "b10", "b2", "é", "", None], [1, 30, 9, 1, 9, 1, 9]
+    sources = chance.choices(names, shares, k=len(texts))
     frame = documents(spark, [*texts, None], source=[*sources, "only empty"])
     return with_clashes(frame, "key", "size", "weight", "slot", "taken")
 
@@ -106,7 +108,7 @@ def test_a_rerun_over_other_partitions_agrees(docs, schedule):
 
 def test_whole_documents_are_repeated_or_left_out(spark):
     docs = documents(spark, ["a b"] * 6, doc_id=[1, 1, None, 2, 3, 4], source=[*"xxxyyz"])
-    weights = spark.createDataFrame([("x", 1), ("x", 1), ("y", 0), ("q", 5)], "source string, weight int")
+    weights = spark.createDataFrame([("x", 1), ("x", 1), ("y", 0), ("q", 5)], ["source", "weight"])
     docs = with_clashes(docs, "taken")
     mixed = mixed_documents(docs, mix_sources(docs, weights))
     assert mixed.columns == docs.columns

@@ -41,7 +41,8 @@ def points():
 
 @pytest.fixture(scope="module")
 def index(spark, points):
-    return build_index(vectors_of(spark, enumerate(points)), Descent(degree=24, nodes_per_block=800))
+    descent = Descent(degree=24, nodes_per_block=800)
+    return build_index(vectors_of(spark, enumerate(points)), descent)
 
 
 def test_the_graph_holds_every_row_and_most_true_neighbours(index, points):

@@ -85,8 +85,10 @@ def test_held_out_examples_are_tagged(spark, tagger):
 
 def test_validated_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     chance = random.Random(5)
-    pieces = [*"ab@@..--+ ()_é😀1", "25", "256", "0", "1.2.3.4", "x@y.z", "+49 30 123456", "4242 " * 4]
-    texts = ODD_TEXTS + ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2000)]
+    pieces = [*"ab@@..--+ ()_é😀1", "25", "256", "0", "1.2.3.4", "x@y.z", "+49 30 123456"]
+    pieces.append("4242 " * 4)
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2000)]
+    texts += ODD_TEXTS
     pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
     found = by_id(queries.personal_data(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):
@@ -101,7 +103,7 @@ def test_validated_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
 
 def test_redaction_masks_what_patterns_and_tagger_find_and_nothing_else(spark, tagger):
     masked = {
-        "Écris à jo.doe@example.com, or call (555) 010-1234.": "Écris à <EMAIL>, or call <TELEPHONE>.",
+        "À jo.doe@example.com, or call (555) 010-1234.": "À <EMAIL>, or call <TELEPHONE>.",
         "pay 4242424242424242 or 1234567812345678 now": "pay <CARD> or <ACCOUNT> now",
         'the token = "00aa11bb22cc33dd44ee55ff66aa77bb88cc99dd" is': 'the token = "<SECRET>" is',
         "use password=0a1b2c3d4e5f6a7b8c here": "use password=<SECRET> here",

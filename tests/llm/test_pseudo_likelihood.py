@@ -44,7 +44,8 @@ def test_the_gradient_matches_finite_differences():
 
 def test_the_classes_of_any_context_sum_to_one():
     weights = np.random.default_rng(1).normal(size=len(WindowNetwork(5, 4).weights))
-    logs = WindowNetwork(5, 4, weights).log_probabilities(np.tile([0, 3, 1, 1], (4, 1)), np.arange(4))
+    contexts = np.tile([0, 3, 1, 1], (4, 1))
+    logs = WindowNetwork(5, 4, weights).log_probabilities(contexts, np.arange(4))
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
@@ -61,7 +62,8 @@ def test_held_out_text_scores_worse_when_either_side_disagrees(spark, model):
 def test_an_untrained_model_gives_the_exact_word_frequencies(spark, corpus, frequent_words):
     words = [word for (text,) in rows(corpus, "text") for word in words_of(text)]
     untrained = train_model(corpus, epochs=0, frequent_words=frequent_words)
-    ((score,),) = rows(score_documents(documents(spark, [" ".join(words[:40])]), untrained), "log_likelihood")
+    scored = score_documents(documents(spark, [" ".join(words[:40])]), untrained)
+    ((score,),) = rows(scored, "log_likelihood")
     total = len(words) + len(untrained.lexicon.class_totals)
     assert score == pytest.approx(sum(math.log(words.count(w) / total) for w in words[:40]), 1e-5)
 
