@@ -236,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add_with_rules(refresh, "exports", "warehouse").add_argument(
-        "--strict", action="store_true", help="replace nothing if a file is rejected or all are empty"
+        "--strict", action="store_true", help="refuse a load with a rejected file or no record"
     )
     rebuild_parser = add_with_rules(rebuild, "warehouse")
     rebuild_parser.add_argument("--resume-key", help="keep the tables already built under this key")

@@ -20,7 +20,7 @@ def take_in(warehouse: Warehouse, batch: int, deliveries: DataFrame) -> None:
 
 
 def catch_up(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Add all batches taken in since the last call to the roll-up, and publish what follows from it.
+    """Add the batches taken in since the last call to the roll-up, and publish what follows.
 
     New events move the present and with it everybody's recency, so the tables per user are written
     anew. After a stop, the call can simply be repeated.

@@ -47,7 +47,7 @@ class Report(NamedTuple):
         return {name: section.sorted() for name, section in self.layout(warehouse).items()}
 
     def deliver(self, warehouse: Warehouse) -> dict[str, DataFrame]:
-        """Publish every section as ``reports/<name>/<section>``; return them read back, in order."""
+        """Publish each section as ``reports/<name>/<section>`` and read it back, in order."""
         layout = self.layout(warehouse)
 
         def publish(name: str) -> DataFrame:

@@ -28,7 +28,8 @@ def solve_fixed_point(
     """``row, value`` of x, for M as ``row, column, value`` and b as ``row, value``.
 
     `constants` lists every row once. The length of the residual, computed anew from x, is at most
-    `tolerance` times that of x. A row from which no entries lead to a non-zero constant is exactly 0.
+    `tolerance` times that of x. A row from which no entries lead to a non-zero constant gets an
+    exact 0.
     """
     matrix = materialize(matrix)
     state = constants.select("row", F.col("value").alias("b"), F.lit(0.0).alias("x"))
@@ -45,7 +46,9 @@ def solve_fixed_point(
     raise NotConvergedError(f"The residual is still {error:.3g} after {max_cycles} cycles.")
 
 
-def _improved(state: DataFrame, matrix: DataFrame, error: float, aim: float, steps: int) -> DataFrame:
+def _improved(
+    state: DataFrame, matrix: DataFrame, error: float, aim: float, steps: int
+) -> DataFrame:
     """Grow a Krylov `basis` from the residual, and move x to where the residual is least."""
     gram, hessenberg = np.zeros((steps, steps)), np.zeros((steps + 1, steps))
     for step in range(steps):
@@ -79,7 +82,8 @@ def _with_image(state: DataFrame, matrix: DataFrame, vector: Column | str) -> Da
         .agg(F.sum(F.col("value") * F.col("image")).alias("product"))
     )
     image = F.col("image") - F.coalesce("product", F.lit(0.0))
-    return materialize(state.join(product, "row", "left").withColumn("image", image).drop("product"))
+    joined = state.join(product, "row", "left")
+    return materialize(joined.withColumn("image", image).drop("product"))
 
 
 def _combination(weights: np.ndarray) -> Column:

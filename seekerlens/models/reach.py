@@ -32,6 +32,7 @@ def invite_reach_probability(events: DataFrame, goal: str = INTERVIEW_INVITE) ->
         .select("row", "column", (F.col("moves") / F.col("exits")).alias("value"))
     )
     at_goal = flag(F.col("row") == goal).cast("double")
-    solved = solve_fixed_point(shares, types.select("row", at_goal.alias("value"))).join(types, "row")
+    constants = types.select("row", at_goal.alias("value"))
+    solved = solve_fixed_point(shares, constants).join(types, "row")
     chance = F.least(F.greatest("value", at_goal), F.lit(1.0)).alias("invite_probability")
     return solved.select(F.col("row").alias("event_type"), "occurrences", chance)

@@ -78,7 +78,8 @@ def _also_under_all_jobs(rows: DataFrame) -> DataFrame:
 
 def _interests(touches: DataFrame) -> DataFrame:
     """Per user and list: their `interest`, and how many of its jobs they have `touched`."""
-    faded = F.when(F.col("category") != _ALL_JOBS, 1 / (1 + F.col("days_ago") / INTEREST_HALVED_DAYS))
+    weight = 1 / (1 + F.col("days_ago") / INTEREST_HALVED_DAYS)
+    faded = F.when(F.col("category") != _ALL_JOBS, weight)
     return (
         _also_under_all_jobs(touches)
         .groupBy("user_id", "category")
@@ -87,7 +88,7 @@ def _interests(touches: DataFrame) -> DataFrame:
 
 
 def _ranked_lists(open_jobs: DataFrame, touches: DataFrame, cutoff: Column) -> DataFrame:
-    """Each open job's `draw`, and its `place` and `share` on its category's list and that of all."""
+    """Each open job's `draw`, and its `place` and `share` on each of its two lists."""
     observed = touches.agg(F.max("days_ago")).scalar()
     exposed = open_jobs.join(touches.groupBy("job_id").count(), "job_id", "left").select(
         "job_id",

@@ -65,14 +65,14 @@ def applications(events: DataFrame, links: DataFrame, postings: DataFrame) -> Da
 
 
 def recruiter_response_scores(applied: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per recruiter with a posting: their `applications` by status, answer rate and hours to answer.
+    """Per recruiter with a posting: `applications` by status, answer rate and hours to answer.
 
     `applied` is read twice, so it should be a stored table.
     """
     wait = F.col("wait_seconds")
     counts = {
         "applications": F.count("*"),
-        **{name: F.count_if(F.col("status") == name) for name in ("answered", "ghosted", "waiting")},
+        **{name: F.count_if(F.col("status") == name) for name in STATUSES},
         **{name: F.count_if(wait <= hours * HOUR) for name, hours in ANSWER_HOURS.items()},
     }
     applied = applied.dropna(subset="recruiter_id")
@@ -101,7 +101,9 @@ def _median_waits(applied: DataFrame) -> DataFrame:
     """The exact median, from running counts of the distinct waits, a day of waiting at a time."""
     wait = F.col("wait_seconds")
     waits = materialize(applied.where(wait.isNotNull()).groupBy("recruiter_id", wait).count())
-    sizes = waits.groupBy("recruiter_id").agg(F.sum("count").alias("all"), F.count("*").alias("rows"))
+    sizes = waits.groupBy("recruiter_id").agg(
+        F.sum("count").alias("all"), F.count("*").alias("rows")
+    )
     counted = with_running(
         salted_join(waits, sizes, "recruiter_id", "rows").withColumn("day", F.floor(wait / DAY)),
         "so_far",

@@ -63,4 +63,5 @@ def _measures() -> tuple[Measure, ...]:
 
 
 def _per_user(days: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    return per_user(days, [Measure(name, combine, name) for name, combine, _ in measures], DIMENSIONS)
+    of_parts = [measure._replace(value=measure.name) for measure in measures]
+    return per_user(days, of_parts, DIMENSIONS)

@@ -143,7 +143,8 @@ def user_lifecycle_as_of(
     """Recency and lifecycle flags as they stood at `as_of`, which is in UTC if it has no zone."""
     moment = instant_of(as_of)
     # The condition on the month keeps later partitions of a published table closed.
-    in_time = (F.col("created_at") <= moment) & (F.col("event_month") <= month_label(utc_date(moment)))
+    last_month = month_label(utc_date(moment))
+    in_time = (F.col("created_at") <= moment) & (F.col("event_month") <= last_month)
     activity = user_activity(events.where(in_time), dimensions=())
     return user_lifecycle(user_recency(activity, moment), rules).select(
         "user_id",

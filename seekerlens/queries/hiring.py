@@ -19,4 +19,5 @@ def build_application_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def recruiter_response_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each recruiter's answer rate and time to answer, to show to applicants."""
     postings = inputs.table(spark, data_dir, "job_postings")
-    return applications.recruiter_response_scores(build_application_table(spark, data_dir), postings)
+    applied = build_application_table(spark, data_dir)
+    return applications.recruiter_response_scores(applied, postings)

@@ -1,7 +1,8 @@
 -- uses: funnel_report dropout_profiles cohort_retention
 SELECT 'funnel' AS section,
     row_number() OVER (
-        ORDER BY device_filter <> 'All', device_filter, source_filter <> 'All', source_filter, step_num
+        ORDER BY device_filter <> 'All', device_filter, source_filter <> 'All', source_filter,
+            step_num
     ) AS position,
     device_filter AS device, source_filter AS source, step_name AS label, step_num AS step,
     users_reached AS users, users_at_prev_step AS base_users, drop_off_rate_pct AS pct,

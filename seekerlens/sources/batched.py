@@ -55,8 +55,8 @@ class BatchFolders:
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, optionally only those below `before`."""
         finished = f"{_BATCH}=*/{folders.SUCCESS_MARKER}"
-        numbers = self._written or sorted(map(int, folders.matches(self.spark, self.path, finished)))
-        return [number for number in numbers if before is None or number < before]
+        numbers = self._written or map(int, folders.matches(self.spark, self.path, finished))
+        return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store `rows` as `batch`, unless that batch is stored already."""
@@ -179,7 +179,7 @@ class KeyedTable:
 
     def _last_snapshots(self, before: int | None) -> dict[int, int]:
         snapshots = self._snapshots
-        return {part: batch for batch in snapshots.batches(before) for part in snapshots.parts(batch)}
+        return {part: batch for batch, part in snapshots.pieces(snapshots.batches(before))}
 
     def _overlaid(
         self, before: int | None, parts: Set[int], matching: DataFrame | None

@@ -28,7 +28,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     closes = F.col("closes").cast("long")
     number = F.col("records_before") + F.sum(closes).over(in_block) - closes
     record = Window.partitionBy("file", "record")
-    is_whole = F.bool_or("closes").over(record) & (F.count("*").over(record) <= MAX_LINES_PER_RECORD)
+    is_short = F.count("*").over(record) <= MAX_LINES_PER_RECORD
+    is_whole = F.bool_or("closes").over(record) & is_short
     parts = F.sort_array(F.collect_list(F.struct("block", "place", text)))
     return (
         traced.join(_block_starts(traced), ["file", "block"])

@@ -23,7 +23,7 @@ NEWS = event("user40", "job_apply", "2024-02-10 00:10:00")
 
 
 def deliveries(spark, events):
-    return feed(spark, (delivery(n, record["created_at"], record) for n, record in enumerate(events)))
+    return feed(spark, (delivery(n, sent["created_at"], sent) for n, sent in enumerate(events)))
 
 
 def other_partitions(spark, table, folder):

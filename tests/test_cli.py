@@ -106,12 +106,14 @@ def test_stored_sketches_answer_without_the_events(spark, run, warehouse):
     run("sketch", "--warehouse", warehouse.root)
     warehouse.publish("stg_events", staged(spark, []))
     assert "|2024-01-08|1|1|1|1|" in run("estimate", "active-users", "--warehouse", warehouse.root)
-    assert "|2024-01-01|1|1|1|100.0|" in run("estimate", "return-rates", "--warehouse", warehouse.root)
+    returned = run("estimate", "return-rates", "--warehouse", warehouse.root)
+    assert "|2024-01-01|1|1|1|100.0|" in returned
 
 
 def test_the_hiring_tables_are_published(spark, run, warehouse, awkward_dir):
     warehouse.publish("stg_events", inputs.events(spark, awkward_dir))
-    links, postings = (inputs.location(awkward_dir, name) for name in ("event_jobs", "job_postings"))
+    links = inputs.location(awkward_dir, "event_jobs")
+    postings = inputs.location(awkward_dir, "job_postings")
     run("hiring", "--warehouse", warehouse.root, "--event-jobs", links, "--postings", postings)
     for table in warehouse.read_all("applications", "recruiter_scores", "job_recommendations"):
         assert not table.isEmpty()

@@ -110,7 +110,8 @@ def test_calendar_labels_over_four_decades(spark):
 
 def test_the_year_10000_is_not_cut(spark):
     day = utc_date(parse_time(F.lit("9999-12-31 23:00:00-05:00")))
-    assert rows(spark.range(1).select(month_label(day), week_label(day))) == [("10000-01", "10000-00")]
+    labels = spark.range(1).select(month_label(day), week_label(day))
+    assert rows(labels) == [("10000-01", "10000-00")]
 
 
 def test_ratio_equals_decimal_rounding(spark):

@@ -45,7 +45,8 @@ def touches_and_open_jobs(spark, data_dir):
     """Each user's jobs up to and after the cutoff, and the jobs that are open at it."""
     linked = records(by_sql(data_dir, "job_events"))
     cutoff = linked[0]["now"] - timedelta(weeks=4)
-    postings = {job["job_id"]: job for job in records(inputs.table(spark, data_dir, "job_postings"))}
+    posted = records(inputs.table(spark, data_dir, "job_postings"))
+    postings = {job["job_id"]: job for job in posted}
     before, after = defaultdict(set), defaultdict(set)
     for row in linked:
         if row["event_type"] in ("job_view", "job_save", "job_apply") and row["job_id"] in postings:

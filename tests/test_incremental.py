@@ -103,7 +103,7 @@ def test_a_delivery_that_a_later_log_includes_is_not_doubled(spark, warehouse):
     logged, first, second = (event(user, "signup", "2024-04-30") for user in "uvw")
     table = AppendedEvents(warehouse)
     table.start_from(raw(spark, [logged]))
-    table.merge(0, feed(spark, [delivery(1, "2024-05-01", first), delivery(2, "2024-05-01", second)]))
+    table.merge(0, feed(spark, (delivery(1, "2024-05-01", sent) for sent in (first, second))))
     assert rows(table.rebuild(raw(spark, [first])), "user_id") == [("v",), ("w",)]
-    table.merge(1, feed(spark, [delivery(3, "2024-05-02", logged), delivery(4, "2024-05-02", first)]))
+    table.merge(1, feed(spark, (delivery(2, "2024-05-02", sent) for sent in (logged, first))))
     assert rows(table.read(), "user_id") == [("u",), ("v",), ("w",)]

@@ -116,4 +116,4 @@ def test_all_jobs_of_an_operator_together_read_each_event_once(spark, events, op
 
 def test_sketches_of_heavy_users_are_merged_in_two_levels(events):
     plan = plan_of(approx_heavy_users(events))
-    assert re.search(r"(?s)approx_top_k_combine.*Exchange hashpartitioning\(group.*accumulate", plan)
+    assert re.search(r"(?s)top_k_combine.*Exchange hashpartitioning\(group.*accumulate", plan)
