@@ -65,6 +65,7 @@ PRIVATE = {
         "password: «{w4-8}{d1-4}»",
         "Bearer «{k24-60}»",
         "«AKIA{K16}»",
+        "«AKIA{W16}»",
         "«ghp_{k36}»",
         "«sk-{k32-48}»",
     ),
@@ -106,6 +107,10 @@ HARMLESS = (
     "{W14-24}",
     "{w14-30}",
     "{W1}{w3-9} {W1}{w3-9}",
+    "{W1}{w1-3}. {W1}{w3-9}",
+    "{W1}{w1-3}. {W1}{w2-7} {W1}{w3-9}",
+    "{W1}{w1-3}. {W1}{w0-7}. {W1}{w3-9}",
+    "{W1}{w3-6}. {W1}. {W1}{w3-9}",
     "password {w2-9}",
     "token {w2-9}",
     "secret {W1}{w2-9}",
