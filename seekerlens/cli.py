@@ -1,6 +1,7 @@
 """The command line: ``python -m seekerlens <command>``."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -191,11 +192,13 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    run = all_queries()[options.name]
+    if "folder" in inspect.signature(run).parameters:
+        _show(run(spark, options.data, folder=options.output), options)
+    elif options.output:
+        run(spark, options.data).write.parquet(options.output)
     else:
-        _show(result, options)
+        _show(run(spark, options.data), options)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -274,5 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
     query_parser.epilog = "\n".join(f"{name:34}{q.__doc__}" for name, q in all_queries().items())
     query_parser.add_argument("name", choices=all_queries(), metavar="name", help="listed below")
-    query_parser.add_argument("--output", metavar="FOLDER", help="store the result in a new folder")
+    query_parser.add_argument(
+        "--output", metavar="FOLDER", help="a new folder for the result, or where an export goes"
+    )
     return parser
