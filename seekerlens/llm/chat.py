@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seekerlens.llm.frames import with_sums_before
+from seekerlens.llm.frames import settle, with_sums_before
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -68,24 +68,21 @@ def format_windows(
     texts and roles are empty, null turn numbers come last, and null ids form one conversation.
     Rows with the same turn number all stay, ordered by role and text. Other columns are ignored.
     """
-    placed = _placed_turns(turns, estimated_tokens(F.col("text")) if tokens is None else tokens)
-    wanted = _spans(placed, budget).select(
-        *_CONVERSATION,
-        "first_turn",
-        "history_from",
-        "system",
-        F.explode(F.sequence(F.col("first_turn") - budget.history_turns, "last_turn")).alias(
-            "place"
-        ),
+    rows = _cleaned(turns, estimated_tokens(F.col("text")) if tokens is None else tokens)
+    systems = settle(_system_turns(rows))
+    placed = settle(_placed(rows, systems))
+
+    places = F.explode(F.sequence(F.col("first_turn") - budget.history_turns, "last_turn"))
+    repeats_system = (F.col("place") == F.col("first_turn")) & (F.col("place") > 0)
+    wanted = (
+        _spans(placed, budget)
+        .join(systems, [*_CONVERSATION, "slice"], "left")
+        .select(*_CONVERSATION, "first_turn", "history_from", "system", places.alias("place"))
+        .withColumn("system", F.when(repeats_system, F.col("system")))
     )
-    opens = F.col("place") == F.col("first_turn")
     is_new = F.col("place") >= F.col("first_turn")
     is_history = (F.col("start") >= F.col("history_from")) & ~F.col("retained")
-    shown = (
-        wanted.withColumn("system", F.when(opens & (F.col("place") > 0), F.col("system")))
-        .join(placed.drop("system"), [*_CONVERSATION, "place"])
-        .where(is_new | is_history)
-    )
+    shown = wanted.join(placed, [*_CONVERSATION, "place"]).where(is_new | is_history)
     turn = F.struct("place", "role", "text", "tokens")
     windows = shown.groupBy("conv_id", "first_turn").agg(
         F.concat(F.collect_list("system"), F.sort_array(F.collect_list(turn))).alias("turns")
@@ -144,13 +141,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
-def _placed_turns(turns: DataFrame, tokens: Column) -> DataFrame:
-    """Each turn with its ``place``, the tokens before it and its conversation's system turn.
-
-    The retained system turn is paid for in every window, so it takes no room in ``start``.
-    """
+def _cleaned(turns: DataFrame, tokens: Column) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = turns.select(
+    return turns.select(
         "conv_id",
         F.col("conv_id").isNotNull().alias("id_known"),
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("id_text"),
@@ -160,36 +153,41 @@ def _placed_turns(turns: DataFrame, tokens: Column) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         (F.greatest(tokens.cast("long"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
     )
-    placed = with_sums_before(
-        rows,
-        {"place": F.lit(1), "start": F.col("tokens")},
-        keys=_CONVERSATION,
-        slice_by=["slice"],
-        order=["turn", "role", "text"],
-    ).join(_system_turns(rows), [*_CONVERSATION, "slice"])
-    reserved = F.coalesce("system.tokens", F.lit(0))
-    return placed.withColumns(
-        {
-            "retained": F.col("system").isNotNull() & (F.col("place") == 0),
-            "reserved": reserved,
-            "start": F.col("start") - reserved,
-        }
-    )
 
 
 def _system_turns(rows: DataFrame) -> DataFrame:
-    """For each slice, the system turn that opens its conversation, or null."""
-    text = F.when(F.col("role") == "system", F.col("text")).alias("text")
-    openers = rows.groupBy(*_CONVERSATION, "slice").agg(
-        F.min(F.struct("turn", "role", text, "tokens")).alias("opener")
-    )
+    """For each slice of a conversation that opens with a system turn, that turn as ``system``."""
+    turn = F.struct(F.lit(0).cast("long").alias("place"), "role", "text", "tokens")
+    opener = F.struct("turn", "role", F.when(F.col("role") == "system", turn).alias("system"))
     first = F.min("opener").over(Window.partitionBy(*_CONVERSATION))
-    system = F.struct(
-        F.lit(0).cast("long").alias("place"), "opener.role", "opener.text", "opener.tokens"
+    return (
+        rows.groupBy(*_CONVERSATION, "slice")
+        .agg(F.min(opener).alias("opener"))
+        .select(*_CONVERSATION, "slice", first["system"].alias("system"))
+        .where(F.col("system").isNotNull())
     )
-    return openers.withColumn("opener", first).select(
-        *_CONVERSATION, "slice", F.when(F.col("opener.role") == "system", system).alias("system")
+
+
+def _placed(rows: DataFrame, systems: DataFrame) -> DataFrame:
+    """Each turn with its ``place`` and, as ``start``, the tokens before it.
+
+    A ``retained`` system turn is paid for in every window, as ``reserved``, and not in ``start``.
+    """
+    summed = with_sums_before(
+        rows,
+        {"place": F.lit(1), "start": F.col("tokens")},
+        keys=_CONVERSATION,
+        slice_by=["slice"],
+        order=["turn", "role", "text"],
     )
+    reserved = F.coalesce("system.tokens", F.lit(0))
+    columns = {
+        "retained": (reserved > 0) & (F.col("place") == 0),
+        "reserved": reserved,
+        "start": F.col("start") - reserved,
+    }
+    joined = summed.join(systems, [*_CONVERSATION, "slice"], "left")
+    return joined.withColumns(columns).drop("system")
 
 
 def _spans(placed: DataFrame, budget: Budget) -> DataFrame:
@@ -208,7 +206,7 @@ def _spans(placed: DataFrame, budget: Budget) -> DataFrame:
         F.max("place").alias("last_turn"),
         F.min("start").alias("start"),
         F.sum("tokens").alias("tokens"),
-        F.first("system").alias("system"),
+        F.min("slice").alias("slice"),
     )
     history = F.least(F.lit(budget.history_tokens), room - F.col("tokens"))
     return spans.withColumn("history_from", F.col("start") - history)
