@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seekerlens.queries import inputs
+from seekerlens.queries import inputs, live
 from seekerlens.sources import schemas
 from seekerlens.streaming.alerts import GhostingAlerts
 from seekerlens.streaming.feed import DailyUniqueEvents, FeedQuality, StageEvents
 from seekerlens.streaming.metrics import FunnelMetrics, UserActivity, WeeklyActiveApplicants
 from seekerlens.streaming.visits import UserVisits
-from tests.support import assert_same, by_sql, delivery, event, feed, raw, rows
+from tests.support import assert_same, by_sql, delivery, event, feed, raw, rows, settings
 
 DEFINITIONS = {
     StageEvents: "staged_deliveries",
@@ -117,3 +117,17 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
         (datetime(2024, 1, 1, 8, 59), 4),
         (datetime(2024, 1, 1, 10, 30, 1), 1),
     ]
+
+
+def test_several_files_are_streamed_where_they_lie(spark, tmp_path, awkward_dir, monkeypatch):
+    log = inputs.raw_events(spark, awkward_dir)
+    log.repartition(5).write.parquet(inputs.location(str(tmp_path), "raw_events"))
+    root = tmp_path / "work"
+    monkeypatch.setattr(live, "new_work_folder", lambda *_: str(root))
+    with settings(spark, {"spark.sql.shuffle.partitions": "999"}):
+        activity = live.stream_user_activity(spark, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "999"
+    assert_same(activity, by_sql(awkward_dir, "user_activity"))
+    assert not (root / "landing").exists()
+    assert len(list(root.glob("progress/*/commits/[0-9]"))) == live.STREAM_BATCHES
+    assert len(list(root.glob("progress/*/state/0/[0-9]*"))) < 999
