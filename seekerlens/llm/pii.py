@@ -4,6 +4,7 @@ Each text is handled where it lies; nothing is shuffled.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -81,13 +82,10 @@ def _spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(np.asarray(pc.match_substring_regex(texts, "[0-9@]"))):
         found[row] += _validated(texts[row].as_py())
-
-    reaches = {}
-    for row, kind, start, end in tagger.spans(texts):
-        if row not in reaches:
-            reaches = {row: _reach(found[row], len(texts[row].as_py()))}
-        if reaches[row][start] < end:
-            found[row].append(Span(kind, start, end, False))
+    for row, tagged in groupby(tagger.spans(texts), key=lambda span: span[0]):
+        reach = _reach(found[row], len(texts[row].as_py()))
+        spans = (Span(kind, start, end, False) for _, kind, start, end in tagged)
+        found[row] += [span for span in spans if reach[span.start] < span.end]
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
