@@ -147,6 +147,7 @@ def approx_heavy_users(
     sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     top = F.call_function("approx_top_k_estimate", F.col("merged"), F.lit(most_that_qualify))
+    # The constant key gives no row for no events, where a global merge would have no sketch.
     return (
         events.select("user_id", (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
