@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seekerlens.llm.arrays import equal_runs, from_lists, owners_of, ranges, scramble, to_lists
+from seekerlens.llm.arrays import (
+    equal_runs,
+    from_lists,
+    owners_of,
+    ranges,
+    run_sums,
+    scramble,
+    to_lists,
+)
 from seekerlens.llm.frames import settle
 
 # A larger crowd at one host is seated in several rooms, anew in each step.
@@ -33,10 +41,14 @@ _GRAPH = (
     "block long, node long, code array<short>, neighbours array<long>, distances array<float>,"
     " fresh array<boolean>"
 )
+# A row holds all that one block sends to another. `counts` cuts the lists after it by node.
 _VISITS = (
-    "block long, node long, code array<short>, limit float, hosts array<long>, fresh array<boolean>"
+    "block long, nodes array<long>, limits array<float>, codes array<short>, counts array<long>,"
+    " hosts array<long>, fresh array<boolean>"
+)
+_OFFERS = (
+    "block long, nodes array<long>, counts array<long>, others array<long>, distances array<float>"
 )
-_OFFERS = "block long, node long, neighbours array<long>, distances array<float>"
 
 
 @dataclass(frozen=True)
@@ -52,7 +64,7 @@ class Descent:
 
 def neighbour_graph(nodes: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """``node, neighbours`` (nearest first) for distinct ``node`` ids with ``unit`` vectors of one
-    length. The result does not depend on partitioning."""
+    dimension. All draws are hashes, so a task that is run again does the same."""
     size = nodes.count()
     blocks = size // descent.nodes_per_block + 1
 
@@ -90,6 +102,7 @@ def _improved(graph: DataFrame, size: int, blocks: int, degree: int, step: int)
 
     visitors = graph if step else _with_random_hosts(graph, size, degree)
     offers = visitors.mapInArrow(visit, _VISITS).groupBy("block").applyInArrow(meet, _OFFERS)
+    # Both sides descend from the graph, and a cogroup needs their columns to be distinct.
     own = graph.select(*(F.col(name).alias(name) for name in graph.columns))
     return own.groupBy("block").cogroup(offers.groupBy("block")).applyInArrow(choose, _GRAPH)
 
@@ -110,7 +123,7 @@ def _blocks_of(ids: np.ndarray, blocks: int) -> np.ndarray:
 
 
 def _visits(graph: pa.RecordBatch, blocks: int, degree: int) -> pa.RecordBatch:
-    """One row for each node and each block in which it has a host; it is its own host too."""
+    """Send each node to the blocks in which it has a host; it is its own host too."""
     nodes = np.asarray(graph["node"])
     neighbours, lengths = from_lists(graph["neighbours"])
     rows = np.concatenate([owners_of(lengths), np.arange(len(nodes))])
@@ -123,27 +136,28 @@ def _visits(graph: pa.RecordBatch, blocks: int, degree: int) -> pa.RecordBatch:
     # A hub's visitors meet in their own blocks, or its block would receive all of them.
     _, host_numbers, crowds = np.unique(hosts, return_inverse=True, return_counts=True)
     venues = _blocks_of(np.where(crowds[host_numbers] > 4 * ROOM, nodes[rows], hosts), blocks)
-    order = np.argsort(rows * blocks + venues)
-    starts, counts = equal_runs(rows[order], venues[order])
-    senders = rows[order[starts]]
+    order = np.argsort(venues * len(nodes) + rows)
+    starts, counts = equal_runs(venues[order], rows[order])
+    senders, destinations = rows[order[starts]], venues[order[starts]]
+    firsts, sizes = equal_runs(destinations)
+    codes = from_lists(graph["code"])[0].reshape(len(nodes), -1)
     return pa.record_batch(
         {
-            "block": venues[order[starts]],
-            "node": nodes[senders],
-            "code": graph["code"].take(senders),
-            "limit": limits[senders],
-            "hosts": to_lists(hosts[order], counts),
-            "fresh": to_lists(fresh[order], counts),
+            "block": destinations[firsts],
+            "nodes": to_lists(nodes[senders], sizes),
+            "limits": to_lists(limits[senders], sizes),
+            "codes": to_lists(codes[senders].ravel(), sizes * codes.shape[1]),
+            "counts": to_lists(counts, sizes),
+            "hosts": to_lists(hosts[order], run_sums(counts, sizes)),
+            "fresh": to_lists(fresh[order], run_sums(counts, sizes)),
         }
     )
 
 
 def _offers(visits: pa.Table, blocks: int, degree: int, step: int) -> pa.Table:
     """Hold a block's meetings, and list for each visitor whom it met nearer than its limit."""
-    nodes, limits = np.asarray(visits["node"]), np.asarray(visits["limit"])
-    codes = from_lists(visits["code"])[0].reshape(len(nodes), -1)
-    hosts, lengths = from_lists(visits["hosts"])
-    guests, fresh = owners_of(lengths), from_lists(visits["fresh"])[0]
+    nodes, limits, codes, counts, hosts, fresh = _unpacked(visits)
+    codes, guests = codes.reshape(len(nodes), -1), owners_of(counts)
     seats = _seating(hosts, nodes[guests], step)
 
     found = [(guests[:0], guests[:0], limits[:0])]
@@ -162,19 +176,27 @@ def _offers(visits: pa.Table, blocks: int, degree: int, step: int) -> pa.Table:
             distances[asking, nearest] = np.inf
 
     askers, met, distances = map(np.concatenate, zip(*found))
-    kept = _nearest(askers, nodes[met], distances, degree)
+    homes = _blocks_of(nodes, blocks)
+    kept = _nearest(homes[askers] * len(nodes) + askers, nodes[met], distances, degree)
     starts, counts = equal_runs(askers[kept])
-    receivers = nodes[askers[kept[starts]]]
+    receivers = askers[kept[starts]]
+    firsts, sizes = equal_runs(homes[receivers])
     return pa.table(
         {
-            "block": _blocks_of(receivers, blocks),
-            "node": receivers,
-            "neighbours": to_lists(nodes[met[kept]], counts),
-            "distances": to_lists(distances[kept], counts),
+            "block": homes[receivers[firsts]],
+            "nodes": to_lists(nodes[receivers], sizes),
+            "counts": to_lists(counts, sizes),
+            "others": to_lists(nodes[met[kept]], run_sums(counts, sizes)),
+            "distances": to_lists(distances[kept], run_sums(counts, sizes)),
         }
     )
 
 
+def _unpacked(messages: pa.Table) -> list[np.ndarray]:
+    """Each list column of a block's messages as one array."""
+    return [from_lists(lists)[0] for lists in messages.drop_columns("block").columns]
+
+
 def _seating(hosts: np.ndarray, visitors: np.ndarray, step: int) -> np.ndarray:
     """A row of visit numbers for each room with at least two visitors; -1 is an empty seat."""
     order = np.lexsort((scramble(scramble(visitors) + np.uint64(step)), hosts))
@@ -213,10 +235,9 @@ def _chosen(own: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     """A block of the graph after each node has kept the nearest of its neighbours and offers."""
     own = own.sort_by("node")
     held, held_counts = from_lists(own["neighbours"])
-    offered, offered_counts = from_lists(offers["neighbours"])
-    receivers = np.asarray(own["node"]).searchsorted(np.asarray(offers["node"]))
+    receivers, offered_counts, offered, offered_distances = _unpacked(offers)
+    receivers = np.asarray(own["node"]).searchsorted(receivers)
     # Rooms round differently, so repeated offers are ordered before the first is taken.
-    offered_distances = from_lists(offers["distances"])[0]
     order = np.argsort(offered_distances)
     owners = np.concatenate([owners_of(held_counts), np.repeat(receivers, offered_counts)[order]])
     others = np.concatenate([held, offered[order]])
