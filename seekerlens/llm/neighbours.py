@@ -17,6 +17,10 @@ from seekerlens.plans.joins import salted_join
 
 ENTRY_POINTS = 64
 
+# A hop whose requests hold no more numbers than this (8 MB) sends them to the graph where it lies.
+# Only a larger one shuffles the graph.
+BROADCAST_NUMBERS = 1 << 20
+
 
 class GraphIndex(NamedTuple):
     """`nodes`: ``node, unit, neighbours``, one per distinct direction, named by its smallest id.
@@ -50,25 +54,29 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 5, beam: int = 48) ->
 
     A query keeps the `beam` best nodes it has seen, and looks at the neighbours of each until none
     improves the beam; a wider beam finds more. All queries hop together, by a join with the graph.
-    A query whose id is indexed also starts at its own node, and never returns its own row.
+    A query whose id is indexed also starts around its own node, and never returns its own row.
 
     Scores are cosines in double precision, and ties go to the smaller id. An index of up to
     `ENTRY_POINTS` nodes is searched whole; an empty one, or no usable query, gives no rows.
     """
-    own = index.members.select("vec_id", F.col("node").alias("own"))
+    asked = settle(_unit_vectors(queries))
+    own = (
+        index.members.join(asked, "vec_id", "left_semi")
+        .join(index.nodes, "node")
+        .select("vec_id", F.array_append("neighbours", F.col("node")).alias("near"))
+    )
     entries = F.lit(index.entries).cast("array<long>")
     walks = settle(
-        _unit_vectors(queries)
-        .join(own, "vec_id", "left")
-        .select(
+        asked.join(own, "vec_id", "left").select(
             F.col("vec_id").alias("query_id"),
             F.col("unit").alias("query"),
             F.array().cast("array<struct<cost:double,node:long>>").alias("beam"),
-            F.array_union(entries, F.array_compact(F.array("own"))).alias("pending"),
+            F.array_union(entries, F.coalesce("near", entries)).alias("pending"),
         )
     )
-    while not walks.where(F.size("pending") > 0).isEmpty():
-        walks = settle(_hop(walks, index.nodes, max(beam, k + 1)))
+    numbers_asked = F.sum(F.size("pending").cast("long") * (F.size("query") + 4))
+    while numbers := walks.agg(numbers_asked).first()[0]:
+        walks = settle(_hop(walks, index.nodes, max(beam, k + 1), numbers <= BROADCAST_NUMBERS))
     return _best_rows(walks, index.members, k)
 
 
@@ -99,7 +107,7 @@ def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _hop(walks: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+def _hop(walks: DataFrame, nodes: DataFrame, width: int, is_small: bool) -> DataFrame:
     """Score the pending nodes. The neighbours of those that enter the beam are pending next."""
     asked = walks.select(
         "query_id",
@@ -107,11 +115,13 @@ def _hop(walks: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         F.get("beam", width - 1).alias("last"),
         F.explode("pending").alias("node"),
     )
+    if is_small:
+        met = nodes.join(F.broadcast(asked), "node")
+    else:
+        met = nodes.hint("shuffle_hash").join(asked, "node")
     step = F.struct((-_dot(F.col("query"), F.col("unit"))).alias("cost"), "node")
     # The generator keeps the optimiser from computing each product again for the filter.
-    scored = asked.join(nodes.hint("shuffle_hash"), "node").select(
-        "query_id", "last", "neighbours", F.explode(F.array(step)).alias("step")
-    )
+    scored = met.select("query_id", "last", "neighbours", F.explode(F.array(step)).alias("step"))
     found = (
         scored.where(F.col("last").isNull() | (F.col("step") < F.col("last")))
         .groupBy("query_id")
