@@ -77,7 +77,8 @@ class AppendedEvents(IncrementalTable):
         if batches := self.accepted.batches():
             kept = self.accepted.read_numbered(batches).drop("batch")
             logged = events.select("event_id").join(kept, "event_id", "left_semi").distinct()
-            events = events.unionByName(kept.join(logged, "event_id", "left_anti"), True)
+            missing = kept.join(logged, "event_id", "left_anti")
+            events = events.unionByName(missing, allowMissingColumns=True)
             labels = [*labels, batch_label(batches[-1])]
         return self.warehouse.publish(self.TABLE, _by_month(events), ["event_month"], labels)
 

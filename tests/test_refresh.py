@@ -17,7 +17,7 @@ from seekerlens.jobs.exports import export_reports
 from seekerlens.jobs.load import FILES_TABLE, load_exports
 from seekerlens.jobs.refresh import RefreshStopped, full_refresh, rebuild_marts
 from seekerlens.jobs.steps import StepFailedError
-from seekerlens.operators import retention
+from seekerlens.operators import retention, user_days
 from seekerlens.queries import inputs
 from seekerlens.sources import run_log
 from seekerlens.sources.csv_exports import exports_from_folder, exports_from_lines, read_events_csv
@@ -33,6 +33,7 @@ from tests.support import (
     records,
     rows,
     settings,
+    staged,
 )
 
 HEADER = "event_id,user_id,event_type,created_at,device,city,source"
@@ -196,6 +197,21 @@ def test_a_failing_step_is_named_and_ends_the_run(spark, warehouse, monkeypatch)
     assert rows(run_log.latest_runs(warehouse), "events_loaded", "status") == [(1, "failed")]
 
 
+def test_a_report_outlives_a_rebuild_that_fails_in_mid_write(spark, warehouse, monkeypatch):
+    def build(*users):
+        events = staged(spark, (event(user, "signup", "2024-01-01") for user in users))
+        marts.write_marts(warehouse, {"stg_events": events}, reports.SEGMENTS.tables)
+
+    def broken(days, rules, whole=user_days.user_summary):
+        return whole(days, rules).withColumn("device", F.raise_error("out of order").cast("string"))
+
+    build("u")
+    monkeypatch.setattr(user_days, "user_summary", broken)
+    with pytest.raises(StepFailedError, match="user_summary"):
+        build("u", "v")
+    assert rows(reports.SEGMENTS.deliver(warehouse)[reports.HEADLINE], "users") == [(1,)]
+
+
 def test_a_resumed_rebuild_keeps_finished_tables_and_logs_once(recovered):
     warehouse, at_the_stop = recovered
     finished = {"stg_events", marts.ROLLUP_TABLE, *marts.FUNNEL_TABLES}
