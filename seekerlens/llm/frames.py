@@ -65,13 +65,15 @@ def bounded_sample(rows: DataFrame, limit: int, strata: str, seed: int = 0) -> D
     sample is ever sorted.
     """
     rows = rows.dropna(subset=["doc_id", strata])
-    sizes = materialize(rows.groupBy(strata).agg(F.count("*").alias("_size")))
+    sizes = rows.groupBy(strata).agg(F.count("*").alias("_size"))
+    # No more strata than rows can be in the sample, which bounds the broadcast.
+    sizes = materialize(sizes.orderBy(F.desc("_size"), strata).limit(limit))
     share = max(limit // max(sizes.count(), 1), 1)
     draw = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
-    likely = rows.join(sizes, strata).where(draw * F.col("_size") <= 2 * share + 64).distinct()
+    likely = rows.join(F.broadcast(sizes), strata).where(draw * F.col("_size") <= 2 * share + 64)
     place = F.row_number().over(Window.partitionBy(strata).orderBy(draw, *rows.columns))
-    chosen = likely.withColumn("_place", place).where(F.col("_place") <= share)
-    return chosen.orderBy(F.desc("_size"), strata, "_place").limit(limit).select(*rows.columns)
+    chosen = likely.distinct().withColumn("_place", place).where(F.col("_place") <= share)
+    return chosen.select(*rows.columns)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
