@@ -6,6 +6,7 @@ codeword with the least loss, trusting each bit as far as it proved right for th
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from seekerlens.llm.arrays import offsets_of
 from seekerlens.llm.frames import bounded_sample
-from seekerlens.llm.learning import Adam, Examples, collect_examples
+from seekerlens.llm.learning import Adam, Examples, fit_on_sample
 from seekerlens.llm.texts import SHAPE_OF_BYTE, utf8_of, with_described
 
 UNDETERMINED = "und"
@@ -62,17 +63,7 @@ def fit_languages(docs: DataFrame, max_examples: int = 6000, seed: int = 0) -> L
     """Learn from ``text`` and ``lang`` of at most `max_examples` documents, shared evenly between
     the languages. Rows with a null id or language, or without a letter, teach nothing."""
     sample = bounded_sample(docs.select("doc_id", "lang"), max_examples, "lang", seed)
-    examples = collect_examples(docs, sample, "lang", _gram_features)
-    languages, labels = np.unique(examples.labels, return_inverse=True)
-    code = codewords(len(languages))
-    weights = _fit_bits(examples, labels, code, seed)
-
-    right = np.full(code.shape, 0.5)
-    for start in range(0, len(labels), EXAMPLES_PER_STEP):
-        rows = np.arange(start, min(start + EXAMPLES_PER_STEP, len(labels)))
-        margins = examples.dense(rows, BUCKETS) @ weights
-        np.add.at(right, labels[rows], margins * code[labels[rows]] > 0)
-    return LanguageModel(tuple(languages), code, weights, right / right.sum(1, keepdims=True))
+    return fit_on_sample(docs, sample, "lang", _gram_features, partial(_fit, seed=seed))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
@@ -133,6 +124,19 @@ def _gram_features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts, out=counts)
 
 
+def _fit(examples: Examples, seed: int) -> LanguageModel:
+    languages, labels = np.unique(examples.labels, return_inverse=True)
+    code = codewords(len(languages))
+    weights = _fit_bits(examples, labels, code, seed)
+
+    right = np.full(code.shape, 0.5)
+    for start in range(0, len(labels), EXAMPLES_PER_STEP):
+        rows = np.arange(start, min(start + EXAMPLES_PER_STEP, len(labels)))
+        margins = examples.dense(rows, BUCKETS) @ weights
+        np.add.at(right, labels[rows], margins * code[labels[rows]] > 0)
+    return LanguageModel(tuple(languages), code, weights, right / right.sum(1, keepdims=True))
+
+
 def _fit_bits(examples: Examples, labels: np.ndarray, code: np.ndarray, seed: int) -> np.ndarray:
     """Logistic regression for all bits at once, on batches that draw each language alike."""
     weights = np.zeros((BUCKETS, code.shape[1]), np.float32)

@@ -1,16 +1,20 @@
-"""Small parts that the models share: collected feature rows and an optimiser."""
+"""Small parts that the models share: fitting on a bounded sample, and an optimiser."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from seekerlens.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists
 from seekerlens.llm.texts import with_described
 
+Model = TypeVar("Model")
+
 
 class Examples(NamedTuple):
     """The labels and the sparse feature rows of a bounded sample."""
@@ -29,13 +33,18 @@ class Examples(NamedTuple):
         return matrix
 
 
-def collect_examples(
-    docs: DataFrame, sample: DataFrame, label: str, features: Callable[[pa.Array], np.ndarray]
-) -> Examples:
-    """Compute `features` of the whole texts of a `bounded_sample` and fetch them, in id order.
+def fit_on_sample(
+    docs: DataFrame,
+    sample: DataFrame,
+    label: str,
+    features: Callable[[pa.Array], np.ndarray],
+    fit: Callable[[Examples], Model],
+) -> Model:
+    """Compute `features` of the whole texts of a `bounded_sample`, and `fit` a model to them.
 
-    The texts stay on the executors. Texts without any feature are left out, and of rows that share
-    an id only one counts, so the result is no longer than the sample.
+    The features are computed where the texts lie. One task then fits them, in id order, and only
+    the model leaves the cluster. Texts without any feature are left out, and of rows that share an
+    id only one counts, so that task gets no more rows than the sample has.
     """
 
     def sparse(texts: pa.Array) -> dict:
@@ -47,18 +56,27 @@ def collect_examples(
             "values": to_lists(matrix[rows, columns], lengths),
         }
 
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            model = fit(_examples(pa.Table.from_batches(received), label))
+            yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    table = (
+    rows = (
         with_described(chosen, sparse, "columns array<short>, values array<float>")
         .where(F.size("columns") > 0)
         .groupBy("doc_id", label)
         .agg(F.min(F.struct("columns", "values")).alias("row"))
         .select("doc_id", label, "row.*")
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), (label, "ascending")])
     )
-    columns, lengths = from_lists(table["columns"])
-    values, _ = from_lists(table["values"])
+    together = rows.repartition(1).sortWithinPartitions("doc_id", label)
+    if found := together.mapInArrow(fitted, "model binary").collect():
+        return cloudpickle.loads(found[0].model)
+    return fit(_examples(to_arrow_schema(rows.schema).empty_table(), label))
+
+
+def _examples(table: pa.Table, label: str) -> Examples:
+    (columns, lengths), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
     return Examples(np.asarray(table[label]), columns, values, offsets_of(lengths))
 
 

@@ -5,6 +5,7 @@ dimensions. The labelled vectors, bounded in number, are broadcast. Every docume
 all of them, exactly and a block at a time, and its nearest weigh in by their cosine.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from seekerlens.llm.arrays import owners_of, scramble, unit_rows
 from seekerlens.llm.frames import bounded_sample, quality_labels
-from seekerlens.llm.learning import collect_examples
+from seekerlens.llm.learning import Examples, fit_on_sample
 from seekerlens.llm.texts import SLICE_ROWS, Words, hashes_of, shapes_of, with_described
 
 WORD_BUCKETS = 1024
@@ -45,20 +46,7 @@ def fit_voters(
     wordless documents teach nothing."""
     present = quality_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = bounded_sample(present, max_examples, "good", seed)
-    examples = collect_examples(docs, sample, "good", term_weights)
-    size = len(examples.labels)
-    blocks = np.array_split(np.arange(size), size // SLICE_ROWS + 1)
-
-    holders = np.bincount(examples.columns, minlength=TERMS)
-    rarity = (1 + np.log((1 + size) / (1 + holders))).astype(np.float32)
-    gram = np.zeros((TERMS, TERMS), np.float32)
-    for rows in blocks:
-        weighted = unit_rows(examples.dense(rows, TERMS) * rarity)
-        gram += weighted.T @ weighted
-    strengths, axes = np.linalg.eigh(gram)
-    projection = rarity[:, None] * axes[:, strengths > 1e-4][:, -dimensions:]
-    vectors = [unit_rows(examples.dense(rows, TERMS) @ projection) for rows in blocks]
-    return Voters(projection, np.concatenate(vectors), examples.labels.astype(bool))
+    return fit_on_sample(docs, sample, "good", term_weights, partial(_fit, dimensions=dimensions))
 
 
 def score_quality(docs: DataFrame, voters: Voters, neighbours: int = 9) -> DataFrame:
@@ -106,3 +94,20 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     for terms in (buckets, WORD_BUCKETS + forms):
         np.add.at(counts, owners * TERMS + terms.astype(np.int64), np.float32(1))
     return np.sqrt(counts).reshape(len(texts), TERMS)
+
+
+def _fit(examples: Examples, dimensions: int) -> Voters:
+    """The latent axes are the leading eigenvectors of the terms' Gram matrix."""
+    size = len(examples.labels)
+    blocks = np.array_split(np.arange(size), size // SLICE_ROWS + 1)
+
+    holders = np.bincount(examples.columns, minlength=TERMS)
+    rarity = (1 + np.log((1 + size) / (1 + holders))).astype(np.float32)
+    gram = np.zeros((TERMS, TERMS), np.float32)
+    for rows in blocks:
+        weighted = unit_rows(examples.dense(rows, TERMS) * rarity)
+        gram += weighted.T @ weighted
+    strengths, axes = np.linalg.eigh(gram)
+    projection = rarity[:, None] * axes[:, strengths > 1e-4][:, -dimensions:]
+    vectors = [unit_rows(examples.dense(rows, TERMS) @ projection) for rows in blocks]
+    return Voters(projection, np.concatenate(vectors), examples.labels.astype(bool))
