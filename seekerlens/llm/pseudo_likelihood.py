@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seekerlens.llm.arrays import find, run_sums, spaced, to_lists
 from seekerlens.llm.frames import most_frequent, settle
 from seekerlens.llm.learning import Adam
-from seekerlens.llm.texts import Words, hashes_of, slices, whole_text, with_described
+from seekerlens.llm.texts import Words, hashes_of, limit_batches, slices, whole_text, with_described
 from seekerlens.llm.window_network import REACH, SIDES, WindowNetwork
 
 # So many of the commonest words have an embedding, or a class, of their own. Others go by form.
@@ -60,6 +60,7 @@ def train_model(
     input is partitioned. `frequent_words` bounds what is fetched of the counts. Null and empty
     texts add nothing, and repeated ones count each time.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     tallies = texts.mapInArrow(_tally, "word long, form int, count long")
     word_counts = settle(tallies.groupBy("word", "form").agg(F.sum("count").alias("count")))

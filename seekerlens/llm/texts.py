@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
+# Spark's own limit of 64 MB is copied several times on the way to Python, outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 Describe = Callable[[pa.Array], Mapping[str, Any]]
 
 
@@ -28,6 +31,12 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send small batches to Python, unless the session states a size. No result depends on it."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch of texts, never a text itself, into slices."""
     max_rows = max(SLICE_ROWS * max_bytes // SLICE_BYTES, 1)
@@ -41,6 +50,7 @@ def with_described(
 
     Only the text goes to Python, and nothing is shuffled.
     """
+    limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
