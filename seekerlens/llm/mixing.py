@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekerlens.llm.frames import join_null_safe, with_sums_before
+from seekerlens.llm.frames import join_null_safe, settle, with_sums_before
 from seekerlens.llm.texts import WORD_PATTERN
 from seekerlens.plans.joins import salted_join
 from seekerlens.plans.lineage import materialize
@@ -88,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     wanted = weights.where(F.col("weight") > 0).groupBy(key).agg(F.sum("weight").alias("weight"))
     sources = _with_targets(materialize(totals.join(wanted, "key", "left")), recipe)
 
-    documents = salted_join(sized, sources, "key", "source_rows")
+    documents = settle(salted_join(sized, sources, "key", "source_rows"))
     schedule = _blocks(documents, recipe).join(_slots(sources, recipe), ["key", "block"])
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target"),
@@ -125,7 +125,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     times = F.try_divide(F.sum("taken"), F.sum(F.col("size") * F.col("n_rows")))
     spare = "_" * (1 + max(map(len, docs.columns)))
     counts = words_taken(mix).groupBy("doc_id", "source").agg(F.round(times).alias(spare))
-    taken = join_null_safe(docs, counts.where(F.col(spare) > 0), ["doc_id", "source"])
+    taken = join_null_safe(docs, settle(counts.where(F.col(spare) > 0)), ["doc_id", "source"])
     copies = F.explode(F.array_repeat(F.lit(0), F.col(spare).cast("int")))
     return taken.withColumn(spare, copies).drop(spare)
 
@@ -215,7 +215,7 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         .select("key", "slot", F.shiftright("slot", slice_bits).alias("slice"))
     )
     ranked = with_sums_before(
-        dealt, {"block": F.lit(1)}, keys=["key"], slice_by=["slice"], order=["slot"]
+        settle(dealt), {"block": F.lit(1)}, keys=["key"], slice_by=["slice"], order=["slot"]
     )
     return ranked.select("slot", "key", "block")
 
