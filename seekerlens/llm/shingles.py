@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seekerlens.llm.arrays import (
@@ -81,10 +81,10 @@ def shingle_sets(docs: DataFrame, width: int, per_bucket: int = SHINGLES_PER_BUC
         tokens = levels[shared].astype(np.int64) << HASH_BITS | shingles[shared] % (1 << HASH_BITS)
         return _packed(owners[shared], buckets, owners[shared], tokens)
 
-    packed = "bucket long, owners array<long>, values array<long>"
+    packed = "bucket int, owners array<long>, values array<long>"
     postings = docs.select("doc_id", whole_text().alias("text")).mapInArrow(post, packed)
-    answers = settle(postings.groupBy("bucket").applyInArrow(answer, packed))
-    shared = answers.groupBy("bucket").applyInArrow(_gathered, "doc_id long, tokens array<long>")
+    answers = settle(_by_bucket(postings, buckets).applyInArrow(answer, packed))
+    shared = _by_bucket(answers, buckets).applyInArrow(_gathered, "doc_id long, tokens array<long>")
     return ShingleSets(summaries.drop("busy"), shared)
 
 
@@ -130,13 +130,19 @@ def _packed(routes: np.ndarray, buckets: int, owners: np.ndarray, values: np.nda
     starts, lengths = equal_runs(chosen[order])
     return pa.table(
         {
-            "bucket": chosen[order[starts]].astype(np.int64),
+            "bucket": chosen[order[starts]].astype(np.int32),
             "owners": to_lists(owners[order], lengths),
             "values": to_lists(values[order], lengths),
         }
     )
 
 
+def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
+    """Deal the buckets to the tasks in turn. By hash, some would get many and others none."""
+    tasks = min(buckets, int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return packed.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
+
+
 def _gathered(answers: pa.Table) -> pa.Table:
     owners, tokens = from_lists(answers["owners"])[0], from_lists(answers["values"])[0]
     order = np.lexsort((tokens, owners))
