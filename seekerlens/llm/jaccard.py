@@ -1,6 +1,7 @@
 """An exact Jaccard self-join on word shingles, by set-relation skipping.
 
-1. Documents with equal sets become one, and a set with too few shared shingles is ruled out.
+1. A set with too few shared shingles is ruled out. Twins, which differ only in shingles that nobody
+   else has, get the same answers, so one stands for all. Exact copies are twins too.
 2. Similar sets share a token among their rarest. The inverted lists of those tokens are grouped by
    their smallest document, so that near copies meet in a few groups and not once per list.
 3. A large group is cut into tiles. In each, `SkipIndex` finds candidates and `DerivedOverlaps`
@@ -40,32 +41,21 @@ def similar_documents(
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("The threshold must be 1 to 100 percent, and a shingle needs a word.")
-    documents, shared = shingle_sets(_one_text_per_id(docs), width, task_tokens)
+    sizes, shared = shingle_sets(_one_text_per_id(docs), width, task_tokens)
+    candidates = settle(_candidates(sizes, shared, percent))
     classes = settle(
-        documents.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("set_id"),
-            F.max("size").alias("size"),
-            F.count("*").alias("copies"),
+        candidates.groupBy("twins").agg(
+            F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
         )
     )
-    sets = settle(
-        shared.withColumnRenamed("doc_id", "set_id")
-        .join(classes.drop("fingerprint"), "set_id")
-        .where(100 * F.size("tokens").cast("long") >= percent * F.col("size"))
-    )
-    reports = settle(_join_tiles(sets, percent, task_tokens))
-    links = reports.groupBy("set_id").agg(F.sum("links").alias("links"))
-    components = connected_components(reports.select("set_id", "leader")).toDF("set_id", "root")
-
-    by_class = classes.drop("size").join(links, "set_id", "left").join(components, "set_id", "left")
-    empty = F.col("size") == 0
-    component = F.when(empty, F.col("doc_id")).otherwise(F.coalesce("root", "set_id"))
-    n_links = F.when(empty, 0).otherwise(F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
-    return salted_join(documents, settle(by_class), "fingerprint", "copies").select(
+    representatives = classes.select("set_id", "twins.size", "copies")
+    sets = settle(shared.withColumnRenamed("doc_id", "set_id").join(representatives, "set_id"))
+    answers = settle(_answers(classes, settle(_join_tiles(sets, percent, task_tokens)), percent))
+    return sizes.join(salted_join(candidates, answers, "twins", "copies"), "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        n_links.alias("n_links"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
@@ -93,6 +83,37 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(F.min_by(row, rank).alias("row")).select("row.*")
 
 
+def _candidates(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """The documents that share enough to have a partner. ``twins`` is equal among twins: their
+    ``size``, their number of ``shared`` shingles, and a 128-bit hash of those."""
+    hashes = (F.xxhash64(F.lit(seed), "tokens").alias(f"hash{seed}") for seed in range(2))
+    return (
+        shared.select("doc_id", F.size("tokens").cast("long").alias("shared"), *hashes)
+        .join(sizes, "doc_id")
+        .where(100 * F.col("shared") >= percent * F.col("size"))
+        .select("doc_id", F.struct("size", "shared", "hash0", "hash1").alias("twins"))
+    )
+
+
+def _answers(classes: DataFrame, reports: DataFrame, percent: int) -> DataFrame:
+    """``twins, copies, component_id, n_links`` for the classes whose documents have a link."""
+    links = reports.groupBy("set_id").agg(F.sum("links").alias("links"))
+    components = connected_components(reports.select("set_id", "leader")).toDF("set_id", "root")
+    shared, size = F.col("twins.shared"), F.col("twins.size")
+    own = F.when(100 * shared >= percent * (2 * size - shared), F.col("copies") - 1).otherwise(0)
+    return (
+        classes.join(links, "set_id", "left")
+        .join(components, "set_id", "left")
+        .select(
+            "twins",
+            "copies",
+            F.coalesce("root", "set_id").alias("component_id"),
+            (own + F.coalesce("links", F.lit(0))).alias("n_links"),
+        )
+        .where(F.col("n_links") > 0)
+    )
+
+
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """``group, set_id, weight, lists``: the tokens of a set's prefix that a group looks after."""
 

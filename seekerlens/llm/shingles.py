@@ -20,7 +20,6 @@ from seekerlens.llm.arrays import (
     from_lists,
     offsets_of,
     owners_of,
-    run_sums,
     scramble,
     to_lists,
 )
@@ -41,12 +40,12 @@ HASH_BITS = 56
 
 
 class ShingleSets(NamedTuple):
-    """`documents`: ``doc_id, size, fingerprint``, where equal sets have equal 128-bit fingerprints.
+    """`sizes`: ``doc_id, size`` of every set.
 
     `shared`: ``doc_id, tokens``, ascending, for each document that shares a shingle.
     """
 
-    documents: DataFrame
+    sizes: DataFrame
     shared: DataFrame
 
 
@@ -85,7 +84,7 @@ def shingle_sets(docs: DataFrame, width: int, per_bucket: int = SHINGLES_PER_BUC
     postings = docs.select("doc_id", whole_text().alias("text")).mapInArrow(post, packed)
     answers = settle(_by_bucket(postings, buckets).applyInArrow(answer, packed))
     shared = _by_bucket(answers, buckets).applyInArrow(_gathered, "doc_id long, tokens array<long>")
-    return ShingleSets(summaries.drop("busy"), shared)
+    return ShingleSets(summaries.drop("busy"), settle(shared))
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,23 +101,18 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
-    """Each set's size and fingerprint. The first row of a slice lists the slice's busy shingles."""
+    """Each set's size. The first row of a slice lists the slice's busy shingles."""
 
     def summarize(texts: pa.Array) -> dict:
         shingles, sizes = _distinct_shingles(texts, width)
-        halves = (shingles.view(np.uint64), scramble(shingles))
-        sums = np.stack([run_sums(half, sizes, np.uint64) for half in halves], axis=1)
         ordered = np.sort(shingles)
         starts, counts = equal_runs(ordered)
         busy = counts >= BUSY_FROM
         tally = pa.record_batch({"shingle": ordered[starts[busy]], "count": counts[busy]})
-        return {
-            "size": sizes,
-            "fingerprint": [row.tobytes() for row in sums],
-            "busy": to_lists(tally.to_struct_array(), len(tally) * (np.arange(len(texts)) == 0)),
-        }
+        in_first_row = len(tally) * (np.arange(len(texts)) == 0)
+        return {"size": sizes, "busy": to_lists(tally.to_struct_array(), in_first_row)}
 
-    schema = "size long, fingerprint binary, busy array<struct<shingle long, count long>>"
+    schema = "size long, busy array<struct<shingle long, count long>>"
     return with_described(docs, summarize, schema, SLICE_BYTES).drop("text")
 
 

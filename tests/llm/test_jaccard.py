@@ -2,10 +2,12 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from seekerlens.llm import jaccard
 from seekerlens.llm.arrays import offsets_of
 from seekerlens.llm.components import connected_components
 from seekerlens.llm.jaccard import drop_near_duplicates, similar_documents
@@ -61,6 +63,21 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, percent, width, task_t
     assert rows(found) == by_all_pairs(texts, percent, width)
 
 
+def test_twins_are_answered_for_without_being_compared(spark, monkeypatch):
+    def filled(template, length, copy, own_words):
+        own = (f"{template}{copy}-{word}" for word in range(own_words))
+        return " ".join([*(f"{template}{word}" for word in range(length)), *own])
+
+    # Twins that link with each other, only through a third document, and not at all.
+    texts = [filled("a", 40, copy, 1) for copy in range(300)]
+    texts += [filled(template, 44, copy, 10) for template in "bc" for copy in range(5)]
+    texts.append(filled("b", 44, 0, 0))
+    joined = Mock(wraps=jaccard._join_tiles)
+    monkeypatch.setattr(jaccard, "_join_tiles", joined)
+    assert rows(similar_documents(documents(spark, texts))) == by_all_pairs(texts)
+    assert joined.call_args.args[0].count() == 4
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = [VERY_LONG_TEXT, f"{VERY_LONG_TEXT} more", "z", "b", "b", None, None, "no id"]
     docs = with_clashes(documents(spark, texts, doc_id=[2, 1, 3, 3, 4, 5, 6, None]), "row")
