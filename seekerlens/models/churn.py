@@ -1,12 +1,13 @@
 """Which recently active users will stay silent for the next 30 days."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekerlens.functions.times import DAY, add_seconds, instant_of, seconds_between
+from seekerlens.functions.times import DAY, instant_of, seconds_between
 from seekerlens.models.features import counts_by_type, damped, present
 from seekerlens.models.training import Model, feature_array, fit, is_holdout, predict_probability
 from seekerlens.operators.staging import latest_time, timed
@@ -14,7 +15,7 @@ from seekerlens.operators.users import latest_activity
 from seekerlens.operators.value import VALUE, with_value
 from seekerlens.plans.lineage import materialize
 from seekerlens.plans.ordering import with_position
-from seekerlens.plans.rollup import Measure, any_event, event_count, per_user
+from seekerlens.plans.rollup import Measure, any_event, event_count, measured
 from seekerlens.rules import DEFAULT_RULES, Rules
 
 HORIZON = 30 * DAY
@@ -28,7 +29,7 @@ def train_churn_model(events: DataFrame, model_path: str) -> DataFrame:
 
     Later events only tell who `went_silent`. Held-out users show how well the model does.
     """
-    examples = _examples(events, latest_time(events))
+    examples = materialize(_recently_active(events, latest_time(events), [HORIZON]))
     model = fit(examples.where(~is_holdout()), F.col("went_silent"), "binomial", model_path)
     return predict_probability(model, examples, "churn_probability").select(
         "user_id", is_holdout(), "went_silent", "churn_probability"
@@ -44,22 +45,19 @@ def score_churn(events: DataFrame, model_path: str, as_of: datetime | None = Non
 
 def churn_risk_list(events: DataFrame, users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rank those active in the last 30 days by their chance of going silent times their value."""
-    now = latest_activity(users)
-    model = fit(_examples(events, now), F.col("went_silent"), "binomial")
+    then_and_now = materialize(_recently_active(events, latest_activity(users), [HORIZON, 0]))
+    model = fit(then_and_now.where(F.col("lag") == HORIZON), F.col("went_silent"), "binomial")
     at_risk = F.round(F.col("churn_probability") * F.col(VALUE), 2).alias("value_at_risk")
     risks = (
-        predict_probability(model, _recently_active(events, now), "churn_probability")
+        predict_probability(model, then_and_now.where(F.col("lag") == 0), "churn_probability")
         .join(with_value(users, rules), "user_id")
         .select("user_id", "is_ghosted", "churn_probability", VALUE, at_risk)
     )
     return with_position(risks, "priority", order=[F.desc("value_at_risk"), "user_id"])
 
 
-def _examples(events: DataFrame, now: Column) -> DataFrame:
-    return materialize(_recently_active(events, add_seconds(now, -HORIZON)))
-
-
-def _recently_active(events: DataFrame, cutoff: Column) -> DataFrame:
+def _recently_active(events: DataFrame, now: Column, lags: Sequence[int] = (0,)) -> DataFrame:
+    """The users as they stood each `lag` of seconds before `now`, from one scan."""
     ago = F.col("seconds_ago")
     known = ago >= 0
     counts = [
@@ -69,19 +67,24 @@ def _recently_active(events: DataFrame, cutoff: Column) -> DataFrame:
             for start, end in pairwise(_PERIOD_EDGES)
         ),
     ]
-    users = per_user(
-        timed(events).withColumn("seconds_ago", seconds_between("created_at", cutoff)),
-        [
-            *counts,
-            Measure("idle", F.min, F.when(known, ago)),
-            Measure("tenure", F.max, F.when(known, ago)),
-            any_event("came_back", ~known),
-        ],
+    measures = [
+        *counts,
+        Measure("idle", F.min, F.when(known, ago)),
+        Measure("tenure", F.max, F.when(known, ago)),
+        any_event("came_back", ~known),
+    ]
+    users = (
+        timed(events)
+        .withColumn("lag", F.explode(F.lit(list(lags))))
+        .withColumn("seconds_ago", seconds_between("created_at", now) - F.col("lag"))
+        .groupBy("user_id", "lag")
+        .agg(*measured(measures))
     )
     idle_days, tenure_days = F.col("idle") / DAY, F.col("tenure") / DAY
     timing = [idle_days / 7, *map(F.log1p, (idle_days, tenure_days, tenure_days - idle_days))]
     return users.where(F.col("idle") < HORIZON).select(
         "user_id",
+        "lag",
         (1 - F.col("came_back")).alias("went_silent"),
         feature_array([*timing, *damped(counts), *present(counts)]),
     )
