@@ -14,6 +14,7 @@ from seekerlens.plans.lineage import materialize
 from seekerlens.plans.ordering import SUM, with_running
 from seekerlens.vocabulary import INTERVIEW_INVITE, JOB_APPLY
 
+STATUSES = ("answered", "ghosted", "waiting")
 GHOSTED_AFTER_HOURS = 168
 
 # The waits within which answers are counted apart.
