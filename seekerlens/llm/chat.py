@@ -2,7 +2,10 @@
 
 Prefix sums of the turns' tokens cut a conversation into spans of whole turns. A window holds the
 system turn, a little history, and one span. Only the span's assistant texts lie under the loss
-mask, so each is learned once however often it is repeated as history. All of it is Spark SQL.
+mask, so each is learned once however often it is repeated as history.
+
+All of it is one lazy Spark SQL plan, in which a text is shuffled twice: to be placed in its
+conversation, and to meet the other turns of its windows.
 """
 
 from dataclasses import dataclass
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seekerlens.llm.frames import settle, with_sums_before
+from seekerlens.llm.frames import with_sums_before
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -21,6 +24,9 @@ TEMPLATE_TOKENS = 5
 # A conversation is sorted in slices of so many turn numbers, so a long one spreads over tasks.
 TURNS_PER_SLICE = 1024
 
+# Its windows are then put together in regions of so many strides, for the same reason.
+STRIDES_PER_REGION = 256
+
 # Null is not equal to null in a join, so the id is carried as these two columns.
 _CONVERSATION = ["id_known", "id_text"]
 
@@ -69,24 +75,7 @@ def format_windows(
     Rows with the same turn number all stay, ordered by role and text. Other columns are ignored.
     """
     rows = _cleaned(turns, estimated_tokens(F.col("text")) if tokens is None else tokens)
-    systems = settle(_system_turns(rows))
-    placed = settle(_placed(rows, systems))
-
-    places = F.explode(F.sequence(F.col("first_turn") - budget.history_turns, "last_turn"))
-    repeats_system = (F.col("place") == F.col("first_turn")) & (F.col("place") > 0)
-    wanted = (
-        _spans(placed, budget)
-        .join(systems, [*_CONVERSATION, "slice"], "left")
-        .select(*_CONVERSATION, "first_turn", "history_from", "system", places.alias("place"))
-        .withColumn("system", F.when(repeats_system, F.col("system")))
-    )
-    is_new = F.col("place") >= F.col("first_turn")
-    is_history = (F.col("start") >= F.col("history_from")) & ~F.col("retained")
-    shown = wanted.join(placed, [*_CONVERSATION, "place"]).where(is_new | is_history)
-    turn = F.struct("place", "role", "text", "tokens")
-    windows = shown.groupBy("conv_id", "first_turn").agg(
-        F.concat(F.collect_list("system"), F.sort_array(F.collect_list(turn))).alias("turns")
-    )
+    windows = _windows(_in_regions(_placed(rows), budget), budget)
     return _rendered(windows).withColumn("over_budget", F.col("n_tokens") > budget.tokens)
 
 
@@ -155,9 +144,13 @@ def _cleaned(turns: DataFrame, tokens: Column) -> DataFrame:
     )
 
 
+def _turn(place: Column, start: Column) -> Column:
+    return F.struct(place.alias("place"), start.alias("start"), "role", "text", "tokens")
+
+
 def _system_turns(rows: DataFrame) -> DataFrame:
     """For each slice of a conversation that opens with a system turn, that turn as ``system``."""
-    turn = F.struct(F.lit(0).cast("long").alias("place"), "role", "text", "tokens")
+    turn = _turn(F.lit(0).cast("long"), -F.col("tokens"))
     opener = F.struct("turn", "role", F.when(F.col("role") == "system", turn).alias("system"))
     first = F.min("opener").over(Window.partitionBy(*_CONVERSATION))
     return (
@@ -168,10 +161,12 @@ def _system_turns(rows: DataFrame) -> DataFrame:
     )
 
 
-def _placed(rows: DataFrame, systems: DataFrame) -> DataFrame:
-    """Each turn with its ``place`` and, as ``start``, the tokens before it.
+def _placed(rows: DataFrame) -> DataFrame:
+    """Each turn with its ``place``, its conversation's ``system`` turn and, as ``start``, the
+    tokens before it.
 
-    A ``retained`` system turn is paid for in every window, as ``reserved``, and not in ``start``.
+    The system turn is paid for in every window, as ``reserved``. So it ends at 0, and is the only
+    turn with a negative start.
     """
     summed = with_sums_before(
         rows,
@@ -181,35 +176,73 @@ def _placed(rows: DataFrame, systems: DataFrame) -> DataFrame:
         order=["turn", "role", "text"],
     )
     reserved = F.coalesce("system.tokens", F.lit(0))
-    columns = {
-        "retained": (reserved > 0) & (F.col("place") == 0),
-        "reserved": reserved,
-        "start": F.col("start") - reserved,
-    }
-    joined = summed.join(systems, [*_CONVERSATION, "slice"], "left")
-    return joined.withColumns(columns).drop("system")
+    return summed.join(_system_turns(rows), [*_CONVERSATION, "slice"], "left").withColumns(
+        {"reserved": reserved, "start": F.col("start") - reserved}
+    )
 
 
-def _spans(placed: DataFrame, budget: Budget) -> DataFrame:
-    """One row per span, with the offset from which earlier turns fit in as history.
+def _in_regions(placed: DataFrame, budget: Budget) -> DataFrame:
+    """Each ``turn`` with its span, named by ``cell`` and ``alone``, for every region that needs it.
 
     The turns that end within one stride form a span. The first may reach back over the stride's
     border by as much as is set aside for history; if it reaches further, it is a span by itself.
+    A turn near the end of its region also goes to the next, where it may serve as history. Only the
+    turn that opens a region takes the ``system`` turn there.
     """
     room = F.greatest(budget.tokens - F.col("reserved"), F.lit(1))
     set_aside = F.least(F.lit(budget.history_tokens), F.floor(room / 2))
     stride = room - set_aside
-    cell = F.floor(F.greatest(F.col("start") + F.col("tokens") - 1, F.lit(0)) / stride)
-    alone = ~F.col("retained") & (F.col("start") < cell * stride - set_aside)
-    spans = placed.groupBy(*_CONVERSATION, "reserved", cell, alone).agg(
-        F.min("place").alias("first_turn"),
-        F.max("place").alias("last_turn"),
-        F.min("start").alias("start"),
-        F.sum("tokens").alias("tokens"),
-        F.min("slice").alias("slice"),
+
+    def cell_at(offset: Column) -> Column:
+        return F.floor(F.greatest(offset - 1, F.lit(0)) / stride)
+
+    def region_at(offset: Column) -> Column:
+        return _region_of(cell_at(offset))
+
+    start, end = F.col("start"), F.col("start") + F.col("tokens")
+    regions = F.sequence(region_at(end), region_at(F.greatest(end, start + room)))
+    return placed.select(
+        "conv_id",
+        room.alias("room"),
+        cell_at(end).alias("cell"),
+        start.between(0, cell_at(end) * stride - set_aside - 1).alias("alone"),
+        _turn(F.col("place"), start).alias("turn"),
+        F.when(region_at(end) > region_at(start), F.col("system")).alias("system"),
+        F.explode(regions).alias("region"),
+    )
+
+
+def _region_of(cell: Column) -> Column:
+    return F.floor(cell / STRIDES_PER_REGION)
+
+
+def _windows(in_regions: DataFrame, budget: Budget) -> DataFrame:
+    """``conv_id, first_turn, turns``: the system turn, the history that fits, and a span."""
+    turn = F.col("turn")
+    in_order = Window.partitionBy("conv_id", "region").orderBy(turn.place)
+    carried = F.coalesce("system", F.when(turn.start < 0, turn))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    context = F.struct(
+        F.first(carried, ignorenulls=True).over(so_far).alias("system"),
+        F.collect_list(turn).over(in_order.rowsBetween(-budget.history_turns, 0)).alias("recent"),
+    )
+    spans = (
+        in_regions.withColumn("context", context)
+        .where(_region_of(F.col("cell")) == F.col("region"))
+        .groupBy("conv_id", "region", "room", "cell", "alone")
+        .agg(
+            F.min(turn.place).alias("first_turn"),
+            F.min(turn.start).alias("start"),
+            F.sum(turn.tokens).alias("tokens"),
+            F.min_by("context", turn.place).alias("context"),
+            F.sort_array(F.collect_list(turn)).alias("new"),
+        )
     )
-    history = F.least(F.lit(budget.history_tokens), room - F.col("tokens"))
-    return spans.withColumn("history_from", F.col("start") - history)
+    spare = F.least(F.lit(budget.history_tokens), F.col("room") - F.col("tokens"))
+    earliest, latest = F.greatest(F.col("start") - spare, F.lit(0)), F.col("start") - 1
+    system = F.filter(F.array("context.system"), lambda first: first.start <= latest)
+    history = F.filter("context.recent", lambda earlier: earlier.start.between(earliest, latest))
+    return spans.select("conv_id", "first_turn", F.concat(system, history, "new").alias("turns"))
 
 
 def _rendered(windows: DataFrame) -> DataFrame:

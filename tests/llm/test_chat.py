@@ -103,6 +103,27 @@ def test_windows_keep_the_budget_the_system_turn_and_the_history_limits(windows,
     assert histories == {0, 1, BUDGET.history_turns}
 
 
+def test_borders_of_slices_and_regions_change_no_window(spark, turns, windows, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_SLICE", 1)
+    monkeypatch.setattr(chat, "STRIDES_PER_REGION", 1)
+    finely_cut = chat.format_windows(turns_of(spark, turns), BUDGET, F.length("text"))
+    assert rows(finely_cut) == rows(windows)
+
+
+def test_a_budget_without_history_repeats_only_the_system_turn(spark, turns, conversations):
+    budget = chat.Budget(tokens=100, history_turns=0)
+    formatted = chat.format_windows(turns_of(spark, turns), budget, F.length("text"))
+    for conv, first, repeated in rows(formatted, "conv_id", "first_turn", "n_repeated"):
+        assert repeated == (first > 0 and conversations[conv][0][0] == "system")
+
+
+def test_texts_are_shuffled_twice_and_never_stored(spark, turns):
+    plan = plan_of(chat.format_windows(turns_of(spark, turns[:9])), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search(r"\b(text|turn)#", columns)) for columns in shuffled) == 2
+    assert "ExistingRDD" not in plan
+
+
 def test_no_turns_give_no_windows(spark):
     assert rows(chat.conversation_digests(chat.format_windows(turns_of(spark, [])))) == []
 
