@@ -33,11 +33,13 @@ def export_reports(
     or a `source`, only that funnel is exported. Nothing is written if a table is missing. Returns
     the sections as read back, by report and name.
     """
-    warehouse.require(*sorted({table for report in REPORTS.values() for table in report.tables}))
+    needed = sorted({table for report in REPORTS.values() for table in report.tables})
+    # One look at the warehouse, so that a refresh cannot end between two reports.
+    tables = dict(zip(needed, warehouse.read_all(*needed)))
     sections = {
         (report.name, name): section
         for report in REPORTS.values()
-        for name, section in report.layout(warehouse).items()
+        for name, section in report.compose(*map(tables.get, report.tables)).items()
     }
     if device is not None or source is not None:
         rows, order = sections[FUNNEL.name, HEADLINE]

@@ -14,7 +14,7 @@ from seekerlens.operators.dropouts import dropout_profiles
 from seekerlens.operators.staging import stage_events
 from seekerlens.plans.concurrency import in_dependency_order
 from seekerlens.rules import DEFAULT_RULES, Rules
-from seekerlens.sources.warehouse import Warehouse
+from seekerlens.sources.warehouse import Warehouse, new_release
 
 # The names of the published tables, by subject.
 FUNNEL_TABLES = (
@@ -95,18 +95,24 @@ def write_marts(
     tables: Iterable[str] = ALL_TABLES,
     rules: Rules = DEFAULT_RULES,
     resume_key: str | None = None,
+    release: bool = True,
 ) -> dict[str, DataFrame]:
     """Publish `tables`, and whatever lies between them and the `given` inputs. Returns all of it.
 
     `given` usually holds ``raw_events`` or ``stg_events``. Earlier versions are replaced, except
     that a table which an attempt with the same `resume_key` finished is kept as it is. Deliveries
     that the warehouse has accepted are staged together with ``raw_events``.
+
+    Reports change to the new tables together, when the last is written. Without `release` they do
+    not, and the tables wait for an attempt that resumes this one.
     """
     marts, events, ready = lineage(rules), AppendedEvents(warehouse), dict(given)
+    together = new_release()
 
     def publish(table: str) -> DataFrame:
-        labels = [resume_key] if resume_key else []
+        labels = [together, resume_key] if resume_key else [together]
         if resume_key and resume_key in warehouse.labels(table):
+            warehouse.stamp(table, together)
             return events.read() if table == events.TABLE else warehouse.read(table)
         inputs = [ready[name] for name in marts[table].inputs]
         if table == events.TABLE:
@@ -121,6 +127,8 @@ def write_marts(
 
     needs = {table: marts[table].inputs for table in sorted(_with_ancestors(tables, marts, given))}
     in_dependency_order(warehouse.spark, run, needs)
+    if release:
+        warehouse.release(together)
     return ready
 
 

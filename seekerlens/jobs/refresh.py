@@ -71,8 +71,8 @@ def _refresh(
     try:
         with step("raw_events"):
             load = obtain_load()
-        given = {"raw_events": load.raw_events}
-        tables = write_marts(warehouse, given, stop_after or ALL_TABLES, rules, resume_key)
+        given, wanted = {"raw_events": load.raw_events}, stop_after or ALL_TABLES
+        tables = write_marts(warehouse, given, wanted, rules, resume_key, release=not stop_after)
     except StepFailedError:
         log_load(warehouse, load, started, "failed")
         raise

@@ -2,6 +2,9 @@
 
 Readers get the highest version that was written to the end. So a table stays readable while it is
 being replaced, and a failed write leaves the previous version in force.
+
+Tables that belong together are labelled with one release. `Warehouse.read_all` passes over them
+until it is complete, and so changes from one run's tables to the next in a single step.
 """
 
 import secrets
@@ -16,6 +19,7 @@ from seekerlens.plans.concurrency import concurrently
 from seekerlens.sources import folders
 
 _STAMP = "_STAMP_"
+_RELEASE = "release-"
 
 
 class MissingTableError(LookupError):
@@ -50,9 +54,17 @@ class Warehouse:
         return self._read(self.path(table), schema)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
-        """Several published tables, or one error that names all that are missing."""
+        """Several tables as last released, or one error that names all that are missing.
+
+        A table without a released version is read as it stands.
+        """
         self.require(*tables)
-        return [self.read(table) for table in tables]
+        complete = self._releases()
+        return [self._read(self._folder(name, self._released(name, complete))) for name in tables]
+
+    def release(self, label: str) -> None:
+        """Show `read_all` the tables that carry `label`, which comes from `new_release`."""
+        folders.leave_marker(self.spark, f"{self.root}/_releases", label)
 
     def require(self, *tables: str) -> None:
         """Raise `MissingTableError` unless all `tables` are published."""
@@ -93,8 +105,21 @@ class Warehouse:
 
     def superseded(self, table: str) -> list[str]:
         """The folders of older versions, which may be expired once their readers are done."""
-        in_force = self.version(table)
-        return [self._folder(table, n) for n in self._versions(table, "v*") if n < in_force]
+        self.require(table)
+        released = self._released(table, self._releases())
+        return [self._folder(table, n) for n in self._versions(table, "v*") if n < released]
+
+    def _releases(self) -> set[str]:
+        return set(folders.matches(self.spark, f"{self.root}/_releases", f"{_RELEASE}*"))
+
+    def _released(self, table: str, complete: set[str]) -> int:
+        finished = self._finished(table)
+        for version in reversed(finished):
+            folder = self._folder(table, version)
+            awaited = folders.matches(self.spark, folder, f"{_STAMP}{_RELEASE}*")
+            if not awaited or complete.intersection(awaited):
+                return version
+        return finished[-1]
 
     def _folder(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version}"
@@ -124,6 +149,11 @@ class Warehouse:
         )
 
 
+def new_release() -> str:
+    """A label for tables that are to appear together, once `Warehouse.release` is called."""
+    return f"{_RELEASE}{secrets.token_hex(16)}"
+
+
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of `table_name` and `row_count` per table."""
     counts = concurrently(spark, lambda name: tables[name].count(), tables)

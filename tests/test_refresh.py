@@ -17,7 +17,7 @@ from seekerlens.jobs.exports import export_reports
 from seekerlens.jobs.load import FILES_TABLE, load_exports
 from seekerlens.jobs.refresh import RefreshStopped, full_refresh, rebuild_marts
 from seekerlens.jobs.steps import StepFailedError
-from seekerlens.operators import retention, user_days
+from seekerlens.operators import kpis, retention, user_days
 from seekerlens.queries import inputs
 from seekerlens.sources import run_log
 from seekerlens.sources.csv_exports import exports_from_folder, exports_from_lines, read_events_csv
@@ -212,6 +212,27 @@ def test_a_report_outlives_a_rebuild_that_fails_in_mid_write(spark, warehouse, m
     assert rows(reports.SEGMENTS.deliver(warehouse)[reports.HEADLINE], "users") == [(1,)]
 
 
+def test_reports_change_to_a_run_only_when_all_its_tables_are_written(spark, warehouse, monkeypatch):
+    def build(*users):
+        events = staged(spark, (event(user, "signup", "2024-01-01") for user in users))
+        marts.write_marts(warehouse, {"stg_events": events}, ["kpi_summary"], resume_key=users[-1])
+
+    def reported():
+        users, totals = Warehouse(spark, warehouse.root).read_all("user_summary", "kpi_summary")
+        return users.count(), only(totals)["total_users"]
+
+    build("u")
+    with monkeypatch.context() as patch, pytest.raises(StepFailedError, match="kpi_summary"):
+        patch.setattr(kpis, "kpi_summary", lambda users, rules: users.select("no_such_column"))
+        build("u", "v")
+    assert (warehouse.read("user_summary").count(), reported()) == (2, (1, 1))
+    assert warehouse.superseded("user_summary") == []
+
+    build("u", "v")
+    assert (warehouse.version("user_summary"), reported()) == (1, (2, 2))
+    assert len(warehouse.superseded("user_summary")) == 1
+
+
 def test_a_resumed_rebuild_keeps_finished_tables_and_logs_once(recovered):
     warehouse, at_the_stop = recovered
     finished = {"stg_events", marts.ROLLUP_TABLE, *marts.FUNNEL_TABLES}
