@@ -122,6 +122,14 @@ def unreadable(files):
             path.write_bytes(content)
 
 
+def lose_executor_data(spark):
+    """Make Spark forget all shuffle outputs and cached blocks, as when executors are lost."""
+    runtime = spark._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    for cached_rdd in spark._jsc.getPersistentRDDs():
+        runtime.blockManager().master().removeRdd(cached_rdd, True)
+
+
 def data_files(root):
     """The Parquet files below a folder, relative to it. Rewriting one changes its name."""
     return {path.relative_to(root) for path in Path(root).rglob("*.parquet")}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seekerlens.plans import joins
 from seekerlens.plans.lineage import CHECKPOINT_SETTING, materialize, new_work_folder, shared_folder
 from seekerlens.plans.ordering import MIN, SUM, with_position, with_running
-from tests.support import assert_same, only, settings
+from tests.support import assert_same, lose_executor_data, only, settings
 
 
 @pytest.fixture
@@ -65,10 +65,7 @@ def test_salted_join_spreads_even_identical_rows(spark):
 def test_results_survive_the_loss_of_all_that_executors_hold(spark, skewed):
     numbered = with_position(materialize(skewed.distinct()), "n", ["value", "id"])
     before = sorted(numbered.collect())
-    runtime = spark._jsc.sc().env()
-    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
-    for cached_rdd in spark._jsc.getPersistentRDDs():
-        runtime.blockManager().master().removeRdd(cached_rdd, True)
+    lose_executor_data(spark)
     assert sorted(numbered.collect()) == before
 
 
