@@ -8,7 +8,7 @@ as padded with zeros.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seekerlens.llm.frames import settle
@@ -32,6 +32,17 @@ class GraphIndex(NamedTuple):
     members: DataFrame
     entries: list[int]
 
+    def save(self, folder: str) -> None:
+        """Store the index as Parquet in a new `folder`, so that later jobs need not build it."""
+        self.nodes.write.parquet(f"{folder}/nodes")
+        self.members.write.parquet(f"{folder}/members")
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "GraphIndex":
+        """An index that `save` stored. It gives the same answers."""
+        nodes = spark.read.parquet(f"{folder}/nodes")
+        return GraphIndex(nodes, spark.read.parquet(f"{folder}/members"), _entries(nodes))
+
 
 def build_index(vectors: DataFrame, descent: Descent = Descent()) -> GraphIndex:
     """Index every usable row. Copies share a node, so that they cannot crowd the graph."""
@@ -45,8 +56,7 @@ def build_index(vectors: DataFrame, descent: Descent = Descent()) -> GraphIndex:
     )
     members = salted_join(rows, distinct, "unit", "copies").select("vec_id", "node")
     nodes = distinct.select("node", "unit").join(neighbour_graph(distinct, descent), "node")
-    entries = distinct.select("node").orderBy(F.xxhash64("node")).take(ENTRY_POINTS)
-    return GraphIndex(settle(nodes), settle(members), [row.node for row in entries])
+    return GraphIndex(settle(nodes), settle(members), _entries(distinct))
 
 
 def search(index: GraphIndex, queries: DataFrame, k: int = 5, beam: int = 48) -> DataFrame:
@@ -80,6 +90,11 @@ def search(index: GraphIndex, queries: DataFrame, k: int = 5, beam: int = 48) ->
     return _best_rows(walks, index.members, k)
 
 
+def _entries(nodes: DataFrame) -> list[int]:
+    drawn = nodes.select("node").orderBy(F.xxhash64("node")).take(ENTRY_POINTS)
+    return [row.node for row in drawn]
+
+
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, unit``. Dividing by the largest component first keeps the squares in range."""
     vector = F.col("vector")

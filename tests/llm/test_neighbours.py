@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seekerlens.llm.neighbours import build_index, search
+from seekerlens.llm.neighbours import GraphIndex, build_index, search
 from seekerlens.llm.nn_descent import Descent
 from tests.llm.support import with_clashes
 from tests.support import rows
@@ -64,6 +64,14 @@ def test_recall_for_indexed_and_for_unseen_queries(spark, index, points):
     assert recall([row for row in found if row[0] in outside], outside) >= 0.9
 
 
+def test_a_stored_index_gives_the_same_answers(spark, index, points, tmp_path):
+    index.save(str(tmp_path / "index"))
+    stored = GraphIndex.load(spark, str(tmp_path / "index"))
+    queries = vectors_of(spark, [(7, points[7])])
+    assert stored.entries == index.entries
+    assert rows(search(stored, queries, beam=6)) == rows(search(index, queries, beam=6))
+
+
 def test_odd_rows_copies_and_ties(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [INFINITY, 1], [-INFINITY, 1]]
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [0, 1e200]), (3, [0, -1e-200]), (4, [-1])]
