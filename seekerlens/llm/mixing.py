@@ -27,6 +27,11 @@ MIN_SLICE_BITS = 8
 # Points meet the sources' ranges by an equi-join on cells of so many points.
 POINTS_PER_CELL = 256
 
+# Texts meet the schedule in passages of so many words, so a long one is not copied for each block.
+WORDS_PER_PASSAGE = 512
+
+_SPACED_WORD = rf"{WORD_PATTERN}[\x20\x09-\x0D]*"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -130,6 +135,47 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return taken.withColumn(spare, copies).drop(spare)
 
 
+def block_texts(docs: DataFrame, mix: Mix, separator: str = "\n\n") -> DataFrame:
+    """The mix as it is trained on, one row per block: ``slot, source, n_words, doc_ids, text``.
+
+    Blocks are to be read by ``slot``. Each word keeps the white space after it, and `separator`
+    stands between documents. Of rows that agree in id, source and size, one text serves for all.
+    """
+    words = WORDS_PER_PASSAGE
+    identity = F.to_json(F.struct("doc_id", "source", "size")).alias("identity")
+    cut = F.regexp_extract_all("text", F.lit(f"(?:{_SPACED_WORD}){{1,{words}}}+"), 0)
+    passages = (
+        docs.select("doc_id", "source", "text", word_count().alias("size"))
+        .select(identity, F.xxhash64("text").alias("choice"), "text")
+        .select("identity", "choice", F.posexplode(cut).alias("passage", "text"))
+        .groupBy("identity", "passage")
+        .agg(F.min_by("text", "choice").alias("text"))
+    )
+
+    first, end = F.col("first_word"), F.col("first_word") + F.col("n_words")
+    touched = F.sequence(_quotient(first, words), _quotient(end - 1, words)).cast("array<int>")
+    skipped = F.greatest(first - F.col("passage") * words, F.lit(0))
+    taken = F.least(end - F.col("passage") * words, F.lit(words)) - skipped
+    every_word = F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0)
+    own_words = F.slice(every_word, (skipped + 1).cast("int"), taken.cast("int"))
+    follows_another = (F.col("offset") > 0) & (F.col("passage") == _quotient(first, words))
+    written = F.concat_ws("", F.when(follows_another, separator), own_words)
+    part = F.struct("offset", "passage", "doc_id", written.alias("text"))
+    return (
+        mix.schedule.select("*", identity, F.explode(touched).alias("passage"))
+        .join(passages, ["identity", "passage"])
+        .groupBy("slot", "source")
+        .agg(F.sum(taken).alias("n_words"), F.sort_array(F.collect_list(part)).alias("parts"))
+        .select(
+            "slot",
+            "source",
+            "n_words",
+            F.array_distinct("parts.doc_id").alias("doc_ids"),
+            F.array_join("parts.text", "").alias("text"),
+        )
+    )
+
+
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``target`` and its rounding ``quota``.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seekerlens.llm import (
     bpe,
+    chat,
     jaccard,
     language,
     mixing,
@@ -22,6 +23,11 @@ MIN_QUALITY_SCORE = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as training windows, with the spans of their loss masks."""
+    return chat.format_windows(table(spark, data_dir, "conversations"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode its ids again, and give digests of both."""
     docs, vocabulary = table(spark, data_dir, "documents"), bpe.Vocabulary.from_ranks()
@@ -112,6 +118,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the text of each block of the source mix, with the slot at which it is to be read."""
+    docs = table(spark, data_dir, "documents")
+    mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+    return mixing.block_texts(docs, mix)
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, which other tools can reproduce: the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
