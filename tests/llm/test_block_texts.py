@@ -16,7 +16,8 @@ def mixed(docs, block_words):
 
 def test_blocks_hold_the_scheduled_words_with_their_white_space(spark):
     chance = random.Random(3)
-    texts = [*ODD_TEXTS, *(prose(chance, size) for size in [*range(1, 60), 512, 513, 1024, 30_000])]
+    sizes = [*range(1, 60), 512, 513, 1024, 30_000]
+    texts = [*ODD_TEXTS, *(prose(chance, size) for size in sizes)]
     sources = [("x", "y", None)[n % 3] for n in range(len(texts))]
     docs = with_clashes(documents(spark, texts, source=sources), "size", "passage", "identity")
     mix = mixed(docs, block_words=700)
