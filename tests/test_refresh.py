@@ -212,7 +212,7 @@ def test_a_report_outlives_a_rebuild_that_fails_in_mid_write(spark, warehouse, m
     assert rows(reports.SEGMENTS.deliver(warehouse)[reports.HEADLINE], "users") == [(1,)]
 
 
-def test_reports_change_to_a_run_only_when_all_its_tables_are_written(spark, warehouse, monkeypatch):
+def test_reports_show_a_run_only_once_all_its_tables_are_written(spark, warehouse, monkeypatch):
     def build(*users):
         events = staged(spark, (event(user, "signup", "2024-01-01") for user in users))
         marts.write_marts(warehouse, {"stg_events": events}, ["kpi_summary"], resume_key=users[-1])
