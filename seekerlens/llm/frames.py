@@ -6,11 +6,13 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from seekerlens.plans.lineage import materialize
 
+BUCKETS_PER_TASK = 8
+
 
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame` to the shared folder and free the shuffle files that led to it.
@@ -23,6 +25,17 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group by ``bucket``, an integer below `buckets`, for buckets of similar and bounded work.
+
+    They are dealt to the tasks in turn; by hash, some would get many and others none. The tasks
+    grow in number with the buckets, whatever the session's number of shuffle partitions.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(buckets, max(usual, math.ceil(buckets / BUCKETS_PER_TASK)))
+    return rows.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join on `keys`, where null matches null. The result has the keys of `left`."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekerlens.llm.arrays import (
@@ -23,7 +23,7 @@ from seekerlens.llm.arrays import (
     scramble,
     to_lists,
 )
-from seekerlens.llm.frames import most_frequent, settle
+from seekerlens.llm.frames import by_bucket, most_frequent, settle
 from seekerlens.llm.texts import Words, slices, whole_text, window_hashes, with_described
 
 SLICE_BYTES = 4 << 20
@@ -82,8 +82,8 @@ def shingle_sets(docs: DataFrame, width: int, per_bucket: int = SHINGLES_PER_BUC
 
     packed = "bucket int, owners array<long>, values array<long>"
     postings = docs.select("doc_id", whole_text().alias("text")).mapInArrow(post, packed)
-    answers = settle(_by_bucket(postings, buckets).applyInArrow(answer, packed))
-    shared = _by_bucket(answers, buckets).applyInArrow(_gathered, "doc_id long, tokens array<long>")
+    answers = settle(by_bucket(postings, buckets).applyInArrow(answer, packed))
+    shared = by_bucket(answers, buckets).applyInArrow(_gathered, "doc_id long, tokens array<long>")
     return ShingleSets(summaries.drop("busy"), settle(shared))
 
 
@@ -131,12 +131,6 @@ def _packed(routes: np.ndarray, buckets: int, owners: np.ndarray, values: np.nda
     )
 
 
-def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
-    """Deal the buckets to the tasks in turn. By hash, some would get many and others none."""
-    tasks = min(buckets, int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return packed.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
-
-
 def _gathered(answers: pa.Table) -> pa.Table:
     owners, tokens = from_lists(answers["owners"])[0], from_lists(answers["values"])[0]
     order = np.lexsort((tokens, owners))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seekerlens.llm.frames import bounded_sample, most_frequent, settle, with_sums_before
+from seekerlens.llm.frames import bounded_sample, by_bucket, most_frequent, settle, with_sums_before
 from tests.support import plan_of, rows
 
 
@@ -45,3 +45,10 @@ def test_a_settled_result_needs_nothing_that_executors_hold(skewed):
     assert "Exchange" not in plan_of(settled)
     assert b"ReliableCheckpointRDD" in settled.rdd.toDebugString()
     assert rows(settled) == rows(counts) == [(0, 2698), (1, 299), (2, 3)]
+
+
+@pytest.mark.parametrize(("buckets", "tasks"), [(3, 3), (40, 8), (160, 20)])
+def test_buckets_are_dealt_evenly_to_tasks_that_grow_with_them(spark, buckets, tasks):
+    numbered = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    dealt = by_bucket(numbered, buckets).count().select(F.spark_partition_id())
+    assert list(Counter(rows(dealt)).values()) == [buckets // tasks] * tasks
