@@ -11,6 +11,7 @@ from seekerlens import vocabulary as v
 from seekerlens.functions.labels import is_set, is_type
 from seekerlens.functions.rounding import pct_within
 from seekerlens.operators.staging import timed
+from seekerlens.plans.joins import SALT, salted_join
 from seekerlens.plans.ordering import SUM, with_running
 from seekerlens.plans.rollup import any_event, event_count, measured, merged
 
@@ -116,30 +117,38 @@ def event_transitions(events: DataFrame) -> DataFrame:
 
 
 def churn_exit_paths(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Count churned users, ghosted or not, by the last three entries of their journey."""
-    # With the filter on the row number, Spark keeps three rows per user and task ahead of the
-    # shuffle, so a busy account does not gather in one place.
-    backwards = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.desc("event_type"))
+    """Count churned users, ghosted or not, by the last three entries of their journey.
+
+    The join with the churned users is the only shuffle of all events. Each share of an account is
+    cut to its last three entries there, and only those meet the account's other shares.
+    """
+    churned = users.where(is_set("is_churned")).select("user_id", "is_ghosted", "total_events")
+    entries = timed(events).select("user_id", "created_at", "event_type")
     last_types = (
         F.max(F.when(F.col("place") == place, F.col("event_type"))).alias(name)
         for place, name in enumerate(_EXIT_COLUMNS, start=1)
     )
-    exits = (
-        journey_entries(events)
-        .withColumn("place", F.row_number().over(backwards))
-        .where(F.col("place") <= len(_EXIT_COLUMNS))
-        .groupBy("user_id")
-        .agg(*last_types)
-    )
     return (
-        users.where(is_set("is_churned"))
-        .join(exits, "user_id")
+        salted_join(entries, churned, "user_id", "total_events", keep_salt=True)
+        .transform(_last_entries, "user_id", SALT)
+        .select(*entries.columns, "is_ghosted")
+        .distinct()
+        .transform(_last_entries, "user_id")
+        .groupBy("user_id", "is_ghosted")
+        .agg(*last_types)
         .groupBy("is_ghosted", *reversed(_EXIT_COLUMNS))
         .agg(F.count("*").alias("users"))
         .withColumn("pct", pct_within("users", "is_ghosted"))
     )
 
 
+def _last_entries(entries: DataFrame, *keys: str) -> DataFrame:
+    """Each key's last three entries with their `place` from the end, which repeats share."""
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("created_at"), F.desc("event_type"))
+    placed = entries.withColumn("place", F.dense_rank().over(backwards))
+    return placed.where(F.col("place") <= len(_EXIT_COLUMNS))
+
+
 def _up_to_first(moves: DataFrame, from_type: str | None, order: WindowSpec) -> DataFrame:
     """Drop what follows a partition's first move from `from_type`, if one is given."""
     if from_type is None:

@@ -12,6 +12,8 @@ MAX_SHARES = 200_000
 # and is joined whole.
 MAX_SPREAD_KEYS = 100_000
 
+SALT = "_salt"
+
 
 def salted_join(
     facts: DataFrame,
@@ -19,11 +21,15 @@ def salted_join(
     key: str,
     row_count: str,
     rows_per_share: int = ROWS_PER_SHARE,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Inner-join `facts` to `lookup`, whose column `row_count` holds each key's number of facts.
 
     A key with more than `rows_per_share` facts is split into shares, each of which meets its own
     copy of the lookup row. Spark still broadcasts a `lookup` that it finds to be small.
+
+    With `keep_salt`, the column `SALT` tells a row's share, so that a next step can work share by
+    share on the partitions that the join has made.
     """
     needed = F.ceil(F.col(row_count) / rows_per_share)
     shares = F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_SHARES))
@@ -36,10 +42,11 @@ def salted_join(
     # The partition id separates identical rows and, unlike a random number, survives a task retry.
     scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
     salted = facts.join(F.broadcast(busiest), key, "left").withColumn(
-        "_salt", F.when(F.col("_shares").isNotNull(), F.pmod(scatter, "_shares")).otherwise(0)
+        SALT, F.when(F.col("_shares").isNotNull(), F.pmod(scatter, "_shares")).otherwise(0)
     )
     last_salt = F.coalesce(F.col("_shares") - 1, F.lit(0))
     copies = lookup.join(F.broadcast(busiest), key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), last_salt))
+        SALT, F.explode(F.sequence(F.lit(0), last_salt))
     )
-    return salted.join(copies, [key, "_salt"]).drop("_shares", "_salt")
+    joined = salted.join(copies, [key, SALT]).drop("_shares")
+    return joined if keep_salt else joined.drop(SALT)

@@ -2,9 +2,16 @@
 
 from datetime import datetime
 
-from seekerlens.operators.journeys import event_transitions, user_moves, user_sessions
+from seekerlens.operators.journeys import (
+    churn_exit_paths,
+    event_transitions,
+    user_moves,
+    user_sessions,
+)
 from seekerlens.operators.outreach import application_followups
-from tests.support import event, rows, staged
+from seekerlens.operators.users import user_summary
+from seekerlens.plans.joins import ROWS_PER_SHARE
+from tests.support import event, later, rows, staged
 
 
 def journey(spark, *entries):
@@ -56,6 +63,19 @@ def test_a_journey_can_end_at_its_first_goal(spark):
     ]
 
 
+def test_the_exit_path_of_a_busy_account_is_put_together_from_its_shares(spark):
+    seconds = range(2 * ROWS_PER_SHARE)
+    log = [event("busy", "job_view", later("2024-01-01", seconds=n)) for n in seconds]
+    ending = {"a": "2024-01-02 09:00", "c": "2024-01-03 09:00", "b": "2024-01-03 09:00"}
+    log += [event("busy", kind, time) for kind, time in ending.items()] * 5
+    log += [event("brief", "job_apply", "2024-01-01 09:00"), event("on", "a", "2024-09-01 09:00")]
+    events = staged(spark, log)
+    assert rows(churn_exit_paths(events, user_summary(events))) == [
+        (0, "a", "b", "c", 1, 100.0),
+        (1, None, None, "job_apply", 1, 100.0),
+    ]
+
+
 def test_followups_fall_due_only_after_silence(spark):
     events = journey(
         spark,
