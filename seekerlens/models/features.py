@@ -12,31 +12,35 @@ from seekerlens.operators.users import latest_activity
 from seekerlens.plans.joins import salted_join
 from seekerlens.plans.lineage import materialize
 from seekerlens.plans.rollup import (
+    FIRST_SEEN,
     LAST_ACTIVE,
     Measure,
     any_event,
     event_count,
-    first_time,
     per_user,
 )
 from seekerlens.vocabulary import KNOWN_EVENT_TYPES, USUAL_DEVICES, USUAL_SOURCES
 
 
-def since_first(events: DataFrame, anchor: Column | None = None) -> DataFrame:
-    """The timed events, placed relative to the user's first event, or first that meets `anchor`.
+def since_first(events: DataFrame) -> DataFrame:
+    """The timed events, placed by `since` relative to the user's first event."""
+    measures = [FIRST_SEEN, LAST_ACTIVE, event_count("total_events")]
+    return since(events, materialize(per_user(timed(events), measures)), FIRST_SEEN.name)
+
+
+def since(events: DataFrame, activity: DataFrame, moment: str) -> DataFrame:
+    """The timed events, placed relative to the column `moment` of their user's `activity`.
 
     `age` is the seconds from that moment to the event, and `observed` to the end of the log. Users
-    without such an event drop out. A window would gather an account's events in one task, so the
-    moments are aggregated first and joined back with salt.
+    without such a moment drop out. A window would gather an account's events in one task, so the
+    moments are joined with salt.
     """
     events = timed(events).select("user_id", "created_at", "event_type", "device", "source")
-    anchor_at = first_time("anchor_at", F.lit(True) if anchor is None else anchor)
-    users = materialize(per_user(events, [anchor_at, LAST_ACTIVE, event_count("rows")]))
-    end_of_log = latest_activity(users)
-    anchors = users.where(F.col("anchor_at").isNotNull()).select(
-        "user_id", "rows", "anchor_at", seconds_between("anchor_at", end_of_log).alias("observed")
+    observed = seconds_between(moment, latest_activity(activity)).alias("observed")
+    anchors = activity.where(F.col(moment).isNotNull()).select(
+        "user_id", "total_events", F.col(moment).alias("anchor_at"), observed
     )
-    return salted_join(events, anchors, "user_id", "rows").withColumn(
+    return salted_join(events, anchors, "user_id", "total_events").withColumn(
         "age", seconds_between("anchor_at", "created_at")
     )
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from seekerlens.functions.labels import is_set, is_type
 from seekerlens.functions.times import DAY
-from seekerlens.models.features import channels, counts_by_type, damped, present, since_first
+from seekerlens.models.features import channels, counts_by_type, damped, present, since
 from seekerlens.models.training import feature_array, fit, predict_probability
+from seekerlens.operators.users import activity_measures, summarize_activity
 from seekerlens.plans.lineage import materialize
-from seekerlens.plans.rollup import Measure, any_event, per_user
+from seekerlens.plans.rollup import Measure, any_event, first_time, per_user
 from seekerlens.rules import DEFAULT_RULES, Rules
 from seekerlens.vocabulary import INTERVIEW_INVITE, JOB_APPLY
 
@@ -25,15 +26,16 @@ _INDIVIDUAL_SCALE = 0.2
 
 
 def ghosting_reply_uplift(
-    events: DataFrame, users: DataFrame, answer_days: int = 14, rules: Rules = DEFAULT_RULES
+    events: DataFrame, answer_days: int = 14, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per ghosted applicant, the chance of churning without and with an answer, and the `uplift`.
 
     The model learns from tenured applicants, answered within `answer_days` or not. Newer ones are
     scored as of the day they will be old enough to churn. The estimates are null unless there are
-    answered and unanswered applicants to compare.
+    answered and unanswered applicants to compare. The events are read twice: for each user's
+    status and first application, and for what lies around that application.
     """
-    applicants = materialize(_applicants(events, users, answer_days, rules))
+    applicants = materialize(_applicants(events, answer_days, rules))
     tenured = applicants.where(rules.churn.old_enough() & F.col("answered").isNotNull())
     scored = applicants.where(is_set("is_ghosted"))
     cases = {"churn_if_ghosted": F.lit(0), "churn_if_answered": F.lit(1)}
@@ -53,18 +55,21 @@ def _with_inputs(applicants: DataFrame, answered: Column) -> DataFrame:
     return applicants.withColumn("inputs", F.concat("traits", overall, individual))
 
 
-def _applicants(events: DataFrame, users: DataFrame, answer_days: int, rules: Rules) -> DataFrame:
+def _applicants(events: DataFrame, answer_days: int, rules: Rules) -> DataFrame:
     """All applicants with their `traits`; `answered` is null if no application has a time."""
+    applied = first_time("applied_at", is_type(JOB_APPLY))
+    activity = materialize(per_user(events, [*activity_measures(), applied]))
     age = F.col("age")
     counts, seen_via = counts_by_type(age < 0, without=JOB_APPLY), channels(age <= 0)
     hesitation = Measure("days_to_apply", F.max, -age / DAY)
     answered = any_event("answered", is_type(INTERVIEW_INVITE) & age.between(0, answer_days * DAY))
     described = [*counts, *seen_via, hesitation]
-    histories = per_user(since_first(events, is_type(JOB_APPLY)), [*described, answered])
+    histories = per_user(since(events, activity, applied.name), [*described, answered])
     tenure = F.greatest("days_since_signup", F.lit(rules.churn.tenure_days))
     features = [F.log1p(tenure), *damped([*counts, hesitation]), *present(seen_via)]
     return (
-        users.where(is_set("did_apply"))
+        summarize_activity(activity, rules)
+        .where(is_set("did_apply"))
         .join(histories, "user_id", "left")
         .fillna(0, [measure.name for measure in described])
         .select(

@@ -60,8 +60,7 @@ def ghosting_churn_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ghosting_reply_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each ghosted applicant how much an answer would have lowered their churn."""
-    events = inputs.events(spark, data_dir)
-    return uplift.ghosting_reply_uplift(events, user_summary(events, dimensions=()))
+    return uplift.ghosting_reply_uplift(inputs.events(spark, data_dir))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,7 +238,7 @@ def test_uplift_recovers_a_planted_effect_despite_confounding(spark):
         log += [event(user, k, later("2024-01-01", days=n)) for k, (did, n) in days.items() if did]
     events = staged(spark, log)
     users = user_summary(events)
-    uplift = ghosting_reply_uplift(events, users)
+    uplift = ghosting_reply_uplift(events)
     assert rows(uplift, "user_id") == rows(users.where("is_ghosted = 1"), "user_id")
     assert only(uplift.agg(F.avg("uplift").alias("mean")))["mean"] == pytest.approx(0.15, abs=0.04)
 

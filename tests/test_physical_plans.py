@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from seekerlens.jobs.marts import write_marts
+from seekerlens.models.uplift import ghosting_reply_uplift
 from seekerlens.operators import funnel, growth, journeys, outreach, retention, trend, value
 from seekerlens.operators.conversion_time import time_to_convert, time_to_convert_trimmed
 from seekerlens.operators.first_week import activation_threshold_scan
@@ -14,7 +15,7 @@ from seekerlens.operators.sketches import approx_heavy_users
 from seekerlens.operators.staging import dedupe_events, timed
 from seekerlens.operators.users import user_activity, user_lifecycle_as_of, user_summary
 from seekerlens.queries import inputs
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 SINGLE_SCAN = [
     dedupe_events,
@@ -37,6 +38,18 @@ def events(spark, sample_dir):
     return write_marts(inputs.new_warehouse(spark), given, ["stg_events"])["stg_events"]
 
 
+def events_read_by(spark, events, operator):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    operator(events.mapInArrow(counted, events.schema)).collect()
+    return seen.value
+
+
 @pytest.mark.parametrize("operator", SINGLE_SCAN)
 def test_one_scan_without_joins_or_python(events, operator):
     plan = plan_of(operator(events))
@@ -78,6 +91,14 @@ def test_exit_paths_keep_three_rows_per_user_ahead_of_the_shuffle(events):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
+def test_exit_paths_rank_only_the_churned_and_where_the_join_left_them(spark, events):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(journeys.churn_exit_paths(events, user_summary(events)))
+    after_the_join, ahead_of_it = plan.split("SortMergeJoin")
+    assert "Window" not in ahead_of_it
+    assert "WindowGroupLimit" in after_the_join.rpartition("Exchange")[2]
+
+
 def test_the_reengagement_list_is_not_numbered_in_one_task(spark, events, warehouse):
     users = warehouse.publish("user_summary", user_summary(events))
     assert "SinglePartition" not in plan_of(outreach.reengagement_list(users))
@@ -103,15 +124,11 @@ def test_a_past_status_opens_no_later_month(events):
     ],
 )
 def test_all_jobs_of_an_operator_together_read_each_event_once(spark, events, operator):
-    seen = spark.sparkContext.accumulator(0)
+    assert events_read_by(spark, events, operator) == events.count()
 
-    def counted(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
 
-    operator(events.mapInArrow(counted, events.schema)).collect()
-    assert seen.value == events.count()
+def test_the_uplift_model_reads_each_event_twice(spark, events):
+    assert events_read_by(spark, events, ghosting_reply_uplift) == 2 * events.count()
 
 
 def test_sketches_of_heavy_users_are_merged_in_two_levels(events):
