@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seekerlens.llm.arrays import equal_runs, from_lists, offsets_of
 from seekerlens.llm.components import connected_components
-from seekerlens.llm.frames import settle
+from seekerlens.llm.frames import by_bucket, settle
 from seekerlens.llm.set_skipping import DerivedOverlaps, Sets, SkipIndex, needed_overlap
 from seekerlens.llm.shingles import SHINGLES_PER_BUCKET, shingle_sets
 from seekerlens.plans.joins import salted_join
@@ -143,7 +143,7 @@ def _join_tiles(sets: DataFrame, percent: int, task_tokens: int) -> DataFrame:
     """``set_id, leader, links`` from every tile in which a set has links.
 
     A group is dealt into parts of bounded weight, and a tile is a pair of parts. Small tiles are
-    bundled, so that a call into Python has enough to do.
+    bundled, so that a call into Python has enough to do. The tasks grow in number with the bundles.
     """
     part_weight = max(task_tokens // 4, 1)
     members = settle(_groups(sets, percent))
@@ -163,7 +163,7 @@ def _join_tiles(sets: DataFrame, percent: int, task_tokens: int) -> DataFrame:
         .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("tile", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
-        .withColumn("bundle", F.pmod(F.xxhash64("group", "tile"), F.lit(bundles)))
+        .withColumn("bucket", F.pmod(F.xxhash64("group", "tile"), F.lit(bundles)).cast("int"))
         .drop("weight", "members", "total", "parts")
     )
 
@@ -174,7 +174,8 @@ def _join_tiles(sets: DataFrame, percent: int, task_tokens: int) -> DataFrame:
         reports = [_join_tile(rows.slice(*run), percent) for run in zip(starts, lengths)]
         return pa.table(list(np.concatenate(reports, axis=1)), ["set_id", "leader", "links"])
 
-    return tiles.groupBy("bundle").applyInArrow(join_bundle, "set_id long, leader long, links long")
+    bundled = by_bucket(tiles, bundles)
+    return bundled.applyInArrow(join_bundle, "set_id long, leader long, links long")
 
 
 def _join_tile(tile: pa.RecordBatch, percent: int) -> np.ndarray:
