@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.staging import dedupe_events, stage_events
+from seekerlens.plans.joins import by_key
 from seekerlens.plans.lineage import materialize
 from seekerlens.sources import folders, schemas
 from seekerlens.sources.batched import STARTING_BATCH, BatchFolders, KeyedTable, hash_bucket
@@ -73,14 +74,15 @@ class AppendedEvents(IncrementalTable):
 
     def rebuild(self, raw_events: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         """Publish the table anew: the staged log, and the accepted events that the log lacks."""
-        events = stage_events(raw_events)
+        events, missing = stage_events(raw_events), None
         if batches := self.accepted.batches():
             kept = self.accepted.read_numbered(batches).drop("batch")
-            logged = events.select("event_id").join(kept, "event_id", "left_semi").distinct()
-            missing = kept.join(logged, "event_id", "left_anti")
-            events = events.unionByName(missing, allowMissingColumns=True)
+            found = by_key(events[["event_id"]], kept[["event_id"]], "semi", kept.count())
+            logged = materialize(found.distinct())
+            missing = by_key(kept, logged, "anti", logged.count())
             labels = [*labels, batch_label(batches[-1])]
-        return self.warehouse.publish(self.TABLE, _by_month(events), ["event_month"], labels)
+        rows = _by_month(events, missing)
+        return self.warehouse.publish(self.TABLE, rows, ["event_month"], labels)
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Add the first delivery of each new id. Batches must come in order of receipt.
@@ -89,8 +91,8 @@ class AppendedEvents(IncrementalTable):
         an index by bucket, of which a batch opens only the buckets of its own ids. The first batch
         after a rebuild makes that index.
         """
-        ids = self.ids()
-        ids.create(self.read().select("event_id").distinct())
+        ids, staged_ids = self.ids(), self.read().select("event_id")
+        ids.create(staged_ids.distinct(), like=staged_ids)
         self._append_accepted(ids, resuming=True)
         if not self.accepted.has(batch):
             arrived = materialize(_one_per_event(stage_events(deliveries), F.min_by))
@@ -150,8 +152,13 @@ def _by_event_id(warehouse: Warehouse, name: str) -> KeyedTable:
     return KeyedTable(spark, path, ["event_id"], hash_bucket(spark, path, "event_id"))
 
 
-def _by_month(events: DataFrame) -> DataFrame:
-    return folders.clustered(events, "event_month", "created_at")
+def _by_month(events: DataFrame, more: DataFrame | None = None) -> DataFrame:
+    """Arrange `events`, and a smaller frame of `more`, for writing. `events` is read twice."""
+    tasks = folders.writing_tasks(events[["event_month"]])
+    rows = events.coalesce(tasks) if tasks else events
+    if more is not None:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return folders.clustered(rows, "event_month", "created_at", shuffle=not tasks)
 
 
 def _one_per_event(deliveries: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -130,6 +131,24 @@ def lose_executor_data(spark):
         runtime.blockManager().master().removeRdd(cached_rdd, True)
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of `action` write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    runtime, tracker = context._jsc.sc(), context.statusTracker()
+    runtime.listenerBus().waitUntilEmpty()
+    jobs = runtime.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert stages
+    # Spark forgets skipped stages first, and those have written nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(runtime.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+
+
 def data_files(root):
     """The Parquet files below a folder, relative to it. Rewriting one changes its name."""
     return {path.relative_to(root) for path in Path(root).rglob("*.parquet")}
