@@ -35,7 +35,7 @@ class CorrectedEvents(IncrementalTable):
             "received_at": F.lit(None).cast("timestamp"),
         }
         events = dedupe_events(stage_events(raw_events)).drop("copies")
-        self.table.create(events.withColumns(undelivered))
+        self.table.create(events.withColumns(undelivered), like=raw_events)
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Insert or replace the events for which `deliveries` holds the latest version so far."""

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from seekerlens.incremental.events import AppendedEvents
+from seekerlens.incremental.events import AppendedEvents, CorrectedEvents
 from seekerlens.plans import joins
 from seekerlens.sources import folders
 from tests.support import data_files, rows, settings, shuffled_rows
@@ -61,6 +61,15 @@ def test_staging_and_rebuilding_leave_the_log_unshuffled(spark, warehouse, log,
         assert times == sorted(times)
 
 
+def test_corrected_events_are_shuffled_once_in_all(spark, warehouse, log, batch, as_if_large):
+    table = CorrectedEvents(warehouse)
+    assert shuffled_rows(spark, lambda: table.start_from(log)) < 1.1 * LOGGED
+    assert shuffled_rows(spark, lambda: table.merge(0, batch)) < 0.2 * LOGGED
+    assert shuffled_rows(spark, lambda: table.read().toArrow()) < 0.2 * LOGGED
+    cities = table.read().groupBy("city").agg(F.count("*"), F.count_distinct("event_id"))
+    assert rows(cities) == [("Bergen", SENT, SENT), ("Oslo", *[LOGGED - SENT // 2] * 2)]
+
+
 @pytest.mark.parametrize(("words", "kind"), [(1, "long"), (1000, "long"), (1000, "int")])
 def test_a_filter_by_keys_is_exact(spark, monkeypatch, as_if_large, words, kind):
     monkeypatch.setattr(joins, "MAX_WORDS", words)
