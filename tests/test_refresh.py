@@ -19,7 +19,7 @@ from seekerlens.jobs.refresh import RefreshStopped, full_refresh, rebuild_marts
 from seekerlens.jobs.steps import StepFailedError
 from seekerlens.operators import kpis, retention, user_days
 from seekerlens.queries import inputs
-from seekerlens.sources import run_log
+from seekerlens.sources import quoted_lines, run_log
 from seekerlens.sources.csv_exports import exports_from_folder, exports_from_lines, read_events_csv
 from seekerlens.sources.warehouse import MissingTableError, Warehouse
 from tests.support import (
@@ -33,6 +33,7 @@ from tests.support import (
     records,
     rows,
     settings,
+    shuffled_rows,
     staged,
 )
 
@@ -159,6 +160,29 @@ def test_quoted_line_breaks_are_read_across_the_pieces_of_a_file(spark, exports,
     assert load.records == len(written) + 1
 
 
+def test_only_records_at_the_edges_of_pieces_are_shuffled(spark, exports, warehouse):
+    written = [(str(n), "u", "a", "t", "d", "New\n" * (n % 4) + "York", "s") for n in range(10_000)]
+    text = io.StringIO()
+    csv.writer(text).writerows([HEADER.split(","), *written])
+    pieces = {
+        "spark.sql.files.maxPartitionBytes": "50000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "701",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, pieces):
+        moved = shuffled_rows(spark, lambda: load_exports(exports(log=text.getvalue()), warehouse))
+    assert rows(warehouse.read("raw_events")) == sorted(written)
+    assert moved < len(written) / 10
+
+
+def test_a_quote_that_stays_open_too_long_leaves_its_lines_apart(exports, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "MAX_LINES_PER_RECORD", 3)
+    files = exports(log=f'{HEADER}\n1,"a\nb\nc"\n2,"d\ne\nf\ng"\n3,h')
+    assert rows(files.records, "line_text") == [
+        (text,) for text in ('1,"a\nb\nc"', '2,"d', "3,h", "e", "f", 'g"')
+    ]
+
+
 def test_a_quote_that_never_closes_swallows_no_other_record(exports):
     files = exports(log=f'{HEADER}\n1,"New\r\nYork\rCity"\n2,"open\n3,w')
     assert rows(read_events_csv(files), "event_id", "user_id") == [
