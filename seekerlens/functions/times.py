@@ -18,6 +18,7 @@ _READABLE_SHAPE = (
     r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
     r"(?:Z|[+-](?:0\d|1[0-4]):[0-5]\d)?)?\z"
 )
+_THROUGH_MONTH = len("YYYY-MM")
 _THROUGH_MINUTES = len("YYYY-MM-DD HH:MM")
 _THROUGH_SECONDS = len("YYYY-MM-DD HH:MM:SS")
 
@@ -45,6 +46,13 @@ def _zone_offset(text: Column) -> Column:
     return F.when(too_short, 0).when(sign == "+", size).when(sign == "-", -size).otherwise(0)
 
 
+def written_month(text: ColumnOrName) -> Column:
+    """The month of a text that begins ``YYYY-MM-``, as days since 1970; otherwise null."""
+    text = as_column(text)
+    has_day = text.substr(_THROUGH_MONTH + 1, 1) == "-"
+    return F.when(has_day, F.unix_date(text.substr(1, _THROUGH_MONTH).try_cast("date")))
+
+
 def instant_of(moment: datetime) -> Column:
     """A fixed moment, which is in UTC if it has no zone."""
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))

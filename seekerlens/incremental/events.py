@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seekerlens.functions.times import written_month
 from seekerlens.incremental.table import IncrementalTable
 from seekerlens.operators.staging import dedupe_events, stage_events
 from seekerlens.plans.joins import by_key
@@ -77,11 +78,12 @@ class AppendedEvents(IncrementalTable):
         events, missing = stage_events(raw_events), None
         if batches := self.accepted.batches():
             kept = self.accepted.read_numbered(batches).drop("batch")
-            found = by_key(events[["event_id"]], kept[["event_id"]], "semi", kept.count())
+            counted = AppendedEvents(self.warehouse.for_counts).accepted.read_numbered(batches)
+            found = by_key(events[["event_id"]], kept[["event_id"]], "semi", counted.count())
             logged = materialize(found.distinct())
             missing = by_key(kept, logged, "anti", logged.count())
             labels = [*labels, batch_label(batches[-1])]
-        rows = _by_month(events, missing)
+        rows = _by_month(events, self._writing_tasks(raw_events), missing)
         return self.warehouse.publish(self.TABLE, rows, ["event_month"], labels)
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
@@ -107,6 +109,15 @@ class AppendedEvents(IncrementalTable):
         """The index of the ids in the present version of the table."""
         return _by_event_id(self.warehouse, f"event_ids/v{self.warehouse.version(self.TABLE)}")
 
+    def _writing_tasks(self, raw_events: DataFrame) -> int | None:
+        """Size the write of a log, once per frame. The month as written is close enough for that,
+        so only one column is read and no time is parsed."""
+        known = self.warehouse.staging_tasks
+        if raw_events not in known:
+            months = raw_events.select(written_month("created_at"))
+            known[raw_events] = folders.writing_tasks(months)
+        return known[raw_events]
+
     def _append_accepted(self, ids: KeyedTable, resuming: bool) -> None:
         """Carry accepted batches into the index and the table. An attempt that was stopped may
         have appended a batch without stamping it, so `resuming` checks the table first."""
@@ -116,7 +127,8 @@ class AppendedEvents(IncrementalTable):
             ids.upsert(batch, rows.select("event_id"))
             if resuming:
                 rows = rows.join(self.read(), "event_id", "left_anti")
-            self.warehouse.append(self.TABLE, _by_month(rows), ["event_month"])
+            tasks = folders.writing_tasks(rows[["event_month"]])
+            self.warehouse.append(self.TABLE, _by_month(rows, tasks), ["event_month"])
             self.warehouse.stamp(self.TABLE, batch_label(batch))
 
 
@@ -152,9 +164,8 @@ def _by_event_id(warehouse: Warehouse, name: str) -> KeyedTable:
     return KeyedTable(spark, path, ["event_id"], hash_bucket(spark, path, "event_id"))
 
 
-def _by_month(events: DataFrame, more: DataFrame | None = None) -> DataFrame:
-    """Arrange `events`, and a smaller frame of `more`, for writing. `events` is read twice."""
-    tasks = folders.writing_tasks(events[["event_month"]])
+def _by_month(events: DataFrame, tasks: int | None, more: DataFrame | None = None) -> DataFrame:
+    """Arrange `events` for their `writing_tasks`, together with a smaller frame of `more`."""
     rows = events.coalesce(tasks) if tasks else events
     if more is not None:
         rows = rows.unionByName(more, allowMissingColumns=True)

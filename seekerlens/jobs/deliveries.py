@@ -38,8 +38,8 @@ def key_figures(warehouse: Warehouse) -> DataFrame:
     """One row that sums up what the warehouse has published now."""
     last_step = warehouse.read("funnel_metrics").agg(F.max_by("users_reached", "step_num"))
     return reports.OVERVIEW.sections(warehouse)[reports.HEADLINE].select(
-        AppendedEvents(warehouse).read().agg(F.count("*")).scalar().alias("staged_events"),
-        warehouse.read("cohort_activity").agg(F.count("*")).scalar().alias("user_days"),
+        _size(AppendedEvents(warehouse.for_counts).read()).alias("staged_events"),
+        _size(warehouse.for_counts.read("cohort_activity")).alias("user_days"),
         last_step.scalar().alias("funnel_finishers"),
         "total_users",
         "latest_week",
@@ -51,5 +51,9 @@ def key_figures(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _size(table: DataFrame) -> Column:
+    return F.lit(table.count()).cast("long")
+
+
 def _figure(one_row: DataFrame, name: str) -> Column:
     return one_row.select(name).scalar().alias(name)

@@ -133,6 +133,15 @@ def lose_executor_data(spark):
 
 def shuffled_rows(spark, action):
     """How many rows the jobs of `action` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def scanned_rows(spark, action):
+    """How many rows the jobs of `action` read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action):
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -144,9 +153,9 @@ def shuffled_rows(spark, action):
     jobs = runtime.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     assert stages
-    # Spark forgets skipped stages first, and those have written nothing.
+    # Spark forgets skipped stages first, and those have read and written nothing.
     known = filter(tracker.getStageInfo, stages)
-    return sum(runtime.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [runtime.statusStore().lastStageAttempt(number) for number in known]
 
 
 def data_files(root):
