@@ -31,19 +31,26 @@ class CorrectedEvents(IncrementalTable):
 
     def start_from(self, raw_events: DataFrame) -> None:
         """Store the log, one row per event id. Any delivery outranks these rows."""
+        if self.table.exists():
+            return
         undelivered = {
             "delivery_id": F.lit(None).cast("long"),
             "received_at": F.lit(None).cast("timestamp"),
         }
         events = dedupe_events(stage_events(raw_events)).drop("copies")
-        self.table.create(events.withColumns(undelivered), like=raw_events)
+        size = folders.stored_rows(raw_events)
+        self.table.create(events.withColumns(undelivered), like=raw_events, size=size)
 
     def merge(self, batch: int, deliveries: DataFrame) -> None:
         """Insert or replace the events for which `deliveries` holds the latest version so far."""
         if self.table.has(batch):
             return
         arrived = materialize(_one_per_event(stage_events(deliveries), F.max_by))
-        stored = self.table.read(matching=arrived.select("event_id"))
+        # Only an earlier delivery can outrank one, so the log's rows are not searched.
+        stored = self.table.without_start().read(matching=arrived.select("event_id"))
+        if stored is None:
+            self.table.upsert(batch, arrived.select(*self.table.read().columns))
+            return
         receipts = stored.where(F.col("delivery_id").isNotNull()).select(
             "event_id", F.struct(*_RECEIPT).alias("stored")
         )

@@ -1,11 +1,25 @@
 """Tables are not scanned for what their footers, their size or an earlier pass already tell."""
 
+from pathlib import Path
+
 import pytest
 
 from seekerlens.functions.times import written_month
-from seekerlens.incremental.events import AppendedEvents
+from seekerlens.incremental.events import AppendedEvents, CorrectedEvents
 from seekerlens.jobs import deliveries, marts
-from tests.support import delivery, event, feed, later, only, raw, rows, scanned_rows
+from seekerlens.sources import folders
+from tests.support import (
+    delivery,
+    event,
+    feed,
+    later,
+    only,
+    raw,
+    rows,
+    scanned_rows,
+    shuffled_rows,
+    unreadable,
+)
 
 LOGGED = 5_000
 
@@ -59,3 +73,40 @@ def test_footers_count_empty_and_odd_tables_exactly(spark, warehouse, events, st
 def test_texts_that_begin_with_no_month_form_one_group(spark):
     months = raw(spark, ODD_EVENTS).groupBy(written_month("created_at")).count()
     assert rows(months) == [(None, 3), (-719_528, 1), (19_723, 4), (19_754, 2)]
+
+
+def test_corrections_read_the_log_once_and_do_not_search_its_rows(spark, warehouse, log):
+    table = CorrectedEvents(warehouse)
+    assert scanned_rows(spark, lambda: table.start_from(log)) < 1.01 * LOGGED
+    logged = event("u0", "signup", "2024-01-30 00:00:00")
+    with unreadable(Path(warehouse.root).glob("events_by_id/snapshots/*/*/*.parquet")):
+        for batch, received in enumerate(["2024-05-02", "2024-05-01"]):
+            table.merge(batch, feed(spark, [delivery(batch, received, logged)]))
+    assert rows(table.read().groupBy("delivery_id").count()) == [(None, LOGGED - 1), (0, 1)]
+
+
+def test_a_stored_log_that_fills_its_buckets_is_shuffled_once(spark, warehouse, log, monkeypatch):
+    monkeypatch.setattr(folders, "MIN_ROWS_PER_FILE", 1)
+    assert shuffled_rows(spark, lambda: CorrectedEvents(warehouse).start_from(log)) < 1.1 * LOGGED
+
+
+def test_corrections_of_odd_rows_outlast_empty_batches_and_a_compaction(spark, warehouse):
+    def sent(first_id, received):
+        numbered = enumerate(ODD_EVENTS, first_id)
+        return feed(spark, (delivery(number, received, row) for number, row in numbered))
+
+    table = CorrectedEvents(warehouse)
+    log = raw(spark, [*ODD_EVENTS, event("v", "signup", "2024-01-01")])
+    table.backfill(log, [feed(spark, []), sent(0, "2024-05-02")])
+    table.table.compact()
+    table.merge(2, sent(100, "2024-05-01"))
+    assert rows(table.read(), "delivery_id") == [(n,) for n in (None, 1, 5, 6, 7, 8, 9)]
+
+
+def test_stored_rows_come_from_parquet_files_of_any_name(spark, tmp_path):
+    folder = tmp_path / "a b+c [1] %20"
+    spark.range(7).write.parquet(str(folder))
+    assert folders.stored_rows(spark.read.parquet(f"{tmp_path}/a*")) == 7
+    spark.range(7).write.json(str(tmp_path / "text"))
+    assert folders.stored_rows(spark.read.json(str(tmp_path / "text"))) is None
+    assert folders.stored_rows(spark.range(7)) is None
