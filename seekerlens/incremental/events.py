Count the monthly staged table from its footers

Symptom: append_new_deliveries read 19.9 million rows for a log of 2.2 million events and a feed of 0.4 million.
Evidence: The event log shows four scans of the whole staged table. Three only count: the months before, the months after, and how the buckets of the id index fill (6.9 million rows).
Fix: All three take their counts from the table's Parquet footers, which leaves the one scan that builds the index.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 673 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.51 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3212 -> 2524 s, shuffle 12.20 -> 12.20 GB, spill 0.00 -> 0.00 GB, read 20.65 -> 15.01 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 820 -> 647 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.51 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -85,8 +85,8 @@ class AppendedEvents(IncrementalTable):
         events, missing = stage_events(raw_events), None
         if batches := self.accepted.batches():
             kept = self.accepted.read_numbered(batches).drop("batch")
-            counted = AppendedEvents(self.warehouse.for_counts).accepted.read_numbered(batches)
-            found = by_key(events[["event_id"]], kept[["event_id"]], "semi", counted.count())
+            size = self.for_counts().accepted.read_numbered(batches).count()
+            found = by_key(events[["event_id"]], kept[["event_id"]], "semi", size)
             logged = materialize(found.distinct())
             missing = by_key(kept, logged, "anti", logged.count())
             labels = [*labels, batch_label(batches[-1])]
@@ -100,8 +100,11 @@ class AppendedEvents(IncrementalTable):
         an index by bucket, of which a batch opens only the buckets of its own ids. The first batch
         after a rebuild makes that index.
         """
-        ids, staged_ids = self.ids(), self.read().select("event_id")
-        ids.create(staged_ids.distinct(), like=staged_ids)
+        ids = self.ids()
+        if not ids.exists():
+            staged_ids = self.read().select("event_id")
+            size = self.for_counts().read().count()
+            ids.create(staged_ids.distinct(), like=staged_ids, size=size)
         self._append_accepted(ids, resuming=True)
         if not self.accepted.has(batch):
             arrived = materialize(_one_per_event(stage_events(deliveries), F.min_by))
@@ -112,6 +115,10 @@ class AppendedEvents(IncrementalTable):
     def read(self) -> DataFrame:
         return self.warehouse.read(self.TABLE, schemas.STAGED_EVENTS)
 
+    def for_counts(self) -> "AppendedEvents":
+        """The same table, whose rows are counted, in all or per month, without a scan."""
+        return AppendedEvents(self.warehouse.for_counts)
+
     def ids(self) -> KeyedTable:
         """The index of the ids in the present version of the table."""
         return _by_event_id(self.warehouse, f"event_ids/v{self.warehouse.version(self.TABLE)}")

@@ -35,9 +35,11 @@ def append_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's unseen events to the monthly staged table and show how each month grew."""
     table, log = AppendedEvents(inputs.new_warehouse(spark)), inputs.raw_events(spark, data_dir)
     table.start_from(log)
-    sizes_before = materialize(monthly_sizes(table.read()))
-    sizes_after = monthly_sizes(table.backfill(log, _feed(spark, data_dir, MERGE_BATCHES)))
-    return monthly_growth(sizes_before, sizes_after)
+    sizes_before = materialize(monthly_sizes(table.for_counts().read()))
+    table.backfill(log, _feed(spark, data_dir, MERGE_BATCHES))
+    growth = monthly_growth(sizes_before, monthly_sizes(table.for_counts().read()))
+    # Counts have a session of their own, so the row of each month is handed back to the caller's.
+    return spark.createDataFrame(growth.toArrow())
 
 
 def incremental_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from seekerlens.functions.times import written_month
 from seekerlens.incremental.events import AppendedEvents, CorrectedEvents
 from seekerlens.jobs import deliveries, marts
+from seekerlens.queries.live import append_new_deliveries
 from seekerlens.sources import folders
 from tests.support import (
     delivery,
@@ -110,3 +111,31 @@ def test_stored_rows_come_from_parquet_files_of_any_name(spark, tmp_path):
     spark.range(7).write.json(str(tmp_path / "text"))
     assert folders.stored_rows(spark.read.json(str(tmp_path / "text"))) is None
     assert folders.stored_rows(spark.range(7)) is None
+
+
+def test_appending_scans_the_table_only_to_index_its_ids(spark, tmp_path, log):
+    sent = [delivery(1, "2024-05-01", event(None, "signup", "2024-03-01"))]
+    feed(spark, sent).write.parquet(str(tmp_path / "event_deliveries.parquet"))
+    scanned = scanned_rows(spark, lambda: append_new_deliveries(spark, str(tmp_path)).collect())
+    # The other two passes size and write the log.
+    assert scanned < 3.1 * LOGGED
+
+
+@pytest.mark.parametrize(
+    ("logged", "sent", "growth"),
+    [
+        ([], [], []),
+        (
+            ODD_EVENTS[:6],
+            ODD_EVENTS * 2,
+            [(None, 1, 3, 4), ("2024-01", 2, 0, 2), ("2024-03", 0, 1, 1)],
+        ),
+    ],
+)
+def test_monthly_growth_of_empty_and_odd_tables(spark, tmp_path, logged, sent, growth):
+    numbered = (delivery(n, later("2024-05-01", days=n), row) for n, row in enumerate(sent))
+    feed(spark, numbered).write.parquet(str(tmp_path / "event_deliveries.parquet"))
+    raw(spark, logged).write.parquet(str(tmp_path / "raw_events.parquet"))
+    result = append_new_deliveries(spark, str(tmp_path))
+    assert rows(result) == growth
+    assert result.sparkSession is spark
